@@ -7,16 +7,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.building import ALL_TABLES
 from tillstream.plans.expected import expected_sql, with_shared_views
 
-TABLES = (
-    "tran_messages",
-    "archive_lines",
-    "tran_details",
-    "year_count_updates",
-    "country_count_updates",
-)
-
 _SPARK_TYPE = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -32,10 +25,10 @@ _SPARK_TYPE = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     database = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for table in ALL_TABLES:
+        path = Path(data_dir, f"{table.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        database.read_parquet(str(files)).create_view(table)
+        database.read_parquet(str(files)).create_view(table.name)
     return database
 
 
@@ -71,9 +64,11 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, job, data_dir: str) -> None:
-    """``result`` has the columns, types and rows that ``job``'s SQL statement gives."""
+def assert_matches_sql(result: DataFrame, job, data_dir: str) -> int:
+    """``result`` has the columns, types and rows of ``job``'s statement. Returns the row count."""
     expected = connect(data_dir).sql(expected_sql(job))
     types = [_SPARK_TYPE[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)

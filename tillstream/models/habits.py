@@ -1,5 +1,7 @@
 """What is normal for a customer: the size of their sales, their places and their pace."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ _LOG_SHARE_VARIANCE = 1.0
 _LEAST_VARIANCE = 0.05
 
 
+class _Crowd(NamedTuple):
+    """All customers together. Their ``log_amount`` counts as ``worth`` sales of any one."""
+
+    sales: int
+    peak_hour: int
+    log_amount: float | None
+    worth: float
+    stored_variance: float
+
+
 class Habits:
     """Customers' habits as the detail store shows them, for judging live sales.
 
@@ -23,8 +35,9 @@ class Habits:
       stranger is measured against that alone.
     * A place is unusual if it is new to a customer whose sales so far named a new place with
       a chance of at most ``max_new_place_chance``.
-    * A pace is unusual above ``min_pace`` sales in an hour and above twice the customer's
-      busiest stored hour.
+    * An hour's sales are unusual if they exceed ``min_pace``, the busiest stored hour of 99% of
+      customers, twice the customer's own busiest one, and twice the customer's share of all
+      that hour's sales. The last keeps a rush on the shop from counting against its regulars.
     """
 
     def __init__(
@@ -43,38 +56,28 @@ class Habits:
         self._places = Lookup(places.withColumn("known_place", F.lit(True)), ["customer", "place"])
         self._customers = Lookup(_per_customer(history, self._places.table), ["customer"])
 
-        amounts, mean = F.col("amounts"), F.try_divide("log_sum", "amounts")
-        crowd = self._customers.table.where(amounts > 0).agg(
-            F.avg(mean).alias("mean"),
-            F.var_pop(mean).alias("variance_of_means"),
-            F.avg(1 / amounts).alias("thinness"),
-            F.try_divide(
-                F.sum(F.col("log_square_sum") - amounts * mean * mean), F.sum(amounts - 1)
-            ).alias("variance_within"),
-        )
-        self._typical, variance_of_means, thinness, within = crowd.first()
-        self._stored_variance = max(within or 0, _LOG_SHARE_VARIANCE + _LEAST_VARIANCE)
-        noise = self._stored_variance * (thinness or 0)
-        self._variance_between = max((variance_of_means or 0) - noise, _LEAST_VARIANCE)
+        self._crowd = _over_all_customers(self._customers.table)
 
     def judge(self, sales: DataFrame) -> DataFrame:
         """Add ``usual_amount`` and the flags ``unusual_amount``, ``_place`` and ``_pace``.
 
-        ``sales`` needs ``customer``, ``city``, ``state``, ``sales_in_hour`` and the
-        ``tran_amount`` as it was sent. Refunds and missing values raise no flag.
+        ``sales`` needs ``customer``, ``city``, ``state``, the ``tran_amount`` as it was sent,
+        ``sales_in_hour`` and ``all_sales_in_hour``. Refunds and missing values raise no flag.
         """
         known = self._places.attach(self._customers.attach(sales).select("*", _place()))
         known = known.fillna(0, ["amounts", "log_sum", "peak_hour"])
 
-        crowd_worth = self._stored_variance / self._variance_between
-        evidence = F.col("amounts") + crowd_worth
-        typical = (F.col("log_sum") + crowd_worth * F.lit(self._typical).cast("double")) / evidence
-        variance = self._stored_variance - _LOG_SHARE_VARIANCE + self._stored_variance / evidence
+        crowd = self._crowd
+        evidence = F.col("amounts") + crowd.worth
+        typical = (F.col("log_sum") + crowd.worth * F.lit(crowd.log_amount).cast("double")) / evidence
+        variance = crowd.stored_variance - _LOG_SHARE_VARIANCE + crowd.stored_variance / evidence
         deviations = F.abs(F.log("tran_amount") - typical) / F.sqrt(variance)
 
         new_place = F.col("place").isNotNull() & F.col("known_place").isNull()
         new_place_chance = F.try_divide("places", F.col("placed_sales") + F.col("places"))
-        top_pace = F.greatest(F.lit(self._min_pace), 2 * F.col("peak_hour"))
+        own_share = F.col("stored_sales") / crowd.sales * F.col("all_sales_in_hour")
+        own_pace = F.greatest("peak_hour", own_share)
+        top_pace = F.greatest(F.lit(max(self._min_pace, crowd.peak_hour)), 2 * own_pace)
         flags = {
             "unusual_amount": deviations > self._max_deviations,
             "unusual_place": new_place & (new_place_chance <= self._max_new_place_chance),
@@ -110,7 +113,26 @@ def _per_customer(history: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(
             F.max("sales").alias("peak_hour"),
+            F.sum("sales").alias("stored_sales"),
             F.count("place").alias("places"),
             *(F.sum(name).alias(name) for name in sums),
         )
     )
+
+
+def _over_all_customers(customers: DataFrame) -> _Crowd:
+    amounts = F.nullif("amounts", F.lit(0))
+    mean = F.col("log_sum") / amounts
+    scatter = F.col("log_square_sum") - amounts * mean * mean
+    figures = customers.agg(
+        F.sum("stored_sales").alias("sales"),
+        F.percentile_approx("peak_hour", 0.99).alias("peak_hour"),
+        F.avg(mean).alias("log_amount"),
+        F.var_pop(mean).alias("variance_of_means"),
+        F.avg(1 / amounts).alias("thinness"),
+        F.try_divide(F.sum(scatter), F.sum(amounts - 1)).alias("variance_within"),
+    ).first()
+    within = max(figures.variance_within or 0, _LOG_SHARE_VARIANCE + _LEAST_VARIANCE)
+    between = (figures.variance_of_means or 0) - within * (figures.thinness or 0)
+    worth = within / max(between, _LEAST_VARIANCE)
+    return _Crowd(figures.sales or 1, figures.peak_hour or 0, figures.log_amount, worth, within)

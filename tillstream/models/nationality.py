@@ -1,17 +1,25 @@
-"""Inferring a sale's country from the customer's name and place, by naive Bayes."""
+"""Inferring a sale's country from the customer's name and place.
 
-import math
+The estimate starts from the countries' overall shares and is refined clue by clue, from the
+weakest to the strongest: each step takes the countries seen with that clue, smoothed towards
+the estimate so far. A missing or unseen clue changes nothing. Unlike naive Bayes, this does not
+count one person's first name, last name and city as three independent witnesses.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.models.common import crowd_weight, in_last_days
+from tillstream.models.common import in_last_days
 from tillstream.operators.lookup import Lookup
 from tillstream.schemas import DOUBLE, TEXT
 from tillstream.storage import materialize
 
+# From weak to strong. The last step, after these, is all four together: the person.
 _CLUES = ("first_name", "last_name", "city", "state")
 
+# At each step, the estimate so far counts as this many rows.
+_SMOOTHING_ROWS = 2.0
+
 # Only clean country codes are learnt, so there are at most 676 labels.
 _COUNTRY_CODE = r"\A[A-Z]{2}\z"
 
@@ -20,54 +28,43 @@ def infer_nationality(details: DataFrame, held_out_days: int = 14) -> DataFrame:
     """The likeliest country, and its probability, for every distinct name and place.
 
     Rows written in the last ``held_out_days`` do not train, so accuracy can be measured on them.
-    A person counts once per country however often they bought, and each clue is trusted as far
-    as people who share it share a country.
     """
     trains = ~in_last_days(details, "written_at", held_out_days)
     label = F.when(trains & F.col("nationality").rlike(_COUNTRY_CODE), F.col("nationality"))
-    people = materialize(details.groupBy(*_CLUES).agg(F.collect_set(label).alias("labels")))
-    examples = people.select(*_CLUES, F.explode("labels").alias("label"))
+    counts = materialize(details.groupBy(*_CLUES, label.alias("label")).count())
+    labelled = counts.dropna(subset="label")
 
-    label_counts = dict(sorted(examples.groupBy("label").count().collect()))
-    if not label_counts:
-        return people.select(*_CLUES).withColumns(
-            {"predicted_nationality": F.lit(None).cast(TEXT), "confidence": F.lit(None).cast(DOUBLE)}
-        )
-    priors = {name: count / sum(label_counts.values()) for name, count in label_counts.items()}
+    people = counts.groupBy(*_CLUES).agg(_tally().alias("by_person"))
+    overall = dict(sorted(labelled.groupBy("label").sum("count").collect()))
+    if not overall:
+        unknown = {"predicted_nationality": TEXT, "confidence": DOUBLE}
+        return people.select(*_CLUES, *(F.lit(None).cast(t).alias(n) for n, t in unknown.items()))
 
-    evidence = _evidence(examples, priors)
-    people = people.select(*_CLUES)
     for clue in _CLUES:
-        own = evidence.where(F.col("clue") == clue).drop("clue").toDF(clue, f"{clue}_evidence")
-        people = Lookup(own, [clue]).attach(people)
-
-    def score(name: Column, log_prior: Column) -> Column:
-        found = (F.coalesce(F.col(f"{clue}_evidence")[name], F.lit(0.0)) for clue in _CLUES)
-        return sum(found, log_prior)
-
-    labels = F.lit(list(priors))
-    log_priors = F.lit([math.log(prior) for prior in priors.values()])
-    scored = people.withColumn("scores", F.zip_with(labels, log_priors, score))
-    scored = scored.withColumn("best", F.array_max("scores"))
-    winner = F.array_position("scores", F.col("best")).cast("int")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, one: total + F.exp(one - F.col("best")))
+        seen = labelled.groupBy(clue, "label").agg(F.sum("count").alias("count"))
+        people = Lookup(seen.groupBy(clue).agg(_tally().alias(f"by_{clue}")), [clue]).attach(people)
+
+    def refined(name: Column, estimate: Column) -> Column:
+        for step in (*_CLUES, "person"):
+            hits = F.coalesce(F.col(f"by_{step}.per_label")[name], F.lit(0))
+            rows = F.coalesce(f"by_{step}.rows", F.lit(0))
+            estimate = (hits + _SMOOTHING_ROWS * estimate) / (rows + _SMOOTHING_ROWS)
+        return estimate
+
+    labels = F.lit(list(overall))
+    shares = F.lit([count / sum(overall.values()) for count in overall.values()])
+    scored = people.withColumn("chances", F.zip_with(labels, shares, refined))
+    likeliest = F.array_position("chances", F.array_max("chances")).cast("int")
     return scored.select(
         *_CLUES,
-        F.element_at(labels, winner).alias("predicted_nationality"),
-        (1 / odds).alias("confidence"),
+        F.element_at(labels, likeliest).alias("predicted_nationality"),
+        F.array_max("chances").alias("confidence"),
     )
 
 
-def _evidence(examples: DataFrame, priors: dict[str, float]) -> DataFrame:
-    """Per ``clue`` and ``value``, a map of how far it raises the log odds of each label seen."""
-    clues = examples.unpivot("label", list(_CLUES), "clue", "value").dropna(subset="value")
-    counts = materialize(clues.groupBy("clue", "value", "label").count())
-    weights = dict(crowd_weight(counts, "value", "label", by=["clue"]).collect())
-
-    def chosen(values: dict[str, float], key: str) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(key)]
-
-    weight = chosen({clue: weights.get(clue, 1.0) for clue in _CLUES}, "clue")
-    lift = F.log1p(F.col("count") / (weight * chosen(priors, "label")))
-    by_label = F.map_from_entries(F.collect_list(F.struct("label", lift)))
-    return materialize(counts.groupBy("clue", "value").agg(by_label.alias("evidence")))
+def _tally() -> Column:
+    """Aggregate one ``count`` per ``label`` into a map and its sum, skipping the null label."""
+    labelled = F.col("label").isNotNull()
+    entries = F.collect_list(F.when(labelled, F.struct("label", "count")))
+    rows = F.sum(F.when(labelled, F.col("count")))
+    return F.struct(F.map_from_entries(entries).alias("per_label"), rows.alias("rows"))

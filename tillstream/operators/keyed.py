@@ -9,7 +9,7 @@ Keys = Sequence[Column | str]
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Keys, order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Keys, order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """Each key's whole row that is greatest in ``order``, then in its other columns, null least.
 
@@ -19,7 +19,7 @@ def greatest_per_key(
 
 
 def least_per_key(
-    rows: DataFrame, keys: Keys, order: Sequence[str], **aggregates: Column
+    rows: DataFrame, keys: Keys, order: Sequence[str], /, **aggregates: Column
 ) -> DataFrame:
     """The counterpart of :func:`greatest_per_key`."""
     return _pick_per_key(F.min, rows, keys, order, aggregates)

@@ -41,7 +41,7 @@ def previous(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], position: str, **columns: Running
+    rows: DataFrame, keys: Sequence[str], position: str, /, **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` along each group of ``keys``, in the order of ``position``.
 

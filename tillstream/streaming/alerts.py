@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE, period_of
+from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE, period_of, seconds_between
 from tillstream.models.habits import Habits
 from tillstream.operators.customers import with_customer
-from tillstream.operators.keyed import sum_per_key
+from tillstream.operators.keyed import least_per_key, sum_per_key
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.messages import account_sales, sales
 from tillstream.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, TEXT, record
 from tillstream.sinks import Sink
 from tillstream.sinks.routing import cached
 from tillstream.sinks.tables import MergeTable
+from tillstream.storage import materialize
 from tillstream.streaming.runner import LIVE, Trigger, start
 
 UNUSUAL_SALE = record(
@@ -34,13 +35,13 @@ _BURST = record(username=TEXT, alert_at=INSTANT, sale_count=LONG)
 class _SalesBySlot:
     """A stream's own count of ``sales`` per ``slot`` of time and further ``keys``.
 
-    It is stored inside the stream's checkpoint, because neither is of use without the other.
+    Its ``path`` lies inside the stream's checkpoint, because neither is of use without the other.
     """
 
-    def __init__(self, keys: DataFrame, checkpoint: str):
+    def __init__(self, keys: DataFrame, path: str):
         self._table = MergeTable(
             keys.sparkSession,
-            f"{checkpoint}/sales_by_slot",
+            path,
             record(*keys.schema, sales=LONG),
             lambda rows: sum_per_key(rows, keys.columns).sortWithinPartitions("slot"),
         )
@@ -80,7 +81,7 @@ def start_bursts(
     instants = account_sales(messages).select(
         "username", period_of("msg_timestamp", seconds).alias("slot"), "msg_timestamp"
     )
-    history = _SalesBySlot(instants, checkpoint)
+    history = _SalesBySlot(instants, f"{checkpoint}/instants")
 
     def alert(batch: DataFrame, epoch_id: int) -> None:
         with cached(batch):
@@ -113,21 +114,41 @@ def start_unusual_sales(
 ) -> StreamingQuery:
     """Deliver, as :data:`UNUSUAL_SALE`, the sales that break their customer's ``habits``.
 
-    A sale is judged once, in its own batch. Its pace is the customer's number of sales in the
-    same clock hour, over that batch and all earlier ones.
+    A sale is judged once, in its own batch, knowing that batch and all earlier ones. Its pace is
+    counted over its clock hour. A new place is flagged for an hour from its first sale, so that
+    a customer who has moved house is not flagged for ever after.
     """
     live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"])).drop("email")
     live = live.withColumn("slot", period_of("msg_timestamp", HOUR))
-    hour = ["customer", "slot"]
-    history = _SalesBySlot(live.select(*hour), checkpoint)
+    own_hour, place = ["customer", "slot"], ["customer", "state", "city"]
+    own_hours = _SalesBySlot(live.select(*own_hour), f"{checkpoint}/customer_hours")
+    all_hours = _SalesBySlot(live.select("slot"), f"{checkpoint}/hours")
+    new_places = MergeTable(
+        live.sparkSession,
+        f"{checkpoint}/new_places",
+        record(**dict.fromkeys(place, TEXT), first_seen=INSTANT),
+        lambda rows: least_per_key(rows, place, ["first_seen"]),
+    )
+
+    def with_pace(batch: DataFrame, epoch_id: int) -> DataFrame:
+        own_hours.add(batch, epoch_id)
+        all_hours.add(batch, epoch_id)
+        own = own_hours.matching(batch.select(*own_hour)).where(F.col("sales") > 1)
+        everyone = all_hours.matching(batch.select("slot"))
+        paced = Lookup(own.withColumnRenamed("sales", "sales_in_hour"), own_hour).attach(batch)
+        return Lookup(everyone.toDF("slot", "all_sales_in_hour"), ["slot"]).attach(paced)
+
+    def while_place_is_new(flagged: DataFrame, epoch_id: int) -> DataFrame:
+        strays = flagged.where("unusual_place").withColumnRenamed("msg_timestamp", "first_seen")
+        new_places.write(strays, epoch_id)
+        is_new = F.col("unusual_place") & (seconds_between("first_seen", "msg_timestamp") <= HOUR)
+        return Lookup(new_places.read(), place).attach(flagged).withColumn("unusual_place", is_new)
 
     def flag(batch: DataFrame, epoch_id: int) -> None:
+        unusual = F.col("unusual_amount") | F.col("unusual_place") | F.col("unusual_pace")
         with cached(batch):
-            history.add(batch, epoch_id)
-            busy = history.matching(batch.select(*hour)).where(F.col("sales") > 1)
-            paced = Lookup(busy, hour).attach(batch)
-            judged = habits.judge(paced.withColumn("sales_in_hour", F.coalesce("sales", F.lit(1))))
-            unusual = F.col("unusual_amount") | F.col("unusual_place") | F.col("unusual_pace")
-            sink(judged.where(unusual).select(*UNUSUAL_SALE.names), epoch_id)
+            flagged = materialize(habits.judge(with_pace(batch, epoch_id)).where(unusual))
+        flagged = while_place_is_new(flagged, epoch_id).where(unusual)
+        sink(flagged.select(*UNUSUAL_SALE.names), epoch_id)
 
     return start(live, flag, checkpoint, trigger)
