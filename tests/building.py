@@ -151,7 +151,8 @@ def _awkward_payload(pick) -> dict:
     def user() -> dict:
         place = {"city": pick(["Cork", "Cork", None]), "zip": pick([1, 1, 1, "K1A 0B1", _ABSENT])}
         link = pick(range(12))
-        stranger = {"username": f"u{link}", "email": f"{link // 2}@x", "cell": f"+{(link + 1) // 2}"}
+        contacts = {"email": f"{link // 2}@x", "cell": f"+{(link + 1) // 2}"}
+        stranger = {"username": f"u{link}", **contacts}
         regular = {"username": pick(_NAMES), "email": pick(_EMAILS), "cell": pick(["n/a", None])}
         fields = {
             **pick([stranger, regular, regular, regular]),
@@ -233,9 +234,12 @@ def _awkward_lines(pick, details: list[dict]) -> list[dict]:
 
     texts = [line({**detail, **_awkward_draws(pick)}) for detail in details]
     texts += [pick(texts) for _ in range(25)] + ["", " ", "{}", "[{}]", texts[0][:-9], "7"]
+    files = {f"raw-{at // 20}.json": texts[at : at + 20] for at in range(0, len(texts), 20)}
+    files |= {"copy.json": texts[19::-1], "z.json": texts[:20], "twice.json": texts[:20] * 2}
+    lines = ((name, text) for name, content in files.items() for text in content)
     return [
-        {"line_id": number, "file_name": f"raw-{number // 20}.json", "json_line": text}
-        for number, text in enumerate(texts)
+        {"line_id": number, "file_name": name, "json_line": text}
+        for number, (name, text) in enumerate(lines)
     ]
 
 

@@ -1,6 +1,7 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with DuckDB's, and waiting for those of live streams."""
 
 import math
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -72,3 +73,10 @@ def assert_matches_sql(result: DataFrame, job, data_dir: str) -> int:
     rows = expected.fetchall()
     assert_same_rows(result, rows)
     return len(rows)
+
+
+def eventually(condition, seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)

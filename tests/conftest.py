@@ -1,9 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql.streaming import StreamingQueryManager
 
 from tests.building import awkward_tables, write_tables
-from tillstream import settings
+from tillstream import cli, settings
 from tillstream.session import build_session, configured
 
 
@@ -70,3 +71,16 @@ def data_dir(request):
         return request.getfixturevalue("sample_dir")
     request.getfixturevalue("strained")
     return request.getfixturevalue("awkward_dir")
+
+
+@pytest.fixture
+def run(spark, monkeypatch, capsys):
+    """Runs the command line in the tests' session and returns what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(StreamingQueryManager, "addListener", lambda *_: None)
+
+    def command(*arguments) -> str:
+        cli.main(list(map(str, arguments)))
+        return capsys.readouterr().out
+
+    return command

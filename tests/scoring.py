@@ -29,7 +29,7 @@ def share_in_nearest_segment(result: DataFrame, data_dir: str) -> float:
         FROM details WHERE customer IS NOT NULL GROUP BY customer"""
     assert_same_rows([row[:4] for row in rows], ask(data_dir, figures))
 
-    raw = np.array([(math.log(n), math.log1p(max(spent, 0)), idle) for _, n, spent, idle, _ in rows])
+    raw = np.array([(math.log(row[1]), math.log1p(max(row[2], 0)), row[3]) for row in rows])
     points = (raw - raw.mean(axis=0)) / np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0), 1)
     segments = np.array([row[4] for row in rows])
     distinct_points = len(np.unique(raw, axis=0))
@@ -126,7 +126,8 @@ def score_offers(result: DataFrame, data_dir: str) -> Scores:
     before, after, offers = defaultdict(set), defaultdict(set), defaultdict(list)
     for account, product, held_out in ask(
         data_dir,
-        """SELECT username, product_id, (SELECT max(sent_at)::DATE FROM messages) - sent_at::DATE < 3
+        """SELECT username, product_id,
+        (SELECT max(sent_at)::DATE FROM messages) - sent_at::DATE < 3
         FROM account_sales WHERE product_id IS NOT NULL""",
     ):
         (after if held_out else before)[account].add(product)

@@ -2,14 +2,13 @@
 
 import json
 import logging
-import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
 from tests.building import add_file, forget_last_batch, message, numbered, payload, write_tables
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, eventually, rows_of
 from tillstream.functions.draws import FreshDraws
 from tillstream.operators.enrich import with_year
 from tillstream.operators.totals import ALL_TOTALS, COUNTRY_COUNT
@@ -25,13 +24,6 @@ def send(data_dir, first_offset: int, *users) -> None:
     add_file(data_dir, MESSAGES, numbered([message(payload(user)) for user in users], first_offset))
 
 
-def eventually(condition, seconds: float = 60) -> None:
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
-
-
 @pytest.fixture
 def inbox(tmp_path):
     return write_tables(tmp_path / "inbox", {MESSAGES: numbered([message(payload("ann"))])})
@@ -139,5 +131,6 @@ def test_instalments_deliver_the_whole_topic_in_offset_order(spark, awkward_dir,
 
     arrived = spark.read.parquet(f"{tmp_path}/arrived")
     assert_same_rows(arrived.drop("instalment"), rows_of(captured))
-    order = [row.instalment for row in arrived.where("msg_partition = 0").sort("msg_offset").collect()]
+    one_partition = arrived.where("msg_partition = 0").sort("msg_offset")
+    order = [row.instalment for row in one_partition.collect()]
     assert order == sorted(order) and set(order) == {1, 2, 3}

@@ -1,20 +1,13 @@
 """The command line."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tillstream import cli
+from tests.building import add_file, at, message, numbered, payload, write_tables
+from tests.comparing import eventually
 from tillstream.plans.catalog import all_jobs
-
-
-@pytest.fixture
-def run(spark, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-
-    def command(*arguments) -> str:
-        cli.main(list(map(str, arguments)))
-        return capsys.readouterr().out
-
-    return command
+from tillstream.sources.tables import MESSAGES
 
 
 def test_every_job_is_listed_with_its_purpose(run):
@@ -33,3 +26,36 @@ def test_a_job_keeps_its_tables_and_its_result(spark, run, awkward_dir, tmp_path
 def test_impossible_requests_are_refused(run, awkward_dir, tmp_path, job):
     with pytest.raises(SystemExit):
         run("run", job, "--data", awkward_dir, "--output", tmp_path)
+
+
+def test_the_schemas_are_printed(run):
+    printed = run("schemas")
+    assert "msg_value: binary" in printed and "PPS: string" in printed
+
+
+def test_a_stream_is_followed_only_into_a_named_folder(run, awkward_dir):
+    with pytest.raises(SystemExit, match="needs --output"):
+        run("run", "stream_year_count", "--data", awkward_dir, "--follow")
+
+
+def test_a_followed_job_takes_in_new_files_until_it_is_stopped(spark, run, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {MESSAGES: numbered([message(payload("ann"))])})
+    commits = tmp_path / "stream_country_count/checkpoint/commits"
+    places = ["--data", data_dir, "--output", tmp_path]
+    with ThreadPoolExecutor() as pool:
+        printed = pool.submit(run, "run", "stream_country_count", *places, "--follow")
+        try:
+            eventually((commits / "0").exists)
+            add_file(data_dir, MESSAGES, numbered([message(payload("bo", "cy"))], 1))
+            eventually((commits / "1").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert "|IE|3|" in printed.result().replace(" ", "")
+
+
+def test_the_start_of_a_replay_is_read_as_utc(run, tmp_path):
+    sent = [message(payload("ann"), at(seconds)) for seconds in (-1, 0, 1)]
+    data_dir = write_tables(tmp_path, {MESSAGES: numbered(sent)})
+    printed = run("run", "stream_from_start_offsets", "--data", data_dir, "--start=2026-03-08T12")
+    assert "|0|1|2|2|" in printed.replace(" ", "")

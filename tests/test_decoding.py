@@ -11,6 +11,7 @@ from tillstream.operators.messages import (
     sales,
     with_rejection_reason,
 )
+from tillstream.operators.misfits import recovered_sales
 from tillstream.schemas import PAYLOAD
 from tillstream.sources.tables import MESSAGES
 
@@ -99,3 +100,18 @@ def test_a_message_is_rejected_for_its_first_flaw(spark):
     judged = with_rejection_reason(topic(spark, *(message(value) for value, _ in cases)))
     reasons = [row.reason for row in judged.orderBy("msg_offset").collect()]
     assert reasons == [reason for _, reason in cases]
+
+
+def test_misfits_are_mended_for_the_sale_that_has_them(spark):
+    sound = {"location": {"zip": 1}, "registered": 5, "dob": 0}
+    quoted = {"location": {"zip": "K1A 0B1"}, "registered": 1704067200000, "dob": "unknown"}
+    messages = topic(
+        spark,
+        message(payload(sound, quoted, None)),
+        message(payload(sound, cards="Debit", amount="5.50")),
+        message(payload({"location": {"zip": "none"}}, cards={"a": 1}, amount="NaN")),
+    )
+    assert sorted(row[1:] for row in recovered_sales(messages).collect()) == [
+        (0, 1, "K1A 0B1", 1704067200, None, ["Credit"], 10.0, "zip,registered"),
+        (1, 0, "1", 5, 0, ["Debit"], 5.5, "tran_card_type,tran_amount"),
+    ]

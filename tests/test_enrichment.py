@@ -12,7 +12,9 @@ from tillstream.functions.draws import FreshDraws, PositionDraws, TokenDraws
 from tillstream.operators.enrich import enriched_sales
 from tillstream.schemas import DRAWN_COLUMNS, RAW
 
-ALL_DRAWS = pytest.mark.parametrize("draws", [FreshDraws(), PositionDraws(), TokenDraws()], ids=repr)
+ALL_DRAWS = pytest.mark.parametrize(
+    "draws", [FreshDraws(), PositionDraws(), TokenDraws()], ids=repr
+)
 
 
 def drawn(messages, draws):
@@ -33,7 +35,9 @@ def test_draws_are_uniform_and_independent(spark, draws):
         for n in range(400)
     )
     rows = drawn(topic(spark, *map(message, bodies)), draws)
-    values = np.array([(int(user[1:]), int(card), int(item[1:]), cost) for user, card, item, cost in rows])
+    values = np.array(
+        [(int(user[1:]), int(card), int(item[1:]), cost) for user, card, item, cost in rows]
+    )
 
     assert values.min(axis=0)[:3].tolist() == [0, 0, 0]
     assert values.max(axis=0)[:3].tolist() == [1000, 2, 100]

@@ -52,6 +52,21 @@ def test_only_real_dates_in_the_exact_form_have_a_year(spark):
     check(spark, dates.year_of_text, "string", cases)
 
 
+def test_dates_are_recovered_from_text_and_from_milliseconds(spark):
+    readable = {
+        "1704067200": 1704067200,
+        "-1": -1,
+        "1704067200999": 1704067200,
+        "-100000000001": -100000001,
+        "2024-03-10T02:30:00": 1710037800,
+        "2024-03-10 02:30:00Z": 1710037800,
+    }
+    too_large = ["2147483648", "9999999999999", "2040-01-01 00:00:00"]
+    unclear = ["17040672000", "2023-02-29T00:00:00", "2024-03-10T02:30:00+01:00", "1.5", "", None]
+    cases = readable | dict.fromkeys(too_large + unclear)
+    check(spark, dates.epoch_seconds_of_text, "string", cases)
+
+
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
     ages = {
         date(2000, 2, 28): None,

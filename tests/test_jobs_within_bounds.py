@@ -70,7 +70,9 @@ def test_card_totals_are_about_half_of_what_was_sent(spark, data_dir):
 def test_year_and_country_totals_are_about_half_of_what_was_sent(spark, data_dir):
     rows = totals.stream_year_country_total(spark, data_dir).collect()
     sums = {(year, country): total for year, country, total in rows}
-    sent = ask(data_dir, "SELECT year(sold_at), nationality, list(tran_amount) FROM sales GROUP BY ALL")
+    sent = ask(
+        data_dir, "SELECT year(sold_at), nationality, list(tran_amount) FROM sales GROUP BY ALL"
+    )
 
     assert len(rows) == len(sent)
     for year, country, amounts in sent:

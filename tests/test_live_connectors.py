@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceStreamReader,
     DataSourceWriter,
     InputPartition,
@@ -21,9 +22,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import payload
 from tillstream.sinks.connectors import mongo_log, mongo_uri
-from tillstream.streaming.live import live_app
+from tillstream.streaming.live import live_app, live_dashboard
 from tillstream.streaming.runner import CATCH_UP
 
+BROKER = {"servers": "broker.test:9092", "topic": "sales"}
+
 
 def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]:
     """A data source named ``source`` that serves ``values`` and records its calls in ``folder``."""
@@ -45,9 +48,15 @@ def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]
         def read(self, partition):
             yield b"key", values[partition.value], "t", 0, partition.value, datetime(2026, 3, 8), 0
 
-    class Store(DataSourceWriter):
-        def __init__(self, options):
-            self.options = options
+    class Store(DataSourceReader, DataSourceWriter):
+        def __init__(self, options, schema):
+            self.options, self.names = options, schema.names
+
+        def read(self, partition):
+            for file in folder.glob("*.call"):
+                call = json.loads(file.read_text())
+                if call["options"] == self.options:
+                    yield from (tuple(row[name] for name in self.names) for row in call["rows"])
 
         def write(self, iterator):
             record(self.options, [row.asDict() for row in iterator])
@@ -68,23 +77,31 @@ def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]
             record(dict(self.options), [])
             return Topic()
 
+        def reader(self, schema):
+            return Store(dict(self.options), schema)
+
         def writer(self, schema, overwrite):
             assert not overwrite
-            return Store(dict(self.options))
+            return Store(dict(self.options), schema)
 
     return StandIn
 
 
-def test_sales_go_from_the_broker_to_both_stores(spark, tmp_path, capsys, monkeypatch):
+@pytest.fixture
+def connectors(spark, tmp_path, monkeypatch):
+    """All three stand-ins. The broker holds two sales and a broken message."""
     # Spark reserves the name "kafka" even without the connector, so the stand-in gets a suffix.
     choose = DataStreamReader.format
     monkeypatch.setattr(DataStreamReader, "format", lambda self, name: choose(self, f"{name}_test"))
     sale = json.dumps(payload({"username": "ann", "registered": 0, "password": "made-up"})).encode()
     for source in ("kafka_test", "org.apache.spark.sql.cassandra", "mongodb"):
         spark.dataSource.register(stand_in(source, tmp_path, [sale, b"{oops", sale]))
+
+
+def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, capsys):
     settings = {
         "work_dir": f"{tmp_path}/work",
-        "kafka": {"servers": "broker.test:9092", "topic": "sales", "options": {"minPartitions": "9"}},
+        "kafka": {**BROKER, "options": {"minPartitions": "9"}},
         "cassandra": {"host": "rows.test", "keyspace": "shop", "table": "sales"},
         "mongo": {"host": "documents.test", "database": "shop"},
         "collections": {"year_count": "sales_per_year"},
@@ -118,6 +135,25 @@ def test_sales_go_from_the_broker_to_both_stores(spark, tmp_path, capsys, monkey
     archived = [file.read_text() for file in (tmp_path / "work/archive").glob("*.json")]
     assert archived and "made-up" not in "".join(archived)
 
+    for summed in (False, True):
+        views = live_dashboard(spark, settings, summed)
+        assert views.year_series.collect() == [(1970, 2)]
+        assert views.country_table.collect() == [("IE", 2)]
+
+
+def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": BROKER}))
+    assert "1970" not in run("dashboard", settings)
+
+    run("live", settings, "--catch-up")
+    for view in ([], ["--summed"]):
+        shown = run("dashboard", settings, *view).replace(" ", "")
+        assert "|1970|2|" in shown and "|IE|2|" in shown
+
+    (options, *_) = (json.loads(file.read_text())["options"] for file in tmp_path.glob("*.call"))
+    assert options["minpartitions"] == str(spark.sparkContext.defaultParallelism)
+
 
 def test_a_misspelt_setting_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="drop_secret"):

@@ -146,8 +146,9 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, strained, tmp_
         for email, sent in [("ann@x", 20), ("rich@x", 5000), ("guest@x", 20)]
         for number in range(60)
     ]
+    long_ago = at(days=-30)
     history += [
-        {"email": f"{number}@x", "tran_amount": rng.lognormvariate(2, 1.5), "written_at": at(days=-30)}
+        {"email": f"{number}@x", "tran_amount": rng.lognormvariate(2, 1.5), "written_at": long_ago}
         for number in range(300)
     ]
 
@@ -168,7 +169,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, strained, tmp_
         *(sale(20 + number, "guest@x", hours=50) for number in range(9)),
     ]
     data_dir = write_tables(tmp_path, {DETAILS: history, MESSAGES: numbered(live)}, files=3)
-    flagged = {row.msg_offset: row[-3:] for row in jobs.flag_unusual_sales(spark, data_dir).collect()}
+    rows = jobs.flag_unusual_sales(spark, data_dir).collect()
+    flagged = {row.msg_offset: row[-3:] for row in rows}
 
     assert flagged.pop(2) == (True, False, False)
     assert flagged.pop(4) == (False, True, False)

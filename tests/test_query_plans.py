@@ -8,7 +8,8 @@ from tillstream.operators.enrich import enriched_sales
 from tillstream.operators.messages import account_sales
 from tillstream.operators.totals import ALL_TOTALS, columns_for, compute_totals
 from tillstream.plans.catalog import all_jobs
-from tillstream.sources.tables import MESSAGES
+from tillstream.sources import tables
+from tillstream.sources.tables import ENVELOPES, MESSAGES
 
 
 @pytest.fixture
@@ -55,5 +56,16 @@ def test_scans_skip_unused_columns(spark, sample_dir, plan_of, job, unread):
 
 def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     jobs = all_jobs()
-    assert steps(plan_of(jobs["top_products_by_country"](spark, sample_dir)), "WindowGroupLimit") == 2
+    ranking = plan_of(jobs["top_products_by_country"](spark, sample_dir))
+    assert steps(ranking, "WindowGroupLimit") == 2
     assert steps(plan_of(jobs["dashboard_year_series"](spark, sample_dir)), "Exchange") == 0
+
+
+@pytest.mark.parametrize(("bytes_per_core", "shuffles"), [(1, 0), (1 << 20, 1), (1 << 30, 0)])
+def test_only_a_topic_that_would_leave_cores_idle_is_spread(
+    spark, awkward_dir, plan_of, monkeypatch, bytes_per_core, shuffles
+):
+    size = bytes_per_core * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "stored_bytes", lambda *_: size)
+    assert steps(plan_of(MESSAGES.read(spark, awkward_dir)), "Exchange") == shuffles
+    assert steps(plan_of(ENVELOPES.read(spark, awkward_dir)), "Exchange") == 0

@@ -37,14 +37,15 @@ def test_running_values_equal_a_plain_window(spark, block_rows, keys):
         "key string, position long, value int",
     )
     value = F.col("value")
+    running = {"sum": sum_so_far(value), "max": max_before(value), "lag": previous(value)}
     with configured(spark, {BLOCK_ROWS.key: block_rows}):
-        result = with_running(
-            rows, keys, "position", sum=sum_so_far(value), max=max_before(value), lag=previous(value)
-        )
+        result = with_running(rows, keys, "position", **running)
 
     whole = Window.partitionBy(*keys).orderBy("position")
     before = whole.rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.select("*", F.sum(value).over(whole), F.max(value).over(before), F.lag(value).over(whole))
+    plain = rows.select(
+        "*", F.sum(value).over(whole), F.max(value).over(before), F.lag(value).over(whole)
+    )
     assert_same_rows(result, rows_of(plain))
 
 
@@ -67,14 +68,15 @@ def test_a_lookup_is_a_left_join(spark, request, broadcast):
         request.getfixturevalue("strained")
     keys = [1] * 40 + [None] * 30 + [99] * 20 + list(range(10))
     rows = spark.createDataFrame([(key, "same") for key in keys], "key int, note string")
-    table = spark.createDataFrame([(key, str(key)) for key in [None, *range(7)]], "key int, name string")
+    names = [(key, str(key)) for key in [None, *range(7)]]
+    table = spark.createDataFrame(names, "key int, name string")
 
     joined = Lookup(table, ["key"]).attach(rows)
     assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
 
 
 def test_a_shuffled_lookup_spreads_a_hot_key(spark, strained):
-    rows = spark.range(3000).select(F.when(F.col("id") < 100, F.col("id")).otherwise(0).alias("key"))
+    rows = spark.range(3000).selectExpr("if(id < 100, id, 0) AS key")
     table = spark.range(100).select(F.col("id").alias("key"), F.col("id").alias("value"))
     joined = Lookup(table, ["key"]).attach(rows)
     assert largest_partition_share(joined.where("value <=> key")) < 0.7

@@ -1,7 +1,9 @@
 """What the streams do from one batch, and one start, to the next."""
 
+import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -126,6 +128,13 @@ def test_a_batch_that_runs_again_is_logged_once(feed):
     assert sorted(progress.collect()) == [(0, 0, 2, 3, 5, 2), (1, 3, 3, 1, 1, 1)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, feed):
+    feed.run(ingest.stream_progress_log, sale())
+    feed.send(sale())
+    os.utime(max(Path(feed.data_dir).rglob("part-*")), (0, 0))
+    assert feed.run(ingest.stream_progress_log, sale()).first().message_count == 3
+
+
 def test_a_late_sale_joins_two_sessions(feed):
     def sessions(*sales):
         result = feed.run(customers.stream_customer_sessions, *sales).orderBy("session_start")
@@ -158,8 +167,10 @@ def test_a_sale_is_too_late_only_if_a_limit_was_asked_for(spark, feed, max_delay
     for seconds in (0, 10**6, 0):
         feed.send(sale(seconds))
         messages = MESSAGES.stream(spark, feed.data_dir)
-        start_hourly_sales(messages, table, f"{feed.out}/state", CATCH_UP, max_delay).awaitTermination()
-    assert [row.sale_count for row in table.read().orderBy("window_start").collect()] == [first_hour, 1]
+        query = start_hourly_sales(messages, table, f"{feed.out}/state", CATCH_UP, max_delay)
+        query.awaitTermination()
+    hours = table.read().orderBy("window_start").collect()
+    assert [row.sale_count for row in hours] == [first_hour, 1]
 
 
 def test_account_counters_stay_few_and_close(spark, tmp_path):

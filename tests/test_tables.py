@@ -83,7 +83,7 @@ def test_the_latest_batch_wins_an_upsert(spark, tmp_path):
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     table = counting_table(spark, tmp_path, grace_seconds=0)
     with configured(spark, {REWRITE_BYTES.key: 0}):
-        table.write(spark.range(50_000).select(F.col("id").alias("key"), F.col("id").alias("count")), 0)
+        table.write(spark.range(50_000).selectExpr("id AS key", "id AS count"), 0)
         for epoch_id in range(1, 13):
             table.write(counts(spark, 7), epoch_id)
 

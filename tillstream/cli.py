@@ -1,42 +1,85 @@
-"""The command line: list the jobs, run one on stored tables, or run the application live."""
+"""The command line: run a job on stored tables, or the application and its dashboard live."""
 
 import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
+from tillstream import schemas
+from tillstream.operators.dashboard import POLL_SECONDS, RECENT_UPDATES
 from tillstream.plans.catalog import AREAS, all_jobs, jobs_in
 from tillstream.session import build_session
 from tillstream.sinks.tables import VersionedTable
-from tillstream.streaming.live import live_app
+from tillstream.streaming.live import Settings, live_app, live_dashboard
 from tillstream.streaming.runner import CATCH_UP, LIVE, ProgressLogger
 
+# The options of ``run`` that only some jobs take, by the name of the job's parameter.
+_JOB_OPTIONS = {
+    "output_dir": "--output",
+    "trigger": "--follow",
+    "start": "--start",
+    "console": "--console",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description="Retail sales analytics.")
     commands = parser.add_subparsers(required=True)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+    commands.add_parser("schemas", help="print the declared schemas").set_defaults(command=_schemas)
 
     run = commands.add_parser("run", help="run one job on stored tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
-    run.add_argument("--output", help="keep tables and checkpoints in OUTPUT/<job>")
     run.add_argument("--result", help="also store the job's result as a table in this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    run.add_argument("--output", dest="output_dir", help="keep the job's tables and checkpoints")
+    run.add_argument(
+        "--follow", dest="trigger", action="store_const", const=LIVE, help="keep a stream running"
+    )
+    run.add_argument("--start", type=_moment, help="when to join the topic (ISO 8601, default UTC)")
+    run.add_argument("--console", action="store_true", help="print every batch of totals")
     run.set_defaults(command=_run)
 
     live = commands.add_parser("live", help="run the application on a broker")
-    live.add_argument("settings", type=Path, help="JSON file with the connection settings")
     live.add_argument("--catch-up", action="store_true", help="stop when all is consumed")
     live.set_defaults(command=_live)
 
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillstream").setLevel(logging.INFO)
-    options.command(options)
+    dashboard = commands.add_parser("dashboard", help="print the live application's dashboard")
+    dashboard.add_argument("--watch", action="store_true", help=f"poll every {POLL_SECONDS} s")
+    dashboard.add_argument(
+        "--summed", action="store_true", help=f"add up the {RECENT_UPDATES} newest updates instead"
+    )
+    dashboard.add_argument("--show", type=int, default=1000, help="rows per view (default: 1000)")
+    dashboard.set_defaults(command=_dashboard)
+
+    for command in (live, dashboard):
+        command.add_argument("settings", type=_settings, help="JSON file of connection settings")
+    return parser
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _settings(path: str) -> Settings:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {path}: {error}") from error
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -46,14 +89,32 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:<34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _schemas(_: argparse.Namespace) -> None:
+    stages = {
+        "Message": schemas.ENVELOPE,
+        "Payload": schemas.PAYLOAD,
+        "Raw archive": schemas.RAW,
+        "Detail table": schemas.DETAIL,
+    }
+    for name, schema in stages.items():
+        print(f"{name}\n{schema.treeString()}")
+
+
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    output = {"output_dir": f"{options.output}/{options.job}"} if options.output else {}
-    if output and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no tables; use --result to store what it returns")
+    given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
+    if refused := given.keys() - inspect.signature(job).parameters.keys():
+        flags = ", ".join(sorted(_JOB_OPTIONS[name] for name in refused))
+        raise SystemExit(f"{options.job} does not take {flags}")
+    if options.trigger and not options.output_dir:
+        raise SystemExit("--follow needs --output, or nobody could find what the stream writes")
+    if options.output_dir:
+        given["output_dir"] = f"{options.output_dir}/{options.job}"
 
     spark = build_session()
-    result = job(spark, options.data, **output)
+    if options.trigger:
+        spark.streams.addListener(ProgressLogger())
+    result = job(spark, options.data, **given)
     if options.result:
         table = VersionedTable(spark, options.result, result.schema)
         table.replace(result)
@@ -63,7 +124,18 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _live(options: argparse.Namespace) -> None:
-    settings = json.loads(options.settings.read_text(encoding="utf-8"))
     spark = build_session()
     spark.streams.addListener(ProgressLogger())
-    live_app(spark, settings).run(CATCH_UP if options.catch_up else LIVE)
+    live_app(spark, options.settings).run(CATCH_UP if options.catch_up else LIVE)
+
+
+def _dashboard(options: argparse.Namespace) -> None:
+    spark = build_session()
+    while True:
+        views = live_dashboard(spark, options.settings, options.summed)
+        print(f"Sales as of {views.refreshed_at} UTC")
+        views.year_series.show(options.show, truncate=False)
+        views.country_table.show(options.show, truncate=False)
+        if not options.watch:
+            return
+        time.sleep(POLL_SECONDS)

@@ -11,6 +11,9 @@ DAY = 24 * HOUR
 # The form of ``tran_date``: yyyy-MM-dd HH:mm:ss.
 _DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
+# The same with an optional ISO 8601 "T" and "Z".
+_ISO_TEXT = r"\A\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ?\z"
+
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact for every bigint."""
@@ -47,6 +50,22 @@ def year_of_text(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TEXT), F.year(F.substring(text, 1, 10).try_cast("date")))
 
 
+def epoch_seconds_of_text(text: Column) -> Column:
+    """32-bit seconds since the Unix epoch, from text in any of the forms that tills use.
+
+    Up to ten digits are seconds, twelve or thirteen are milliseconds, and a date and time is UTC.
+    Anything else, or anything that does not fit, is null.
+    """
+    number = text.try_cast("long")
+    instant = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
+    seconds = (
+        F.when(text.rlike(r"\A-?\d{1,10}\z"), number)
+        .when(text.rlike(r"\A-?\d{12,13}\z"), floor_div(number, 1000))
+        .when(text.rlike(_ISO_TEXT), F.unix_seconds(instant))
+    )
+    return seconds.try_cast("int")
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
 

@@ -28,7 +28,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     def if_whole(parsed: Column) -> Column:
         suspect = parsed[_SUSPECT_TEXT]
         is_object = suspect.rlike(r"\A\s*\{") & F.try_parse_json(suspect).isNotNull()
-        return F.when(suspect.isNull() | is_object, parsed.dropFields(_SUSPECT_TEXT))
+        fields = (parsed[name].alias(name) for name in schema.names)
+        return F.when(parsed.isNotNull() & (suspect.isNull() | is_object), F.struct(*fields))
 
     parsed = F.from_json(text, record(*schema, **{_SUSPECT_TEXT: TEXT}), _OPTIONS)
     return F.explode(F.transform(F.array(parsed), if_whole))

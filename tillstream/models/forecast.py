@@ -1,5 +1,7 @@
 """Forecasting hourly sales per country: its daily level, times an hour's and a weekday's share."""
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def forecast_sales(messages: DataFrame, held_out_days: int = 2) -> DataFrame:
     Only the days before those train, and only countries with a sale in them are forecast.
     """
     sent_day = period_of("msg_timestamp", DAY)
-    first_day, last_day = (day or 0 for day in messages.agg(F.min(sent_day), F.max(sent_day)).first())
+    span = messages.agg(F.min(sent_day), F.max(sent_day)).first()
+    first_day, last_day = (day or 0 for day in span)
     training_days = range(first_day, last_day + 1 - held_out_days)
 
     sent_hour = period_of("msg_timestamp", HOUR)
@@ -66,7 +69,7 @@ def _without_spikes(hourly: DataFrame, days: int) -> DataFrame:
 
 
 def _usual_day(training: DataFrame, days: int) -> DataFrame:
-    """Each country's ``usual`` sales per ``hour``; thin data leans on the shape of all countries."""
+    """Each country's ``usual`` sales per ``hour``; thin data leans on the overall shape."""
     counts = materialize(training.groupBy("nationality", "hour").agg(F.sum("count").alias("count")))
     weight = crowd_weight(counts, "nationality", "hour").first()[0]
     overall = dict(counts.groupBy("hour").sum("count").collect())
@@ -89,8 +92,9 @@ def _weekday_factor(training: DataFrame, days: range) -> Column:
     if not totals:
         return F.lit(1.0)
     mean_day = sum(totals.values()) / len(days)
+    occurrences = Counter(day % _WEEKDAYS for day in days)
     factors = [
-        (totals.get(weekday, 0) / mean_day + 1) / (sum(day % _WEEKDAYS == weekday for day in days) + 1)
+        (totals.get(weekday, 0) / mean_day + 1) / (occurrences[weekday] + 1)
         for weekday in range(_WEEKDAYS)
     ]
     return F.get(F.lit(factors), F.pmod("day", _WEEKDAYS).cast("int"))

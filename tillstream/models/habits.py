@@ -69,7 +69,8 @@ class Habits:
 
         crowd = self._crowd
         evidence = F.col("amounts") + crowd.worth
-        typical = (F.col("log_sum") + crowd.worth * F.lit(crowd.log_amount).cast("double")) / evidence
+        crowd_log_sum = crowd.worth * F.lit(crowd.log_amount).cast("double")
+        typical = (F.col("log_sum") + crowd_log_sum) / evidence
         variance = crowd.stored_variance - _LOG_SHARE_VARIANCE + crowd.stored_variance / evidence
         deviations = F.abs(F.log("tran_amount") - typical) / F.sqrt(variance)
 

@@ -1,4 +1,4 @@
-"""Rewriting the raw archive: without its secrets, or as a columnar table."""
+"""Looking after the raw archive: removing its secrets, compacting it and checking its files."""
 
 from typing import NamedTuple
 
@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import exact_total
 from tillstream.operators.enrich import with_year
+from tillstream.operators.lookup import Lookup
 from tillstream.schemas import ARCHIVE_LINE, RAW, SCRUBBED_COLUMNS, record
 from tillstream.sinks.tables import VersionedTable, replace_table
 from tillstream.sources import archive
+from tillstream.storage import materialize
+
+_HEX_DIGITS_PER_SUM = 16
 
 
 class Scrubbed(NamedTuple):
@@ -54,3 +58,31 @@ def describe_years(compacted: DataFrame) -> DataFrame:
         F.max(valid_date).cast("string").alias("last_date"),
         exact_total(F.col("tran_amount")).alias("total_sales"),
     )
+
+
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's lines, its unreadable ones and, if it is a copy, the file that it is ``copy_of``.
+
+    Files with the same lines in any order are copies of the one with the least name. They are
+    found by sums over their lines' SHA-256, so no file is ever gathered in one place.
+    """
+    digest = F.sha2("json_line", 256)
+    pieces = (
+        F.conv(F.substring(digest, start, _HEX_DIGITS_PER_SUM), 16, 10).cast("decimal(20,0)")
+        for start in (1, 1 + _HEX_DIGITS_PER_SUM)
+    )
+    files = materialize(
+        archive.parse_lines(lines, columns=())
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(~F.col("readable")).alias("unreadable_lines"),
+            F.concat_ws(",", *map(F.sum, pieces)).alias("content"),
+        )
+    )
+    contents = files.groupBy("content").agg(
+        F.min("file_name").alias("original"), F.count("*").alias("files")
+    )
+    originals = Lookup(contents.where(F.col("files") > 1), ["content"])
+    copy_of = F.nullif("original", "file_name").alias("copy_of")
+    return originals.attach(files).select("file_name", "line_count", "unreadable_lines", copy_of)

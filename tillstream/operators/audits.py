@@ -1,78 +1,27 @@
 """Audits of the topic: what senders get wrong, what gets lost and what comes late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from tillstream.functions.dates import seconds_between, utc_date
 from tillstream.functions.json_objects import parse_object
-from tillstream.operators.keyed import sum_per_key
-from tillstream.operators.messages import decode, payload_text, sales_in_payload
+from tillstream.operators.messages import (
+    decode,
+    payload_bytes,
+    payload_text,
+    sales_in_payload,
+    users_having,
+)
 from tillstream.operators.ordered import max_before, previous, with_running
 from tillstream.schemas import PAYLOAD, TEXT, TRAN_DETAIL, USER, record
 
-# The fields whose type can refuse a value: those of each user, and those of the message.
-_TYPED_USER_FIELDS = {
-    "zip": "results.user.location.zip",
-    "registered": "results.user.registered",
-    "dob": "results.user.dob",
-}
-_TYPED_MESSAGE_FIELDS = {
-    "tran_card_type": "tran_detail.tran_card_type",
-    "tran_amount": "tran_detail.tran_amount",
-}
-
-# The same fields as text, which accepts any JSON value.
-_TYPED_FIELDS_AS_TEXT = record(
-    results=ArrayType(record(user=record(location=record(zip=TEXT), registered=TEXT, dob=TEXT))),
-    tran_detail=record(tran_card_type=TEXT, tran_amount=TEXT),
-)
-
 # The payload's inner objects as maps, which accept any field name.
 _OBJECTS_AS_MAPS = record(
     results=ArrayType(record(user=MapType(TEXT, TEXT))), tran_detail=MapType(TEXT, TEXT)
 )
 
 
-def _count_non_null(values: Column | str) -> Column:
-    return F.coalesce(F.array_size(F.array_compact(values)), F.lit(0))
-
-
-def field_quality(messages: DataFrame) -> DataFrame:
-    """Per sender version and typed field, the sales where it is valid, a misfit or absent.
-
-    Decoding turns both misfits and absent fields into null. Reading the field as text tells
-    them apart, which is done only for the messages that have such a null.
-    """
-    fields = [*_TYPED_USER_FIELDS, *_TYPED_MESSAGE_FIELDS]
-    sale_count = sales_in_payload()
-
-    def sales_having(root: str, field: str) -> Column:
-        if field in _TYPED_USER_FIELDS:
-            return _count_non_null(f"{root}.{_TYPED_USER_FIELDS[field]}").cast("long")
-        present = F.col(f"{root}.{_TYPED_MESSAGE_FIELDS[field]}").isNotNull()
-        return F.when(present, sale_count).otherwise(0)
-
-    def tally(field: str) -> Column:
-        valid = sales_having("payload", field)
-        sent = F.greatest(valid, sales_having("as_text", field))
-        return F.struct(
-            F.lit(field).alias("field_name"),
-            valid.alias("valid_count"),
-            (sent - valid).alias("misfit_count"),
-            (sale_count - sent).alias("absent_count"),
-        )
-
-    has_null = F.least(*(sales_having("payload", field) for field in fields)) < sale_count
-    decoded = (
-        decode(messages, ["version", *fields])
-        .where(sale_count > 0)
-        .withColumn("as_text", parse_object(F.when(has_null, payload_text()), _TYPED_FIELDS_AS_TEXT))
-    )
-    tallies = decoded.select("payload.version", F.inline(F.array(*map(tally, fields))))
-    return sum_per_key(tallies, ["version", "field_name"])
-
-
 def unknown_fields(messages: DataFrame) -> DataFrame:
     """The field names that senders use and the schema lacks, with how often and since when."""
     readable = messages.withColumn("objects", parse_object(payload_text(), _OBJECTS_AS_MAPS))
@@ -83,12 +32,12 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
         "user": (F.flatten(F.transform(users, lambda user: F.map_keys(user))), USER),
     }
     unknown_by_place = (
-        F.struct(F.lit(place).alias("place"), F.array_except(used, F.lit(known.names)).alias("names"))
+        F.struct(F.lit(place), F.array_except(used, F.lit(known.names)))
         for place, (used, known) in places.items()
     )
     return (
         readable.where(F.col("objects").isNotNull())
-        .select("msg_timestamp", F.inline(F.array(*unknown_by_place)))
+        .select("msg_timestamp", F.inline(F.array(*unknown_by_place)).alias("place", "names"))
         .withColumn("field_name", F.explode("names"))
         .groupBy("place", "field_name")
         .agg(
@@ -102,7 +51,7 @@ def unknown_fields(messages: DataFrame) -> DataFrame:
 def daily_funnel(messages: DataFrame) -> DataFrame:
     """Per day of sending, how many messages and sales survive each step to the dashboard."""
     sale_count = sales_in_payload()
-    dated_sales = _count_non_null("payload.results.user.registered")
+    dated_sales = users_having("payload.results.user.registered")
     has_amount = F.col("payload.tran_detail.tran_amount").isNotNull()
     has_country = F.col("payload.nationality").isNotNull()
     return (
@@ -149,3 +98,22 @@ def late_messages(messages: DataFrame, tolerance_seconds: float) -> DataFrame:
     )
     late = placed.withColumn("late_seconds", seconds_between("msg_timestamp", "newest_before"))
     return late.where(F.col("late_seconds") > tolerance_seconds)
+
+
+def partition_load(messages: DataFrame) -> DataFrame:
+    """Each partition's messages and bytes, and the key that sent most of its messages.
+
+    Ties go to the lesser key. ``top_key`` is null if none of the partition's messages has one.
+    """
+    keys = messages.groupBy("msg_partition", "msg_key").agg(
+        F.count("*").alias("messages"), F.sum(payload_bytes()).alias("bytes")
+    )
+    busiest_first = F.struct((-F.col("messages")).alias("order"), "msg_key", "messages")
+    top = F.min(F.when(F.col("msg_key").isNotNull(), busiest_first))
+    return keys.groupBy("msg_partition").agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.count("msg_key").alias("key_count"),
+        top["msg_key"].alias("top_key"),
+        (top["messages"] / F.sum("messages")).alias("top_key_share"),
+    )

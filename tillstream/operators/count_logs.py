@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import HOUR, period_of, period_start, seconds_between, utc_date
 from tillstream.operators.enrich import enriched_sales
 from tillstream.operators.keyed import greatest_per_key, group_at_levels, least_per_key
-from tillstream.operators.ordered import previous, sum_so_far, with_position, with_running
+from tillstream.operators.ordered import (
+    max_before,
+    previous,
+    sum_so_far,
+    with_position,
+    with_running,
+)
 from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT, Total, columns_for
 from tillstream.storage import materialize
 
@@ -122,6 +128,24 @@ def run_report(year_log: DataFrame, country_log: DataFrame) -> DataFrame:
     return runs.withColumn("gap_seconds", seconds_between(run_before_ended, "first_write"))
 
 
+def misleading_updates(year_log: DataFrame, country_log: DataFrame) -> DataFrame:
+    """The updates that were no news when they were inserted, with the ``current_count`` then.
+
+    The ``finding`` is ``repeated`` for another write of the group's newest batch. It is ``stale``
+    for an older batch, which sets back any reader that trusts the order of insertion.
+    """
+    newest = max_before(F.struct(*RECENCY, "running_count"))
+    logs = stack_logs(year_log, country_log)
+    updates = with_running(logs, ["log_name", "label"], "update_id", newest=newest)
+    batch = F.struct("run_id", "epoch_id")
+    newest_batch = F.struct("newest.run_id", "newest.epoch_id")
+    return updates.where(batch <= newest_batch).select(
+        *logs.columns,
+        F.col("newest.running_count").alias("current_count"),
+        F.when(batch == newest_batch, "repeated").otherwise("stale").alias("finding"),
+    )
+
+
 def rebuild_logs(messages: DataFrame, batch_seconds: int) -> dict[Total, DataFrame]:
     """Both logs as a stream would have written them with batches cut by send time.
 

@@ -1,11 +1,12 @@
 """Customers and accounts over their whole history. One of them may hold most of the sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import money_of, sum_money, to_amount, to_money
 from tillstream.functions.text import customer_of, phone_digits
 from tillstream.operators.components import connected_components
+from tillstream.operators.enrich import with_year
 from tillstream.operators.lookup import Lookup
 from tillstream.operators.messages import SALE_ORDER, account_sales
 from tillstream.operators.ordered import previous, sum_so_far, with_position, with_running
@@ -53,6 +54,29 @@ def value_ranking(details: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(details: DataFrame) -> DataFrame:
+    """Per year of first purchase and later year, the customers who bought and what they spent.
+
+    ``retention`` is their share of the cohort. Sales without a valid date are left out.
+    """
+    years = (
+        with_year(with_customer(details))
+        .dropna(subset="tran_year")
+        .groupBy("customer", "tran_year")
+        .agg(sum_money(to_money(F.col("tran_amount"))).alias("spent"))
+    )
+    cohorts = (
+        years.withColumn("cohort_year", F.min("tran_year").over(Window.partitionBy("customer")))
+        .groupBy("cohort_year", "tran_year")
+        .agg(
+            F.count("*").alias("customer_count"),
+            to_amount(sum_money(F.col("spent"))).alias("total_sales"),
+        )
+    )
+    cohort_size = F.max("customer_count").over(Window.partitionBy("cohort_year"))
+    return cohorts.withColumn("retention", F.col("customer_count") / cohort_size)
+
+
 def address_history(messages: DataFrame) -> DataFrame:
     """One row per account and unbroken stretch of sales that name the same address."""
     located = account_sales(messages, _ADDRESS).dropna(how="all", subset=_ADDRESS)

@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import MICROS_PER_SECOND, floor_div, period_start
-from tillstream.operators.count_logs import RECENCY, stack_logs
+from tillstream.functions.dates import MICROS_PER_SECOND, epoch_date, floor_div, period_start
+from tillstream.operators.count_logs import LOGGED_TOTALS, RECENCY, stack_logs
 from tillstream.operators.keyed import greatest_per_key, sum_per_key, top_per_key
+from tillstream.operators.messages import decode, explode_users, payload_digest
 from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT, Total
 
 # How many updates the summed views read, and how often the dashboard polls.
@@ -44,9 +45,17 @@ def refresh(
     year_log: DataFrame, country_log: DataFrame, recency: Sequence[str] = RECENCY
 ) -> Dashboard:
     """Both views with every group's current total. Call it again to refresh again."""
+    return present(
+        current_totals(year_log, YEAR_COUNT, recency),
+        current_totals(country_log, COUNTRY_COUNT, recency),
+    )
+
+
+def present(year_counts: DataFrame, country_counts: DataFrame) -> Dashboard:
+    """Tables of one figure per group as the two views: sorted, without null groups, stamped."""
     return Dashboard(
-        _for_display(current_totals(year_log, YEAR_COUNT, recency), YEAR_COUNT),
-        _for_display(current_totals(country_log, COUNTRY_COUNT, recency), COUNTRY_COUNT),
+        _for_display(year_counts, YEAR_COUNT),
+        _for_display(country_counts, COUNTRY_COUNT),
         f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}",
     )
 
@@ -57,9 +66,11 @@ def current_totals(log: DataFrame, total: Total, recency: Sequence[str] = RECENC
     return latest.drop(*recency)
 
 
-def summed_view(log: DataFrame, total: Total, depth: int = RECENT_UPDATES) -> DataFrame:
+def summed_view(
+    log: DataFrame, total: Total, depth: int = RECENT_UPDATES, newest_by: str = "update_id"
+) -> DataFrame:
     """The totals in the ``depth`` newest updates, added up per group."""
-    newest = log.orderBy(F.desc("update_id")).limit(depth).select(*total.schema.names)
+    newest = log.orderBy(F.desc(newest_by), *total.keys).limit(depth).select(*total.schema.names)
     return _for_display(sum_per_key(newest, total.keys), total)
 
 
@@ -76,6 +87,41 @@ def overcount(year_log: DataFrame, country_log: DataFrame) -> DataFrame:
     )
 
 
+def resend_overcount(messages: DataFrame) -> DataFrame:
+    """Per group of both views, the sales counted and how many of them were only resent.
+
+    A resend has the bytes of another message. Only a digest and three decoded fields of each
+    distinct payload are shuffled. Groups whose count is 0 are left out.
+    """
+    payloads = (
+        decode(messages, ["registered", "nationality", "tran_amount"])
+        .groupBy(payload_digest(), "payload")
+        .agg(F.count("*").alias("copies"))
+    )
+    sales = explode_users(payloads.select("payload", "copies")).select(
+        "copies",
+        F.year(epoch_date("user.registered")).alias("tran_year"),
+        "payload.nationality",
+        "payload.tran_detail.tran_amount",
+    )
+
+    def counted_as(total: Total) -> Column:
+        (key,) = total.keys
+        label = F.when(F.col(total.counted).isNotNull(), F.col(key).cast("string"))
+        return F.struct(F.lit(total.grouping).alias("log_name"), label.alias("label"))
+
+    return (
+        sales.select("copies", F.inline(F.array(*map(counted_as, LOGGED_TOTALS))))
+        .dropna(subset="label")
+        .groupBy("log_name", "label")
+        .agg(
+            F.sum("copies").alias("sale_count"),
+            F.count("*").alias("distinct_sales"),
+            F.sum(F.col("copies") - 1).alias("resent_sales"),
+        )
+    )
+
+
 def poll_history(
     log: DataFrame, total: Total, depth: int = RECENT_UPDATES, seconds: int = POLL_SECONDS
 ) -> DataFrame:

@@ -49,6 +49,15 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def payload_bytes() -> Column:
+    return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
+
+
+def payload_digest() -> Column:
+    """The 32 bytes of the payload's SHA-256, by which resent messages are recognised."""
+    return F.unhex(F.sha2("msg_value", 256))
+
+
 def payload_schema(fields: Collection[str]) -> StructType:
     """The payload schema cut down to some :data:`SALE_FIELDS`; ``results`` always stays."""
     results = record(results=ArrayType(record(user=_pruned(USER, fields))))
@@ -69,6 +78,11 @@ def sales_in_payload() -> Column:
     return F.coalesce(F.array_size("payload.results"), F.lit(0)).cast("long")
 
 
+def users_having(path: str) -> Column:
+    """How many users of a decoded message have a value at ``path``, which leads through them."""
+    return F.coalesce(F.array_size(F.array_compact(path)), F.lit(0)).cast("long")
+
+
 def explode_users(decoded: DataFrame) -> DataFrame:
     """One row per sale, adding its ``user`` and ``user_pos``, its place in ``results`` from 0."""
     return decoded.select("*", F.posexplode("payload.results.user").alias("user_pos", "user"))

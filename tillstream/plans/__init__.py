@@ -2,8 +2,9 @@
 
 A job is a function ``job(spark, data_dir)`` that returns its result as a DataFrame. Jobs that
 write also take an ``output_dir``; without one they use a new folder under
-``spark.checkpoint.dir``. Streaming jobs consume what is there and return. Run with the same
-``output_dir`` again, they resume from their checkpoint, and batch jobs replace their tables.
+``spark.checkpoint.dir``. Run with the same ``output_dir`` again, batch jobs replace their tables
+and streaming jobs resume from their checkpoint. These consume what is there and return; with
+``trigger=LIVE`` they take in new files every five seconds until they are stopped.
 
 Where SQL can state a job's result, ``<job>.sql`` beside it does so; see :mod:`.expected`.
 """

@@ -7,22 +7,22 @@ from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.totals import COUNTRY_COUNT
 from tillstream.schemas import DETAIL, LONG, record
 from tillstream.sinks.connectors import Connector
-from tillstream.sources.tables import MESSAGES
+from tillstream.sources.tables import ENVELOPES, MESSAGES
 from tillstream.storage import Folder, new_run_dir
 from tillstream.streaming.app import FileStores, SalesApp, output_figures
 from tillstream.streaming.recovery import rehearse_restart, sales_by_country
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def sales_app_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Take the topic to archive, detail table, running totals and dashboard in one go.
 
     Returns the row counts of the two stores and the figures of both dashboard views.
     """
     stores = FileStores(spark, output_dir or new_run_dir(spark))
-    stores.app(MESSAGES.stream(spark, data_dir)).run(CATCH_UP)
+    stores.app(MESSAGES.stream(spark, data_dir)).run(trigger)
     stored = {"raw": stores.archive(), "detail": stores.detail.read()}
     return output_figures(stored, stores.dashboard())
 
@@ -35,7 +35,7 @@ def sales_app_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = new_run_dir(spark)
     stores = FileStores(spark, f"{out}/stores", totals=(COUNTRY_COUNT,))
-    rehearse_restart(MESSAGES.read(spark, data_dir), stores, f"{out}/topic")
+    rehearse_restart(ENVELOPES.read(spark, data_dir), stores, f"{out}/topic")
     return sales_by_country(stores)
 
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.archive import compact_by_year, describe_years, scrub
+from tillstream.operators.archive import compact_by_year, describe_files, describe_years, scrub
 from tillstream.operators.enrich import with_year
 from tillstream.operators.totals import ALL_TOTALS, YEAR_COUNTRY_TOTAL, compute_totals, side_by_side
 from tillstream.schemas import DETAIL, DETAIL_COLUMNS, RAW
@@ -13,7 +13,7 @@ from tillstream.sources.archive import records, unreadable_lines
 from tillstream.sources.tables import ARCHIVE_LINES
 from tillstream.storage import materialize, new_run_dir
 from tillstream.streaming.ingest import start_detail
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 from tillstream.streaming.totals import start_totals
 
 log = logging.getLogger(__name__)
@@ -64,22 +64,27 @@ def backfill_aggregates_from_archive(
 
 
 def stream_detail_from_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Feed the detail table from the archive as it grows, so that both hold the same draws."""
     out = output_dir or new_run_dir(spark)
     table = BatchTable(spark, f"{out}/detail", DETAIL)
     sales = records(ARCHIVE_LINES.stream(spark, data_dir), DETAIL_COLUMNS)
-    start_detail(sales, table.write, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start_detail(sales, table.write, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def stream_totals_from_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Keep a table of exact sales totals per year and country up to date from the archive."""
     out, total = output_dir or new_run_dir(spark), YEAR_COUNTRY_TOTAL
     table = UpsertTable(spark, f"{out}/{total.name}", total.schema, total.keys)
     sales = with_year(records(ARCHIVE_LINES.stream(spark, data_dir), _TOTALLED))
-    start_totals(sales, {total: table.write}, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start_totals(sales, {total: table.write}, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
+
+
+def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each archive file's unreadable lines, and find the files that copy another one."""
+    return describe_files(ARCHIVE_LINES.read(spark, data_dir))

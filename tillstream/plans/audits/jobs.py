@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators import audits
-from tillstream.sources.tables import MESSAGES
+from tillstream.operators import audits, misfits
+from tillstream.sources.tables import ENVELOPES, MESSAGES
 from tillstream.streaming.runner import TRIGGER_SECONDS
 
 
 def field_quality_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per sender version how often typed fields are absent or silently discarded."""
-    return audits.field_quality(MESSAGES.read(spark, data_dir))
+    return misfits.field_quality(MESSAGES.read(spark, data_dir))
+
+
+def recover_discarded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the postal codes, dates, cards and amounts that were sent in the wrong type."""
+    return misfits.recovered_sales(MESSAGES.read(spark, data_dir))
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +29,14 @@ def daily_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing from each partition."""
-    return audits.offset_gaps(MESSAGES.read(spark, data_dir))
+    return audits.offset_gaps(ENVELOPES.read(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the messages that came more than one trigger behind their partition's newest."""
-    return audits.late_messages(MESSAGES.read(spark, data_dir), TRIGGER_SECONDS)
+    return audits.late_messages(ENVELOPES.read(spark, data_dir), TRIGGER_SECONDS)
+
+
+def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each partition's load and the sender that dominates it, for finding hot partitions."""
+    return audits.partition_load(ENVELOPES.read(spark, data_dir))

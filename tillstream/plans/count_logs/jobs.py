@@ -7,7 +7,7 @@ from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT
 from tillstream.sinks.tables import replace_table
 from tillstream.sources.tables import COUNTRY_UPDATES, MESSAGES, YEAR_UPDATES, read_count_logs
 from tillstream.storage import new_run_dir
-from tillstream.streaming.runner import CATCH_UP, TRIGGER_SECONDS, start
+from tillstream.streaming.runner import CATCH_UP, TRIGGER_SECONDS, Trigger, start
 from tillstream.streaming.totals import current_totals_table
 
 
@@ -22,13 +22,13 @@ def rebuild_count_logs(
 
 
 def upsert_current_country_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Merge the stream of country updates into a table of one current total per country."""
     out = output_dir or new_run_dir(spark)
     table = current_totals_table(spark, f"{out}/current_country_counts", COUNTRY_COUNT)
     updates = COUNTRY_UPDATES.stream(spark, data_dir)
-    start(updates, table.write, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start(updates, table.write, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
@@ -58,3 +58,8 @@ def daily_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each run of the streaming job: its span, repeated writes and the gap before it."""
     return count_logs.run_report(*read_count_logs(spark, data_dir))
+
+
+def stale_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the log entries that repeated a total, or were inserted after a newer one."""
+    return count_logs.misleading_updates(*read_count_logs(spark, data_dir))

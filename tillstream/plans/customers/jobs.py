@@ -8,7 +8,7 @@ from tillstream.sinks.tables import replace_table
 from tillstream.sources.tables import DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
 from tillstream.streaming import accounts, alerts
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,11 @@ def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.value_ranking(DETAILS.read(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each year's new customers: how many buy again in later years, and for how much."""
+    return customers.cohort_retention(DETAILS.read(spark, data_dir))
+
+
 def customer_address_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,57 +35,57 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Keep one current profile per account, without its secrets."""
     out = output_dir or new_run_dir(spark)
     table = accounts.profile_table(spark, f"{out}/profiles")
     messages = MESSAGES.stream(spark, data_dir)
-    accounts.start_profiles(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    accounts.start_profiles(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read().drop(*SALE_ID)
 
 
 def stream_customer_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Group each account's sales into sessions that end after more than 30 quiet minutes."""
     out = output_dir or new_run_dir(spark)
     table = accounts.session_table(spark, f"{out}/sessions")
     messages = MESSAGES.stream(spark, data_dir)
-    accounts.start_sessions(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    accounts.start_sessions(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def stream_purchase_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Raise an alert whenever an account makes five or more sales within a minute."""
     out = output_dir or new_run_dir(spark)
     table = alerts.burst_table(spark, f"{out}/bursts")
     messages = MESSAGES.stream(spark, data_dir)
-    alerts.start_bursts(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    alerts.start_bursts(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def stream_heavy_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Track the accounts that dominate the stream, in a summary of fixed size."""
     out = output_dir or new_run_dir(spark)
     table = accounts.heavy_account_table(spark, f"{out}/account_counters")
     messages = MESSAGES.stream(spark, data_dir)
-    accounts.start_heavy_accounts(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    accounts.start_heavy_accounts(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return accounts.heavy_accounts(table.read())
 
 
 def stream_new_and_returning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Split live sales per day and country by whether the detail store knows the customer."""
     out = output_dir or new_run_dir(spark)
     table = accounts.customer_mix_table(spark, f"{out}/customer_mix")
     messages, details = MESSAGES.stream(spark, data_dir), DETAILS.read(spark, data_dir)
     accounts.start_customer_mix(
-        messages, details, table, f"{out}/checkpoint", CATCH_UP
+        messages, details, table, f"{out}/checkpoint", trigger
     ).awaitTermination()
     return table.read()

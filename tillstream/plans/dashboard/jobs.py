@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import dashboard
 from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT
-from tillstream.sources.tables import COUNTRY_UPDATES, YEAR_UPDATES, read_count_logs
+from tillstream.sources.tables import COUNTRY_UPDATES, MESSAGES, YEAR_UPDATES, read_count_logs
 
 
 def dashboard_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def dashboard_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.overcount(*read_count_logs(spark, data_dir))
 
 
+def dashboard_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each year's and each country's count comes from resent messages."""
+    return dashboard.resend_overcount(MESSAGES.read(spark, data_dir))
+
+
 def dashboard_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the summed yearly series at every 10-second poll that found new updates."""
     return dashboard.poll_history(YEAR_UPDATES.read(spark, data_dir), YEAR_COUNT)

@@ -9,18 +9,18 @@ from tillstream.sources.archive import records
 from tillstream.sources.tables import ARCHIVE_LINES, DETAILS
 from tillstream.storage import new_run_dir
 from tillstream.streaming.ingest import keyed_detail_table, start_keyed_detail
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def upsert_detail_by_user(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Apply the stream of detail writes to a store keyed by user id, where the last write wins."""
     out = output_dir or new_run_dir(spark)
     table = keyed_detail_table(spark, f"{out}/detail_by_user")
     rejected = BatchTable(spark, f"{out}/without_user_id", DETAIL_WRITE)
     start_keyed_detail(
-        DETAILS.stream(spark, data_dir), table.write, rejected.write, f"{out}/checkpoint", CATCH_UP
+        DETAILS.stream(spark, data_dir), table.write, rejected.write, f"{out}/checkpoint", trigger
     ).awaitTermination()
     return table.read()
 

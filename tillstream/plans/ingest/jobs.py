@@ -12,10 +12,10 @@ from tillstream.schemas import DETAIL, DETAIL_COLUMNS, ENVELOPE
 from tillstream.sinks.tables import BatchTable, VersionedTable
 from tillstream.sources.archive import read_archive
 from tillstream.sources.replay import pin_start_offsets, skip_backlog
-from tillstream.sources.tables import MESSAGES
+from tillstream.sources.tables import ENVELOPES, MESSAGES
 from tillstream.storage import new_run_dir
 from tillstream.streaming import ingest
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 
 DEFAULT_START = datetime(2026, 3, 9, tzinfo=UTC)
 
@@ -58,29 +58,29 @@ def enrich_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Stream every enriched sale into the JSON archive, and return the archive."""
     out = output_dir or new_run_dir(spark)
     messages = MESSAGES.stream(spark, data_dir)
     archive = f"{out}/archive"
-    ingest.start_archive(messages, archive, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    ingest.start_archive(messages, archive, f"{out}/checkpoint", trigger).awaitTermination()
     return read_archive(spark, archive)
 
 
 def ingest_detail_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Stream every enriched sale into the 13-column detail table, and return the table."""
     out = output_dir or new_run_dir(spark)
     table = BatchTable(spark, f"{out}/detail", DETAIL)
     enriched = enriched_sales(MESSAGES.stream(spark, data_dir), DETAIL_COLUMNS)
-    ingest.start_detail(enriched, table.write, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    ingest.start_detail(enriched, table.write, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def quarantine_bad_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Split the stream into sound messages and a quarantine, and return the reasons for it."""
     out = output_dir or new_run_dir(spark)
@@ -88,19 +88,19 @@ def quarantine_bad_messages(
     rejected = BatchTable(spark, f"{out}/quarantine", ingest.QUARANTINED)
     messages = MESSAGES.stream(spark, data_dir)
     ingest.start_quarantine(
-        messages, accepted.write, rejected.write, f"{out}/checkpoint", CATCH_UP
+        messages, accepted.write, rejected.write, f"{out}/checkpoint", trigger
     ).awaitTermination()
     return rejected.read().select("msg_partition", "msg_offset", "reason", "payload_bytes")
 
 
 def stream_drop_resends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Pass each payload on once, however late it is resent, and list the copies that were kept."""
     out = output_dir or new_run_dir(spark)
     kept = BatchTable(spark, f"{out}/first_copies", ingest.FIRST_COPY)
     stream = MESSAGES.stream(spark, data_dir)
-    ingest.start_first_copies(stream, kept.write, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    ingest.start_first_copies(stream, kept.write, f"{out}/checkpoint", trigger).awaitTermination()
     return kept.read().select("payload_sha256", "sale_count", "msg_partition", "msg_offset")
 
 
@@ -108,23 +108,24 @@ def stream_from_start_offsets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    trigger: Trigger = CATCH_UP,
     start: datetime = DEFAULT_START,
 ) -> DataFrame:
     """Join the topic at a given moment, skipping its backlog, and count what is consumed."""
     out = output_dir or new_run_dir(spark)
-    offsets = pin_start_offsets(MESSAGES.read(spark, data_dir), start, f"{out}/start_offsets")
+    offsets = pin_start_offsets(ENVELOPES.read(spark, data_dir), start, f"{out}/start_offsets")
     recent = skip_backlog(MESSAGES.stream(spark, data_dir), offsets)
     table = ingest.consumption_table(spark, f"{out}/consumed")
-    ingest.start_consumption_count(recent, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    ingest.start_consumption_count(recent, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def stream_progress_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Log what every batch consumed from each partition, and sum the log up."""
     out = output_dir or new_run_dir(spark)
     log = BatchTable(spark, f"{out}/progress", ingest.PROGRESS)
-    messages = MESSAGES.stream(spark, data_dir)
-    ingest.start_progress_log(messages, log.write, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    messages = ENVELOPES.stream(spark, data_dir)
+    ingest.start_progress_log(messages, log.write, f"{out}/checkpoint", trigger).awaitTermination()
     return ingest.summarise_progress(log.read())

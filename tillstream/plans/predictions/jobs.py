@@ -12,7 +12,7 @@ from tillstream.sinks.tables import BatchTable
 from tillstream.sources.tables import DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
 from tillstream.streaming.alerts import UNUSUAL_SALE, start_unusual_sales
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_unusual_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Flag live sales whose amount, place or pace is unusual for their customer.
 
@@ -51,6 +51,6 @@ def flag_unusual_sales(
     table = BatchTable(spark, f"{out}/unusual_sales", UNUSUAL_SALE)
     habits = Habits(DETAILS.read(spark, data_dir))
     start_unusual_sales(
-        MESSAGES.stream(spark, data_dir), habits, table.write, f"{out}/checkpoint", CATCH_UP
+        MESSAGES.stream(spark, data_dir), habits, table.write, f"{out}/checkpoint", trigger
     ).awaitTermination()
     return table.read()

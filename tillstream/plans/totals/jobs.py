@@ -7,7 +7,7 @@ from tillstream.operators.enrich import enriched_sales
 from tillstream.sinks import routing
 from tillstream.sources.tables import DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, Trigger
 from tillstream.streaming.totals import (
     TotalsLog,
     hourly_sales_table,
@@ -23,73 +23,78 @@ def _log_total(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None,
+    trigger: Trigger,
     console: bool = False,
 ) -> DataFrame:
     out = output_dir or new_run_dir(spark)
     log = TotalsLog(spark, f"{out}/{total.name}_log", total)
     sink = routing.fan_out(log.write, routing.console) if console else log.write
     enriched = enriched_sales(MESSAGES.stream(spark, data_dir), totals.columns_for([total]))
-    start_totals(enriched, {total: sink}, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start_totals(enriched, {total: sink}, f"{out}/checkpoint", trigger).awaitTermination()
     return log.current()
 
 
 def stream_year_count(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Log the running count of sales with an amount, per year."""
-    return _log_total(totals.YEAR_COUNT, spark, data_dir, output_dir)
+    return _log_total(totals.YEAR_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_country_count(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Log the running count of sales per country; it stays 0 for the null country."""
-    return _log_total(totals.COUNTRY_COUNT, spark, data_dir, output_dir)
+    return _log_total(totals.COUNTRY_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_card_type_count(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Log the running count of sales per drawn card type; it stays 0 for the null type."""
-    return _log_total(totals.CARD_COUNT, spark, data_dir, output_dir)
+    return _log_total(totals.CARD_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_card_type_total(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Log the running sum of the drawn amounts per drawn card type."""
-    return _log_total(totals.CARD_TOTAL, spark, data_dir, output_dir)
+    return _log_total(totals.CARD_TOTAL, spark, data_dir, output_dir, trigger)
 
 
 def stream_year_country_total(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = CATCH_UP,
+    console: bool = False,
 ) -> DataFrame:
     """Log the running sum of the drawn amounts per year and country.
 
     With ``console``, every batch is printed as well.
     """
-    return _log_total(totals.YEAR_COUNTRY_TOTAL, spark, data_dir, output_dir, console)
+    return _log_total(totals.YEAR_COUNTRY_TOTAL, spark, data_dir, output_dir, trigger, console)
 
 
 def stream_hourly_country_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Keep sales counts and sent amounts per country and hour of sending."""
     out = output_dir or new_run_dir(spark)
     table = hourly_sales_table(spark, f"{out}/hourly_sales")
     messages = MESSAGES.stream(spark, data_dir)
-    start_hourly_sales(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start_hourly_sales(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 
 def stream_trending_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
     """Keep the five most sold products of the past 24 hours, moving on every six hours."""
     out = output_dir or new_run_dir(spark)
     table = trending_table(spark, f"{out}/trending")
     messages = MESSAGES.stream(spark, data_dir)
-    start_trending(messages, table, f"{out}/checkpoint", CATCH_UP).awaitTermination()
+    start_trending(messages, table, f"{out}/checkpoint", trigger).awaitTermination()
     return table.read()
 
 

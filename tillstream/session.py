@@ -1,14 +1,17 @@
 """Spark sessions. Every job also runs in a session that the caller built, in any time zone."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -35,3 +38,17 @@ def configured(spark: SparkSession, conf: Mapping[str, str | int]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def for_another_thread(spark: SparkSession, function: Callable) -> Callable:
+    """``function`` with what Spark keeps per thread: the job group and the active session.
+
+    Without the first, stopping a stream would not cancel the function's jobs. Without the second,
+    data sources that were registered in the session would not be found.
+    """
+
+    def in_session(*arguments):
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return function(*arguments)
+
+    return inheritable_thread_target(spark)(in_session)

@@ -30,5 +30,16 @@ BLOCK_ROWS = Setting("spark.tillstream.blockRows", 8192)
 # Size up to which a merged table is simply rewritten by every batch.
 REWRITE_BYTES = Setting("spark.tillstream.rewriteBytes", 64 * _MIB)
 
-# State partitions of running totals. Their groups are few, however large the topic is.
-TOTALS_PARTITIONS = Setting("spark.tillstream.totalsPartitions", 4)
+# Cores per state partition of a running total. Every task sends one partial row per group, so
+# a partition receives the same few rows per batch however large the cluster is.
+CORES_PER_TOTALS_PARTITION = Setting("spark.tillstream.coresPerTotalsPartition", 4)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of a micro-batch on this cluster while there is a backlog."""
+    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
+def totals_partitions(spark: SparkSession) -> int:
+    """The state partitions of a running total. Its checkpoint keeps the number it began with."""
+    return max(2, spark.sparkContext.defaultParallelism // CORES_PER_TOTALS_PARTITION.get(spark))

@@ -1,16 +1,21 @@
 """Sending one micro-batch to several places, the console among them."""
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tillstream.session import for_another_thread
 from tillstream.sinks import Sink
 
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for all its uses in the block. Lost pieces are computed again."""
+    if batch.is_cached:
+        yield batch
+        return
     batch.persist()
     try:
         yield batch
@@ -19,12 +24,21 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """A sink that hands the same rows to all of ``sinks``."""
+    """A sink that hands the same rows to all of ``sinks`` at once, and fails if one of them does.
+
+    A batch thus takes as long as its slowest store, not as all of its stores together.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        with cached(batch):
-            for sink in sinks:
-                sink(batch, epoch_id)
+        with cached(batch), ThreadPoolExecutor(len(sinks)) as pool:
+            # Filling the cache first keeps the sinks from each computing the batch.
+            batch.count()
+            deliveries = [
+                pool.submit(for_another_thread(batch.sparkSession, sink), batch, epoch_id)
+                for sink in sinks
+            ]
+            for delivery in deliveries:
+                delivery.result()
 
     return sinks[0] if len(sinks) == 1 else write
 

@@ -53,4 +53,4 @@ def records(lines: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataFrame
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`records` skips."""
-    return parse_lines(lines, ["version"]).where(~F.col("readable")).select(*lines.columns)
+    return parse_lines(lines, columns=()).where(~F.col("readable")).select(*lines.columns)

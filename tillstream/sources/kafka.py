@@ -5,21 +5,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.settings import batch_bytes
+
+_TYPICAL_MESSAGE_BYTES = 1024
+
 
 def subscribe(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The topic as a stream with the columns of a captured one, from its latest offsets on.
 
-    ``options`` go to the connector as they are: credentials, another starting point or
-    ``maxOffsetsPerTrigger``. A stream that has a checkpoint resumes from that instead.
+    A batch is cut into a range of offsets per core, so a busy partition is read by many tasks,
+    and the backlog of an outage is worked off in batches sized to the cluster.
+
+    ``options`` go to the connector as they are and override these choices: credentials or
+    another starting point, say. A stream that has a checkpoint resumes from that instead.
     """
-    records = (
-        spark.readStream.format("kafka")
-        .options(**{"kafka.bootstrap.servers": servers}, subscribe=topic, startingOffsets="latest")
-        .options(**(options or {}))
-        .load()
-    )
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "latest",
+        "minPartitions": spark.sparkContext.defaultParallelism,
+        "maxOffsetsPerTrigger": max(1, batch_bytes(spark) // _TYPICAL_MESSAGE_BYTES),
+    }
+    records = spark.readStream.format("kafka").options(**defaults).options(**(options or {})).load()
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").cast("long").alias("msg_partition"),

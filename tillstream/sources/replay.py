@@ -23,7 +23,8 @@ def pin_start_offsets(captured: DataFrame, moment: datetime, path: str) -> DataF
     )
     if not table.exists():
         recent = captured.where(F.col("msg_timestamp") >= moment)
-        table.replace(recent.groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset")))
+        first_offset = F.min("msg_offset").alias("start_offset")
+        table.replace(recent.groupBy("msg_partition").agg(first_offset))
     return table.read()
 
 

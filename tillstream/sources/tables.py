@@ -1,42 +1,73 @@
 """The five stored input tables, each readable whole or as a stream."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream import schemas
-from tillstream.settings import BATCH_BYTES_PER_CORE
+from tillstream.settings import batch_bytes
+from tillstream.storage import stored_bytes
+
+# Stored bytes of JSON that are worth a task of their own.
+_MIN_BYTES_PER_TASK = 256 << 10
+
+# From this many stored bytes per core on, Spark's own file splits keep the cluster busy.
+_AMPLE_BYTES_PER_CORE = 2 << 20
+
+# A stream would silently skip a file that is moved in with a date a week behind the newest.
+_ANY_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     """A reader of arriving files that works off a backlog in batches sized to the cluster."""
-    batch_bytes = BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    A few compressed megabytes of JSON make one file split, but seconds of parsing. A table that
+    small is shuffled over the idle cores by its ``spread_by`` columns. A larger one never is.
+    """
 
     name: str
     schema: StructType
+    spread_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return self._spread(spark.read.schema(self.schema).parquet(self._path(data_dir)), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        reader = file_stream(spark, self.schema).option("maxFileAge", _ANY_AGE)
         # A stream accepts a single file only as a glob, hence the braces.
-        return file_stream(spark, self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+        return self._spread(reader.parquet(f"{data_dir}/{{{self.name}.parquet}}"), data_dir)
 
+    def _path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
 
-MESSAGES = InputTable("tran_messages", schemas.ENVELOPE)
-ARCHIVE_LINES = InputTable("archive_lines", schemas.ARCHIVE_LINE)
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        if not self.spread_by:
+            return rows
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        size = stored_bytes(rows.sparkSession, self._path(data_dir))
+        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+        if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+            return rows
+        return rows.repartition(tasks, *self.spread_by)
+
+
+MESSAGES = InputTable("tran_messages", schemas.ENVELOPE, spread_by=("msg_partition", "msg_offset"))
+ARCHIVE_LINES = InputTable("archive_lines", schemas.ARCHIVE_LINE, spread_by=("line_id",))
 DETAILS = InputTable("tran_details", schemas.DETAIL_WRITE)
 YEAR_UPDATES = InputTable("year_count_updates", schemas.YEAR_UPDATE)
 COUNTRY_UPDATES = InputTable("country_count_updates", schemas.COUNTRY_UPDATE)
 
+# The messages again, for jobs that do not parse their payloads.
+ENVELOPES = replace(MESSAGES, spread_by=())
+
 
 def read_count_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The year log and the country log."""

@@ -43,14 +43,24 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is nothing at ``path``."""
+    files, place = _locate(spark, path)
+    return files.getContentSummary(place).getLength() if files.exists(place) else 0
+
+
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), place
+
+
 class Folder:
     """A folder on any Hadoop file system. It is created if it does not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._root = _locate(spark, self.path)
         self._files.mkdirs(self._root)
 
     def child(self, name: str) -> str:
@@ -86,7 +96,7 @@ class Folder:
         self.rename(staged, name)
 
     def _entry(self, name: str):
-        return self._hadoop_path(self._root, name)
+        return self._root.suffix(f"/{name}")
 
 
 class SelfCleaningFolder(Folder):

@@ -1,14 +1,20 @@
 """Streams that take messages in: into the stores, the quarantine and the progress log."""
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.draws import DEFAULT_DRAWS, Draws
 from tillstream.operators.enrich import enriched_sales
 from tillstream.operators.keyed import greatest_per_key, sum_per_key
-from tillstream.operators.messages import decode, sales_in_payload, with_rejection_reason
+from tillstream.operators.messages import (
+    decode,
+    payload_bytes,
+    payload_digest,
+    sales_in_payload,
+    with_rejection_reason,
+)
 from tillstream.schemas import (
     DETAIL_COLUMNS,
     DETAIL_WRITE,
@@ -41,10 +47,6 @@ _STATE_ON_DISK = {
 }
 
 
-def _payload_bytes() -> Column:
-    return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
-
-
 def start_archive(
     messages: DataFrame,
     path: str,
@@ -97,7 +99,7 @@ def start_quarantine(
         return batch.where(F.col("reason").isNull()).drop("reason")
 
     def flawed(batch: DataFrame) -> DataFrame:
-        return batch.dropna(subset="reason").withColumn("payload_bytes", _payload_bytes())
+        return batch.dropna(subset="reason").withColumn("payload_bytes", payload_bytes())
 
     sink = fan_out(through(sound, accepted), through(flawed, rejected))
     return start(with_rejection_reason(messages), sink, checkpoint, trigger)
@@ -115,11 +117,11 @@ def start_first_copies(
 
     # Streaming deduplication shuffles every copy to one task. Dropping the copies within each
     # Arrow batch first keeps a sender stuck in a retry loop from swamping that task.
-    hashed = messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+    hashed = messages.withColumn("digest", payload_digest())
     unseen = hashed.mapInArrow(thin_out, hashed.schema).dropDuplicates(["digest"])
     counted = decode(unseen, []).select(
         *messages.columns,
-        F.sha2("msg_value", 256).alias("payload_sha256"),
+        F.lower(F.hex("digest")).alias("payload_sha256"),
         sales_in_payload().alias("sale_count"),
     )
     return start(counted.where(F.col("sale_count") > 0), sink, checkpoint, trigger, _STATE_ON_DISK)
@@ -138,7 +140,7 @@ def start_progress_log(
             F.sum("bytes").alias("payload_bytes"),
         )
 
-    sizes = messages.select("msg_partition", "msg_offset", _payload_bytes().alias("bytes"))
+    sizes = messages.select("msg_partition", "msg_offset", payload_bytes().alias("bytes"))
     return start(sizes, through(progress, sink), checkpoint, trigger)
 
 

@@ -1,47 +1,94 @@
-"""The application on a live broker and external stores, built from the caller's settings."""
+"""The application and its dashboard on a live broker and external stores.
+
+Both are built from the same settings, of which only ``work_dir`` and ``kafka`` are required:
+
+``work_dir``
+    Shared folder for the archive, the checkpoints and every output without its own store.
+``kafka``, ``cassandra``, ``mongo``
+    The arguments of :func:`subscribe`, :func:`cassandra_table` and :func:`mongo_uri`.
+``collections``
+    Collection names by total, such as ``{"year_count": "sales_per_year"}``. A total's own name
+    is the default.
+``console``
+    Whether to print the changes to the totals per year and country as well.
+``drop_secrets``
+    Whether to keep passwords, salts and their hashes out of the archive.
+"""
 
 from collections.abc import Mapping
 from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators.totals import YEAR_COUNTRY_TOTAL
-from tillstream.sinks.connectors import cassandra_table, mongo_log, mongo_uri
+from tillstream.operators.count_logs import LOGGED_TOTALS
+from tillstream.operators.dashboard import Dashboard, present, summed_view
+from tillstream.operators.totals import YEAR_COUNTRY_TOTAL, Total
+from tillstream.schemas import LONG, record
+from tillstream.sinks.connectors import Connector, cassandra_table, mongo_log, mongo_uri
 from tillstream.sinks.routing import console, fan_out
+from tillstream.sinks.tables import UpsertTable
 from tillstream.sources.kafka import subscribe
 from tillstream.streaming.app import FileStores, SalesApp
 
+Settings = Mapping[str, Any]
+
 _SETTINGS = {"work_dir", "kafka", "cassandra", "mongo", "collections", "console", "drop_secrets"}
 
 
-def live_app(spark: SparkSession, settings: Mapping[str, Any]) -> SalesApp:
-    """Wire the application up. Only ``work_dir`` and ``kafka`` are required.
-
-    ``work_dir``
-        Shared folder for the archive, the checkpoints and every output without its own store.
-    ``kafka``, ``cassandra``, ``mongo``
-        The arguments of :func:`subscribe`, :func:`cassandra_table` and :func:`mongo_uri`.
-    ``collections``
-        Collection names by total, such as ``{"year_count": "sales_per_year"}``. A total's own
-        name is the default.
-    ``console``
-        Whether to print the changes to the totals per year and country as well.
-    ``drop_secrets``
-        Whether to keep passwords, salts and their hashes out of the archive.
+def live_app(spark: SparkSession, settings: Settings) -> SalesApp:
+    """The application, subscribed to the broker and wired to the stores, but not yet started."""
+    _refuse_unknown(settings)
+    app = FileStores(spark, settings["work_dir"]).app(subscribe(spark, **settings["kafka"]))
+    if "cassandra" in settings:
+        app = replace(app, detail=cassandra_table(**settings["cassandra"]).write)
+
+    sinks = {
+        total: [_collection(settings, total).write if "mongo" in settings else file_log]
+        for total, file_log in app.totals.items()
+    }
+    for total in LOGGED_TOTALS:
+        sinks[total].append(_current_table(spark, settings, total).write)
+    if settings.get("console"):
+        sinks[YEAR_COUNTRY_TOTAL].append(console)
+    totals = {total: fan_out(*own) for total, own in sinks.items()}
+    return replace(app, totals=totals, drop_secrets=bool(settings.get("drop_secrets")))
+
+
+def live_dashboard(spark: SparkSession, settings: Settings, summed: bool = False) -> Dashboard:
+    """One refresh of the dashboard, from any process that has the application's settings.
+
+    The logs grow with every batch, so the application also keeps each group's current count in
+    a table, and a refresh costs the same after a year as after a minute. With ``summed``, the
+    views add up the newest updates of the logs instead.
     """
+    _refuse_unknown(settings)
+
+    def counts(total: Total) -> DataFrame:
+        if summed:
+            return summed_view(_read_log(spark, settings, total), total, newest_by="epoch_id")
+        return _current_table(spark, settings, total).read()
+
+    return present(*map(counts, LOGGED_TOTALS))
+
+
+def _refuse_unknown(settings: Settings) -> None:
     if unknown := settings.keys() - _SETTINGS:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
 
-    app = FileStores(spark, settings["work_dir"]).app(subscribe(spark, **settings["kafka"]))
-    detail, totals = app.detail, dict(app.totals)
-    if "cassandra" in settings:
-        detail = cassandra_table(**settings["cassandra"]).write
+
+def _collection(settings: Settings, total: Total) -> Connector:
+    name = settings.get("collections", {}).get(total.name, total.name)
+    mongo = settings["mongo"]
+    return mongo_log(mongo_uri(**mongo), mongo["database"], name, total.keys)
+
+
+def _current_table(spark: SparkSession, settings: Settings, total: Total) -> UpsertTable:
+    path = f"{settings['work_dir']}/{total.name}_current"
+    return UpsertTable(spark, path, total.schema, total.keys)
+
+
+def _read_log(spark: SparkSession, settings: Settings, total: Total) -> DataFrame:
     if "mongo" in settings:
-        uri, database = mongo_uri(**settings["mongo"]), settings["mongo"]["database"]
-        for total in totals:
-            collection = settings.get("collections", {}).get(total.name, total.name)
-            totals[total] = mongo_log(uri, database, collection, total.keys).write
-    if settings.get("console"):
-        totals[YEAR_COUNTRY_TOTAL] = fan_out(totals[YEAR_COUNTRY_TOTAL], console)
-    return replace(app, detail=detail, totals=totals, drop_secrets=bool(settings.get("drop_secrets")))
+        return _collection(settings, total).read(spark, record(*total.schema, epoch_id=LONG))
+    return FileStores(spark, settings["work_dir"], (total,)).logs[total].read()

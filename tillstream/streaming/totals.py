@@ -12,7 +12,7 @@ from tillstream.operators.keyed import greatest_per_key, top_per_key
 from tillstream.operators.messages import sales
 from tillstream.operators.totals import Total, compute_totals
 from tillstream.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from tillstream.settings import TOTALS_PARTITIONS
+from tillstream.settings import totals_partitions
 from tillstream.sinks import Sink
 from tillstream.sinks.routing import fan_out, through
 from tillstream.sinks.tables import BatchTable, MergeTable, UpsertTable
@@ -124,5 +124,5 @@ def _timely(rows: DataFrame, max_delay: str | None) -> DataFrame:
 def _start_aggregate(
     groups: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    conf = {"spark.sql.shuffle.partitions": TOTALS_PARTITIONS.get(groups.sparkSession)}
+    conf = {"spark.sql.shuffle.partitions": totals_partitions(groups.sparkSession)}
     return start(groups, sink, checkpoint, trigger, conf)
