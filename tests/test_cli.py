@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_every_job_is_documented():
+    page = Path(__file__).parents[1] / "docs/jobs.md"
+    assert re.findall(r"(?m)^\| `(\w+)`", page.read_text(encoding="utf-8")) == list(all_jobs())
+
+
 def test_a_job_keeps_its_tables_and_its_result(spark, run, awkward_dir, tmp_path):
     places = ["--data", awkward_dir, "--output", tmp_path, "--result", tmp_path / "result"]
     assert "tran_year_count" in run("run", "stream_year_count", *places)

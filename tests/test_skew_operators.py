@@ -19,7 +19,7 @@ from tillstream.operators.ordered import (
     with_running,
 )
 from tillstream.session import configured
-from tillstream.settings import BLOCK_ROWS
+from tillstream.settings import BLOCK_ROWS, BROADCAST_BYTES
 
 
 def largest_partition_share(rows) -> float:
@@ -82,6 +82,22 @@ def test_a_shuffled_lookup_spreads_a_hot_key(spark, strained):
     assert largest_partition_share(joined.where("value <=> key")) < 0.7
 
 
+@pytest.mark.parametrize(("name_length", "shuffled"), [(1, False), (2000, True)])
+def test_a_few_rows_get_their_part_of_a_large_lookup_broadcast_if_it_is_small(
+    spark, strained, capsys, name_length, shuffled
+):
+    rows = spark.createDataFrame([(1,), (1,), (None,), (-5,)], "key long")
+    table = spark.range(500).selectExpr("id AS key", f"repeat('x', {name_length}) AS name")
+    with configured(spark, {BROADCAST_BYTES.key: 1000}):
+        lookup = Lookup(table, ["key"])
+        assert not lookup.is_small()
+        joined = lookup.attach(rows)
+
+    joined.explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
+    assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
+
+
 def test_whole_rows_are_picked_with_null_least(spark):
     rows = spark.createDataFrame(
         [("k", 2, None, "b"), ("k", 2, "x", None), ("k", 1, "z", "z"), (None, None, None, "n")],
@@ -110,7 +126,8 @@ def test_levels_keep_real_nulls_apart_from_subtotals(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_batch", [1, 300, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, links_per_batch):
     chain = [f"chain {number}" for number in range(3000)]
     star = [f"star {number}" for number in range(500)]
     ring = list("abcd")
@@ -121,7 +138,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
         ("alone", "alone"),
         ("unlinked", None),
     ]
-    found = connected_components(spark.createDataFrame(links, "node string, other string"))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        found = connected_components(spark.createDataFrame(links, "node string, other string"))
 
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == [ring, sorted(chain), sorted(star)]

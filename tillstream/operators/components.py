@@ -3,24 +3,31 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.lookup import Lookup
+from tillstream.schemas import record
 from tillstream.storage import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every ``node`` in ``links`` (``node``, ``other``) a ``component``: one of its members.
 
-    In each pass, every node moves into the one among itself and its neighbours that comes first
-    in a new random order. That removes a steady share of the nodes whatever the graph's shape:
-    a chain of n nodes takes about log n passes, each on a smaller graph than the one before.
+    In each pass, every node moves into the one that comes first in a new random order, among
+    itself, its neighbours and whatever else the same batch of links connects it to. That removes
+    a steady share of the nodes whatever the graph's shape: a chain of n nodes takes at most about
+    log n passes, each on a smaller graph than the one before. Links are shuffled by both their
+    ends, so those of a hub are spread over all tasks.
     """
     moves: list[Lookup] = []
     while True:
         links = materialize_as_table(_simplified(links))
-        move = Lookup(_first_neighbours(links, order=len(moves)), ["node"])
+        move = Lookup(_first_within_reach(links, order=len(moves)), ["node"])
         if move.is_empty():
             break
         moves.append(move)
@@ -44,12 +51,34 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _first_neighbours(links: DataFrame, order: int) -> DataFrame:
-    ranked_ends = (
-        F.struct(F.xxhash64(F.lit(order), end).alias("rank"), F.col(end).alias("name"))
+def _first_within_reach(links: DataFrame, order: int) -> DataFrame:
+    """For every node, the first of the nodes that some Arrow batch of ``links`` connects it to."""
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns)
+            by_rank = np.argsort(ends.field("rank").to_numpy())
+            ends = ends.take(by_rank)
+            names = ends.field("name").dictionary_encode()
+            numbers = names.indices.to_numpy()
+            pairs = numbers[np.argsort(by_rank)].reshape(2, -1)
+
+            # Nodes are numbered by rank. Hang each tree under the least tree that it is linked to.
+            root = np.arange(len(names.dictionary))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+
+            _, end_of_number = np.unique(numbers, return_index=True)
+            first = ends.take(end_of_number[root])
+            yield pa.record_batch({"node": names.dictionary, "first": first})
+
+    ranked_ends = [
+        F.struct(F.xxhash64(F.lit(order), end).alias("rank"), F.col(end).alias("name")).alias(end)
         for end in ("node", "other")
-    )
-    offers = links.select(
-        F.least(*ranked_ends).alias("first"), F.explode(F.array("node", "other")).alias("node")
-    )
-    return offers.groupBy("node").agg(F.min("first")["name"].alias("component"))
+    ]
+    ranked = links.select(ranked_ends)
+    schema = record(node=links.schema["node"].dataType, first=ranked.schema["node"].dataType)
+    offered = ranked.mapInArrow(offers, schema)
+    return offered.groupBy("node").agg(F.min("first")["name"].alias("component"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillstream.settings import BROADCAST_BYTES
 from tillstream.storage import materialize
 
+# Several pieces per task even out the chance of hashing.
+_PIECES_PER_TASK = 8
+
 
 class Lookup:
     """``table``, computed and measured once, ready to be joined on ``keys`` any number of times."""
@@ -21,25 +24,42 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._bytes == 0
 
+    def is_small(self) -> bool:
+        """Whether the table's measured size allows broadcasting it."""
+        return self._bytes <= BROADCAST_BYTES.get(self.table.sparkSession)
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's other columns, null where the key is null or unknown.
 
-        A table within the broadcast limit is broadcast. A larger one is shuffled, with the
-        frequent keys of ``rows`` spread over many tasks. The keys of a stream cannot be counted
-        ahead, so attach a large table inside ``foreachBatch``.
+        A small table is broadcast. Of a large one, the part that ``rows`` asks for is broadcast
+        if that is small, as it is for a live micro-batch. Otherwise both sides are shuffled, with
+        the frequent keys of ``rows`` spread over many tasks. The keys of a stream cannot be
+        counted ahead, so attach a large table inside ``foreachBatch``.
         """
-        if self._bytes <= BROADCAST_BYTES.get(rows.sparkSession):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), self._keys, "left")
         if rows.isStreaming:
             return rows.join(self.table.hint("merge"), self._keys, "left")
-        return self._attach_salted(materialize(rows))
 
-    def _attach_salted(self, rows: DataFrame) -> DataFrame:
-        # Once the `tasks` most frequent keys are spread, no other exceeds a task's fair share.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        frequent = rows.groupBy(*self._keys).count().orderBy(F.desc("count")).limit(tasks)
-        hot = F.broadcast(materialize(frequent.select(*self._keys, F.lit(tasks).alias("_salts"))))
+        rows = materialize(rows)
+        asked = Lookup(rows.groupBy(*self._keys).agg(F.count("*").alias("_rows")), self._keys)
+        if asked.is_small():
+            matches = self.table.join(F.broadcast(asked.table), self._keys, "left_semi")
+            part = Lookup(matches, self._keys)
+            if part.is_small():
+                return part.attach(rows)
+        return self._attach_salted(rows, asked.table)
+
+    def _attach_salted(self, rows: DataFrame, key_counts: DataFrame) -> DataFrame:
+        # A key gets one salt for each piece of the rows that it fills. Fewer keys than there are
+        # pieces can fill more than one, which bounds both the broadcast and the table's copies.
+        pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece_rows = key_counts.agg(F.sum("_rows")).first()[0] / pieces
+        filled = F.ceil(F.col("_rows") / piece_rows).cast("int")
+        hot = key_counts.select(*self._keys, filled.alias("_salts")).where(F.col("_salts") > 1)
+        hot = F.broadcast(materialize(hot))
 
+        # `rows` is materialized, so a task that runs again gives each row the salt it had.
         salts = F.coalesce("_salts", F.lit(1))
         left = rows.join(hot, self._keys, "left").withColumn(
             "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).cast("int")

@@ -43,3 +43,9 @@ def batch_bytes(spark: SparkSession) -> int:
 def totals_partitions(spark: SparkSession) -> int:
     """The state partitions of a running total. Its checkpoint keeps the number it began with."""
     return max(2, spark.sparkContext.defaultParallelism // CORES_PER_TOTALS_PARTITION.get(spark))
+
+
+def keyed_state_partitions(spark: SparkSession) -> int:
+    """The partitions of state that grows with the topic: as the session says, or one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)

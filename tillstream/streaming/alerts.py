@@ -142,7 +142,8 @@ def start_unusual_sales(
         strays = flagged.where("unusual_place").withColumnRenamed("msg_timestamp", "first_seen")
         new_places.write(strays, epoch_id)
         is_new = F.col("unusual_place") & (seconds_between("first_seen", "msg_timestamp") <= HOUR)
-        return Lookup(new_places.read(), place).attach(flagged).withColumn("unusual_place", is_new)
+        visited = new_places.read().join(strays.select(*place).distinct(), place, "left_semi")
+        return Lookup(visited, place).attach(flagged).withColumn("unusual_place", is_new)
 
     def flag(batch: DataFrame, epoch_id: int) -> None:
         unusual = F.col("unusual_amount") | F.col("unusual_place") | F.col("unusual_pace")

@@ -25,6 +25,7 @@ from tillstream.schemas import (
     TEXT,
     record,
 )
+from tillstream.settings import keyed_state_partitions
 from tillstream.sinks import Sink
 from tillstream.sinks.routing import fan_out, through
 from tillstream.sinks.tables import MergeTable
@@ -124,7 +125,9 @@ def start_first_copies(
         F.lower(F.hex("digest")).alias("payload_sha256"),
         sales_in_payload().alias("sale_count"),
     )
-    return start(counted.where(F.col("sale_count") > 0), sink, checkpoint, trigger, _STATE_ON_DISK)
+    partitions = keyed_state_partitions(messages.sparkSession)
+    conf = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
+    return start(counted.where(F.col("sale_count") > 0), sink, checkpoint, trigger, conf)
 
 
 def start_progress_log(
