@@ -21,8 +21,10 @@ from pyspark.sql.datasource import (
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import payload
+from tests.comparing import assert_matches_sql
+from tillstream.plans.application.jobs import live_connector_delivery
 from tillstream.sinks.connectors import mongo_log, mongo_uri
-from tillstream.streaming.live import live_app, live_dashboard
+from tillstream.streaming.live import Deployment
 from tillstream.streaming.runner import CATCH_UP
 
 BROKER = {"servers": "broker.test:9092", "topic": "sales"}
@@ -108,7 +110,7 @@ def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, ca
         "console": True,
         "drop_secrets": True,
     }
-    live_app(spark, settings).run(CATCH_UP)
+    Deployment(spark, settings).app().run(CATCH_UP)
 
     calls = [json.loads(file.read_text()) for file in tmp_path.glob("*.call")]
 
@@ -136,7 +138,7 @@ def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, ca
     assert archived and "made-up" not in "".join(archived)
 
     for summed in (False, True):
-        views = live_dashboard(spark, settings, summed)
+        views = Deployment(spark, settings).dashboard(summed)
         assert views.year_series.collect() == [(1970, 2)]
         assert views.country_table.collect() == [("IE", 2)]
 
@@ -155,9 +157,27 @@ def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
     assert options["minpartitions"] == str(spark.sparkContext.defaultParallelism)
 
 
-def test_a_misspelt_setting_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="drop_secret"):
-        live_app(spark, {"work_dir": str(tmp_path), "kafka": {}, "drop_secret": True})
+def test_a_captured_topic_fills_the_callers_stores(spark, connectors, awkward_dir, tmp_path):
+    settings = {
+        "work_dir": f"{tmp_path}/work",
+        "cassandra": {"host": "rows.test", "keyspace": "shop", "table": "sales"},
+    }
+    figures = live_connector_delivery(spark, awkward_dir, settings)
+    assert_matches_sql(figures, live_connector_delivery, awkward_dir)
+    assert not list((tmp_path / "work/detail").iterdir())
+
+
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        ({"drop_secret": True}, "drop_secret"),
+        ({"cassandra": {}, "detail_store": {}}, "only one"),
+        ({"log_store": {"source": "json", "options": {"path": "all_logs"}}}, "logs apart"),
+    ],
+)
+def test_mistaken_settings_are_refused(spark, tmp_path, mistake, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        Deployment(spark, {"work_dir": str(tmp_path), "kafka": BROKER, **mistake})
 
 
 def test_credentials_are_escaped_and_never_shown():

@@ -14,7 +14,7 @@ from tillstream.operators.dashboard import POLL_SECONDS, RECENT_UPDATES
 from tillstream.plans.catalog import AREAS, all_jobs, jobs_in
 from tillstream.session import build_session
 from tillstream.sinks.tables import VersionedTable
-from tillstream.streaming.live import Settings, live_app, live_dashboard
+from tillstream.streaming.live import Deployment, Settings
 from tillstream.streaming.runner import CATCH_UP, LIVE, ProgressLogger
 
 # The options of ``run`` that only some jobs take, by the name of the job's parameter.
@@ -23,6 +23,7 @@ _JOB_OPTIONS = {
     "trigger": "--follow",
     "start": "--start",
     "console": "--console",
+    "settings": "--settings",
 }
 
 
@@ -51,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--start", type=_moment, help="when to join the topic (ISO 8601, default UTC)")
     run.add_argument("--console", action="store_true", help="print every batch of totals")
+    run.add_argument("--settings", type=_settings, help="JSON file of connection settings")
     run.set_defaults(command=_run)
 
     live = commands.add_parser("live", help="run the application on a broker")
@@ -126,13 +128,13 @@ def _run(options: argparse.Namespace) -> None:
 def _live(options: argparse.Namespace) -> None:
     spark = build_session()
     spark.streams.addListener(ProgressLogger())
-    live_app(spark, options.settings).run(CATCH_UP if options.catch_up else LIVE)
+    Deployment(spark, options.settings).app().run(CATCH_UP if options.catch_up else LIVE)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
-    spark = build_session()
+    deployment = Deployment(build_session(), options.settings)
     while True:
-        views = live_dashboard(spark, options.settings, options.summed)
+        views = deployment.dashboard(options.summed)
         print(f"Sales as of {views.refreshed_at} UTC")
         views.year_series.show(options.show, truncate=False)
         views.country_table.show(options.show, truncate=False)

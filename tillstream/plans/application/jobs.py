@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators import dashboard
 from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.totals import COUNTRY_COUNT
-from tillstream.schemas import DETAIL, LONG, record
-from tillstream.sinks.connectors import Connector
 from tillstream.sources.tables import ENVELOPES, MESSAGES
 from tillstream.storage import Folder, new_run_dir
-from tillstream.streaming.app import FileStores, SalesApp, output_figures
+from tillstream.streaming.app import FileStores, output_figures
+from tillstream.streaming.live import Deployment, Settings
 from tillstream.streaming.recovery import rehearse_restart, sales_by_country
 from tillstream.streaming.runner import CATCH_UP, Trigger
 
@@ -39,24 +38,29 @@ def sales_app_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_by_country(stores)
 
 
-def live_connector_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse delivery to external stores, with files standing in for the servers.
+def live_connector_delivery(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
+    """Deliver details and counts to external stores, and read the figures back from them.
 
-    ``python -m tillstream live`` subscribes to a broker and delivers details to Cassandra and
-    counts to MongoDB. This dry run sends the captured topic down the same path, with Parquet
-    and JSON as the two connectors, and returns the figures read back through them.
+    ``settings`` are those of a :class:`Deployment`. If they name no broker, the captured topic
+    is delivered, which fills new stores with history. Without any settings this is a rehearsal,
+    in which Parquet and JSON files stand in for the two servers.
     """
-    out = new_run_dir(spark)
+    settings = settings or _files_for_stores(spark)
+    deployment = Deployment(spark, settings)
+    deployment.app(None if "kafka" in settings else MESSAGES.stream(spark, data_dir)).run(CATCH_UP)
+    views = dashboard.refresh(*map(deployment.log, LOGGED_TOTALS), recency=["epoch_id"])
+    return output_figures({"detail": deployment.details()}, views)
 
-    def stand_in(source: str, name: str, numbered: bool) -> Connector:
-        return Connector(source, {"path": Folder(spark, f"{out}/{name}").path}, numbered)
 
-    detail = stand_in("parquet", "detail", numbered=False)
-    logs = {total: stand_in("json", total.name, numbered=True) for total in LOGGED_TOTALS}
-    sinks = {total: log.write for total, log in logs.items()}
-    messages = MESSAGES.stream(spark, data_dir)
-    SalesApp(messages, f"{out}/archive", detail.write, sinks, f"{out}/checkpoints").run(CATCH_UP)
-
-    stored = (log.read(spark, record(*total.schema, epoch_id=LONG)) for total, log in logs.items())
-    views = dashboard.refresh(*stored, recency=["epoch_id"])
-    return output_figures({"detail": detail.read(spark, DETAIL)}, views)
+def _files_for_stores(spark: SparkSession) -> Settings:
+    out = new_run_dir(spark)
+    # Like a server's tables, the folders exist before anything is delivered to them.
+    for name in ("detail", *(total.name for total in LOGGED_TOTALS)):
+        Folder(spark, f"{out}/stores/{name}")
+    return {
+        "work_dir": f"{out}/work",
+        "detail_store": {"source": "parquet", "options": {"path": f"{out}/stores/detail"}},
+        "log_store": {"source": "json", "options": {"path": f"{out}/stores/{{collection}}"}},
+    }

@@ -1,19 +1,4 @@
-"""The application and its dashboard on a live broker and external stores.
-
-Both are built from the same settings, of which only ``work_dir`` and ``kafka`` are required:
-
-``work_dir``
-    Shared folder for the archive, the checkpoints and every output without its own store.
-``kafka``, ``cassandra``, ``mongo``
-    The arguments of :func:`subscribe`, :func:`cassandra_table` and :func:`mongo_uri`.
-``collections``
-    Collection names by total, such as ``{"year_count": "sales_per_year"}``. A total's own name
-    is the default.
-``console``
-    Whether to print the changes to the totals per year and country as well.
-``drop_secrets``
-    Whether to keep passwords, salts and their hashes out of the archive.
-"""
+"""The application and its dashboard on a live broker and external stores."""
 
 from collections.abc import Mapping
 from dataclasses import replace
@@ -24,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.dashboard import Dashboard, present, summed_view
 from tillstream.operators.totals import YEAR_COUNTRY_TOTAL, Total
-from tillstream.schemas import LONG, record
+from tillstream.schemas import DETAIL, LONG, record
+from tillstream.sinks import Sink
 from tillstream.sinks.connectors import Connector, cassandra_table, mongo_log, mongo_uri
 from tillstream.sinks.routing import console, fan_out
 from tillstream.sinks.tables import UpsertTable
@@ -33,62 +19,112 @@ from tillstream.streaming.app import FileStores, SalesApp
 
 Settings = Mapping[str, Any]
 
-_SETTINGS = {"work_dir", "kafka", "cassandra", "mongo", "collections", "console", "drop_secrets"}
-
-
-def live_app(spark: SparkSession, settings: Settings) -> SalesApp:
-    """The application, subscribed to the broker and wired to the stores, but not yet started."""
-    _refuse_unknown(settings)
-    app = FileStores(spark, settings["work_dir"]).app(subscribe(spark, **settings["kafka"]))
-    if "cassandra" in settings:
-        app = replace(app, detail=cassandra_table(**settings["cassandra"]).write)
-
-    sinks = {
-        total: [_collection(settings, total).write if "mongo" in settings else file_log]
-        for total, file_log in app.totals.items()
-    }
-    for total in LOGGED_TOTALS:
-        sinks[total].append(_current_table(spark, settings, total).write)
-    if settings.get("console"):
-        sinks[YEAR_COUNTRY_TOTAL].append(console)
-    totals = {total: fan_out(*own) for total, own in sinks.items()}
-    return replace(app, totals=totals, drop_secrets=bool(settings.get("drop_secrets")))
-
-
-def live_dashboard(spark: SparkSession, settings: Settings, summed: bool = False) -> Dashboard:
-    """One refresh of the dashboard, from any process that has the application's settings.
-
-    The logs grow with every batch, so the application also keeps each group's current count in
-    a table, and a refresh costs the same after a year as after a minute. With ``summed``, the
-    views add up the newest updates of the logs instead.
+_DETAIL_STORES = {"cassandra", "detail_store"}
+_LOG_STORES = {"mongo", "log_store"}
+_OTHER_SETTINGS = {"work_dir", "kafka", "collections", "console", "drop_secrets"}
+
+
+class Deployment:
+    """One installation of the application, described by the caller's ``settings``.
+
+    ``work_dir``
+        Shared folder for the archive, the checkpoints and every output without its own store.
+    ``kafka``, ``cassandra``, ``mongo``
+        The arguments of :func:`subscribe`, :func:`cassandra_table` and :func:`mongo_uri`.
+    ``detail_store``, ``log_store``
+        The ``source`` and ``options`` of any other Spark data source, in place of Cassandra or
+        MongoDB. In the options of the logs, ``{collection}`` stands for each log's name.
+    ``collections``
+        The logs' names by total, such as ``{"year_count": "sales_per_year"}``. A total's own
+        name is the default.
+    ``console``
+        Whether to print the changes to the totals per year and country as well.
+    ``drop_secrets``
+        Whether to keep passwords, salts and their hashes out of the archive.
     """
-    _refuse_unknown(settings)
-
-    def counts(total: Total) -> DataFrame:
-        if summed:
-            return summed_view(_read_log(spark, settings, total), total, newest_by="epoch_id")
-        return _current_table(spark, settings, total).read()
-
-    return present(*map(counts, LOGGED_TOTALS))
 
-
-def _refuse_unknown(settings: Settings) -> None:
-    if unknown := settings.keys() - _SETTINGS:
+    def __init__(self, spark: SparkSession, settings: Settings):
+        _check(settings)
+        self._spark = spark
+        self._settings = settings
+        self._files = FileStores(spark, settings["work_dir"])
+
+    def app(self, messages: DataFrame | None = None) -> SalesApp:
+        """The application, not yet started, on the broker or on another stream of ``messages``."""
+        if messages is None:
+            messages = subscribe(self._spark, **self._settings["kafka"])
+        return replace(
+            self._files.app(messages),
+            detail=(self._detail_store() or self._files.detail).write,
+            totals={total: self._sink_of(total) for total in self._files.logs},
+            drop_secrets=bool(self._settings.get("drop_secrets")),
+        )
+
+    def details(self) -> DataFrame:
+        """The sales in the detail store."""
+        store = self._detail_store()
+        return store.read(self._spark, DETAIL) if store else self._files.detail.read()
+
+    def log(self, total: Total) -> DataFrame:
+        """Every logged value of ``total``, with the ``epoch_id`` of its batch."""
+        schema, store = record(*total.schema, epoch_id=LONG), self._log_store(total)
+        rows = store.read(self._spark, schema) if store else self._files.logs[total].read()
+        return rows.select(*schema.names)
+
+    def dashboard(self, summed: bool = False) -> Dashboard:
+        """One refresh of the dashboard, from any process that has the settings.
+
+        The logs grow with every batch, so the application also keeps each group's current count
+        in a table, and a refresh costs the same after a year as after a minute. With ``summed``,
+        the views add up the newest updates of the logs instead.
+        """
+
+        def counts(total: Total) -> DataFrame:
+            if summed:
+                return summed_view(self.log(total), total, newest_by="epoch_id")
+            return self._current_table(total).read()
+
+        return present(*map(counts, LOGGED_TOTALS))
+
+    def _sink_of(self, total: Total) -> Sink:
+        sinks = [(self._log_store(total) or self._files.logs[total]).write]
+        if total in LOGGED_TOTALS:
+            sinks.append(self._current_table(total).write)
+        if total == YEAR_COUNTRY_TOTAL and self._settings.get("console"):
+            sinks.append(console)
+        return fan_out(*sinks)
+
+    def _current_table(self, total: Total) -> UpsertTable:
+        path = f"{self._settings['work_dir']}/{total.name}_current"
+        return UpsertTable(self._spark, path, total.schema, total.keys)
+
+    def _detail_store(self) -> Connector | None:
+        if "cassandra" in self._settings:
+            return cassandra_table(**self._settings["cassandra"])
+        if "detail_store" in self._settings:
+            return Connector(**self._settings["detail_store"])
+        return None
+
+    def _log_store(self, total: Total) -> Connector | None:
+        name = self._settings.get("collections", {}).get(total.name, total.name)
+        if "mongo" in self._settings:
+            mongo = self._settings["mongo"]
+            return mongo_log(mongo_uri(**mongo), mongo["database"], name, total.keys)
+        if "log_store" in self._settings:
+            store = self._settings["log_store"]
+            options = store["options"].items()
+            named = {key: str(value).replace("{collection}", name) for key, value in options}
+            return Connector(store["source"], named, numbered=True)
+        return None
+
+
+def _check(settings: Settings) -> None:
+    if unknown := settings.keys() - _DETAIL_STORES - _LOG_STORES - _OTHER_SETTINGS:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-
-
-def _collection(settings: Settings, total: Total) -> Connector:
-    name = settings.get("collections", {}).get(total.name, total.name)
-    mongo = settings["mongo"]
-    return mongo_log(mongo_uri(**mongo), mongo["database"], name, total.keys)
-
-
-def _current_table(spark: SparkSession, settings: Settings, total: Total) -> UpsertTable:
-    path = f"{settings['work_dir']}/{total.name}_current"
-    return UpsertTable(spark, path, total.schema, total.keys)
-
-
-def _read_log(spark: SparkSession, settings: Settings, total: Total) -> DataFrame:
-    if "mongo" in settings:
-        return _collection(settings, total).read(spark, record(*total.schema, epoch_id=LONG))
-    return FileStores(spark, settings["work_dir"], (total,)).logs[total].read()
+    if "work_dir" not in settings:
+        raise ValueError("the setting work_dir is required")
+    for rivals in (_DETAIL_STORES, _LOG_STORES):
+        if rivals <= settings.keys():
+            raise ValueError(f"set only one of {' and '.join(sorted(rivals))}")
+    if "log_store" in settings and "{collection}" not in str(settings["log_store"]["options"]):
+        raise ValueError("an option of log_store must hold {collection}, to keep the logs apart")
