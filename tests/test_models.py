@@ -102,6 +102,18 @@ def test_a_city_places_a_sale_whose_state_is_missing(spark):
     assert result.where("first_name = 'g' AND city = 'Cork'").first().predicted_nationality == "IE"
 
 
+def test_a_sale_written_many_times_is_one_witness_of_nationality(spark):
+    def sale(name: str, country: str) -> dict:
+        return {"first_name": name, "state": "Munster", "nationality": country, "written_at": at()}
+
+    once = [*(sale(name, "IE") for name in "abcdef"), sale("g", "DE"), {"written_at": at(days=20)}]
+    results = (
+        set(infer_nationality(frame(spark, rows, DETAIL_WRITE)).collect())
+        for rows in (once, once + [sale("g", "DE")] * 50)
+    )
+    assert next(results) == next(results)
+
+
 def test_a_bulk_order_is_not_forecast_to_recur(spark):
     steady = [message(payload("ann"), at(days=day)) for day in range(16)]
     bulk = message(payload(*["club"] * 300), at(days=7))

@@ -17,8 +17,8 @@ from tillstream.storage import materialize
 # From weak to strong. The last step, after these, is all four together: the person.
 _CLUES = ("first_name", "last_name", "city", "state")
 
-# At each step, the estimate so far counts as this many rows.
-_SMOOTHING_ROWS = 2.0
+# At each step, the estimate so far counts as this many sales.
+_SMOOTHING_SALES = 2.0
 
 # Only clean country codes are learnt, so there are at most 676 labels.
 _COUNTRY_CODE = r"\A[A-Z]{2}\z"
@@ -31,7 +31,9 @@ def infer_nationality(details: DataFrame, held_out_days: int = 14) -> DataFrame:
     """
     trains = ~in_last_days(details, "written_at", held_out_days)
     label = F.when(trains & F.col("nationality").rlike(_COUNTRY_CODE), F.col("nationality"))
-    counts = materialize(details.groupBy(*_CLUES, label.alias("label")).count())
+    # A sale that was written twice, which has the same date, is no further evidence.
+    sales = details.select(*_CLUES, label.alias("label"), "tran_date").distinct()
+    counts = materialize(sales.groupBy(*_CLUES, "label").count())
     labelled = counts.dropna(subset="label")
 
     people = counts.groupBy(*_CLUES).agg(_tally().alias("by_person"))
@@ -48,7 +50,7 @@ def infer_nationality(details: DataFrame, held_out_days: int = 14) -> DataFrame:
         for step in (*_CLUES, "person"):
             hits = F.coalesce(F.col(f"by_{step}.per_label")[name], F.lit(0))
             rows = F.coalesce(f"by_{step}.rows", F.lit(0))
-            estimate = (hits + _SMOOTHING_ROWS * estimate) / (rows + _SMOOTHING_ROWS)
+            estimate = (hits + _SMOOTHING_SALES * estimate) / (rows + _SMOOTHING_SALES)
         return estimate
 
     labels = F.lit(list(overall))

@@ -60,6 +60,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._files, self._root = _locate(spark, self.path)
         self._files.mkdirs(self._root)
 
@@ -68,8 +69,13 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match the glob ``pattern``."""
-        matches = self._files.globStatus(self._entry(pattern)) or []
-        return [status.getPath().getName() for status in matches]
+        matches = self._files.globStatus(self._entry(pattern))
+        if not matches:
+            return []
+        # Joined inside the JVM: asking for each name would take several calls per entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n")]
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
