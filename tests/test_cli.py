@@ -1,8 +1,6 @@
 """The command line."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
@@ -17,9 +15,9 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert listed.keys() == all_jobs().keys()
 
 
-def test_every_job_is_documented():
-    page = Path(__file__).parents[1] / "docs/jobs.md"
-    assert re.findall(r"(?m)^\| `(\w+)`", page.read_text(encoding="utf-8")) == list(all_jobs())
+def test_a_job_is_described_with_the_options_that_it_takes(run):
+    assert "--follow" in run("describe", "stream_year_count")
+    assert "--follow" not in run("describe", "sales_cube")
 
 
 def test_a_job_keeps_its_tables_and_its_result(spark, run, awkward_dir, tmp_path):

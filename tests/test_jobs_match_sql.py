@@ -1,6 +1,7 @@
 """Every job with a fixed result returns what its SQL statement says."""
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +38,12 @@ REPLACING = [
 ]
 
 
+def documented_columns(name: str) -> list[str]:
+    page = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    (row,) = (line for line in page.splitlines() if line.startswith(f"| `{name}` |"))
+    return row.split("|")[-2].strip().split(", ")
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_the_sample(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
@@ -51,6 +58,7 @@ def test_on_odd_rows_in_many_batches_and_blocks(spark, strained, awkward_dir, na
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
+    assert result.columns == documented_columns(name)
     if name in WITH_SQL:
         assert_matches_sql(result, JOBS[name], empty_dir)
     else:

@@ -121,6 +121,13 @@ def test_start_offsets_are_fixed_at_the_first_start(feed):
     assert feed.run(job, sale(99), message(None), start=at(50)).collect() == [(0, 1, 4, 3)]
 
 
+def test_quiet_and_new_partitions_are_consumed_once_they_have_messages(feed):
+    job = ingest.stream_from_start_offsets
+    assert feed.run(job, sale(-9), start=at(0)).collect() == []
+    later = feed.run(job, sale(5), {**sale(6), "msg_partition": 1}, start=at(0))
+    assert sorted(later.collect()) == [(0, 1, 1, 1), (1, None, 1, 1)]
+
+
 def test_a_batch_that_runs_again_is_logged_once(feed):
     feed.run(ingest.stream_progress_log, message(b"abc"), message(None))
     forget_last_batch(feed.out)

@@ -41,6 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     commands.add_parser("schemas", help="print the declared schemas").set_defaults(command=_schemas)
 
+    describe = commands.add_parser("describe", help="say what a job does and why")
+    describe.add_argument("job", choices=all_jobs(), metavar="job")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", help="run one job on stored tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
@@ -91,6 +95,13 @@ def _list(_: argparse.Namespace) -> None:
             print(f"  {name:<34}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    parameters = inspect.signature(job).parameters
+    flags = ["--result", *(flag for name, flag in _JOB_OPTIONS.items() if name in parameters)]
+    print(f"{inspect.getdoc(job)}\n\nOptions: {', '.join(flags)}")
+
+
 def _schemas(_: argparse.Namespace) -> None:
     stages = {
         "Message": schemas.ENVELOPE,

@@ -136,7 +136,9 @@ def misleading_updates(year_log: DataFrame, country_log: DataFrame) -> DataFrame
     """
     newest = max_before(F.struct(*RECENCY, "running_count"))
     logs = stack_logs(year_log, country_log)
-    updates = with_running(logs, ["log_name", "label"], "update_id", newest=newest)
+    # Update ids rise, but may be far apart, so they cannot serve as positions themselves.
+    placed = with_position(logs, ["log_name", "label", "update_id"], "position")
+    updates = with_running(placed, ["log_name", "label"], "position", newest=newest)
     batch = F.struct("run_id", "epoch_id")
     newest_batch = F.struct("newest.run_id", "newest.epoch_id")
     return updates.where(batch <= newest_batch).select(

@@ -24,7 +24,11 @@ _TOTALLED = ("tran_date", "nationality", "tran_card_type", "tran_amount")
 def read_raw_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the archive back into its 30 typed columns, setting unreadable lines aside."""
+    """The archive's records with their 30 typed columns, whichever fields the lines hold.
+
+    Lines that are cut off or otherwise unreadable go to the table ``skipped_lines``, with their
+    file, so that the damage can be looked into.
+    """
     lines = ARCHIVE_LINES.read(spark, data_dir)
     replace_table(unreadable_lines(lines), f"{output_dir or new_run_dir(spark)}/skipped_lines")
     return records(lines).select("line_id", *RAW.names)
@@ -33,7 +37,11 @@ def read_raw_archive(
 def scrub_archive_secrets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the archive without passwords, salts and password hashes, and return it."""
+    """Write a copy of the archive without passwords, salts and password hashes, and return it.
+
+    The copy still holds names, addresses and contact data. Unreadable lines could hide secrets, so
+    they are only counted. Removing the original is left to its owner.
+    """
     path = f"{output_dir or new_run_dir(spark)}/scrubbed_archive"
     scrubbed = scrub(ARCHIVE_LINES.read(spark, data_dir), path)
     if scrubbed.skipped_lines:
@@ -44,7 +52,11 @@ def scrub_archive_secrets(
 def compact_archive_by_year(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact the archive into Parquet by year, dropping copied lines, and describe each year."""
+    """Compact the archive into Parquet by year, dropping copied lines, and describe each year.
+
+    A stream leaves many small JSON files, which are slow to list and to parse. In the compacted
+    table a query reads only the years and columns that it needs.
+    """
     out = output_dir or new_run_dir(spark)
     lines = ARCHIVE_LINES.read(spark, data_dir)
     replace_table(unreadable_lines(lines), f"{out}/skipped_lines")
@@ -54,7 +66,11 @@ def compact_archive_by_year(
 def backfill_aggregates_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute the tables of all five totals from the archive, as after a loss of state."""
+    """Compute the tables of all five totals afresh, in one pass over the archive.
+
+    This is the way back when a stream's state is lost, and a check on the streams when it is not.
+    Returns the five tables as one report, with a row per grouping and group.
+    """
     out = output_dir or new_run_dir(spark)
     sales = with_year(records(ARCHIVE_LINES.read(spark, data_dir), _TOTALLED))
     combined = materialize(compute_totals(sales, ALL_TOTALS))
@@ -66,7 +82,10 @@ def backfill_aggregates_from_archive(
 def stream_detail_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Feed the detail table from the archive as it grows, so that both hold the same draws."""
+    """Feed the detail table from the archive as it grows, so that both hold the same draws.
+
+    Nothing is drawn again and unreadable lines are skipped. Returns the detail table.
+    """
     out = output_dir or new_run_dir(spark)
     table = BatchTable(spark, f"{out}/detail", DETAIL)
     sales = records(ARCHIVE_LINES.stream(spark, data_dir), DETAIL_COLUMNS)
@@ -77,7 +96,11 @@ def stream_detail_from_archive(
 def stream_totals_from_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of exact sales totals per year and country up to date from the archive."""
+    """Follow the archive and keep a table of the turnover per year and country, exact in cents.
+
+    Since it adds the archived amounts, the table agrees with the archive to the cent. Sales without
+    a valid date form the null year.
+    """
     out, total = output_dir or new_run_dir(spark), YEAR_COUNTRY_TOTAL
     table = UpsertTable(spark, f"{out}/{total.name}", total.schema, total.keys)
     sales = with_year(records(ARCHIVE_LINES.stream(spark, data_dir), _TOTALLED))
@@ -86,5 +109,9 @@ def stream_totals_from_archive(
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each archive file's unreadable lines, and find the files that copy another one."""
+    """Count each archive file's unreadable lines, and find the files that copy another one.
+
+    A file that was copied under a second name doubles its sales in every backfill. Returns a row
+    per file; ``copy_of`` is null unless the file is such a copy.
+    """
     return describe_files(ARCHIVE_LINES.read(spark, data_dir))

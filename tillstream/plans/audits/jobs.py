@@ -8,35 +8,62 @@ from tillstream.streaming.runner import TRIGGER_SECONDS
 
 
 def field_quality_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per sender version how often typed fields are absent or silently discarded."""
+    """Count per sender version how often typed fields are absent or silently discarded.
+
+    It points to the release of the till software that sends a field in the wrong type. Returns a
+    row per version and field, in which every sale counts once.
+    """
     return misfits.field_quality(MESSAGES.read(spark, data_dir))
 
 
 def recover_discarded_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win back the postal codes, dates, cards and amounts that were sent in the wrong type."""
+    """Win back the postal codes, dates, cards and amounts that were sent in the wrong type.
+
+    Decoding makes them null, which keeps such sales out of the totals. Returns a row for every sale
+    with a value that could be read after all.
+    """
     return misfits.recovered_sales(MESSAGES.read(spark, data_dir))
 
 
 def unknown_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect schema drift: list the payload fields that senders use and the schema ignores."""
+    """List the field names that occur in payloads but not in the declared schema.
+
+    Decoding drops such fields without a word, so this is how a change on the senders' side gets
+    noticed. Returns a row per place and name, with when it was first and last seen.
+    """
     return audits.unknown_fields(MESSAGES.read(spark, data_dir))
 
 
 def daily_ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day where rows drop out on the way from messages to dashboard figures."""
+    """Show per day where rows drop out on the way from messages to dashboard figures.
+
+    It explains why the dashboard shows fewer sales than the tills sent: unreadable payloads,
+    messages without a sale, and sales without a date, an amount or a country.
+    """
     return audits.daily_funnel(MESSAGES.read(spark, data_dir))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of offsets that are missing from each partition."""
+    """List the ranges of offsets that are missing from each partition.
+
+    A gap may be messages that the capture lost. The send times on both sides of it say which period
+    to ask the broker for.
+    """
     return audits.offset_gaps(ENVELOPES.read(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that came more than one trigger behind their partition's newest."""
+    """Find the messages that came more than one trigger behind their partition's newest.
+
+    Their ``late_seconds`` show how long a windowed stream must wait, should it be given a
+    ``max_delay``.
+    """
     return audits.late_messages(ENVELOPES.read(spark, data_dir), TRIGGER_SECONDS)
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each partition's load and the sender that dominates it, for finding hot partitions."""
+    """Show each partition's load and the sender that dominates it, for finding hot partitions.
+
+    One busy key, such as a shared guest account, can load a broker far more than the others.
+    """
     return audits.partition_load(ENVELOPES.read(spark, data_dir))

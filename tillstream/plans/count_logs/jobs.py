@@ -14,7 +14,11 @@ from tillstream.streaming.totals import current_totals_table
 def rebuild_count_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild both logs from the topic's history, as 5-second batches would have written them."""
+    """Write both count logs anew from a captured topic, cut into batches of 5 seconds.
+
+    This replaces logs that were lost or damaged, in one batch job instead of a replay. Returns a
+    row per log, batch and group that had a sale in the batch.
+    """
     out = output_dir or new_run_dir(spark)
     logs = count_logs.rebuild_logs(MESSAGES.read(spark, data_dir), TRIGGER_SECONDS)
     written = (replace_table(log, f"{out}/{total.name}_log") for total, log in logs.items())
@@ -24,7 +28,11 @@ def rebuild_count_logs(
 def upsert_current_country_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Merge the stream of country updates into a table of one current total per country."""
+    """Follow the country log and keep a table with only the newest total of each country.
+
+    Readers of that table need not search the log. An older total never replaces a newer one, in
+    whatever order the updates arrive.
+    """
     out = output_dir or new_run_dir(spark)
     table = current_totals_table(spark, f"{out}/current_country_counts", COUNTRY_COUNT)
     updates = COUNTRY_UPDATES.stream(spark, data_dir)
@@ -35,31 +43,54 @@ def upsert_current_country_counts(
 def compact_year_count_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the year log that has one total per run, year and day."""
+    """Write a copy of the year log that has one total per run, year and day.
+
+    The log grows with every batch. The copy keeps its daily history and every run's final totals.
+    """
     compacted = count_logs.compact_by_day(YEAR_UPDATES.read(spark, data_dir), YEAR_COUNT)
     return replace_table(compacted, f"{output_dir or new_run_dir(spark)}/compacted_year_log")
 
 
 def lifetime_counts_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover all-time counts from logs whose totals fell back to zero at every restart."""
+    """Add up each group's final totals over all runs of the streaming job.
+
+    A job without a checkpoint counts from zero whenever it starts, so no single entry of its log
+    holds the all-time figure. Returns a row per log and group, the null group too.
+    """
     return count_logs.lifetime_counts(*read_count_logs(spark, data_dir))
 
 
 def hourly_sales_from_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the country log's running totals back into new sales per hour."""
+    """Derive each country's new sales per hour from the steps between its running totals.
+
+    Where the messages are gone, the log is the only record of when sales happened. A batch that was
+    written twice counts once, and a restart begins again at zero.
+    """
     return count_logs.hourly_increments(COUNTRY_UPDATES.read(spark, data_dir), COUNTRY_COUNT)
 
 
 def daily_count_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each country's total as of the end of every day, carried over quiet days."""
+    """Each country's total at the close of every UTC day, as a series without holes.
+
+    Charts and day-to-day comparisons need a value for quiet days too, which repeat the day before.
+    A new run of the job can lower the total.
+    """
     return count_logs.daily_snapshots(COUNTRY_UPDATES.read(spark, data_dir), COUNTRY_COUNT)
 
 
 def run_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each run of the streaming job: its span, repeated writes and the gap before it."""
+    """Read the streaming job's uptime off its logs: a row per run, with the gap before it.
+
+    A gap is time in which no sale was counted; a negative one means that two runs overlapped.
+    ``repeated_updates`` shows how much a run wrote again on retries.
+    """
     return count_logs.run_report(*read_count_logs(spark, data_dir))
 
 
 def stale_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the log entries that repeated a total, or were inserted after a newer one."""
+    """List the log entries that repeated a total, or were inserted after a newer one.
+
+    These are the entries that mislead a reader who takes the last inserted total for the current
+    one. Each comes with the total that was current when it was inserted.
+    """
     return count_logs.misleading_updates(*read_count_logs(spark, data_dir))

@@ -12,32 +12,51 @@ from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by what they spent, with the running share of all sales."""
+    """Order all customers by what they spent, with the share of turnover down to each rank.
+
+    It shows how few customers make most of the turnover. Refunds subtract, and ties go to the
+    lesser email.
+    """
     return customers.value_ranking(DETAILS.read(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each year's new customers: how many buy again in later years, and for how much."""
+    """Follow each year's new customers: how many buy again in later years, and for how much.
+
+    Returns a row per year of first purchase and year in which some of that cohort bought.
+    """
     return customers.cohort_retention(DETAILS.read(spark, data_dir))
 
 
 def customer_address_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each account's address history, with validity periods, and return it."""
+    """Write each account's address history, with validity periods, and return it.
+
+    It says where an account lived at any moment. A row is an unbroken stretch of sales with one
+    address; the current one has no ``valid_to``.
+    """
     history = customers.address_history(MESSAGES.read(spark, data_dir))
     return replace_table(history, f"{output_dir or new_run_dir(spark)}/address_history")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join accounts that share an email or cell number, directly or through others."""
+    """Find the accounts that belong to one person, by chains of shared emails and cell numbers.
+
+    Returns a row per account with its group's name and size. Placeholder contacts link accounts
+    like real ones, and show up as very large groups.
+    """
     return customers.identity_groups(MESSAGES.read(spark, data_dir))
 
 
 def stream_customer_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Keep one current profile per account, without its secrets."""
+    """Keep one current profile per account, without its secrets.
+
+    Name and place come from the account's newest sale by send time. An older sale that arrives late
+    is counted but overwrites nothing.
+    """
     out = output_dir or new_run_dir(spark)
     table = accounts.profile_table(spark, f"{out}/profiles")
     messages = MESSAGES.stream(spark, data_dir)
@@ -48,7 +67,10 @@ def stream_customer_profiles(
 def stream_customer_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Group each account's sales into sessions that end after more than 30 quiet minutes."""
+    """Keep each account's visits: runs of sales with no pause of more than 30 minutes.
+
+    Returns a row per session, open ones too. None is ever final, since a late sale can join two.
+    """
     out = output_dir or new_run_dir(spark)
     table = accounts.session_table(spark, f"{out}/sessions")
     messages = MESSAGES.stream(spark, data_dir)
@@ -59,7 +81,10 @@ def stream_customer_sessions(
 def stream_purchase_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Raise an alert whenever an account makes five or more sales within a minute."""
+    """Keep an alert for every instant that ends a minute with five or more sales of one account.
+
+    Such a pace suggests a script or a stolen card. A late sale can raise alerts for later instants.
+    """
     out = output_dir or new_run_dir(spark)
     table = alerts.burst_table(spark, f"{out}/bursts")
     messages = MESSAGES.stream(spark, data_dir)
@@ -70,7 +95,11 @@ def stream_purchase_bursts(
 def stream_heavy_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Track the accounts that dominate the stream, in a summary of fixed size."""
+    """Track the accounts that dominate the stream, in a summary of fixed size.
+
+    These are the shared and automated accounts that skew every figure per customer. All with 0.2%
+    of the sales are reported, and their counts are too low by at most 0.02% of the sales.
+    """
     out = output_dir or new_run_dir(spark)
     table = accounts.heavy_account_table(spark, f"{out}/account_counters")
     messages = MESSAGES.stream(spark, data_dir)
@@ -81,7 +110,11 @@ def stream_heavy_customers(
 def stream_new_and_returning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Split live sales per day and country by whether the detail store knows the customer."""
+    """Count the sales of returning, new and anonymous customers per day and country.
+
+    It tells growth from repeat business. A customer is returning if the detail store had their
+    email when the stream was started.
+    """
     out = output_dir or new_run_dir(spark)
     table = accounts.customer_mix_table(spark, f"{out}/customer_mix")
     messages, details = MESSAGES.stream(spark, data_dir), DETAILS.read(spark, data_dir)

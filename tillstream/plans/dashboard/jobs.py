@@ -8,30 +8,52 @@ from tillstream.sources.tables import COUNTRY_UPDATES, MESSAGES, YEAR_UPDATES, r
 
 
 def dashboard_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh both views together with every group's true current total, and stamp them."""
+    """Both dashboard views as they should be: each group's newest total, under one time stamp.
+
+    Totals are never added up, so retries and late inserts change nothing, and a quiet group stays
+    in view. Returns a row per log and non-null group.
+    """
     return dashboard.refresh(*read_count_logs(spark, data_dir)).figures()
 
 
 def dashboard_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summed yearly series: the 100 newest year updates added up, in year order."""
+    """The summed yearly series: the 100 newest year updates added up, in year order.
+
+    Adding up running totals counts too much. This reproduces what such a dashboard shows; for the
+    true figures use :func:`dashboard_refresh_current`.
+    """
     return dashboard.summed_view(YEAR_UPDATES.read(spark, data_dir), YEAR_COUNT)
 
 
 def dashboard_country_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summed country table: the 100 newest country updates added up, in country order."""
+    """The summed country table: the 100 newest country updates added up, in country order.
+
+    Like the summed yearly series it counts too much, and it hides countries without a recent sale.
+    """
     return dashboard.summed_view(COUNTRY_UPDATES.read(spark, data_dir), COUNTRY_COUNT)
 
 
 def dashboard_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the summed views are from the current totals, and which groups they hide."""
+    """Show how far the summed views are from the current totals, and which groups they hide.
+
+    It tells the readers of a summed dashboard what will change when it is corrected. Returns a row
+    per log and non-null group; ``shown_count`` is null for a hidden one.
+    """
     return dashboard.overcount(*read_count_logs(spark, data_dir))
 
 
 def dashboard_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each year's and each country's count comes from resent messages."""
+    """Show how much of each year's and each country's count comes from resent messages.
+
+    It measures what dropping resends would change, before anyone pays for the state that takes.
+    """
     return dashboard.resend_overcount(MESSAGES.read(spark, data_dir))
 
 
 def dashboard_poll_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the summed yearly series at every 10-second poll that found new updates."""
+    """Reconstruct what the summed yearly series showed at each past poll.
+
+    It answers where a number came from that somebody once read off the screen. Polls are ten
+    seconds apart, and those that found no new update are left out.
+    """
     return dashboard.poll_history(YEAR_UPDATES.read(spark, data_dir), YEAR_COUNT)

@@ -15,7 +15,11 @@ from tillstream.streaming.runner import CATCH_UP, Trigger
 def upsert_detail_by_user(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Apply the stream of detail writes to a store keyed by user id, where the last write wins."""
+    """Apply the stream of detail writes to a store keyed by user id, where the last write wins.
+
+    This is what a wide-column store with that primary key ends up holding. Writes without a user
+    id, which it would refuse, go to the table ``without_user_id``.
+    """
     out = output_dir or new_run_dir(spark)
     table = keyed_detail_table(spark, f"{out}/detail_by_user")
     rejected = BatchTable(spark, f"{out}/without_user_id", DETAIL_WRITE)
@@ -26,20 +30,32 @@ def upsert_detail_by_user(
 
 
 def user_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the user ids that stand for several sales, which a keyed store would overwrite."""
+    """Find the user ids that were generated for more than one sale.
+
+    A user id is a username and a random number up to 1000, so regular customers repeat theirs. A
+    store keyed by it keeps one sale of each such id and loses the others.
+    """
     return details.colliding_user_ids(DETAILS.read(spark, data_dir))
 
 
 def dedupe_detail_retries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the store without the rows left by retried writes and repeated batches."""
+    """Write a copy of the store without the rows left by retried writes and repeated batches.
+
+    A batch that ran again may have drawn other values, so its rows are not plain duplicates. Each
+    sale keeps its earliest row, and ``copies`` says how many it had.
+    """
     cleaned = details.without_retries(DETAILS.read(spark, data_dir))
     return replace_table(cleaned, f"{output_dir or new_run_dir(spark)}/cleaned_detail")
 
 
 def reconcile_archive_with_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales on which archive and detail store disagree."""
+    """Compare archive and detail store, and list the sales that they hold unequally often.
+
+    The two were written independently, so outages and retries can make them drift apart. Sales are
+    matched on the nine columns that are not drawn at random.
+    """
     archived = records(ARCHIVE_LINES.read(spark, data_dir), UNDRAWN_COLUMNS)
     return details.reconcile(archived, DETAILS.read(spark, data_dir))
 
@@ -47,6 +63,10 @@ def reconcile_archive_with_detail(spark: SparkSession, data_dir: str) -> DataFra
 def repair_detail_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a copy of the store with the sales that outages lost restored from the archive."""
+    """Write a copy of the store with the sales that outages lost restored from the archive.
+
+    Existing rows are left as they are and new ones are marked ``restored``. Repairing the result
+    again adds nothing.
+    """
     repaired = details.repaired(ARCHIVE_LINES.read(spark, data_dir), DETAILS.read(spark, data_dir))
     return replace_table(repaired, f"{output_dir or new_run_dir(spark)}/repaired_detail")

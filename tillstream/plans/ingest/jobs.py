@@ -23,8 +23,9 @@ DEFAULT_START = datetime(2026, 3, 9, tzinfo=UTC)
 def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every message, bad ones too, as a typed table with the full nested payload.
 
-    The schemas before and after decoding are reported in ``_schemas.txt`` inside the table.
-    Returns the table's message-level fields and each message's usernames.
+    Later work can then read columns instead of parsing JSON again. The schemas before and after
+    decoding are reported in ``_schemas.txt`` inside the table. Returns a row per message with its
+    own fields and the usernames in it.
     """
     messages = MESSAGES.read(spark, data_dir)
     decoded = decode(messages).drop("msg_value")
@@ -47,12 +48,19 @@ def decode_messages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def flatten_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per sale: its place in the topic and its 29 fields as they were sent."""
+    """One row per sale: its place in the topic and its 29 fields as they were sent.
+
+    Nothing is drawn or cleaned, so this is where to trace a figure back to its message.
+    """
     return sales(MESSAGES.read(spark, data_dir)).drop("msg_timestamp")
 
 
 def enrich_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich sales with draws made from the sender's token, on which replays and resends agree."""
+    """Enrich sales with draws made from the sender's token, on which replays and resends agree.
+
+    Any other system can compute the same user id, product, card and amount from the message alone.
+    Returns these four for every sale, with its date and year.
+    """
     made = ["user_id", "product_id", "tran_card_type", "tran_amount", "tran_date", "tran_year"]
     return enriched_sales(MESSAGES.read(spark, data_dir), [*SALE_ID, *made], TokenDraws())
 
@@ -60,7 +68,11 @@ def enrich_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Stream every enriched sale into the JSON archive, and return the archive."""
+    """Stream every enriched sale into the JSON archive, and return the archive.
+
+    The archive is the record from which the other stores can be rebuilt. It holds all 30 fields,
+    passwords among them, and each sale exactly once, however often the stream restarts.
+    """
     out = output_dir or new_run_dir(spark)
     messages = MESSAGES.stream(spark, data_dir)
     archive = f"{out}/archive"
@@ -71,7 +83,11 @@ def ingest_raw_archive(
 def ingest_detail_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Stream every enriched sale into the 13-column detail table, and return the table."""
+    """Stream every enriched sale into the 13-column detail table, and return the table.
+
+    This is the table that reports read, fed straight from the topic for sites without an archive. A
+    batch that runs again after a crash adds no rows.
+    """
     out = output_dir or new_run_dir(spark)
     table = BatchTable(spark, f"{out}/detail", DETAIL)
     enriched = enriched_sales(MESSAGES.stream(spark, data_dir), DETAIL_COLUMNS)
@@ -82,7 +98,11 @@ def ingest_detail_table(
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Split the stream into sound messages and a quarantine, and return the reasons for it."""
+    """Split the stream into sound messages and a quarantine, and return the reasons for it.
+
+    The other streams pass over a flawed message in silence. Here it is kept with its bytes and its
+    first flaw, so that its sender can be told and the message replayed.
+    """
     out = output_dir or new_run_dir(spark)
     accepted = BatchTable(spark, f"{out}/accepted", ENVELOPE)
     rejected = BatchTable(spark, f"{out}/quarantine", ingest.QUARANTINED)
@@ -96,7 +116,11 @@ def quarantine_bad_messages(
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Pass each payload on once, however late it is resent, and list the copies that were kept."""
+    """Pass each payload on once, however late it is resent, and list the copies that were kept.
+
+    Tills resend when they miss an acknowledgement, and every other job counts such sales again.
+    Only equal bytes make a resend. Messages without a sale are not passed on.
+    """
     out = output_dir or new_run_dir(spark)
     kept = BatchTable(spark, f"{out}/first_copies", ingest.FIRST_COPY)
     stream = MESSAGES.stream(spark, data_dir)
@@ -111,7 +135,11 @@ def stream_from_start_offsets(
     trigger: Trigger = CATCH_UP,
     start: datetime = DEFAULT_START,
 ) -> DataFrame:
-    """Join the topic at a given moment, skipping its backlog, and count what is consumed."""
+    """Consume the topic from ``start`` on, passing over its history, and count what was taken.
+
+    Each partition begins at its first offset sent at or after ``start``. Those offsets are fixed by
+    the first run, so a restart cannot skip anything. Returns a row per partition consumed from.
+    """
     out = output_dir or new_run_dir(spark)
     offsets = pin_start_offsets(ENVELOPES.read(spark, data_dir), start, f"{out}/start_offsets")
     recent = skip_backlog(MESSAGES.stream(spark, data_dir), offsets)
@@ -123,7 +151,10 @@ def stream_from_start_offsets(
 def stream_progress_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Log what every batch consumed from each partition, and sum the log up."""
+    """Keep a ledger of the offsets, messages and bytes that each batch took from each partition.
+
+    It can be held against the broker's own figures. Returns the ledger's sums per partition.
+    """
     out = output_dir or new_run_dir(spark)
     log = BatchTable(spark, f"{out}/progress", ingest.PROGRESS)
     messages = ENVELOPES.stream(spark, data_dir)

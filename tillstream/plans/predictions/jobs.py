@@ -16,27 +16,47 @@ from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster customers into five segments by how often, how much and how recently they bought."""
+    """Sort customers into five segments of similar frequency, spending and recency.
+
+    Segments give campaigns their audiences. They are found by k-means, and their numbers carry no
+    order. Returns a row per customer.
+    """
     return segment_customers(DETAILS.read(spark, data_dir))
 
 
 def infer_missing_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the country from name and place, so that sales without one can be placed."""
+    """Guess the country, with a confidence, for every name and place in the detail store.
+
+    Joined back on those four columns, it places the sales that the country table now leaves out.
+    The last 14 days are held out.
+    """
     return infer_nationality(DETAILS.read(spark, data_dir))
 
 
 def estimate_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn amounts from product, country and account, and estimate every message's."""
+    """Learn amounts from product, country and account, and estimate every message's.
+
+    The estimate can stand in where a till sent no amount. The last three days are ``held_out``, so
+    its error can be measured there.
+    """
     return estimate_amounts(MESSAGES.read(spark, data_dir))
 
 
 def forecast_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each country's hourly sales two days ahead, beside what happened."""
+    """Forecast each country's last two days by the hour, and set the actual sales beside that.
+
+    Hours far below their forecast point to an outage, and the comparison shows how far the forecast
+    can be trusted for planning.
+    """
     return forecast_sales(MESSAGES.read(spark, data_dir))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which ten products to offer each account next."""
+    """Choose for each account ten products that it has not bought yet, best first.
+
+    Offers follow the product families that the account buys from and what sells overall. The last
+    three days are held out.
+    """
     return recommend(MESSAGES.read(spark, data_dir))
 
 
@@ -45,7 +65,8 @@ def flag_unusual_sales(
 ) -> DataFrame:
     """Flag live sales whose amount, place or pace is unusual for their customer.
 
-    What is usual is learnt from the detail store. Returns one row per flagged sale.
+    The flags are leads for a fraud check, not verdicts. What is usual is learnt from the detail
+    store. Returns one row per flagged sale.
     """
     out = output_dir or new_run_dir(spark)
     table = BatchTable(spark, f"{out}/unusual_sales", UNUSUAL_SALE)

@@ -10,32 +10,53 @@ from tillstream.storage import new_run_dir
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give counts and totals for every combination of year, country and card type."""
+    """Counts and totals by every subset of year, country and card type.
+
+    A dashboard can drill down in this table without touching the sales again. ``rolled_up`` tells a
+    column that is summed over from one that is null in the data.
+    """
     return reports.cube(DETAILS.read(spark, data_dir))
 
 
 def year_over_year_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each country's yearly sales total with the year before."""
+    """Each country's turnover per year, with its growth over the calendar year before.
+
+    Growth is null after a year without sales. Sales without a valid date are left out.
+    """
     return reports.year_over_year(DETAILS.read(spark, data_dir))
 
 
 def card_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each country's sales split over card types."""
+    """Each card type's share of a country's sales, with its turnover and mean amount.
+
+    It shows which means of payment matter where. Sales without a card form a type of their own.
+    """
     return reports.card_mix(DETAILS.read(spark, data_dir))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten best-selling products of each country and year by sales total."""
+    """The ten products with the greatest turnover in each country and year.
+
+    A product is the stored id, its drawn variant included. Ties go to the lesser id.
+    """
     return reports.top_products(DETAILS.read(spark, data_dir))
 
 
 def sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill countries down to states and cities, with totals and distinct customers."""
+    """Turnover and exact numbers of customers per country, per state and per city.
+
+    Customers are counted anew at every level, since one who moved belongs to several cities.
+    ``level_name`` says which level a row is.
+    """
     return reports.by_location(DETAILS.read(spark, data_dir))
 
 
 def sales_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break the archived sales down by the customer's gender and age at the sale."""
+    """Archived sales by gender and by the decade of life that the customer was in.
+
+    Only the archive has dates of birth. The band is null where a date is missing or the birth is
+    after the sale.
+    """
     columns = ["gender", "dob", "registered", "tran_amount"]
     return reports.by_age_and_gender(records(ARCHIVE_LINES.read(spark, data_dir), columns))
 
@@ -43,12 +64,20 @@ def sales_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per year and country, and estimate every subtotal from those."""
+    """Store a customer sketch per year and country, and estimate every subtotal from those.
+
+    Exact counts of customers cannot be added up, but sketches can be merged, across loads too. The
+    estimates are typically within 1%.
+    """
     sketches = reports.customer_sketches(DETAILS.read(spark, data_dir))
     path = f"{output_dir or new_run_dir(spark)}/customer_sketches"
     return reports.customer_estimates(replace_table(sketches, path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the amount per country and card type."""
+    """The median, 90th and 99th percentile of the amount, per country and card type.
+
+    A few huge amounts make means useless. The percentiles come from summaries of bounded size and
+    are off by at most 0.05% of a group's rows; count, least and greatest amount are exact.
+    """
     return reports.amount_quantiles(DETAILS.read(spark, data_dir))

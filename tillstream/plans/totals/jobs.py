@@ -37,28 +37,40 @@ def _log_total(
 def stream_year_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Log the running count of sales with an amount, per year."""
+    """Log the running count of sales with an amount, per year.
+
+    The dashboard's bar series reads this log. Sales without a date form the null year.
+    """
     return _log_total(totals.YEAR_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_country_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Log the running count of sales per country; it stays 0 for the null country."""
+    """Log the running count of sales per country; it stays 0 for the null country.
+
+    The dashboard's country table reads this log. Codes that differ in case or padding stay apart.
+    """
     return _log_total(totals.COUNTRY_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_card_type_count(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Log the running count of sales per drawn card type; it stays 0 for the null type."""
+    """Log the running count of sales per drawn card type; it stays 0 for the null type.
+
+    A message only lists the cards on offer, so each of its sales draws one of them at random.
+    """
     return _log_total(totals.CARD_COUNT, spark, data_dir, output_dir, trigger)
 
 
 def stream_card_type_total(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Log the running sum of the drawn amounts per drawn card type."""
+    """Log the running sum of the drawn amounts per drawn card type.
+
+    This is the turnover by means of payment. A sale draws the same card as in the count per card.
+    """
     return _log_total(totals.CARD_TOTAL, spark, data_dir, output_dir, trigger)
 
 
@@ -71,7 +83,8 @@ def stream_year_country_total(
 ) -> DataFrame:
     """Log the running sum of the drawn amounts per year and country.
 
-    With ``console``, every batch is printed as well.
+    This is the turnover behind the dashboard's counts. With ``console``, every batch is printed
+    too.
     """
     return _log_total(totals.YEAR_COUNTRY_TOTAL, spark, data_dir, output_dir, trigger, console)
 
@@ -79,7 +92,10 @@ def stream_year_country_total(
 def stream_hourly_country_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Keep sales counts and sent amounts per country and hour of sending."""
+    """Keep sales counts and sent amounts per country and hour of sending.
+
+    Unlike the yearly totals, this shows trade as it happens. A late sale corrects its own hour.
+    """
     out = output_dir or new_run_dir(spark)
     table = hourly_sales_table(spark, f"{out}/hourly_sales")
     messages = MESSAGES.stream(spark, data_dir)
@@ -90,7 +106,11 @@ def stream_hourly_country_sales(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
 ) -> DataFrame:
-    """Keep the five most sold products of the past 24 hours, moving on every six hours."""
+    """Keep a top five of products for 24-hour windows that start every six hours.
+
+    It shows what is selling now. Products rank by number of sales, ties going to the lesser id, and
+    a late sale can still change the ranking of its windows.
+    """
     out = output_dir or new_run_dir(spark)
     table = trending_table(spark, f"{out}/trending")
     messages = MESSAGES.stream(spark, data_dir)
@@ -99,5 +119,9 @@ def stream_trending_products(
 
 
 def card_total_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the sum of amounts per card type beside the sum of the card type text itself."""
+    """Set the sum of amounts per card type beside the sum of the card type text itself.
+
+    The second is what a total defined on the wrong column reports. Seeing both explains the nulls
+    and odd numbers in such a report. Returns a row per stored card type.
+    """
     return totals.card_totals_both_ways(DETAILS.read(spark, data_dir))

@@ -15,23 +15,27 @@ from tillstream.storage import Folder
 def pin_start_offsets(captured: DataFrame, moment: datetime, path: str) -> DataFrame:
     """Each partition's first offset sent at or after ``moment``, as of the first call.
 
-    The offsets are stored at ``path``. Later calls return the stored ones, so that a restart
-    cannot move the start.
+    A partition with nothing that recent starts after its last message. The offsets are stored at
+    ``path``. Later calls return the stored ones, so that a restart cannot move the start.
     """
     table = VersionedTable(
         captured.sparkSession, path, record(msg_partition=LONG, start_offset=LONG)
     )
     if not table.exists():
-        recent = captured.where(F.col("msg_timestamp") >= moment)
-        first_offset = F.min("msg_offset").alias("start_offset")
-        table.replace(recent.groupBy("msg_partition").agg(first_offset))
+        first_recent = F.min(F.when(F.col("msg_timestamp") >= moment, F.col("msg_offset")))
+        start_offset = F.coalesce(first_recent, F.max("msg_offset") + 1).alias("start_offset")
+        table.replace(captured.groupBy("msg_partition").agg(start_offset))
     return table.read()
 
 
 def skip_backlog(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
-    """The messages at or after their partition's ``start_offset``, which is added as a column."""
+    """The messages at or after their partition's ``start_offset``, which is added as a column.
+
+    A partition that was created later has no backlog and a null ``start_offset``: it is read whole.
+    """
     with_start = Lookup(start_offsets, ["msg_partition"]).attach(messages)
-    return with_start.where(F.col("msg_offset") >= F.col("start_offset"))
+    start_offset = F.col("start_offset")
+    return with_start.where(start_offset.isNull() | (F.col("msg_offset") >= start_offset))
 
 
 class Instalments:
