@@ -30,6 +30,7 @@ STREAMED_TABLE = {
     "upsert_detail_by_user": tables.DETAILS,
     "upsert_current_country_counts": tables.COUNTRY_UPDATES,
 }
+CUTTING_LINEAGE = ["customer_value_ranking", "customer_identity_groups", "archive_file_audit"]
 REPLACING = [
     name
     for name in WITH_SQL
@@ -55,6 +56,19 @@ def test_on_odd_rows_in_many_batches_and_blocks(spark, strained, awkward_dir, na
     assert assert_matches_sql(result, JOBS[name], awkward_dir) > 0
 
 
+@pytest.mark.parametrize("name", CUTTING_LINEAGE)
+def test_a_result_outlives_all_shuffle_output_and_cached_blocks(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    result.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+
+    assert_matches_sql(result, JOBS[name], awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

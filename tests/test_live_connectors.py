@@ -21,8 +21,10 @@ from pyspark.sql.datasource import (
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import payload
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tillstream.plans.application.jobs import live_connector_delivery
+from tillstream.plans.ingest.jobs import enrich_reproducible
+from tillstream.schemas import DRAWN_COLUMNS
 from tillstream.sinks.connectors import mongo_log, mongo_uri
 from tillstream.streaming.live import Deployment
 from tillstream.streaming.runner import CATCH_UP
@@ -154,23 +156,29 @@ def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
         assert "|1970|2|" in shown and "|IE|2|" in shown
 
     (options, *_) = (json.loads(file.read_text())["options"] for file in tmp_path.glob("*.call"))
-    assert options["minpartitions"] == str(spark.sparkContext.defaultParallelism)
+    assert 0 < int(options["maxrecordsperpartition"]) < int(options["maxoffsetspertrigger"])
 
 
 def test_a_captured_topic_fills_the_callers_stores(spark, connectors, awkward_dir, tmp_path):
     settings = {
         "work_dir": f"{tmp_path}/work",
         "cassandra": {"host": "rows.test", "keyspace": "shop", "table": "sales"},
+        "draws": "token",
     }
     figures = live_connector_delivery(spark, awkward_dir, settings)
     assert_matches_sql(figures, live_connector_delivery, awkward_dir)
     assert not list((tmp_path / "work/detail").iterdir())
 
+    by_token = enrich_reproducible(spark, awkward_dir).select(*DRAWN_COLUMNS)
+    delivered = Deployment(spark, settings).details().select(*DRAWN_COLUMNS)
+    assert_same_rows(delivered, rows_of(by_token))
+
 
 @pytest.mark.parametrize(
     ("mistake", "complaint"),
     [
         ({"drop_secret": True}, "drop_secret"),
+        ({"draws": "dice"}, "position, token, fresh"),
         ({"cassandra": {}, "detail_store": {}}, "only one"),
         ({"log_store": {"source": "json", "options": {"path": "all_logs"}}}, "logs apart"),
     ],

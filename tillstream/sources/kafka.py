@@ -9,14 +9,17 @@ from tillstream.settings import batch_bytes
 
 _TYPICAL_MESSAGE_BYTES = 1024
 
+# About what one core decodes and archives within a trigger.
+_MESSAGES_PER_TASK = 50_000
+
 
 def subscribe(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The topic as a stream with the columns of a captured one, from its latest offsets on.
 
-    A batch is cut into a range of offsets per core, so a busy partition is read by many tasks,
-    and the backlog of an outage is worked off in batches sized to the cluster.
+    A busy partition is cut into ranges of offsets and read by many tasks, and the backlog of an
+    outage is worked off in batches sized to the cluster.
 
     ``options`` go to the connector as they are and override these choices: credentials or
     another starting point, say. A stream that has a checkpoint resumes from that instead.
@@ -25,7 +28,7 @@ def subscribe(
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "latest",
-        "minPartitions": spark.sparkContext.defaultParallelism,
+        "maxRecordsPerPartition": _MESSAGES_PER_TASK,
         "maxOffsetsPerTrigger": max(1, batch_bytes(spark) // _TYPICAL_MESSAGE_BYTES),
     }
     records = spark.readStream.format("kafka").options(**defaults).options(**(options or {})).load()

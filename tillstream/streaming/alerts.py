@@ -31,6 +31,9 @@ UNUSUAL_SALE = record(
 )
 _BURST = record(username=TEXT, alert_at=INSTANT, sale_count=LONG)
 
+# The name under which all customers' sales are counted together. No customer is empty text.
+_EVERYONE = ""
+
 
 class _SalesBySlot:
     """A stream's own count of ``sales`` per ``slot`` of time and further ``keys``.
@@ -121,8 +124,7 @@ def start_unusual_sales(
     live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"])).drop("email")
     live = live.withColumn("slot", period_of("msg_timestamp", HOUR))
     own_hour, place = ["customer", "slot"], ["customer", "state", "city"]
-    own_hours = _SalesBySlot(live.select(*own_hour), f"{checkpoint}/customer_hours")
-    all_hours = _SalesBySlot(live.select("slot"), f"{checkpoint}/hours")
+    hours = _SalesBySlot(live.select(*own_hour), f"{checkpoint}/customer_hours")
     new_places = MergeTable(
         live.sparkSession,
         f"{checkpoint}/new_places",
@@ -131,12 +133,13 @@ def start_unusual_sales(
     )
 
     def with_pace(batch: DataFrame, epoch_id: int) -> DataFrame:
-        own_hours.add(batch, epoch_id)
-        all_hours.add(batch, epoch_id)
-        own = own_hours.matching(batch.select(*own_hour)).where(F.col("sales") > 1)
-        everyone = all_hours.matching(batch.select("slot"))
-        paced = Lookup(own.withColumnRenamed("sales", "sales_in_hour"), own_hour).attach(batch)
-        return Lookup(everyone.toDF("slot", "all_sales_in_hour"), ["slot"]).attach(paced)
+        own_and_overall = F.explode(F.array("customer", F.lit(_EVERYONE))).alias("customer")
+        touched = batch.select(own_and_overall, "slot")
+        hours.add(touched, epoch_id)
+        counts = Lookup(hours.matching(touched).where(F.col("sales") > 1), own_hour)
+        paced = counts.attach(batch).withColumnRenamed("sales", "sales_in_hour")
+        overall = counts.table.where(F.col("customer") == _EVERYONE).select("slot", "sales")
+        return Lookup(overall.toDF("slot", "all_sales_in_hour"), ["slot"]).attach(paced)
 
     def while_place_is_new(flagged: DataFrame, epoch_id: int) -> DataFrame:
         strays = flagged.where("unusual_place").withColumnRenamed("msg_timestamp", "first_seen")

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.draws import FreshDraws, PositionDraws, TokenDraws
 from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.dashboard import Dashboard, present, summed_view
 from tillstream.operators.totals import YEAR_COUNTRY_TOTAL, Total
@@ -21,7 +22,9 @@ Settings = Mapping[str, Any]
 
 _DETAIL_STORES = {"cassandra", "detail_store"}
 _LOG_STORES = {"mongo", "log_store"}
-_OTHER_SETTINGS = {"work_dir", "kafka", "collections", "console", "drop_secrets"}
+_OTHER_SETTINGS = {"work_dir", "kafka", "collections", "console", "draws", "drop_secrets"}
+
+_DRAWS = {"position": PositionDraws(), "token": TokenDraws(), "fresh": FreshDraws()}
 
 
 class Deployment:
@@ -39,6 +42,9 @@ class Deployment:
         name is the default.
     ``console``
         Whether to print the changes to the totals per year and country as well.
+    ``draws``
+        What enrichment's random choices are keyed by: the sale's ``position`` in the topic, which
+        is the default, the sender's ``token``, or nothing (``fresh``).
     ``drop_secrets``
         Whether to keep passwords, salts and their hashes out of the archive.
     """
@@ -57,6 +63,7 @@ class Deployment:
             self._files.app(messages),
             detail=(self._detail_store() or self._files.detail).write,
             totals={total: self._sink_of(total) for total in self._files.logs},
+            draws=_DRAWS[self._settings.get("draws", "position")],
             drop_secrets=bool(self._settings.get("drop_secrets")),
         )
 
@@ -123,6 +130,8 @@ def _check(settings: Settings) -> None:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
     if "work_dir" not in settings:
         raise ValueError("the setting work_dir is required")
+    if "draws" in settings and settings["draws"] not in _DRAWS:
+        raise ValueError(f"draws must be one of {', '.join(_DRAWS)}")
     for rivals in (_DETAIL_STORES, _LOG_STORES):
         if rivals <= settings.keys():
             raise ValueError(f"set only one of {' and '.join(sorted(rivals))}")
