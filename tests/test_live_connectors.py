@@ -10,6 +10,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tests.building import payload
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tillstream.plans.application.jobs import live_connector_delivery
+from tillstream.plans.catalog import all_jobs
 from tillstream.plans.ingest.jobs import enrich_reproducible
 from tillstream.schemas import DRAWN_COLUMNS
 from tillstream.sinks.connectors import mongo_log, mongo_uri
@@ -159,6 +161,28 @@ def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
     assert 0 < int(options["maxrecordsperpartition"]) < int(options["maxoffsetspertrigger"])
 
 
+def test_jobs_run_on_what_a_live_installation_captures_and_exports(
+    spark, connectors, run, tmp_path
+):
+    settings, data_dir = tmp_path / "settings.json", f"{tmp_path}/data"
+    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": BROKER}))
+    run("live", settings, "--catch-up")
+    run("capture", settings, "--data", data_dir, "--catch-up")
+    run("export", settings, "--data", data_dir)
+    Path(data_dir, "tran_messages.parquet/part-uncommitted.parquet").write_bytes(b"PAR1")
+
+    jobs = all_jobs()
+    assert jobs["stream_country_count"](spark, data_dir).collect() == [("IE", 2)]
+    assert jobs["dashboard_year_series"](spark, data_dir).collect() == [(1970, 2)]
+    assert jobs["run_downtime_report"](spark, data_dir).first().country_updates == 1
+    assert jobs["read_raw_archive"](spark, data_dir).select("line_id").distinct().count() == 2
+    assert jobs["reconcile_archive_with_detail"](spark, data_dir).collect() == []
+    assert jobs["dedupe_detail_retries"](spark, data_dir).first().written_at is not None
+
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("export", settings, "--data", data_dir)
+
+
 def test_a_captured_topic_fills_the_callers_stores(spark, connectors, awkward_dir, tmp_path):
     settings = {
         "work_dir": f"{tmp_path}/work",

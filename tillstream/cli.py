@@ -60,7 +60,6 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     live = commands.add_parser("live", help="run the application on a broker")
-    live.add_argument("--catch-up", action="store_true", help="stop when all is consumed")
     live.set_defaults(command=_live)
 
     dashboard = commands.add_parser("dashboard", help="print the live application's dashboard")
@@ -71,8 +70,18 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--show", type=int, default=1000, help="rows per view (default: 1000)")
     dashboard.set_defaults(command=_dashboard)
 
-    for command in (live, dashboard):
+    capture = commands.add_parser("capture", help="copy the live topic to an input table")
+    capture.set_defaults(command=_capture)
+
+    export = commands.add_parser("export", help="copy the live stores to new input tables")
+    export.set_defaults(command=_export)
+
+    for command in (live, dashboard, capture, export):
         command.add_argument("settings", type=_settings, help="JSON file of connection settings")
+    for command in (capture, export):
+        command.add_argument("--data", required=True, help="folder for the input tables")
+    for command in (live, capture):
+        command.add_argument("--catch-up", action="store_true", help="stop when all is consumed")
     return parser
 
 
@@ -142,6 +151,15 @@ def _live(options: argparse.Namespace) -> None:
     Deployment(spark, options.settings).app().run(CATCH_UP if options.catch_up else LIVE)
 
 
+def _capture(options: argparse.Namespace) -> None:
+    deployment = Deployment(build_session(), options.settings)
+    deployment.capture(options.data, CATCH_UP if options.catch_up else LIVE).awaitTermination()
+
+
+def _export(options: argparse.Namespace) -> None:
+    Deployment(build_session(), options.settings).export(options.data)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     deployment = Deployment(build_session(), options.settings)
     while True:

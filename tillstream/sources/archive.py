@@ -34,6 +34,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return with_column_names(spark.read.schema(json_schema()).json(path))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The same folder unparsed: a ``line_id``, ``file_name`` and ``json_line`` for every line."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "_metadata.file_name",
+        F.col("value").alias("json_line"),
+    )
+
+
 def follow_archive(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``columns`` of the sales in such a folder, as a stream that sees only committed files."""
     return with_column_names(file_stream(spark, json_schema(columns)).json(path))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.settings import batch_bytes
-from tillstream.storage import stored_bytes
+from tillstream.storage import is_file, stored_bytes
 
 # Stored bytes of JSON that are worth a task of their own.
 _MIN_BYTES_PER_TASK = 256 << 10
@@ -38,21 +38,29 @@ class InputTable:
     spread_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._spread(spark.read.schema(self.schema).parquet(self._path(data_dir)), data_dir)
+        return self._spread(spark.read.schema(self.schema).parquet(self.path(data_dir)), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        path = self.path(data_dir)
+        if is_file(spark, path):
+            # A stream accepts a single file only as a glob. A folder must not be one, or the
+            # stream would also read the files that its writer has not yet committed.
+            path = f"{data_dir}/{{{self.name}.parquet}}"
         reader = file_stream(spark, self.schema).option("maxFileAge", _ANY_AGE)
-        # A stream accepts a single file only as a glob, hence the braces.
-        return self._spread(reader.parquet(f"{data_dir}/{{{self.name}.parquet}}"), data_dir)
+        return self._spread(reader.parquet(path), data_dir)
 
-    def _path(self, data_dir: str) -> str:
+    def create(self, rows: DataFrame, data_dir: str) -> None:
+        """Write the table, which must not exist yet."""
+        rows.select(*self.schema.names).write.parquet(self.path(data_dir))
+
+    def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
         if not self.spread_by:
             return rows
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = stored_bytes(rows.sparkSession, self._path(data_dir))
+        size = stored_bytes(rows.sparkSession, self.path(data_dir))
         tasks = min(cores, size // _MIN_BYTES_PER_TASK)
         if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
             return rows

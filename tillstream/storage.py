@@ -49,6 +49,11 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(place).getLength() if files.exists(place) else 0
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, place = _locate(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isFile()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -102,7 +107,7 @@ class Folder:
         self.rename(staged, name)
 
     def _entry(self, name: str):
-        return self._root.suffix(f"/{name}")
+        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
 
 
 class SelfCleaningFolder(Folder):

@@ -76,6 +76,7 @@ class FileStores:
     def __init__(self, spark: SparkSession, path: str, totals: tuple[Total, ...] = ALL_TOTALS):
         self._spark = spark
         self._path = path
+        self.archive_dir = f"{path}/archive"
         self.detail = BatchTable(spark, f"{path}/detail", DETAIL)
         self.logs = {total: TotalsLog(spark, f"{path}/{total.name}_log", total) for total in totals}
 
@@ -83,14 +84,14 @@ class FileStores:
         """The application that fills these stores from ``messages``."""
         return SalesApp(
             messages,
-            archive_dir=f"{self._path}/archive",
+            archive_dir=self.archive_dir,
             detail=self.detail.write,
             totals={total: log.write for total, log in self.logs.items()},
             checkpoint_dir=f"{self._path}/checkpoints",
         )
 
     def archive(self) -> DataFrame:
-        return read_archive(self._spark, f"{self._path}/archive")
+        return read_archive(self._spark, self.archive_dir)
 
     def dashboard(self) -> dashboard.Dashboard:
         logs = self.logs[YEAR_COUNT].read(), self.logs[COUNTRY_COUNT].read()

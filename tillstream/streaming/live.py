@@ -5,18 +5,24 @@ from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream.functions.draws import FreshDraws, PositionDraws, TokenDraws
-from tillstream.operators.count_logs import LOGGED_TOTALS
+from tillstream.operators.count_logs import LOGGED_TOTALS, number_updates
 from tillstream.operators.dashboard import Dashboard, present, summed_view
-from tillstream.operators.totals import YEAR_COUNTRY_TOTAL, Total
+from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT, YEAR_COUNTRY_TOTAL, Total
 from tillstream.schemas import DETAIL, LONG, record
 from tillstream.sinks import Sink
 from tillstream.sinks.connectors import Connector, cassandra_table, mongo_log, mongo_uri
 from tillstream.sinks.routing import console, fan_out
 from tillstream.sinks.tables import UpsertTable
+from tillstream.sources import tables
+from tillstream.sources.archive import read_lines
 from tillstream.sources.kafka import subscribe
 from tillstream.streaming.app import FileStores, SalesApp
+from tillstream.streaming.runner import LIVE, Trigger, writer
 
 Settings = Mapping[str, Any]
 
@@ -68,15 +74,17 @@ class Deployment:
         )
 
     def details(self) -> DataFrame:
-        """The sales in the detail store."""
-        store = self._detail_store()
-        return store.read(self._spark, DETAIL) if store else self._files.detail.read()
+        """The sales in the detail store, each with its ``written_at``."""
+        if store := self._detail_store():
+            return self._read_external(store, DETAIL)
+        written_at = F.col("_metadata.file_modification_time")
+        return self._files.detail.read().withColumn("written_at", written_at)
 
     def log(self, total: Total) -> DataFrame:
-        """Every logged value of ``total``, with the ``epoch_id`` of its batch."""
-        schema, store = record(*total.schema, epoch_id=LONG), self._log_store(total)
-        rows = store.read(self._spark, schema) if store else self._files.logs[total].read()
-        return rows.select(*schema.names)
+        """Each logged value of ``total``, with its batch's ``epoch_id`` and ``written_at``."""
+        if store := self._log_store(total):
+            return self._read_external(store, record(*total.schema, epoch_id=LONG))
+        return self._files.logs[total].read()
 
     def dashboard(self, summed: bool = False) -> Dashboard:
         """One refresh of the dashboard, from any process that has the settings.
@@ -93,6 +101,27 @@ class Deployment:
 
         return present(*map(counts, LOGGED_TOTALS))
 
+    def capture(self, data_dir: str, trigger: Trigger = LIVE) -> StreamingQuery:
+        """Copy the topic's messages, unparsed, to the table that jobs read in ``data_dir``."""
+        messages = subscribe(self._spark, **self._settings["kafka"])
+        files = writer(messages, f"{data_dir}/capture_checkpoint", trigger).format("parquet")
+        return files.start(tables.MESSAGES.path(data_dir))
+
+    def export(self, data_dir: str) -> None:
+        """Copy archive, detail store and count logs to new tables that jobs read in ``data_dir``.
+
+        They are read one after the other, so a running application may get ahead between them.
+        """
+        tables.ARCHIVE_LINES.create(read_lines(self._spark, self._files.archive_dir), data_dir)
+        tables.DETAILS.create(self.details(), data_dir)
+        logs = {YEAR_COUNT: tables.YEAR_UPDATES, COUNTRY_COUNT: tables.COUNTRY_UPDATES}
+        for total, table in logs.items():
+            table.create(number_updates(self.log(total), total), data_dir)
+
+    def _read_external(self, store: Connector, schema: StructType) -> DataFrame:
+        """External stores keep no time of writing, so the time of reading stands in for it."""
+        return store.read(self._spark, schema).withColumn("written_at", F.current_timestamp())
+
     def _sink_of(self, total: Total) -> Sink:
         sinks = [(self._log_store(total) or self._files.logs[total]).write]
         if total in LOGGED_TOTALS:
