@@ -212,6 +212,11 @@ def test_mistaken_settings_are_refused(spark, tmp_path, mistake, complaint):
         Deployment(spark, {"work_dir": str(tmp_path), "kafka": BROKER, **mistake})
 
 
+def test_running_live_needs_a_broker(spark, tmp_path):
+    with pytest.raises(ValueError, match="kafka is required"):
+        Deployment(spark, {"work_dir": str(tmp_path)}).app()
+
+
 def test_credentials_are_escaped_and_never_shown():
     uri = mongo_uri("documents.test", "shop", user="a@b", password="made:up/1")
     assert uri == "mongodb://a%40b:made%3Aup%2F1@documents.test:27017/shop"

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 import time
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -169,4 +170,5 @@ def _dashboard(options: argparse.Namespace) -> None:
         views.country_table.show(options.show, truncate=False)
         if not options.watch:
             return
+        sys.stdout.flush()
         time.sleep(POLL_SECONDS)

@@ -1,4 +1,4 @@
-"""Tuning settings, read from the Spark session. They change how jobs run, not what they return."""
+"""Tuning settings, read from the Spark session. No exact result depends on them."""
 
 from dataclasses import dataclass
 

@@ -63,10 +63,8 @@ class Deployment:
 
     def app(self, messages: DataFrame | None = None) -> SalesApp:
         """The application, not yet started, on the broker or on another stream of ``messages``."""
-        if messages is None:
-            messages = subscribe(self._spark, **self._settings["kafka"])
         return replace(
-            self._files.app(messages),
+            self._files.app(self._topic() if messages is None else messages),
             detail=(self._detail_store() or self._files.detail).write,
             totals={total: self._sink_of(total) for total in self._files.logs},
             draws=_DRAWS[self._settings.get("draws", "position")],
@@ -103,8 +101,7 @@ class Deployment:
 
     def capture(self, data_dir: str, trigger: Trigger = LIVE) -> StreamingQuery:
         """Copy the topic's messages, unparsed, to the table that jobs read in ``data_dir``."""
-        messages = subscribe(self._spark, **self._settings["kafka"])
-        files = writer(messages, f"{data_dir}/capture_checkpoint", trigger).format("parquet")
+        files = writer(self._topic(), f"{data_dir}/capture_checkpoint", trigger).format("parquet")
         return files.start(tables.MESSAGES.path(data_dir))
 
     def export(self, data_dir: str) -> None:
@@ -118,6 +115,11 @@ class Deployment:
         for total, table in logs.items():
             table.create(number_updates(self.log(total), total), data_dir)
 
+    def _topic(self) -> DataFrame:
+        if "kafka" not in self._settings:
+            raise ValueError("the setting kafka is required for reading the live topic")
+        return subscribe(self._spark, **self._settings["kafka"])
+
     def _read_external(self, store: Connector, schema: StructType) -> DataFrame:
         """External stores keep no time of writing, so the time of reading stands in for it."""
         return store.read(self._spark, schema).withColumn("written_at", F.current_timestamp())

@@ -12,7 +12,7 @@ from tillstream.operators.keyed import greatest_per_key, top_per_key
 from tillstream.operators.messages import sales
 from tillstream.operators.totals import Total, compute_totals
 from tillstream.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from tillstream.settings import totals_partitions
+from tillstream.settings import keyed_state_partitions, totals_partitions
 from tillstream.sinks import Sink
 from tillstream.sinks.routing import fan_out, through
 from tillstream.sinks.tables import BatchTable, MergeTable, UpsertTable
@@ -49,7 +49,7 @@ def start_totals(
     A checkpoint serves one set of totals; adding another total takes a new checkpoint.
     """
     sink = fan_out(*(through(total.pick, sink) for total, sink in sinks.items()))
-    return _start_aggregate(compute_totals(enriched, sinks), sink, checkpoint, trigger)
+    return _start_few_groups(compute_totals(enriched, sinks), sink, checkpoint, trigger)
 
 
 def current_totals_table(spark: SparkSession, path: str, total: Total) -> MergeTable:
@@ -80,7 +80,7 @@ def start_hourly_sales(
         .agg(F.count("*").alias("sale_count"), F.sum("tran_amount").alias("sent_total"))
         .withColumn("window_start", F.col("window.start"))
     )
-    return _start_aggregate(hours, table.write, checkpoint, trigger)
+    return _start_few_groups(hours, table.write, checkpoint, trigger)
 
 
 def trending_table(spark: SparkSession, path: str, count: int = 5) -> MergeTable:
@@ -114,14 +114,16 @@ def start_trending(
         .agg(F.count("*").alias("sale_count"))
         .withColumns({"window_start": F.col("window.start"), "sales_rank": F.lit(None).cast(INT)})
     )
-    return _start_aggregate(counts, table.write, checkpoint, trigger)
+    # Unlike years and countries, products can be many.
+    conf = {"spark.sql.shuffle.partitions": keyed_state_partitions(messages.sparkSession)}
+    return start(counts, table.write, checkpoint, trigger, conf)
 
 
 def _timely(rows: DataFrame, max_delay: str | None) -> DataFrame:
     return rows.withWatermark("msg_timestamp", max_delay) if max_delay else rows
 
 
-def _start_aggregate(
+def _start_few_groups(
     groups: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     conf = {"spark.sql.shuffle.partitions": totals_partitions(groups.sparkSession)}
