@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -19,7 +20,8 @@ from tillstream.operators.ordered import (
     with_running,
 )
 from tillstream.session import configured
-from tillstream.settings import BLOCK_ROWS, BROADCAST_BYTES
+from tillstream.settings import BLOCK_ROWS
+from tillstream.storage import shared_dir, stored_bytes
 
 
 def largest_partition_share(rows) -> float:
@@ -75,27 +77,21 @@ def test_a_lookup_is_a_left_join(spark, request, broadcast):
     assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key(spark, strained):
-    rows = spark.range(3000).selectExpr("if(id < 100, id, 0) AS key")
+@pytest.mark.parametrize("hot_key", ["0", "null"])
+def test_a_shuffled_lookup_spreads_a_hot_key(spark, strained, hot_key):
+    rows = spark.range(0, 3000, 1, 24).selectExpr(f"if(id < 100, id, {hot_key}) AS key")
     table = spark.range(100).select(F.col("id").alias("key"), F.col("id").alias("value"))
     joined = Lookup(table, ["key"]).attach(rows)
     assert largest_partition_share(joined.where("value <=> key")) < 0.7
 
 
-@pytest.mark.parametrize(("name_length", "shuffled"), [(1, False), (2000, True)])
-def test_a_few_rows_get_their_part_of_a_large_lookup_broadcast_if_it_is_small(
-    spark, strained, capsys, name_length, shuffled
-):
-    rows = spark.createDataFrame([(1,), (1,), (None,), (-5,)], "key long")
-    table = spark.range(500).selectExpr("id AS key", f"repeat('x', {name_length}) AS name")
-    with configured(spark, {BROADCAST_BYTES.key: 1000}):
-        lookup = Lookup(table, ["key"])
-        assert not lookup.is_small()
-        joined = lookup.attach(rows)
-
-    joined.explain()
-    assert ("SortMergeJoin" in capsys.readouterr().out) == shuffled
-    assert_same_rows(joined, rows_of(rows.join(table, "key", "left")))
+def test_a_shuffled_lookup_stores_no_copy_of_the_rows(spark, strained):
+    rows = spark.range(100_000).selectExpr("id AS key", "sha2(string(id), 256) AS note")
+    lookup = Lookup(spark.range(100).selectExpr("id AS key", "id AS value"), ["key"])
+    before = stored_bytes(spark, shared_dir(spark))
+    joined = lookup.attach(rows)
+    assert joined.count() == 100_000
+    assert stored_bytes(spark, shared_dir(spark)) - before < 10_000
 
 
 def test_whole_rows_are_picked_with_null_least(spark):
@@ -144,3 +140,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, links_per_batch):
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(members for _, members in groups) == [ring, sorted(chain), sorted(star)]
     assert all(name in members for name, members in groups)
+
+
+def test_components_leave_only_their_result_behind(spark):
+    def tables() -> set[Path]:
+        shared = Path(shared_dir(spark).removeprefix("file:"))
+        return {file.parent for file in shared.glob("tillstream/*/*/*.parquet")}
+
+    before = tables()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        found = connected_components(spark.range(40).selectExpr("id AS node", "id + 1 AS other"))
+    assert len(tables() - before) == 1
+    assert found.groupBy("component").count().first()["count"] == 41

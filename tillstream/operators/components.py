@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.lookup import Lookup
 from tillstream.schemas import record
-from tillstream.storage import materialize_as_table
+from tillstream.shipping import ship_library
+from tillstream.storage import Scratch, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,63 +22,72 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself, its neighbours and whatever else the same batch of links connects it to. That removes
     a steady share of the nodes whatever the graph's shape: a chain of n nodes takes at most about
     log n passes, each on a smaller graph than the one before. Links are shuffled by both their
-    ends, so those of a hub are spread over all tasks.
+    ends and the joins split hot keys, so the links of a hub are spread over all tasks.
+    Only the result stays in the shared folder.
     """
-    moves: list[Lookup] = []
-    while True:
-        links = materialize_as_table(_simplified(links))
-        move = Lookup(_first_within_reach(links, order=len(moves)), ["node"])
-        if move.is_empty():
-            break
-        moves.append(move)
-        for _ in range(2):
-            # Swapping the ends lets the second turn move the other one.
-            links = move.attach(links).select(
-                F.col("other").alias("node"), F.col("component").alias("other")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.table(links.where(F.col("node") != F.col("other")).select("node", "other"))
+        moves: list[DataFrame] = []
+        while not links.isEmpty():
+            moves.append(scratch.table(_first_within_reach(links, order=len(moves))))
+            finished, links = links, scratch.table(_contracted(links, moves[-1]))
+            scratch.discard(finished)
+
+        components = moves.pop() if moves else links.toDF("node", "component")
+        for earlier in reversed(moves):
+            components = earlier.join(components.toDF("component", "final"), "component", "left")
+            components = components.select(
+                "node", F.coalesce("final", "component").alias("component")
             )
+        return materialize_as_table(components)
 
-    components = moves.pop().table if moves else move.table
-    for earlier in reversed(moves):
-        onward = Lookup(components.toDF("component", "final"), ["component"])
-        components = onward.attach(earlier.table).select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
 
+def join_trees(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each node's ``root`` after the trees of ``pairs[0]`` and ``pairs[1]`` have been joined.
 
-def _simplified(links: DataFrame) -> DataFrame:
+    Nodes are numbered from 0, and the root of a tree is its least node.
+    """
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _contracted(links: DataFrame, move: DataFrame) -> DataFrame:
+    """The distinct links that remain once both ends have made their ``move``."""
+    for _ in range(2):
+        # Swapping the ends lets the second turn move the other one.
+        links = links.join(move, "node").select(
+            F.col("other").alias("node"), F.col("component").alias("other")
+        )
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _first_within_reach(links: DataFrame, order: int) -> DataFrame:
     """For every node, the first of the nodes that some Arrow batch of ``links`` connects it to."""
-
-    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = pa.concat_arrays(batch.columns)
-            by_rank = np.argsort(ends.field("rank").to_numpy())
-            ends = ends.take(by_rank)
-            names = ends.field("name").dictionary_encode()
-            numbers = names.indices.to_numpy()
-            pairs = numbers[np.argsort(by_rank)].reshape(2, -1)
-
-            # Nodes are numbered by rank. Hang each tree under the least tree that it is linked to.
-            root = np.arange(len(names.dictionary))
-            while (root[pairs[0]] != root[pairs[1]]).any():
-                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-
-            _, end_of_number = np.unique(numbers, return_index=True)
-            first = ends.take(end_of_number[root])
-            yield pa.record_batch({"node": names.dictionary, "first": first})
-
     ranked_ends = [
         F.struct(F.xxhash64(F.lit(order), end).alias("rank"), F.col(end).alias("name")).alias(end)
         for end in ("node", "other")
     ]
     ranked = links.select(ranked_ends)
     schema = record(node=links.schema["node"].dataType, first=ranked.schema["node"].dataType)
-    offered = ranked.mapInArrow(offers, schema)
+    ship_library(links.sparkSession)
+    offered = ranked.mapInArrow(_offers, schema)
     return offered.groupBy("node").agg(F.min("first")["name"].alias("component"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays(batch.columns)
+        by_rank = np.argsort(ends.field("rank").to_numpy())
+        ends = ends.take(by_rank)
+        # Nodes are numbered by rank, so the root of a tree is its first node.
+        names = ends.field("name").dictionary_encode()
+        numbers = names.indices.to_numpy()
+        pairs = numbers[np.argsort(by_rank)].reshape(2, -1)
+        root = join_trees(np.arange(len(names.dictionary)), pairs)
+
+        _, end_of_number = np.unique(numbers, return_index=True)
+        yield pa.record_batch({"node": names.dictionary, "first": ends.take(end_of_number[root])})

@@ -1,11 +1,13 @@
 """Joining a table with one row per key onto rows whose keys may be badly skewed."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.settings import BROADCAST_BYTES
+from tillstream.settings import BLOCK_ROWS, BROADCAST_BYTES, shuffle_partitions
 from tillstream.storage import materialize
 
 # Several pieces per task even out the chance of hashing.
@@ -21,51 +23,39 @@ class Lookup:
         row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
         self._bytes = self.table.agg(F.sum(row_bytes)).first()[0] or 0
 
-    def is_empty(self) -> bool:
-        return self._bytes == 0
-
-    def is_small(self) -> bool:
-        """Whether the table's measured size allows broadcasting it."""
-        return self._bytes <= BROADCAST_BYTES.get(self.table.sparkSession)
-
     def attach(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's other columns, null where the key is null or unknown.
 
-        A small table is broadcast. Of a large one, the part that ``rows`` asks for is broadcast
-        if that is small, as it is for a live micro-batch. Otherwise both sides are shuffled, with
-        the frequent keys of ``rows`` spread over many tasks. The keys of a stream cannot be
-        counted ahead, so attach a large table inside ``foreachBatch``.
+        The table is broadcast if its measured size allows it, and goes through
+        :func:`salted_join` otherwise. The keys of a stream cannot be counted ahead for that.
         """
-        if self.is_small():
+        if self._bytes <= BROADCAST_BYTES.get(self.table.sparkSession):
             return rows.join(F.broadcast(self.table), self._keys, "left")
         if rows.isStreaming:
             return rows.join(self.table.hint("merge"), self._keys, "left")
-
-        rows = materialize(rows)
-        asked = Lookup(rows.groupBy(*self._keys).agg(F.count("*").alias("_rows")), self._keys)
-        if asked.is_small():
-            matches = self.table.join(F.broadcast(asked.table), self._keys, "left_semi")
-            part = Lookup(matches, self._keys)
-            if part.is_small():
-                return part.attach(rows)
-        return self._attach_salted(rows, asked.table)
-
-    def _attach_salted(self, rows: DataFrame, key_counts: DataFrame) -> DataFrame:
-        # A key gets one salt for each piece of the rows that it fills. Fewer keys than there are
-        # pieces can fill more than one, which bounds both the broadcast and the table's copies.
-        pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece_rows = key_counts.agg(F.sum("_rows")).first()[0] / pieces
-        filled = F.ceil(F.col("_rows") / piece_rows).cast("int")
-        hot = key_counts.select(*self._keys, filled.alias("_salts")).where(F.col("_salts") > 1)
-        hot = F.broadcast(materialize(hot))
-
-        # `rows` is materialized, so a task that runs again gives each row the salt it had.
-        salts = F.coalesce("_salts", F.lit(1))
-        left = rows.join(hot, self._keys, "left").withColumn(
-            "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts).cast("int")
-        )
-        right = self.table.join(hot, self._keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        joined = left.join(right.drop("_salts").hint("merge"), [*self._keys, "_salt"], "left")
-        return joined.drop("_salt", "_salts")
+        return salted_join(rows, self.table, self._keys)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that spreads the frequent keys of ``rows``, null among them, over many tasks.
+
+    The key columns of ``rows`` are read once more to count them; ``rows`` is not copied.
+    """
+    keys = list(keys)
+    # A key that is not among the `pieces` most frequent has less than one piece of the rows.
+    # That bounds both the broadcast and the copies of the table's rows.
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    blocks = F.ceil(F.count("*") / BLOCK_ROWS.get(rows.sparkSession))
+    frequent = rows.groupBy(*keys).agg(blocks.alias("_blocks")).where(F.col("_blocks") > 1)
+    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_blocks")).limit(pieces)))
+
+    salts = F.least(F.coalesce("_blocks", F.lit(1)), F.lit(pieces)).cast("int")
+    unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
+    # Salting by partition gives a row the same salt when its task runs again.
+    salt = F.spark_partition_id() % F.when(unmatchable, pieces).otherwise(salts)
+    left = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    right = table.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    joined = left.join(right.drop("_blocks").hint("merge"), [*keys, "_salt"], "left")
+    return joined.drop("_salt", "_blocks")

@@ -49,3 +49,7 @@ def keyed_state_partitions(spark: SparkSession) -> int:
     """The partitions of state that grows with the topic: as the session says, or one per core."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     return int(chosen or spark.sparkContext.defaultParallelism)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

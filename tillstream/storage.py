@@ -3,9 +3,19 @@
 import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillstream.session import configured
+
+_WHILE_WRITING_A_TABLE = {
+    # The table replaces the shuffles that led to it, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split the hot keys of a join even where that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only local mode may do without one."""
@@ -33,14 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for loops of joins.
+    """Like :func:`materialize`, for large results and for loops of joins.
 
     A checkpoint inherits the optimizer's size estimate, which joins multiply on every pass
-    until planning stalls. A written table starts again from its real size.
+    until planning stalls. A written table is compressed, is read by column, and starts again
+    from its real size, so Spark broadcasts it exactly when it is small.
     """
-    path = new_run_dir(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -72,6 +81,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, for readers that do not know Hadoop's default file system."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match the glob ``pattern``."""
         matches = self._files.globStatus(self._entry(pattern))
@@ -89,10 +102,13 @@ class Folder:
         return self._files.getContentSummary(self._entry(name)).getLength()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small text file, which must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._files.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -125,3 +141,32 @@ class SelfCleaningFolder(Folder):
         if name in self._published:
             self._published.remove(name)
             self._files.delete(self._entry(name), True)
+
+
+class Scratch:
+    """Intermediate tables in a new shared folder. As a context, it removes them at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = SelfCleaningFolder(spark, new_run_dir(spark))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard(*self._names)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a Parquet table that outlives any executor."""
+        name = uuid.uuid4().hex
+        with configured(self._spark, _WHILE_WRITING_A_TABLE):
+            self._folder.publish(name, rows.write.format("parquet").option("compression", "zstd"))
+        table = self._spark.read.schema(rows.schema).parquet(self._folder.child(name))
+        self._names[table] = name
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` returned and that nothing will read again."""
+        for table in tables:
+            self._folder.withdraw(self._names.pop(table))
