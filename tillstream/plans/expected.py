@@ -15,9 +15,14 @@ def has_expected_sql(job: Callable) -> bool:
     return _statement_file(job).exists()
 
 
+def statement_of(job: Callable) -> str:
+    """The SQL beside ``job`` as it is written, without the shared views."""
+    return _statement_file(job).read_text(encoding="utf-8")
+
+
 def expected_sql(job: Callable) -> str:
     """A query that returns what ``job`` must return, with instants as UTC wall-clock times."""
-    return with_shared_views(_statement_file(job).read_text(encoding="utf-8"))
+    return with_shared_views(statement_of(job))
 
 
 def with_shared_views(query: str) -> str:
