@@ -30,18 +30,16 @@ def plan_layouts(
     The counts are rounded, and what they leave over is packed by best fit, longest first.
     """
     classes = min(classes, capacity)
-    left = Counter(histogram)
-    lengths_of_size = [[] for _ in range(classes + 1)]
-    for length in sorted(+left):
-        lengths_of_size[-(-length * classes // capacity)].append(length)
-    wanted = np.array([sum(left[length] for length in own) for own in lengths_of_size], float)
+    longest_of_size = np.arange(classes + 1) * capacity // classes
+    sizes = np.searchsorted(longest_of_size, list(histogram))
+    wanted = np.bincount(sizes, list(histogram.values()), classes + 1)
 
     patterns = np.array(list(full_patterns(classes, depth, classes)))
     repeats = np.rint(fit_repeats(patterns, wanted)).astype(np.int64)
-    layouts = []
-    for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        supplies = [lengths_of_size[size] for size in patterns[chosen] if size]
-        layouts.extend(_realise(supplies, int(repeats[chosen]), left, capacity))
+    layouts, left = [], Counter(histogram)
+    for chosen in np.flatnonzero(repeats):
+        slots = [longest_of_size[size - 1 : size + 1].tolist() for size in patterns[chosen] if size]
+        layouts.extend(_realise(slots, int(repeats[chosen]), left, capacity))
     return best_fit(layouts, +left, capacity)
 
 
@@ -121,20 +119,26 @@ class _ActivePatterns:
 
 
 def _realise(
-    supplies: list[list[int]], repeats: int, left: Counter, capacity: int
+    slots: list[list[int]], repeats: int, left: Counter, capacity: int
 ) -> Iterator[Layout]:
-    """Fill a pattern with the longest pieces ``left`` of its sizes, for as long as they last."""
-    while repeats and all(supplies):
-        lengths = tuple(supply[-1] for supply in supplies)
-        needed = Counter(lengths)
-        made = min(repeats, *(left[length] // copies for length, copies in needed.items()))
+    """Fill a pattern's ``slots`` with the longest pieces ``left``, for as long as they last.
+
+    A slot takes lengths above its first bound and up to its second. What a piece leaves free
+    goes to the next slot, which wins back what rounding lengths up to sizes has cost.
+    """
+    while repeats:
+        lengths, spare = (), 0
+        for too_short, longest in slots:
+            fitting = range(longest + spare, too_short, -1)
+            length = next((one for one in fitting if left[one] > lengths.count(one)), None)
+            if length is None:
+                return
+            lengths, spare = (*lengths, length), longest + spare - length
+        made = min(repeats, *(left[length] // lengths.count(length) for length in lengths))
         repeats -= made
-        left.subtract({length: made * copies for length, copies in needed.items()})
-        if made:
-            yield Layout(capacity - sum(lengths), made, lengths)
-        for supply in supplies:
-            if supply and left[supply[-1]] < needed[supply[-1]]:
-                supply.pop()
+        for length in lengths:
+            left[length] -= made
+        yield Layout(capacity - sum(lengths), made, lengths)
 
 
 def best_fit(layouts: list[Layout], histogram: Mapping[int, int], capacity: int) -> list[Layout]:
