@@ -11,9 +11,6 @@ from tillstream.storage import materialize
 # Fitted in this order. A factor has half its full size when it rests on this many messages.
 _HALF_TRUST_AT = {"product_id": 0.1, "nationality": 20.0, "username": 1.0}
 
-# One message moves a country's or an account's factor by at most e^1.5, about 4.5 times.
-_MAX_LOG_RESIDUAL = 1.5
-
 # Logarithms within this bound stay finite and positive when they are turned back.
 _MAX_LOG_AMOUNT = 700.0
 
@@ -44,11 +41,7 @@ def estimate_amounts(messages: DataFrame, held_out_days: int = 3) -> DataFrame:
 
     residual = log_amount - F.col("fitted")
     for feature, half_trust in _HALF_TRUST_AT.items():
-        if feature == "product_id":
-            centre = _median(residual)
-        else:
-            centre = F.avg(_clipped(residual, _MAX_LOG_RESIDUAL))
-        effect = centre * F.count("*") / (F.count("*") + half_trust)
+        effect = _median(residual) * F.count("*") / (F.count("*") + half_trust)
         known = rows.where(trains).dropna(subset=feature)
         effects = Lookup(known.groupBy(feature).agg(effect.alias("effect")), [feature])
         fitted = F.col("fitted") + F.coalesce("effect", F.lit(0.0))

@@ -1,8 +1,11 @@
-"""Forecasting hourly sales per country: its daily level, times an hour's and a weekday's share."""
+"""Forecasting hourly sales per country.
 
-from collections import Counter
+The baseline is a country's daily level times the hour's share of it. It is moved towards the
+country's own mean for that weekday and hour as far as the weeks agree on the difference, so a peak
+that comes every week is forecast in full and a single bulk order is not.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import DAY, HOUR, floor_div, period_of, period_start
@@ -13,9 +16,8 @@ from tillstream.storage import materialize
 _HOURS = 24
 _WEEKDAYS = 7
 
-# An hour is a one-off as far as it exceeds twice its level on other days, plus five sales.
-_SPIKE_FACTOR = 2
-_SPIKE_MARGIN = 5
+# A difference from the baseline begins to count at this many standard errors.
+_CONVINCING_ERRORS = 3
 
 
 def forecast_sales(messages: DataFrame, held_out_days: int = 2) -> DataFrame:
@@ -38,38 +40,46 @@ def forecast_sales(messages: DataFrame, held_out_days: int = 2) -> DataFrame:
         )
         .count()
     )
-    training = _without_spikes(hourly.where(F.col("day") < training_days.stop), len(training_days))
+    training = hourly.where(F.col("day") < training_days.stop)
 
     held_out_day = F.sequence(F.lit(training_days.stop), F.lit(last_day))
-    forecast = (
-        _usual_day(training, len(training_days))
+    baseline = _usual_day(training, len(training_days)).withColumn("day", F.explode(held_out_day))
+    earlier_weeks = (
+        training.withColumnsRenamed({"day": "earlier_day", "count": "earlier"})
         .withColumn("day", F.explode(held_out_day))
-        .withColumn("expected", F.col("usual") * _weekday_factor(training, training_days))
+        .where((F.col("day") - F.col("earlier_day")) % _WEEKDAYS == 0)
     )
     actual = hourly.where(F.col("day") >= training_days.stop)
-    hour_start = period_start(F.col("day") * _HOURS + F.col("hour"), HOUR).alias("hour_start")
-    return (
-        forecast.unionByName(actual, allowMissingColumns=True)
-        .groupBy("nationality", hour_start)
+    hours = (
+        baseline.unionByName(earlier_weeks, allowMissingColumns=True)
+        .unionByName(actual, allowMissingColumns=True)
+        .fillna(0, ["count", "earlier"])
+        .groupBy("nationality", "day", "hour")
         .agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("actual_sales"),
-            F.sum("expected").alias("forecast_sales"),
+            F.sum("count").alias("actual_sales"),
+            _with_weekly_pattern(floor_div(F.col("day") - first_day, _WEEKDAYS)).alias("forecast"),
         )
-        .where(F.col("forecast_sales").isNotNull())
+    )
+    return hours.dropna(subset="forecast").select(
+        "nationality",
+        period_start(F.col("day") * _HOURS + F.col("hour"), HOUR).alias("hour_start"),
+        "actual_sales",
+        F.col("forecast").alias("forecast_sales"),
     )
 
 
-def _without_spikes(hourly: DataFrame, days: int) -> DataFrame:
-    """Cut one-offs, such as a bulk order, down to a size that could recur."""
-    if days < 2:
-        return hourly
-    all_days = F.sum("count").over(Window.partitionBy("nationality", "hour"))
-    other_days = (all_days - F.col("count")) / (days - 1)
-    return hourly.withColumn("count", F.least("count", _SPIKE_FACTOR * other_days + _SPIKE_MARGIN))
+def _with_weekly_pattern(weeks: Column) -> Column:
+    """An hour's ``expected`` sales, moved towards the mean of its ``weeks`` ``earlier`` counts."""
+    expected, mean = F.sum("expected"), F.try_divide(F.sum("earlier"), weeks)
+    scatter = F.try_divide(F.sum(F.col("earlier") ** 2) - weeks * mean**2, weeks - 1)
+    # Counts vary at least as much as chance makes them, however well a few weeks agree.
+    squared_error = F.try_divide(F.greatest(scatter, mean, expected), weeks)
+    trust = 1 - F.try_divide(_CONVINCING_ERRORS**2 * squared_error, (mean - expected) ** 2)
+    return expected + F.when((weeks > 1) & (trust > 0), trust * (mean - expected)).otherwise(0)
 
 
 def _usual_day(training: DataFrame, days: int) -> DataFrame:
-    """Each country's ``usual`` sales per ``hour``; thin data leans on the overall shape."""
+    """Each country's ``expected`` sales per ``hour``; thin data leans on the overall shape."""
     counts = materialize(training.groupBy("nationality", "hour").agg(F.sum("count").alias("count")))
     weight = crowd_weight(counts, "nationality", "hour").first()[0]
     overall = dict(counts.groupBy("hour").sum("count").collect())
@@ -83,18 +93,4 @@ def _usual_day(training: DataFrame, days: int) -> DataFrame:
     own = F.coalesce(F.col("by_hour")[F.col("hour")], F.lit(0))
     share = (own + weight * F.col("crowd_share")) / (F.col("total") + weight)
     daily_level = F.col("total") / max(days, 1)
-    return hours.select("nationality", "hour", (daily_level * share).alias("usual"))
-
-
-def _weekday_factor(training: DataFrame, days: range) -> Column:
-    """How ``day``'s weekday compares with the mean day, as if it had once more been average."""
-    totals = dict(training.groupBy(F.pmod("day", _WEEKDAYS)).sum("count").collect())
-    if not totals:
-        return F.lit(1.0)
-    mean_day = sum(totals.values()) / len(days)
-    occurrences = Counter(day % _WEEKDAYS for day in days)
-    factors = [
-        (totals.get(weekday, 0) / mean_day + 1) / (occurrences[weekday] + 1)
-        for weekday in range(_WEEKDAYS)
-    ]
-    return F.get(F.lit(factors), F.pmod("day", _WEEKDAYS).cast("int"))
+    return hours.select("nationality", "hour", (daily_level * share).alias("expected"))

@@ -15,9 +15,11 @@ Point = tuple[float, ...]
 
 _FEATURES = ("frequency", "value", "idleness")
 _SEED = 7
-_MAX_PASSES = 100
 _SETTLED_WITHIN = 0.001
 
+# K-means always settles, in far fewer passes than this. Reaching it is an error.
+_MAX_PASSES = 1000
+
 
 def segment_customers(details: DataFrame, segments: int = 5) -> DataFrame:
     """Every customer's row count, sales total, idle days and ``segment``, numbered from 0."""
@@ -84,6 +86,6 @@ def _with_all_in_use(points: DataFrame, centres: list[Point], wanted: int) -> li
             splittable = placed.where(F.col("nearest.segment").isin(varied))
             means.append(tuple(splittable.agg(F.max_by(point, "nearest.distance")).first()[0]))
         elif all(math.dist(row.mean, centres[row.segment]) <= _SETTLED_WITHIN for row in used):
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the segments have not settled after {_MAX_PASSES} passes")
