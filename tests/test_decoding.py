@@ -115,3 +115,14 @@ def test_misfits_are_mended_for_the_sale_that_has_them(spark):
         (0, 1, "K1A 0B1", 1704067200, None, ["Credit"], 10.0, "zip,registered"),
         (1, 0, "1", 5, 0, ["Debit"], 5.5, "tran_card_type,tran_amount"),
     ]
+
+
+def test_dates_are_recovered_by_their_value_and_nothing_is_invented(spark):
+    messages = topic(
+        spark,
+        message(payload({"dob": 63072000000, "registered": "20150304"})),
+        message(payload({"dob": -63072000000, "registered": "12345678"})),
+        message(payload({"dob": "20150230", "registered": 10**20}, cards=False, amount="1e999")),
+    )
+    recovered = recovered_sales(messages).select("msg_offset", "dob", "registered")
+    assert sorted(recovered.collect()) == [(0, 63072000, 1425427200), (1, -63072000, 12345678)]

@@ -14,6 +14,8 @@ _DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # The same with an optional ISO 8601 "T" and "Z".
 _ISO_TEXT = r"\A\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ?\z"
 
+_COMPACT_DATE = r"\A(19\d\d|20\d\d)(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])\z"
+
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Whole-number division towards minus infinity, exact for every bigint."""
@@ -53,14 +55,15 @@ def year_of_text(text: Column) -> Column:
 def epoch_seconds_of_text(text: Column) -> Column:
     """32-bit seconds since the Unix epoch, from text in any of the forms that tills use.
 
-    Up to ten digits are seconds, twelve or thirteen are milliseconds, and a date and time is UTC.
-    Anything else, or anything that does not fit, is null.
+    A date and time is UTC, and so is a date written ``yyyyMMdd``. Any other whole number is seconds
+    if it fits in 32 bits, and milliseconds otherwise. Anything else is null.
     """
     number = text.try_cast("long")
+    day = F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3T00:00:00Z").try_cast("timestamp")
     instant = F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp")
     seconds = (
-        F.when(text.rlike(r"\A-?\d{1,10}\z"), number)
-        .when(text.rlike(r"\A-?\d{12,13}\z"), floor_div(number, 1000))
+        F.when(text.rlike(_COMPACT_DATE), F.unix_seconds(day))
+        .when(text.rlike(r"\A-?\d+\z"), F.coalesce(text.try_cast("int"), floor_div(number, 1000)))
         .when(text.rlike(_ISO_TEXT), F.unix_seconds(instant))
     )
     return seconds.try_cast("int")

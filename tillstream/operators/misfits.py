@@ -4,6 +4,7 @@ Decoding turns both misfits and absent fields into null. Reading the field as te
 apart, which is done only for the messages that have such a null.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,9 @@ _TYPED_FIELDS_AS_TEXT = record(
 # Up to ten letters, digits, spaces and hyphens with a digit among them, such as "K1A 0B1".
 _POSTAL_CODE = r"\A(?=.{0,9}\d)[0-9A-Za-z][0-9A-Za-z -]{0,9}\z"
 
+# Any text but that of a JSON list, object or truth value.
+_CARD_NAME = r"\A(?!(?:true|false)\z)[^\[{]"
+
 
 def field_quality(messages: DataFrame) -> DataFrame:
     """Per sender version and typed field, the sales where it is valid, a misfit or absent."""
@@ -70,6 +74,7 @@ def recovered_sales(messages: DataFrame) -> DataFrame:
     sales = sales.withColumn("sent", F.get("as_text.results", "user_pos")["user"])
 
     code, card = F.col("sent.location.zip"), F.col("as_text.tran_detail.tran_card_type")
+    amount = decimal_number(F.col("as_text.tran_detail.tran_amount"))
     decoded = F.struct(
         F.col("user.location.zip").cast(TEXT).alias("zip"),
         "user.registered",
@@ -80,8 +85,8 @@ def recovered_sales(messages: DataFrame) -> DataFrame:
         F.when(code.rlike(_POSTAL_CODE), code).alias("zip"),
         epoch_seconds_of_text(F.col("sent.registered")).alias("registered"),
         epoch_seconds_of_text(F.col("sent.dob")).alias("dob"),
-        F.when(card.rlike(r"\A[^\[{]"), F.array(card)).alias("tran_card_type"),
-        decimal_number(F.col("as_text.tran_detail.tran_amount")).alias("tran_amount"),
+        F.when(card.rlike(_CARD_NAME), F.array(card)).alias("tran_card_type"),
+        F.when(F.abs(amount) < math.inf, amount).alias("tran_amount"),
     )
     both = sales.select(*SALE_ID, decoded.alias("decoded"), lenient.alias("lenient"))
 

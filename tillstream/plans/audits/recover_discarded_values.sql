@@ -6,18 +6,21 @@ WITH lenient AS (
             AND zip_text SIMILAR TO '.*\d.*' THEN zip_text END AS found_zip,
         [
             try_cast(CASE
-                WHEN sent SIMILAR TO '-?\d{1,10}' THEN try_cast(sent AS BIGINT)
-                WHEN sent SIMILAR TO '-?\d{12,13}' THEN floor(try_cast(sent AS BIGINT) / 1000)
+                WHEN sent SIMILAR TO '(19|20)\d\d(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])'
+                    THEN epoch(try_strptime(sent, '%Y%m%d'))
+                WHEN sent SIMILAR TO '-?\d+'
+                    THEN coalesce(try_cast(sent AS INTEGER), floor(try_cast(sent AS BIGINT) / 1000))
                 WHEN sent SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ?'
                     THEN epoch(try_cast(sent[:19] AS TIMESTAMP))
             END AS INTEGER)
             FOR sent IN [item ->> '$.user.registered', item ->> '$.user.dob']
         ] AS found_dates,
         tran_detail ->> '$.tran_card_type' AS card_text,
-        CASE WHEN card_text[1] NOT IN ('', '[', '{') THEN [card_text] END AS found_cards,
+        CASE WHEN card_text[1] NOT IN ('', '[', '{') AND card_text NOT IN ('true', 'false')
+            THEN [card_text] END AS found_cards,
         trim(tran_detail ->> '$.tran_amount', ' ') AS amount_text,
         CASE WHEN amount_text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
-            THEN amount_text::DOUBLE END AS found_amount
+            AND isfinite(try_cast(amount_text AS DOUBLE)) THEN amount_text::DOUBLE END AS found_amount
     FROM sales
 )
 SELECT
