@@ -1,6 +1,7 @@
 """The operators that spread hot keys give the answers of the plain, single-task methods."""
 
 import random
+import re
 from itertools import pairwise
 from pathlib import Path
 
@@ -57,6 +58,15 @@ def test_one_huge_group_runs_in_many_tasks(spark, strained):
     assert largest_partition_share(counted.where("number = id + 1")) < 0.4
 
 
+def test_far_apart_positions_do_not_meet_in_one_task(spark, capsys):
+    rows = spark.range(5000).select((F.col("id") * 10_000).alias("position"))
+    counted = with_running(rows, [], "position", number=sum_so_far(F.lit(1)))
+    assert counted.where("number = position / 10000 + 1").count() == 5000
+    counted.explain()
+    (below_single_task,) = re.findall(r"SinglePartition.*\n(.*)", capsys.readouterr().out)
+    assert "HashAggregate(keys=[_block1" in below_single_task
+
+
 def test_positions_rise_with_the_order(spark, strained):
     rows = spark.range(500).withColumn("score", F.col("id") % 2)
     placed = with_position(rows, [F.desc("score"), "id"], "position").collect()

@@ -2,19 +2,22 @@
 
 A plain window sorts each group in one task, which fails when one group holds a large share of
 the table. Here a group is cut into consecutive blocks. Each block is summed up in one row, the
-summaries of earlier blocks are carried into it, and the window runs per block.
+summaries of earlier blocks are carried into it, and the window runs per block. The summaries are
+folded in blocks in the same way, so the one task per group sees a row per 67 million positions.
 """
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.functions.dates import floor_div
 from tillstream.settings import BLOCK_ROWS
 from tillstream.storage import materialize
 
+_BLOCK_LEVELS = 2
+
 
 class Running(NamedTuple):
     """A value folded along a group. The functions below make the supported kinds."""
@@ -49,30 +52,35 @@ def with_running(
     as an offset or a batch number; :func:`with_position` makes one for any other order.
     ``rows`` is read twice, so materialize it first if it is costly.
     """
-    block = floor_div(F.col(position), BLOCK_ROWS.get(rows.sparkSession))
     values = {name: running.value for name, running in columns.items()}
-    own = rows.withColumns({**values, "_block": block})
+    return _folded(rows.withColumns(values), keys, position, columns, _BLOCK_LEVELS)
+
+
+def _folded(
+    rows: DataFrame, keys: Sequence[str], position: str, columns: dict[str, Running], levels: int
+) -> DataFrame:
+    """Replace each of ``columns`` by its running value, through ``levels`` of blocks."""
+    if not levels:
+        # A carried row has no position, which sorts it before the block's own rows.
+        in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first(position))
 
-    summaries = own.groupBy(*keys, "_block").agg(
+        def so_far(running: Running) -> WindowSpec:
+            last = 0 if running.includes_own_row else -1
+            return in_order.rowsBetween(Window.unboundedPreceding, last)
+
+        return rows.withColumns(
+            {name: running.fold(name).over(so_far(running)) for name, running in columns.items()}
+        )
+
+    block = f"_block{levels}"
+    own = rows.withColumn(block, floor_div(F.col(position), BLOCK_ROWS.get(rows.sparkSession)))
+    summaries = own.groupBy(*keys, block).agg(
         *(running.summarise(name, position).alias(name) for name, running in columns.items())
     )
-    by_block = Window.partitionBy(*keys).orderBy("_block")
-    carried = summaries.select(
-        *keys,
-        F.lead("_block").over(by_block).alias("_block"),
-        *(running.fold(name).over(by_block).alias(name) for name, running in columns.items()),
-    ).where(F.col("_block").isNotNull())
-
-    # A carried row has no position, which sorts it before the block's own rows.
-    in_block = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(position))
-    folded = {
-        name: running.fold(name).over(
-            in_block.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)
-        )
-        for name, running in columns.items()
-    }
+    before = {name: running._replace(includes_own_row=False) for name, running in columns.items()}
+    carried = _folded(summaries, keys, block, before, levels - 1)
     both = own.unionByName(carried, allowMissingColumns=True)
-    return both.withColumns(folded).where(F.col(position).isNotNull()).drop("_block")
+    return _folded(both, [*keys, block], position, columns, 0).dropna(subset=position).drop(block)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
