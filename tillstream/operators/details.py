@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.keyed import least_per_key, sum_per_key
-from tillstream.operators.lookup import Lookup
 from tillstream.schemas import DETAIL_COLUMNS, DRAWN_COLUMNS, UNDRAWN_COLUMNS
 from tillstream.sources import archive
-from tillstream.storage import materialize
 
 
 def reconcile(archived: DataFrame, details: DataFrame) -> DataFrame:
@@ -32,18 +30,18 @@ def reconcile(archived: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def missing_sales(lines: DataFrame, details: DataFrame) -> DataFrame:
-    """A detail row for every distinct archive record whose sale the store lacks."""
-    archived = materialize(
-        archive.records(lines, DETAIL_COLUMNS).select(
-            *DETAIL_COLUMNS, F.unhex(F.sha2("json_line", 256)).alias("line_digest")
-        )
-    )
+    """A detail row for every distinct archive record whose sale the store lacks.
+
+    The archive is parsed once and nothing is stored on the way. Both sides of the join come
+    straight from a shuffle, which lets adaptive execution split a sale that has many records.
+    """
+    digest = F.unhex(F.sha2("json_line", 256)).alias("line_digest")
+    archived = archive.records(lines, DETAIL_COLUMNS).select(*DETAIL_COLUMNS, digest).distinct()
     # As a struct, the nine columns are one join key in which null equals null.
     sale = F.struct(*UNDRAWN_COLUMNS).alias("sale")
-    lost = reconcile(archived, details).where(F.col("detail_rows") == 0).select(sale, "finding")
-    marked = Lookup(lost, ["sale"]).attach(archived.select("*", sale))
-    once = marked.where(F.col("finding").isNotNull()).select(*archived.columns).distinct()
-    return once.drop("line_digest")
+    stored = details.select(*UNDRAWN_COLUMNS).distinct().select(sale)
+    missing = archived.select(sale, *DRAWN_COLUMNS).join(stored, "sale", "left_anti")
+    return missing.select("sale.*", *DRAWN_COLUMNS).select(*DETAIL_COLUMNS)
 
 
 def repaired(lines: DataFrame, details: DataFrame) -> DataFrame:
