@@ -7,16 +7,24 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import IllegalArgumentException, StreamingQueryException
 
-from tests.building import add_file, forget_last_batch, message, numbered, payload, write_tables
+from tests.building import (
+    add_file,
+    forget_last_batch,
+    message,
+    numbered,
+    payload,
+    topic,
+    write_tables,
+)
 from tests.comparing import assert_same_rows, eventually, rows_of
 from tillstream.functions.draws import FreshDraws
 from tillstream.operators.enrich import with_year
-from tillstream.operators.totals import ALL_TOTALS, COUNTRY_COUNT
+from tillstream.operators.totals import ALL_TOTALS, COUNTRY_COUNT, YEAR_COUNT
 from tillstream.schemas import DETAIL_COLUMNS
 from tillstream.sources.replay import Instalments
 from tillstream.sources.tables import MESSAGES
 from tillstream.streaming.app import FileStores
-from tillstream.streaming.recovery import run_until_written, sales_by_country
+from tillstream.streaming.recovery import rehearse_restart, run_until_written, sales_by_country
 from tillstream.streaming.runner import CATCH_UP, LIVE, ProgressLogger
 
 
@@ -117,6 +125,44 @@ def test_the_drill_does_not_hide_a_real_failure(spark, inbox, stores):
         run_until_written(replace(stores.app(MESSAGES.stream(spark, inbox)), detail=unreachable))
 
 
+@pytest.mark.parametrize(
+    ("offsets", "batches"),
+    [
+        ([1, 2, 3, 4, 1000, 1001], [(0, 4), (0, 4), (1, 2)]),
+        ([1, 2, 3], [(0, 1), (1, 1), (1, 1), (2, 1)]),
+    ],
+)
+def test_the_drill_always_redoes_a_batch(spark, stores, tmp_path, monkeypatch, offsets, batches):
+    written, write = [], stores.detail.write
+
+    def watched(batch, epoch_id):
+        written.append((epoch_id, batch.count()))
+        write(batch, epoch_id)
+
+    monkeypatch.setattr(stores.detail, "write", watched)
+    captured = topic(spark, *(message(payload("ann"), offset=offset) for offset in offsets))
+    rehearse_restart(captured, stores, f"{tmp_path}/replay")
+    assert written == batches
+    assert sales_by_country(stores).collect() == [("IE", *[len(offsets)] * 3)]
+
+
+def test_a_drill_that_never_stops_is_an_error(spark, inbox, stores):
+    app = stores.app(MESSAGES.stream(spark, inbox))
+    app.run(CATCH_UP)
+    with pytest.raises(RuntimeError, match="proves nothing"):
+        run_until_written(app)
+
+
+def test_a_refresh_opens_as_many_files_after_many_batches_as_after_two(spark, tmp_path):
+    stores, opened = FileStores(spark, str(tmp_path), (YEAR_COUNT, COUNTRY_COUNT)), []
+    for epoch_id in range(8):
+        batch = spark.createDataFrame([(2024, epoch_id)], YEAR_COUNT.schema)
+        stores.logs[YEAR_COUNT].write(batch, epoch_id)
+        opened.append(len(stores.dashboard().year_series.inputFiles()))
+    assert opened[-1] == opened[1]
+    assert stores.dashboard().year_series.collect() == [(2024, 7)]
+
+
 def test_the_sessions_settings_are_left_alone(spark, inbox, stores):
     before = spark.conf.getAll
     stores.app(MESSAGES.stream(spark, inbox)).run(CATCH_UP)
@@ -125,9 +171,9 @@ def test_the_sessions_settings_are_left_alone(spark, inbox, stores):
 
 def test_instalments_deliver_the_whole_topic_in_offset_order(spark, awkward_dir, tmp_path):
     captured = MESSAGES.read(spark, awkward_dir)
-    topic = Instalments(captured, str(tmp_path), count=3)
+    pieces = Instalments(captured, str(tmp_path), count=3)
     for _ in range(3):
-        topic.deliver_next()
+        pieces.deliver_next()
 
     arrived = spark.read.parquet(f"{tmp_path}/arrived")
     assert_same_rows(arrived.drop("instalment"), rows_of(captured))

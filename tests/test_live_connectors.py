@@ -5,9 +5,12 @@ All hosts, users and passwords here are made up for the test.
 """
 
 import json
+import pickle
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import ANY
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -21,38 +24,65 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.building import payload
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.building import forget_last_batch, message, numbered, payload, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, eventually, rows_of
+from tillstream.operators.totals import COUNTRY_COUNT
 from tillstream.plans.application.jobs import live_connector_delivery
 from tillstream.plans.catalog import all_jobs
-from tillstream.plans.ingest.jobs import enrich_reproducible
+from tillstream.plans.ingest.jobs import enrich_reproducible, ingest_detail_table
 from tillstream.schemas import DRAWN_COLUMNS
+from tillstream.session import for_another_thread
 from tillstream.sinks.connectors import mongo_log, mongo_uri
+from tillstream.sources.tables import MESSAGES
 from tillstream.streaming.live import Deployment
 from tillstream.streaming.runner import CATCH_UP
 
 BROKER = {"servers": "broker.test:9092", "topic": "sales"}
+WHOLE_TOPIC = {**BROKER, "options": {"startingOffsets": "earliest", "minPartitions": "9"}}
+SERVERS = {
+    "cassandra": {"host": "rows.test", "keyspace": "shop", "table": "sales"},
+    "mongo": {"host": "documents.test", "database": "shop"},
+}
+SALE = json.dumps(payload({"username": "ann", "registered": 0, "password": "made-up"})).encode()
 
 
-def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]:
-    """A data source named ``source`` that serves ``values`` and records its calls in ``folder``."""
+def publish(folder: Path, *values: bytes) -> None:
+    with open(folder / "topic", "ab") as topic:
+        topic.write(b"".join(value + b"\n" for value in values))
+
+
+def calls_in(folder: Path) -> list[dict]:
+    return [pickle.loads(file.read_bytes()) for file in folder.glob("*.call")]
+
+
+def stand_in(source: str, folder: Path) -> type[DataSource]:
+    """A data source named ``source`` that serves the topic in ``folder`` and records its calls."""
 
     def record(options: dict, rows: list[dict]) -> None:
         call = {"source": source, "options": options, "rows": rows}
-        (folder / f"{uuid.uuid4()}.call").write_text(json.dumps(call))
+        (folder / f"{uuid.uuid4()}.call").write_bytes(pickle.dumps(call))
+
+    def values() -> list[bytes]:
+        return (folder / "topic").read_bytes().splitlines()
 
     class Topic(DataSourceStreamReader):
+        def __init__(self, options):
+            self.options = options
+
         def initialOffset(self):
-            return {"offset": 0}
+            offset = {"earliest": 0, "latest": len(values())}[self.options["startingoffsets"]]
+            (folder / "subscribed").touch()
+            return {"offset": offset}
 
         def latestOffset(self):
-            return {"offset": len(values)}
+            return {"offset": len(values())}
 
         def partitions(self, start, end):
-            return [InputPartition(offset) for offset in range(start["offset"], end["offset"])]
+            return [InputPartition(range(start["offset"], end["offset"]))]
 
         def read(self, partition):
-            yield b"key", values[partition.value], "t", 0, partition.value, datetime(2026, 3, 8), 0
+            for offset in partition.value:
+                yield b"key", values()[offset], "t", 0, offset, datetime(2026, 3, 8), 0
 
     class Store(DataSourceReader, DataSourceWriter):
         def __init__(self, options, schema):
@@ -60,12 +90,15 @@ def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]
 
         def read(self, partition):
             for file in folder.glob("*.call"):
-                call = json.loads(file.read_text())
+                call = pickle.loads(file.read_bytes())
                 if call["options"] == self.options:
                     yield from (tuple(row[name] for name in self.names) for row in call["rows"])
 
         def write(self, iterator):
-            record(self.options, [row.asDict() for row in iterator])
+            rows = [row.asDict() for row in iterator]
+            if "keyspace" in self.options and not all(row["user_id"] for row in rows):
+                raise ValueError("a primary key may not be null")
+            record(self.options, rows)
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -81,7 +114,7 @@ def stand_in(source: str, folder: Path, values: list[bytes]) -> type[DataSource]
 
         def streamReader(self, schema):
             record(dict(self.options), [])
-            return Topic()
+            return Topic(dict(self.options))
 
         def reader(self, schema):
             return Store(dict(self.options), schema)
@@ -99,24 +132,23 @@ def connectors(spark, tmp_path, monkeypatch):
     # Spark reserves the name "kafka" even without the connector, so the stand-in gets a suffix.
     choose = DataStreamReader.format
     monkeypatch.setattr(DataStreamReader, "format", lambda self, name: choose(self, f"{name}_test"))
-    sale = json.dumps(payload({"username": "ann", "registered": 0, "password": "made-up"})).encode()
+    publish(tmp_path, SALE, b"{oops", SALE)
     for source in ("kafka_test", "org.apache.spark.sql.cassandra", "mongodb"):
-        spark.dataSource.register(stand_in(source, tmp_path, [sale, b"{oops", sale]))
+        spark.dataSource.register(stand_in(source, tmp_path))
 
 
 def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, capsys):
     settings = {
         "work_dir": f"{tmp_path}/work",
-        "kafka": {**BROKER, "options": {"minPartitions": "9"}},
-        "cassandra": {"host": "rows.test", "keyspace": "shop", "table": "sales"},
-        "mongo": {"host": "documents.test", "database": "shop"},
+        "kafka": WHOLE_TOPIC,
+        **SERVERS,
         "collections": {"year_count": "sales_per_year"},
         "console": True,
         "drop_secrets": True,
     }
     Deployment(spark, settings).app().run(CATCH_UP)
 
-    calls = [json.loads(file.read_text()) for file in tmp_path.glob("*.call")]
+    calls = calls_in(tmp_path)
 
     def rows_sent(source: str, options: dict) -> list[dict]:
         own = [call for call in calls if call["source"] == source]
@@ -125,17 +157,18 @@ def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, ca
         return [row for call in matching for row in call["rows"]]
 
     broker = {"kafka.bootstrap.servers": "broker.test:9092", "subscribe": "sales"}
-    rows_sent("kafka_test", {**broker, "startingoffsets": "latest", "minpartitions": "9"})
+    rows_sent("kafka_test", {**broker, "minpartitions": "9"})
 
     table = {"spark.cassandra.connection.host": "rows.test", "keyspace": "shop", "table": "sales"}
     details = rows_sent("org.apache.spark.sql.cassandra", table)
-    assert [(len(row), row["tran_date"]) for row in details] == [(13, "1970-01-01 00:00:00")] * 2
+    assert [(len(row), row["tran_date"]) for row in details] == [(16, "1970-01-01 00:00:00")] * 2
 
     database = {"connection.uri": "mongodb://documents.test:27017/shop", "database": "shop"}
     years = {**database, "collection": "sales_per_year", "idfieldlist": "epoch_id,tran_year"}
-    assert rows_sent("mongodb", years) == [{"tran_year": 1970, "tran_year_count": 2, "epoch_id": 0}]
+    stamp = {"epoch_id": 0, "written_at": ANY}
+    assert rows_sent("mongodb", years) == [{"tran_year": 1970, "tran_year_count": 2, **stamp}]
     countries = rows_sent("mongodb", {**database, "collection": "country_count"})
-    assert countries == [{"nationality": "IE", "tran_country_count": 2, "epoch_id": 0}]
+    assert countries == [{"nationality": "IE", "tran_country_count": 2, **stamp}]
 
     assert "tran_year_country_total_sales" in capsys.readouterr().out
     archived = [file.read_text() for file in (tmp_path / "work/archive").glob("*.json")]
@@ -147,9 +180,64 @@ def test_sales_go_from_the_broker_to_both_stores(spark, connectors, tmp_path, ca
         assert views.country_table.collect() == [("IE", 2)]
 
 
+def test_delivery_skips_the_backlog_and_stays_subscribed(spark, connectors, tmp_path):
+    settings = {"work_dir": f"{tmp_path}/work", "kafka": BROKER}
+    deliver = for_another_thread(spark, live_connector_delivery)
+    with ThreadPoolExecutor() as pool:
+        figures = pool.submit(deliver, spark, "no tables", settings)
+        try:
+            eventually((tmp_path / "subscribed").exists)
+            publish(tmp_path, SALE, SALE, SALE)
+            stores = Deployment(spark, settings)
+            eventually(lambda: stores.dashboard().country_table.collect() == [("IE", 3)], 120)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            assert not figures.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    expected = [("detail", None, 3), ("year", "1970", 3), ("country", "IE", 3)]
+    assert_same_rows(figures.result(), expected)
+
+
+@pytest.mark.parametrize("in_files", [False, True])
+def test_a_batch_delivered_again_adds_no_rows(spark, connectors, tmp_path, in_files):
+    files = {
+        "detail_store": {"source": "orc", "options": {"path": f"{tmp_path}/details"}},
+        "log_store": {"source": "json", "options": {"path": f"{tmp_path}/{{collection}}"}},
+    }
+    settings = {"work_dir": f"{tmp_path}/work", "draws": "token", **(files if in_files else SERVERS)}
+    # Drawn by their token, the first two sales are equal throughout. The third has no user id.
+    sent = [message(payload(user, seed="s")) for user in ("ann", "ann", {})]
+    data_dir = write_tables(tmp_path / "data", {MESSAGES: numbered(sent)})
+
+    def delivered() -> list[list[tuple]]:
+        live_connector_delivery(spark, data_dir, settings)
+        stores = Deployment(spark, settings)
+        return [rows_of(stores.details()), rows_of(stores.log(COUNTRY_COUNT))]
+
+    at_first = delivered()
+    assert list(map(len, at_first)) == [3, 1]
+    forget_last_batch(tmp_path / "work")
+    # The rows include ``written_at``, which is therefore stored and not the time of reading.
+    for again, once in zip(delivered(), at_first):
+        assert_same_rows(again, once)
+
+    ids = [row["sale_id"] for call in calls_in(tmp_path) for row in call["rows"] if "sale_id" in row]
+    assert (len(ids), len(set(ids))) == ((0, 0) if in_files else (4, 2))
+
+
+def test_the_detail_job_takes_the_callers_store(spark, tmp_path):
+    store = {"source": "json", "options": {"path": f"{tmp_path}/details", "compression": "gzip"}}
+    data_dir = write_tables(tmp_path / "data", {MESSAGES: numbered([message(payload("ann"))])})
+    details = ingest_detail_table(spark, data_dir, settings={"detail_store": store})
+    assert (details.count(), len(details.columns)) == (1, 13)
+    assert list(tmp_path.glob("details/*/*.json.gz"))
+
+
 def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
     settings = tmp_path / "settings.json"
-    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": BROKER}))
+    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": WHOLE_TOPIC}))
     assert "1970" not in run("dashboard", settings)
 
     run("live", settings, "--catch-up")
@@ -157,7 +245,7 @@ def test_the_commands_run_on_a_broker_alone(spark, connectors, run, tmp_path):
         shown = run("dashboard", settings, *view).replace(" ", "")
         assert "|1970|2|" in shown and "|IE|2|" in shown
 
-    (options, *_) = (json.loads(file.read_text())["options"] for file in tmp_path.glob("*.call"))
+    options = calls_in(tmp_path)[0]["options"]
     assert 0 < int(options["maxrecordsperpartition"]) < int(options["maxoffsetspertrigger"])
 
 
@@ -165,7 +253,7 @@ def test_jobs_run_on_what_a_live_installation_captures_and_exports(
     spark, connectors, run, tmp_path
 ):
     settings, data_dir = tmp_path / "settings.json", f"{tmp_path}/data"
-    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": BROKER}))
+    settings.write_text(json.dumps({"work_dir": f"{tmp_path}/work", "kafka": WHOLE_TOPIC}))
     run("live", settings, "--catch-up")
     run("capture", settings, "--data", data_dir, "--catch-up")
     run("export", settings, "--data", data_dir)
@@ -191,7 +279,7 @@ def test_a_captured_topic_fills_the_callers_stores(spark, connectors, awkward_di
     }
     figures = live_connector_delivery(spark, awkward_dir, settings)
     assert_matches_sql(figures, live_connector_delivery, awkward_dir)
-    assert not list((tmp_path / "work/detail").iterdir())
+    assert not (tmp_path / "work/detail").exists()
 
     by_token = enrich_reproducible(spark, awkward_dir).select(*DRAWN_COLUMNS)
     delivered = Deployment(spark, settings).details().select(*DRAWN_COLUMNS)

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import scoring
 from tests.building import at, frame, message, numbered, payload, topic, write_tables
-from tests.comparing import ask
+from tests.comparing import ask, assert_same_rows, rows_of
+from tillstream.models import segments
 from tillstream.models.amounts import estimate_amounts
 from tillstream.models.common import crowd_weight
 from tillstream.models.forecast import forecast_sales
@@ -118,7 +120,36 @@ def test_a_bulk_order_is_not_forecast_to_recur(spark):
     steady = [message(payload("ann"), at(days=day)) for day in range(16)]
     bulk = message(payload(*["club"] * 300), at(days=7))
     forecast = forecast_sales(topic(spark, *steady, bulk)).where("actual_sales = 1").collect()
-    assert len(forecast) == 2 and all(0.5 < row.forecast_sales < 4 for row in forecast)
+    hourly_mean = 1 + 300 / 14
+    assert len(forecast) == 2 and all(0.5 < row.forecast_sales <= hourly_mean for row in forecast)
+
+
+def test_a_peak_on_every_weekend_is_forecast(spark, tmp_path):
+    def sold(count: int, **when: int) -> dict:
+        return message({"results": [{}] * count, "nationality": "IE"}, at(**when))
+
+    # The sixteen days run from a Saturday to a Sunday.
+    steady = [sold(100, hours=hour) for hour in range(-36, 16 * 24 - 36)]
+    peaks = [sold(2000, days=day) for day in (-1, 0, 6, 7, 13, 14)]
+    for first in (0, 2):
+        sent = numbered(steady[24 * first :] + peaks[first:])
+        data_dir = write_tables(tmp_path / str(first), {MESSAGES: sent})
+        error = scoring.score_forecast(jobs.forecast_hourly_sales(spark, data_dir), data_dir)
+        assert error.model < (1.1 if first else 0.1) * error.rule
+
+
+def test_an_account_that_always_pays_tenfold_is_estimated_so(spark):
+    usual = [message(payload(f"account {number}", amount=10.0)) for number in range(200)]
+    lavish = [message(payload("lavish", amount=100.0))] * 50
+    asked = message(payload("lavish", amount=None), at(days=9))
+    estimate = estimate_amounts(topic(spark, *usual, *lavish, asked)).where("held_out").first()
+    assert estimate.estimated_amount == pytest.approx(100, rel=0.05)
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        jobs.customer_segments(spark, sample_dir)
 
 
 def test_offers_follow_an_accounts_family_and_skip_what_it_has(spark):
@@ -179,6 +210,11 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, strained, tmp_
         sale(8, None, amount=1e12),
         *(sale(10 + number, "ann@x", hours=50) for number in range(6)),
         *(sale(20 + number, "guest@x", hours=50) for number in range(9)),
+        message(payload(*[{"email": "guest@x"}] * 300, amount=20.0), at(hours=60), offset=30),
+        sale(40, "bot@x", hours=60),
+        message(payload(*[{"email": "bot@x"}] * 300, amount=20.0), at(hours=60), offset=41),
+        sale(42, "bot@x", hours=60),
+        sale(43, "ann@x", city="Bonn", hours=70),
     ]
     data_dir = write_tables(tmp_path, {DETAILS: history, MESSAGES: numbered(live)}, files=3)
     rows = jobs.flag_unusual_sales(spark, data_dir).collect()
@@ -187,8 +223,17 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, strained, tmp_
     assert flagged.pop(2) == (True, False, False)
     assert flagged.pop(4) == (False, True, False)
     # Ann's burst arrives two sales a batch, and only the last two take it over the limit.
-    assert list(flagged.values()) == [(False, False, True)] * 2
-    assert flagged.keys() <= set(range(10, 16))
+    assert flagged == dict.fromkeys([*range(10, 16), 40, 41, 42], (False, False, True))
+    assert len(rows) == 2 + 6 + 302
+
+
+def test_one_batch_and_many_give_the_same_flags(spark, sample_dir, tmp_path, request):
+    in_one_batch = rows_of(jobs.flag_unusual_sales(spark, sample_dir).drop("usual_amount"))
+    rows = {one: pq.read_table(one.path(sample_dir)).to_pylist() for one in (DETAILS, MESSAGES)}
+    data_dir = write_tables(tmp_path, rows, files=3)
+    request.getfixturevalue("strained")
+    assert_same_rows(jobs.flag_unusual_sales(spark, data_dir).drop("usual_amount"), in_one_batch)
+    assert all(any(row[flag] for row in in_one_batch) for flag in (-3, -2, -1))
 
 
 def test_few_sales_are_flagged_and_each_only_once(spark, large_sample_dir):

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillstream.operators.details import missing_sales
 from tillstream.operators.enrich import enriched_sales
 from tillstream.operators.messages import account_sales
 from tillstream.operators.totals import ALL_TOTALS, columns_for, compute_totals
 from tillstream.plans.catalog import all_jobs
-from tillstream.sources import tables
-from tillstream.sources.tables import ENVELOPES, MESSAGES
+from tillstream.session import configured
+from tillstream.sources.archive import records
+from tillstream.sources.tables import MESSAGES
 
 
 @pytest.fixture
@@ -61,11 +64,24 @@ def test_top_rows_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     assert steps(plan_of(jobs["dashboard_year_series"](spark, sample_dir)), "Exchange") == 0
 
 
-@pytest.mark.parametrize(("bytes_per_core", "shuffles"), [(1, 0), (1 << 20, 1), (1 << 30, 0)])
-def test_only_a_topic_that_would_leave_cores_idle_is_spread(
-    spark, awkward_dir, plan_of, monkeypatch, bytes_per_core, shuffles
-):
-    size = bytes_per_core * spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(tables, "stored_bytes", lambda *_: size)
-    assert steps(plan_of(MESSAGES.read(spark, awkward_dir)), "Exchange") == shuffles
-    assert steps(plan_of(ENVELOPES.read(spark, awkward_dir)), "Exchange") == 0
+def test_reading_a_table_never_shuffles_it(spark, large_sample_dir, plan_of):
+    assert steps(plan_of(MESSAGES.read(spark, large_sample_dir)), "Exchange") == 0
+
+
+def test_a_repair_reads_the_archive_once_stores_nothing_and_splits_a_hot_sale(spark, plan_of):
+    name = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("first_name")
+    record = F.to_json(F.struct(name, F.sha2(F.col("id").cast("string"), 256).alias("user_id")))
+    lines = spark.range(30_000).select(record.alias("json_line"))
+    details = records(lines.limit(3000)).dropna(subset="first_name")
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
+    }
+    with configured(spark, conf):
+        missing = missing_sales(lines, details)
+        assert len(missing.collect()) == 28_000
+        plan = plan_of(missing)
+    assert "SortMergeJoin(skew=true)" in plan and "ExistingRDD" not in plan

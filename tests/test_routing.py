@@ -4,7 +4,7 @@ from threading import Barrier
 
 import pytest
 
-from tillstream.sinks.routing import cached, fan_out
+from tillstream.sinks.routing import cached, console, fan_out
 
 
 def test_sinks_run_side_by_side_on_a_batch_that_is_computed_once(spark):
@@ -53,3 +53,10 @@ def test_an_inner_user_of_a_cached_batch_leaves_it_cached(spark):
         with cached(batch):
             batch.count()
         assert batch.storageLevel.useMemory
+
+
+def test_the_console_prints_every_row(spark, capsys):
+    console(spark.range(10_001).selectExpr("id", "null AS total"), 3)
+    title, header, *rows = capsys.readouterr().out.splitlines()
+    assert (title, header) == ("Batch 3", "| id | total |")
+    assert rows == [f"| {number} | NULL |" for number in range(10_001)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.keyed import sum_per_key
 from tillstream.schemas import DETAIL_WRITE, LONG, record
 from tillstream.session import configured
-from tillstream.settings import REWRITE_BYTES
+from tillstream.settings import REWRITE_BYTES, ROLL_UP_BATCHES
 from tillstream.sinks.tables import BatchTable, MergeTable, UpsertTable, VersionedTable
 from tillstream.sources.tables import DETAILS
 from tillstream.storage import materialize, shared_dir
@@ -52,7 +52,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert table.read().collect() == [(1, 1)]
 
     table.write(counts(spark, 2), 1)
-    assert sorted(table.read_with_epochs().collect()) == [(1, 1, 0), (2, 1, 1)]
+    assert sorted(table.history().drop("written_at").collect()) == [(1, 1, 0), (2, 1, 1)]
 
 
 @pytest.mark.parametrize(
@@ -65,6 +65,27 @@ def test_a_batch_written_again_changes_nothing(spark, tmp_path, open_table):
     assert sorted(open_table(spark, tmp_path).read().collect()) == [(0, 1), (1, 1)]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_rolling_batches_up_loses_and_doubles_no_row(spark, tmp_path, file_format):
+    BatchTable(spark, str(tmp_path), COUNTS, file_format).write(counts(spark, 0, 0), 0)
+    restarted = BatchTable(spark, str(tmp_path), COUNTS, file_format, grace_seconds=0)
+    first = min(restarted.history().collect())
+    with configured(spark, {ROLL_UP_BATCHES.key: 2}):
+        for epoch_id in (1, 2, 3, 3, 4, 5, 6, 2):
+            restarted.write(counts(spark, epoch_id, epoch_id), epoch_id)
+
+    # The first folder is another writer's, so it is passed over but not removed.
+    folders = sorted(part.name for part in tmp_path.glob("epoch*"))
+    assert folders == ["epoch_id=0", "epoch_id=6", "epochs-0-3", "epochs-4-5"]
+    history = sorted(restarted.history().collect())
+    assert [row[:3] for row in history] == sorted([(epoch, 1, epoch) for epoch in range(7)] * 2)
+    assert history[0] == first
+
+    restarted.roll_up()
+    assert sorted(restarted.history().collect()) == history
+    assert len(restarted.read().inputFiles()) == 1
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, awkward_dir, tmp_path):
     table = BatchTable(spark, f"{tmp_path}/table", DETAIL_WRITE)
     details = DETAILS.stream(spark, awkward_dir)

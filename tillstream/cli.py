@@ -14,6 +14,7 @@ from tillstream import schemas
 from tillstream.operators.dashboard import POLL_SECONDS, RECENT_UPDATES
 from tillstream.plans.catalog import AREAS, all_jobs, jobs_in
 from tillstream.session import build_session
+from tillstream.sinks.routing import print_rows
 from tillstream.sinks.tables import VersionedTable
 from tillstream.streaming.live import Deployment, Settings
 from tillstream.streaming.runner import CATCH_UP, LIVE, ProgressLogger
@@ -68,7 +69,6 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument(
         "--summed", action="store_true", help=f"add up the {RECENT_UPDATES} newest updates instead"
     )
-    dashboard.add_argument("--show", type=int, default=1000, help="rows per view (default: 1000)")
     dashboard.set_defaults(command=_dashboard)
 
     capture = commands.add_parser("capture", help="copy the live topic to an input table")
@@ -126,10 +126,11 @@ def _schemas(_: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
     given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name)}
-    if refused := given.keys() - inspect.signature(job).parameters.keys():
+    parameters = inspect.signature(job).parameters
+    if refused := given.keys() - parameters.keys():
         flags = ", ".join(sorted(_JOB_OPTIONS[name] for name in refused))
         raise SystemExit(f"{options.job} does not take {flags}")
-    if options.trigger and not options.output_dir:
+    if options.trigger and "output_dir" in parameters and not options.output_dir:
         raise SystemExit("--follow needs --output, or nobody could find what the stream writes")
     if options.output_dir:
         given["output_dir"] = f"{options.output_dir}/{options.job}"
@@ -166,8 +167,8 @@ def _dashboard(options: argparse.Namespace) -> None:
     while True:
         views = deployment.dashboard(options.summed)
         print(f"Sales as of {views.refreshed_at} UTC")
-        views.year_series.show(options.show, truncate=False)
-        views.country_table.show(options.show, truncate=False)
+        print_rows(views.year_series)
+        print_rows(views.country_table)
         if not options.watch:
             return
         sys.stdout.flush()

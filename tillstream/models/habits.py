@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import HOUR, period_of
 from tillstream.operators.customers import with_customer
-from tillstream.operators.lookup import Lookup
+from tillstream.storage import materialize
 
 # A stored amount is a uniform share u of the amount sent; ln(u) has mean -1 and variance 1.
 _LOG_SHARE_MEAN = -1.0
@@ -16,82 +16,81 @@ _LOG_SHARE_VARIANCE = 1.0
 # Customers are never taken to be steadier, or more alike, than this variance of ln(amount).
 _LEAST_VARIANCE = 0.05
 
+# More sales in an hour than any one person makes, whatever their past.
+INHUMAN_PACE = 100
+
 
 class _Crowd(NamedTuple):
     """All customers together. Their ``log_amount`` counts as ``worth`` sales of any one."""
 
-    sales: int
     peak_hour: int
     log_amount: float | None
     worth: float
     stored_variance: float
 
 
-class Habits:
-    """Customers' habits as the detail store shows them, for judging live sales.
+def learn_habits(
+    details: DataFrame,
+    max_deviations: float = 3.0,
+    max_new_place_chance: float = 0.2,
+    min_pace: int = 5,
+    max_own_places: int = 20,
+) -> DataFrame:
+    """The habits that the detail store shows, as rows of ``customer``, ``place`` and ``habit``.
+
+    A customer has a row for each known ``place``, and one with the ``habit`` that :func:`judge`
+    takes. The row with a null ``customer`` has the habit that strangers are held to.
 
     * An amount is unusual beyond ``max_deviations`` of the customer's typical one, on a log
-      scale. With few stored sales the typical amount leans on that of all customers, and a
-      stranger is measured against that alone.
+      scale. With few stored sales the typical amount leans on that of all customers.
     * A place is unusual if it is new to a customer whose sales so far named a new place with
       a chance of at most ``max_new_place_chance``.
     * An hour's sales are unusual if they exceed ``min_pace``, the busiest stored hour of 99% of
-      customers, twice the customer's own busiest one, and twice the customer's share of all
-      that hour's sales. The last keeps a rush on the shop from counting against its regulars.
+      customers and twice the customer's own busiest one, or if they exceed :data:`INHUMAN_PACE`.
+      An account with more than ``max_own_places`` is shared, and has no pace of its own.
     """
+    history = with_customer(details)
+    places = history.select("customer", place()).dropna().distinct()
+    customers = materialize(_per_customer(history, places))
+    crowd = _over_all_customers(customers)
+
+    evidence = F.col("amounts") + crowd.worth
+    crowd_log_sum = crowd.worth * F.lit(crowd.log_amount).cast("double")
+    variance = crowd.stored_variance - _LOG_SHARE_VARIANCE + crowd.stored_variance / evidence
+    new_place_chance = F.try_divide("places", F.col("placed_sales") + F.col("places"))
+    top_pace = F.greatest(F.lit(max(min_pace, crowd.peak_hour)), 2 * F.col("peak_hour"))
+    personal = F.col("places") <= max_own_places
+    habit = F.struct(
+        ((F.col("log_sum") + crowd_log_sum) / evidence).alias("log_amount"),
+        (max_deviations * F.sqrt(variance)).alias("log_leeway"),
+        (new_place_chance <= max_new_place_chance).alias("settled"),
+        F.when(personal, F.least(top_pace, F.lit(INHUMAN_PACE))).alias("top_pace"),
+        "peak_hour",
+    )
+    stranger = details.sparkSession.range(1).drop("id")
+    everyone = customers.unionByName(stranger, allowMissingColumns=True).fillna(0)
+    habits = everyone.select("customer", habit.alias("habit"))
+    return habits.unionByName(places, allowMissingColumns=True)
 
-    def __init__(
-        self,
-        details: DataFrame,
-        max_deviations: float = 3.0,
-        max_new_place_chance: float = 0.2,
-        min_pace: int = 5,
-    ):
-        self._max_deviations = max_deviations
-        self._max_new_place_chance = max_new_place_chance
-        self._min_pace = min_pace
-
-        history = with_customer(details)
-        places = history.select("customer", _place()).dropna().distinct()
-        self._places = Lookup(places.withColumn("known_place", F.lit(True)), ["customer", "place"])
-        self._customers = Lookup(_per_customer(history, self._places.table), ["customer"])
-
-        self._crowd = _over_all_customers(self._customers.table)
-
-    def judge(self, sales: DataFrame) -> DataFrame:
-        """Add ``usual_amount`` and the flags ``unusual_amount``, ``_place`` and ``_pace``.
-
-        ``sales`` needs ``customer``, ``city``, ``state``, the ``tran_amount`` as it was sent,
-        ``sales_in_hour`` and ``all_sales_in_hour``. Refunds and missing values raise no flag.
-        """
-        known = self._places.attach(self._customers.attach(sales).select("*", _place()))
-        known = known.fillna(0, ["amounts", "log_sum", "peak_hour"])
-
-        crowd = self._crowd
-        evidence = F.col("amounts") + crowd.worth
-        crowd_log_sum = crowd.worth * F.lit(crowd.log_amount).cast("double")
-        typical = (F.col("log_sum") + crowd_log_sum) / evidence
-        variance = crowd.stored_variance - _LOG_SHARE_VARIANCE + crowd.stored_variance / evidence
-        deviations = F.abs(F.log("tran_amount") - typical) / F.sqrt(variance)
-
-        new_place = F.col("place").isNotNull() & F.col("known_place").isNull()
-        new_place_chance = F.try_divide("places", F.col("placed_sales") + F.col("places"))
-        own_share = F.col("stored_sales") / crowd.sales * F.col("all_sales_in_hour")
-        own_pace = F.greatest("peak_hour", own_share)
-        top_pace = F.greatest(F.lit(max(self._min_pace, crowd.peak_hour)), 2 * own_pace)
-        flags = {
-            "unusual_amount": deviations > self._max_deviations,
-            "unusual_place": new_place & (new_place_chance <= self._max_new_place_chance),
-            "unusual_pace": F.col("sales_in_hour") > top_pace,
-        }
-        return known.select(
-            *sales.columns,
-            F.exp(typical).alias("usual_amount"),
-            *(F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()),
-        )
+
+def judge(sales: DataFrame) -> DataFrame:
+    """Add ``usual_amount`` and the flags ``unusual_amount``, ``_place`` and ``_pace``.
+
+    ``sales`` needs a ``habit``, the ``tran_amount`` as it was sent, ``new_place`` and
+    ``sales_in_hour``. Refunds and missing values raise no flag.
+    """
+    habit = F.col("habit")
+    flags = {
+        "unusual_amount": F.abs(F.log("tran_amount") - habit.log_amount) > habit.log_leeway,
+        "unusual_place": F.col("new_place") & habit.settled,
+        "unusual_pace": F.col("sales_in_hour") > habit.top_pace,
+    }
+    judged = sales.withColumns({"usual_amount": F.exp(habit.log_amount), **flags})
+    return judged.fillna(False, list(flags))
 
 
-def _place() -> Column:
+def place() -> Column:
+    """``state`` and ``city`` as one value; null unless both are given."""
     complete = F.col("state").isNotNull() & F.col("city").isNotNull()
     return F.when(complete, F.struct("state", "city")).alias("place")
 
@@ -100,7 +99,7 @@ def _per_customer(history: DataFrame, places: DataFrame) -> DataFrame:
     finite = F.when(F.col("tran_amount") < float("inf"), F.col("tran_amount"))
     log_sent = F.log(finite) - _LOG_SHARE_MEAN
     sums = {
-        "placed_sales": F.count(_place()),
+        "placed_sales": F.count(place()),
         "amounts": F.count(log_sent),
         "log_sum": F.sum(log_sent),
         "log_square_sum": F.sum(log_sent * log_sent),
@@ -114,7 +113,6 @@ def _per_customer(history: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(
             F.max("sales").alias("peak_hour"),
-            F.sum("sales").alias("stored_sales"),
             F.count("place").alias("places"),
             *(F.sum(name).alias(name) for name in sums),
         )
@@ -126,7 +124,6 @@ def _over_all_customers(customers: DataFrame) -> _Crowd:
     mean = F.col("log_sum") / amounts
     scatter = F.col("log_square_sum") - amounts * mean * mean
     figures = customers.agg(
-        F.sum("stored_sales").alias("sales"),
         F.percentile_approx("peak_hour", 0.99).alias("peak_hour"),
         F.avg(mean).alias("log_amount"),
         F.var_pop(mean).alias("variance_of_means"),
@@ -136,4 +133,4 @@ def _over_all_customers(customers: DataFrame) -> _Crowd:
     within = max(figures.variance_within or 0, _LOG_SHARE_VARIANCE + _LEAST_VARIANCE)
     between = (figures.variance_of_means or 0) - within * (figures.thinness or 0)
     worth = within / max(between, _LEAST_VARIANCE)
-    return _Crowd(figures.sales or 1, figures.peak_hour or 0, figures.log_amount, worth, within)
+    return _Crowd(figures.peak_hour or 0, figures.log_amount, worth, within)

@@ -6,11 +6,11 @@ from tillstream.operators import dashboard
 from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.totals import COUNTRY_COUNT
 from tillstream.sources.tables import MESSAGES
-from tillstream.storage import Folder, new_run_dir
+from tillstream.storage import new_run_dir
 from tillstream.streaming.app import FileStores, output_figures
 from tillstream.streaming.live import Deployment, Settings
 from tillstream.streaming.recovery import rehearse_restart, sales_by_country
-from tillstream.streaming.runner import CATCH_UP, Trigger
+from tillstream.streaming.runner import CATCH_UP, LIVE, Trigger
 
 
 def sales_app_end_to_end(
@@ -39,28 +39,22 @@ def sales_app_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_connector_delivery(
-    spark: SparkSession, data_dir: str, settings: Settings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    trigger: Trigger | None = None,
 ) -> DataFrame:
-    """Deliver details and counts to external stores, and read the figures back from them.
+    """Deliver details and counts to the caller's stores, and read the figures back from them.
 
-    ``settings`` are those of a :class:`Deployment`. If they name no broker, the captured topic
-    is delivered, which fills new stores with history. Without any settings this is a rehearsal,
-    in which Parquet and JSON files stand in for the two servers.
+    ``settings`` are those of a :class:`Deployment`. With a broker, the job subscribes at its
+    latest offsets and delivers until it is stopped. Without one, it delivers the captured topic
+    and ends, which fills new stores with history. A store that is not named is kept in files.
     """
-    settings = settings or _files_for_stores(spark)
+    settings = settings or {"work_dir": new_run_dir(spark)}
     deployment = Deployment(spark, settings)
-    deployment.app(None if "kafka" in settings else MESSAGES.stream(spark, data_dir)).run(CATCH_UP)
+    if "kafka" in settings:
+        deployment.app().run(trigger or LIVE)
+    else:
+        deployment.app(MESSAGES.stream(spark, data_dir)).run(trigger or CATCH_UP)
     views = dashboard.refresh(*map(deployment.log, LOGGED_TOTALS), recency=["epoch_id"])
     return output_figures({"detail": deployment.details()}, views)
-
-
-def _files_for_stores(spark: SparkSession) -> Settings:
-    out = new_run_dir(spark)
-    # Like a server's tables, the folders exist before anything is delivered to them.
-    for name in ("detail", *(total.name for total in LOGGED_TOTALS)):
-        Folder(spark, f"{out}/stores/{name}")
-    return {
-        "work_dir": f"{out}/work",
-        "detail_store": {"source": "parquet", "options": {"path": f"{out}/stores/detail"}},
-        "log_store": {"source": "json", "options": {"path": f"{out}/stores/{{collection}}"}},
-    }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import audits, misfits
-from tillstream.sources.tables import ENVELOPES, MESSAGES
+from tillstream.sources.tables import MESSAGES
 from tillstream.streaming.runner import TRIGGER_SECONDS
 
 
@@ -49,7 +49,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A gap may be messages that the capture lost. The send times on both sides of it say which period
     to ask the broker for.
     """
-    return audits.offset_gaps(ENVELOPES.read(spark, data_dir))
+    return audits.offset_gaps(MESSAGES.read(spark, data_dir))
 
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Their ``late_seconds`` show how long a windowed stream must wait, should it be given a
     ``max_delay``.
     """
-    return audits.late_messages(ENVELOPES.read(spark, data_dir), TRIGGER_SECONDS)
+    return audits.late_messages(MESSAGES.read(spark, data_dir), TRIGGER_SECONDS)
 
 
 def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def partition_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One busy key, such as a shared guest account, can load a broker far more than the others.
     """
-    return audits.partition_load(ENVELOPES.read(spark, data_dir))
+    return audits.partition_load(MESSAGES.read(spark, data_dir))

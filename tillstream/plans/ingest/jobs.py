@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.draws import TokenDraws
 from tillstream.operators.enrich import enriched_sales
 from tillstream.operators.messages import SALE_ID, decode, sales
-from tillstream.schemas import DETAIL, DETAIL_COLUMNS, ENVELOPE
+from tillstream.schemas import DETAIL_COLUMNS, ENVELOPE
 from tillstream.sinks.tables import BatchTable, VersionedTable
 from tillstream.sources.archive import read_archive
 from tillstream.sources.replay import pin_start_offsets, skip_backlog
-from tillstream.sources.tables import ENVELOPES, MESSAGES
+from tillstream.sources.tables import MESSAGES
 from tillstream.storage import new_run_dir
 from tillstream.streaming import ingest
+from tillstream.streaming.live import Settings, detail_store
 from tillstream.streaming.runner import CATCH_UP, Trigger
 
 DEFAULT_START = datetime(2026, 3, 9, tzinfo=UTC)
@@ -81,18 +82,23 @@ def ingest_raw_archive(
 
 
 def ingest_detail_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trigger: Trigger = CATCH_UP,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Stream every enriched sale into the 13-column detail table, and return the table.
 
     This is the table that reports read, fed straight from the topic for sites without an archive. A
-    batch that runs again after a crash adds no rows.
+    batch that runs again after a crash adds no rows. ``settings`` may name its store, as those of
+    a deployment do.
     """
     out = output_dir or new_run_dir(spark)
-    table = BatchTable(spark, f"{out}/detail", DETAIL)
+    store = detail_store(spark, settings or {}, out)
     enriched = enriched_sales(MESSAGES.stream(spark, data_dir), DETAIL_COLUMNS)
-    ingest.start_detail(enriched, table.write, f"{out}/checkpoint", trigger).awaitTermination()
-    return table.read()
+    ingest.start_detail(enriched, store.write, f"{out}/checkpoint", trigger).awaitTermination()
+    return store.history().select(*DETAIL_COLUMNS)
 
 
 def quarantine_bad_messages(
@@ -141,7 +147,7 @@ def stream_from_start_offsets(
     the first run, so a restart cannot skip anything. Returns a row per partition consumed from.
     """
     out = output_dir or new_run_dir(spark)
-    offsets = pin_start_offsets(ENVELOPES.read(spark, data_dir), start, f"{out}/start_offsets")
+    offsets = pin_start_offsets(MESSAGES.read(spark, data_dir), start, f"{out}/start_offsets")
     recent = skip_backlog(MESSAGES.stream(spark, data_dir), offsets)
     table = ingest.consumption_table(spark, f"{out}/consumed")
     ingest.start_consumption_count(recent, table, f"{out}/checkpoint", trigger).awaitTermination()
@@ -157,6 +163,6 @@ def stream_progress_log(
     """
     out = output_dir or new_run_dir(spark)
     log = BatchTable(spark, f"{out}/progress", ingest.PROGRESS)
-    messages = ENVELOPES.stream(spark, data_dir)
+    messages = MESSAGES.stream(spark, data_dir)
     ingest.start_progress_log(messages, log.write, f"{out}/checkpoint", trigger).awaitTermination()
     return ingest.summarise_progress(log.read())

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.models.amounts import estimate_amounts
 from tillstream.models.forecast import forecast_sales
-from tillstream.models.habits import Habits
 from tillstream.models.nationality import infer_nationality
 from tillstream.models.recommend import recommend
 from tillstream.models.segments import segment_customers
-from tillstream.sinks.tables import BatchTable
 from tillstream.sources.tables import DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
-from tillstream.streaming.alerts import UNUSUAL_SALE, start_unusual_sales
+from tillstream.streaming.alerts import flag_table, start_unusual_sales, unusual_sales
 from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
@@ -66,12 +64,10 @@ def flag_unusual_sales(
     """Flag live sales whose amount, place or pace is unusual for their customer.
 
     The flags are leads for a fraud check, not verdicts. What is usual is learnt from the detail
-    store. Returns one row per flagged sale.
+    store at the first start. Returns one row per flagged sale, however the batches fell.
     """
     out = output_dir or new_run_dir(spark)
-    table = BatchTable(spark, f"{out}/unusual_sales", UNUSUAL_SALE)
-    habits = Habits(DETAILS.read(spark, data_dir))
-    start_unusual_sales(
-        MESSAGES.stream(spark, data_dir), habits, table.write, f"{out}/checkpoint", trigger
-    ).awaitTermination()
-    return table.read()
+    table = flag_table(spark, f"{out}/flags")
+    messages, details = MESSAGES.stream(spark, data_dir), DETAILS.read(spark, data_dir)
+    start_unusual_sales(messages, details, table, f"{out}/checkpoint", trigger).awaitTermination()
+    return unusual_sales(table.read())

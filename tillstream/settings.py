@@ -30,6 +30,9 @@ BLOCK_ROWS = Setting("spark.tillstream.blockRows", 8192)
 # Size up to which a merged table is simply rewritten by every batch.
 REWRITE_BYTES = Setting("spark.tillstream.rewriteBytes", 64 * _MIB)
 
+# Batches of an append-only table that are rolled up into one folder, and such folders likewise.
+ROLL_UP_BATCHES = Setting("spark.tillstream.rollUpBatches", 32)
+
 # Cores per state partition of a running total. Every task sends one partial row per group, so
 # a partition receives the same few rows per batch however large the cluster is.
 CORES_PER_TOTALS_PARTITION = Setting("spark.tillstream.coresPerTotalsPartition", 4)

@@ -1,7 +1,18 @@
 """Where rows go. A sink is a function of a micro-batch and its number, as in ``foreachBatch``."""
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 Sink = Callable[[DataFrame, int], None]
+
+
+class Store(Protocol):
+    """A place that micro-batches are appended to, and that can be read back."""
+
+    def write(self, batch: DataFrame, epoch_id: int) -> None:
+        """Append a batch. Writing it again adds nothing to :meth:`history`."""
+
+    def history(self) -> DataFrame:
+        """All rows, each with the ``epoch_id`` and ``written_at`` of its batch."""

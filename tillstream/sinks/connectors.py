@@ -8,25 +8,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.keyed import least_per_key
+from tillstream.schemas import DETAIL, INSTANT, LONG, TEXT, record
+from tillstream.sinks import Store
+from tillstream.sinks.routing import cached
+from tillstream.sinks.tables import BatchTable
+
+_FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "xml"}
+
 
 @dataclass(frozen=True)
 class Connector:
-    """Any Spark data source. With ``numbered`` set, rows carry their batch's ``epoch_id``.
-
-    A batch that runs again is appended again, so the store must write by key to absorb it.
-    """
+    """Any Spark data source. The ``options`` of a file format must name its ``path``."""
 
     source: str
     options: Mapping[str, str] = field(repr=False)
-    numbered: bool = False
+
+    def log_store(self, spark: SparkSession, schema: StructType, keys: Sequence[str]) -> Store:
+        """A store of batches that each have at most one row per ``keys``."""
+        return self._files(spark, schema) or _KeyedStore(spark, self, schema, ["epoch_id", *keys])
+
+    def detail_store(self, spark: SparkSession, aside_dir: str) -> Store:
+        """A store of sales. Those that a keyed store would refuse are kept in ``aside_dir``."""
+        return self._files(spark, DETAIL) or _KeyedDetails(spark, self, aside_dir)
+
+    def _files(self, spark: SparkSession, schema: StructType) -> BatchTable | None:
+        if self.source.lower() not in _FILE_FORMATS:
+            return None
+        options = dict(self.options)
+        return BatchTable(spark, options.pop("path"), schema, self.source, options)
+
+
+class _KeyedStore:
+    """An external table in which a row that is written again has the same ``key``.
+
+    A store that writes by that key replaces the row. Of one that only appends, the first copy
+    is read.
+    """
+
+    def __init__(self, spark: SparkSession, to: Connector, schema: StructType, key: Sequence[str]):
+        self._spark = spark
+        self._to = to
+        self._schema = record(*schema, epoch_id=LONG, written_at=INSTANT)
+        self._key = key
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        if self.numbered:
-            batch = batch.withColumn("epoch_id", F.lit(epoch_id).cast("long"))
-        batch.write.save(format=self.source, mode="append", **self.options)
+        stamp = {"epoch_id": F.lit(epoch_id).cast(LONG), "written_at": F.current_timestamp()}
+        batch.withColumns(stamp).write.save(None, self._to.source, "append", **self._to.options)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return spark.read.load(format=self.source, schema=schema, **self.options)
+    def history(self) -> DataFrame:
+        rows = self._spark.read.load(None, self._to.source, self._schema, **self._to.options)
+        return least_per_key(rows, self._key, ["written_at"])
+
+
+class _KeyedDetails:
+    """An external detail table whose primary key is ``user_id`` and an added ``sale_id``.
+
+    Such a table refuses a sale without a user id, which would fail its batch on every restart.
+    These sales are set aside in files, and are read back with the others.
+    """
+
+    def __init__(self, spark: SparkSession, to: Connector, aside_dir: str):
+        self._table = _KeyedStore(spark, to, record(*DETAIL, sale_id=TEXT), ["sale_id"])
+        self._aside = BatchTable(spark, aside_dir, DETAIL)
+
+    def write(self, batch: DataFrame, epoch_id: int) -> None:
+        has_key = F.coalesce("user_id", F.lit("")) != ""
+        with cached(batch):
+            self._table.write(_with_sale_id(batch.where(has_key), epoch_id), epoch_id)
+            self._aside.write(batch.where(~has_key), epoch_id)
+
+    def history(self) -> DataFrame:
+        return self._table.history().drop("sale_id").unionByName(self._aside.history())
+
+
+def _with_sale_id(batch: DataFrame, epoch_id: int) -> DataFrame:
+    """Name each row by its batch, its values and its number among equal rows, in any row order."""
+    copies = batch.groupBy(*batch.columns).count()
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    digest = F.md5(F.to_json(F.struct(*batch.columns)))
+    sale_id = F.concat_ws("-", F.lit(epoch_id), digest, "copy").alias("sale_id")
+    return numbered.select(*batch.columns, sale_id)
 
 
 def cassandra_table(
@@ -36,7 +98,10 @@ def cassandra_table(
     port: int = 9042,
     options: Mapping[str, str] | None = None,
 ) -> Connector:
-    """A Cassandra table. Rows written again replace themselves by its primary key."""
+    """A Cassandra table with the primary key ``(user_id, sale_id)``.
+
+    Beside the 13 detail columns it needs ``sale_id text, epoch_id bigint, written_at timestamp``.
+    """
     address = {
         "spark.cassandra.connection.host": host,
         "spark.cassandra.connection.port": str(port),
@@ -63,4 +128,4 @@ def mongo_log(uri: str, database: str, collection: str, keys: Sequence[str]) ->
         "operationType": "replace",
         "idFieldList": ",".join(["epoch_id", *keys]),
     }
-    return Connector("mongodb", options, numbered=True)
+    return Connector("mongodb", options)

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from tillstream.session import for_another_thread
 from tillstream.sinks import Sink
+from tillstream.storage import Scratch
 
 
 @contextmanager
@@ -48,9 +50,26 @@ def through(transform: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     return lambda batch, epoch_id: sink(transform(batch), epoch_id)
 
 
-def console(batch: DataFrame, epoch_id: int, max_rows: int = 10_000) -> None:
-    """Print a batch of totals with its values uncut, for watching a stream at work."""
+def staged(sink: Sink) -> Sink:
+    """A sink that stores each batch while ``sink`` works on it, and removes it afterwards.
+
+    This is for a batch that is joined with itself: Spark would use a cache for one side only.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            sink(scratch.table(batch), epoch_id)
+
+    return write
+
+
+def console(batch: DataFrame, epoch_id: int) -> None:
+    """Print a whole batch of totals, for watching a stream at work."""
     print(f"Batch {epoch_id}")
-    with cached(batch):
-        # Showing alone may stop early, and a stateful stream must have its whole batch read.
-        batch.show(min(batch.count(), max_rows), truncate=False)
+    print_rows(batch)
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row with its values uncut, holding one partition at a time."""
+    for row in chain([rows.columns], rows.toLocalIterator()):
+        print("|", " | ".join("NULL" if value is None else str(value) for value in row), "|")

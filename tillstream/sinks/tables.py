@@ -3,20 +3,23 @@
 Every write becomes visible through one rename, so a failed write leaves the table as it was.
 """
 
+import re
 import time
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.keyed import greatest_per_key
-from tillstream.schemas import LONG, record
-from tillstream.settings import REWRITE_BYTES
+from tillstream.schemas import INSTANT, LONG, record
+from tillstream.settings import REWRITE_BYTES, ROLL_UP_BATCHES
 from tillstream.storage import Folder, SelfCleaningFolder
 
+_GRACE_SECONDS = 3600
+
 
 class VersionedTable:
     """A table that is replaced as a whole: the newest of the folders ``v1``, ``v2``, ...
@@ -64,41 +67,112 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return table.read()
 
 
+class _Part(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    name: str
+
+
+class _PartFolder(SelfCleaningFolder):
+    """A folder of parts, in which a wider part replaces those that it covers.
+
+    Parts that this object wrote and later replaced are removed after ``grace_seconds``, the
+    time that a reader has to finish.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: float):
+        super().__init__(spark, path)
+        self._grace_seconds = grace_seconds
+        self._replaced: deque[tuple[float, _Part]] = deque()
+
+    def current_parts(self) -> list[_Part]:
+        """The parts that no other has replaced, oldest first."""
+        numbered = ((re.findall(r"\d+", name), name) for name in self.names("epoch*"))
+        stored = (_Part(int(epochs[0]), int(epochs[-1]), name) for epochs, name in numbered)
+        current: list[_Part] = []
+        for part in sorted(stored, key=lambda part: (-part.last, part.first)):
+            if not current or part.last < current[-1].first:
+                current.append(part)
+        return current[::-1]
+
+    def paths(self, parts: list[_Part]) -> list[str]:
+        return [self.child(part.name) for part in parts]
+
+    def replace(self, parts: list[_Part], last: int, writer: DataFrameWriter) -> None:
+        """Publish a part that covers ``parts`` and reaches to the batch ``last``."""
+        self.publish(f"epochs-{parts[0].first if parts else last}-{last}", writer)
+        now = time.monotonic()
+        self._replaced.extend((now + self._grace_seconds, part) for part in parts)
+        while self._replaced and self._replaced[0][0] <= now:
+            self.withdraw(self._replaced.popleft()[1].name)
+
+
 class BatchTable:
-    """An append-only Parquet table with one ``epoch_id=N`` folder per micro-batch."""
+    """An append-only table in any file format, which takes each micro-batch exactly once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    A batch arrives as the folder ``epoch_id=N``. Every 32 batches are rolled up into a folder
+    ``epochs-M-N`` of few files, and so are every 32 of those, which leaves 17 folders of a day's
+    17,280. Folders that this object rolled up are removed after ``grace_seconds``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        grace_seconds: float = _GRACE_SECONDS,
+    ):
         self._spark = spark
-        self._folder = Folder(spark, path)
+        self._folder = _PartFolder(spark, path, grace_seconds)
         self._schema = schema
+        self._format = file_format
+        self._options = options or {}
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         """Append a batch, unless the table has it already."""
         _claim(self._folder, batch)
-        name = f"epoch_id={epoch_id}"
-        if self._folder.holds(name):
+        if any(part.first <= epoch_id <= part.last for part in self._folder.current_parts()):
             _run_without_output(batch)
         else:
-            self._folder.publish(name, batch.select(*self._schema.names).write.format("parquet"))
+            rows = batch.select(*self._schema.names)
+            self._folder.publish(f"epoch_id={epoch_id}", self._writer(rows))
+        batches = ROLL_UP_BATCHES.get(self._spark)
+        if spans := [span for span in (batches, batches**2) if (epoch_id + 1) % span == 0]:
+            self.roll_up(since=epoch_id + 1 - spans[-1])
+
+    def roll_up(self, since: int = 0) -> None:
+        """Rewrite the folders from the batch ``since`` on as one. Readers are not disturbed."""
+        parts = [part for part in self._folder.current_parts() if part.first >= since]
+        if len(parts) > 1:
+            rows = self._rows_of(parts).hint("rebalance")
+            self._folder.replace(parts, parts[-1].last, self._writer(rows))
 
     def read(self) -> DataFrame:
-        return self.read_with_epochs().drop("epoch_id")
+        return self.history().select(*self._schema.names)
 
-    def read_with_epochs(self) -> DataFrame:
-        """All rows, each with the ``epoch_id`` of the batch that wrote it."""
-        schema = record(*self._schema, epoch_id=LONG)
-        return self._spark.read.schema(schema).parquet(self._folder.path)
+    def history(self) -> DataFrame:
+        """All rows, each with its batch's ``epoch_id`` and, if it has none, ``written_at``."""
+        rows = self._rows_of(self._folder.current_parts())
+        if "written_at" in self._schema.names:
+            return rows.drop("stored_at")
+        return rows.withColumnRenamed("stored_at", "written_at")
 
+    def _rows_of(self, parts: list[_Part]) -> DataFrame:
+        def load(schema: StructType, rolled_up: bool, **options: str) -> DataFrame:
+            paths = self._folder.paths([one for one in parts if (one.first < one.last) == rolled_up])
+            return self._spark.read.load(paths, self._format, schema, **self._options, **options)
 
-class _Part(NamedTuple):
-    """A folder of a :class:`MergeTable`: the merged rows of a span of batches."""
-
-    first: int
-    last: int
+        numbered = record(*self._schema, epoch_id=LONG)
+        batches = load(numbered, False, basePath=self._folder.path)
+        timed = batches.withColumn("stored_at", F.col("_metadata.file_modification_time"))
+        return timed.unionByName(load(record(*numbered, stored_at=INSTANT), True))
 
-    @property
-    def name(self) -> str:
-        return f"epochs-{self.first}-{self.last}"
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self._format).options(**self._options)
 
 
 class MergeTable:
@@ -120,19 +194,17 @@ class MergeTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
-        grace_seconds: float = 3600,
+        grace_seconds: float = _GRACE_SECONDS,
     ):
         self._spark = spark
-        self._folder = SelfCleaningFolder(spark, path)
+        self._folder = _PartFolder(spark, path, grace_seconds)
         self._schema = schema
         self._merge = merge
-        self._grace_seconds = grace_seconds
-        self._replaced: deque[tuple[float, _Part]] = deque()
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
         """Merge a batch in, unless the table has it already."""
         _claim(self._folder, batch)
-        parts = self._current_parts()
+        parts = self._folder.current_parts()
         if parts and epoch_id <= parts[-1].last:
             _run_without_output(batch)
             return
@@ -140,12 +212,10 @@ class MergeTable:
         rows = batch.select(*self._schema.names)
         if absorbed:
             rows = rows.unionByName(self._rows_of(absorbed))
-        part = _Part(absorbed[0].first if absorbed else epoch_id, epoch_id)
-        self._folder.publish(part.name, self._merged(rows).write.format("parquet"))
-        self._retire(absorbed)
+        self._folder.replace(absorbed, epoch_id, self._merged(rows).write.format("parquet"))
 
     def read(self) -> DataFrame:
-        parts = self._current_parts()
+        parts = self._folder.current_parts()
         rows = self._rows_of(parts)
         return self._merged(rows) if len(parts) > 1 else rows
 
@@ -153,17 +223,7 @@ class MergeTable:
         return self._merge(rows).select(*self._schema.names)
 
     def _rows_of(self, parts: list[_Part]) -> DataFrame:
-        paths = [self._folder.child(part.name) for part in parts]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _current_parts(self) -> list[_Part]:
-        """The folders that no later one has replaced, oldest first."""
-        stored = (_Part(*map(int, name.split("-")[1:])) for name in self._folder.names("epochs-*"))
-        current: list[_Part] = []
-        for part in sorted(stored, key=lambda part: -part.last):
-            if not current or part.last < current[0].first:
-                current.insert(0, part)
-        return current
+        return self._spark.read.schema(self._schema).parquet(*self._folder.paths(parts))
 
     def _parts_to_rewrite(self, parts: list[_Part]) -> list[_Part]:
         small = REWRITE_BYTES.get(self._spark)
@@ -173,12 +233,6 @@ class MergeTable:
                 return parts[index:]
         return []
 
-    def _retire(self, parts: list[_Part]) -> None:
-        now = time.monotonic()
-        self._replaced.extend((now + self._grace_seconds, part) for part in parts)
-        while self._replaced and self._replaced[0][0] <= now:
-            self._folder.withdraw(self._replaced.popleft()[1].name)
-
 
 class UpsertTable(MergeTable):
     """One row per ``keys``: that of the latest batch which had the key."""

@@ -31,11 +31,12 @@ def pin_start_offsets(captured: DataFrame, moment: datetime, path: str) -> DataF
 def skip_backlog(messages: DataFrame, start_offsets: DataFrame) -> DataFrame:
     """The messages at or after their partition's ``start_offset``, which is added as a column.
 
-    A partition that was created later has no backlog and a null ``start_offset``: it is read whole.
+    A partition that was created later has no backlog and is read whole. Its messages carry their
+    own offsets, the least of which is its start.
     """
     with_start = Lookup(start_offsets, ["msg_partition"]).attach(messages)
-    start_offset = F.col("start_offset")
-    return with_start.where(start_offset.isNull() | (F.col("msg_offset") >= start_offset))
+    with_start = with_start.withColumn("start_offset", F.coalesce("start_offset", "msg_offset"))
+    return with_start.where(F.col("msg_offset") >= F.col("start_offset"))
 
 
 class Instalments:
@@ -61,6 +62,12 @@ class Instalments:
         reader = file_stream(self._spark, record(*ENVELOPE, instalment=INT))
         return reader.parquet(self._arrived.path).drop("instalment")
 
+    def waiting(self, number: int) -> DataFrame:
+        """The messages of a piece, numbered from 1, that has not been delivered. It may be empty."""
+        piece = f"waiting/instalment={number}"
+        paths = [self._folder.child(piece)] if self._folder.holds(piece) else []
+        return self._spark.read.schema(ENVELOPE).parquet(*paths)
+
     def deliver_next(self) -> None:
         piece = f"instalment={next(self._waiting)}"
         if self._folder.holds(f"waiting/{piece}"):

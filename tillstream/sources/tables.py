@@ -1,6 +1,6 @@
 """The five stored input tables, each readable whole or as a stream."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -8,13 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillstream import schemas
 from tillstream.settings import batch_bytes
-from tillstream.storage import is_file, stored_bytes
-
-# Stored bytes of JSON that are worth a task of their own.
-_MIN_BYTES_PER_TASK = 256 << 10
-
-# From this many stored bytes per core on, Spark's own file splits keep the cluster busy.
-_AMPLE_BYTES_PER_CORE = 2 << 20
+from tillstream.storage import is_file
 
 # A stream would silently skip a file that is moved in with a date a week behind the newest.
 _ANY_AGE = "36500d"
@@ -27,18 +21,13 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
 
 @dataclass(frozen=True)
 class InputTable:
-    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
-
-    A few compressed megabytes of JSON make one file split, but seconds of parsing. A table that
-    small is shuffled over the idle cores by its ``spread_by`` columns. A larger one never is.
-    """
+    """``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
 
     name: str
     schema: StructType
-    spread_by: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self._spread(spark.read.schema(self.schema).parquet(self.path(data_dir)), data_dir)
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         path = self.path(data_dir)
@@ -46,8 +35,7 @@ class InputTable:
             # A stream accepts a single file only as a glob. A folder must not be one, or the
             # stream would also read the files that its writer has not yet committed.
             path = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = file_stream(spark, self.schema).option("maxFileAge", _ANY_AGE)
-        return self._spread(reader.parquet(path), data_dir)
+        return file_stream(spark, self.schema).option("maxFileAge", _ANY_AGE).parquet(path)
 
     def create(self, rows: DataFrame, data_dir: str) -> None:
         """Write the table, which must not exist yet."""
@@ -56,26 +44,13 @@ class InputTable:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        if not self.spread_by:
-            return rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = stored_bytes(rows.sparkSession, self.path(data_dir))
-        tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-        if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
-            return rows
-        return rows.repartition(tasks, *self.spread_by)
 
-
-MESSAGES = InputTable("tran_messages", schemas.ENVELOPE, spread_by=("msg_partition", "msg_offset"))
-ARCHIVE_LINES = InputTable("archive_lines", schemas.ARCHIVE_LINE, spread_by=("line_id",))
+MESSAGES = InputTable("tran_messages", schemas.ENVELOPE)
+ARCHIVE_LINES = InputTable("archive_lines", schemas.ARCHIVE_LINE)
 DETAILS = InputTable("tran_details", schemas.DETAIL_WRITE)
 YEAR_UPDATES = InputTable("year_count_updates", schemas.YEAR_UPDATE)
 COUNTRY_UPDATES = InputTable("country_count_updates", schemas.COUNTRY_UPDATE)
 
-# The messages again, for jobs that do not parse their payloads.
-ENVELOPES = replace(MESSAGES, spread_by=())
-
 
 def read_count_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The year log and the country log."""

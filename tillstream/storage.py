@@ -144,11 +144,11 @@ class SelfCleaningFolder(Folder):
 
 
 class Scratch:
-    """Intermediate tables in a new shared folder. As a context, it removes them at its end."""
+    """Intermediate tables in the shared folder. As a context, it removes them at its end."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = SelfCleaningFolder(spark, new_run_dir(spark))
+        self._folder = SelfCleaningFolder(spark, f"{shared_dir(spark)}/tillstream/scratch")
         self._names: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:

@@ -1,8 +1,7 @@
 """Streams that follow accounts: profiles, sessions, heavy hitters, new and returning customers.
 
 There can be billions of accounts, and a shared one can make a third of all sales. These jobs
-keep their state in merged tables and reduce each task's sales before the shuffle, so that no
-task ever receives all the sales of an account.
+reduce each task's sales before the shuffle, so that no task receives all the sales of an account.
 """
 
 import math
@@ -15,12 +14,12 @@ from tillstream.functions.dates import MINUTE, period_of, seconds_between, utc_d
 from tillstream.functions.text import customer_of
 from tillstream.operators.customers import with_customer
 from tillstream.operators.keyed import greatest_per_key, sum_per_key
-from tillstream.operators.lookup import Lookup
 from tillstream.operators.messages import SALE_ID, account_sales, sales
 from tillstream.schemas import DATE, DOUBLE, INSTANT, INT, LONG, TEXT, record
 from tillstream.sinks.routing import through
 from tillstream.sinks.tables import MergeTable
 from tillstream.streaming.runner import LIVE, Trigger, start
+from tillstream.streaming.state import Seeds, start_keyed
 
 _PROFILE = record(
     username=TEXT,
@@ -175,24 +174,34 @@ def start_customer_mix(
     checkpoint: str,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Keep a :func:`customer_mix_table`. Returning customers are those in ``details`` now."""
-    customers = with_customer(details).select("customer").distinct()
-    known = Lookup(customers.withColumn("known", F.lit(True)), ["customer"])
-    kinds = {
-        "returning_sales": F.col("known").isNotNull(),
-        "new_sales": F.col("known").isNull() & F.col("customer").isNotNull(),
-        "anonymous_sales": F.col("customer").isNull(),
-    }
+    """Keep a :func:`customer_mix_table`. Who is returning, ``details`` says at the first start.
 
-    def split(batch: DataFrame) -> DataFrame:
-        visits = known.attach(batch.groupBy(*batch.columns).count())
-        return visits.withColumns(
-            {name: F.when(kind, F.col("count")).otherwise(0) for name, kind in kinds.items()}
-        )
+    These customers are loaded into the stream's state once, and a batch reads only its own.
+    """
+    known = with_customer(details).select("customer", F.lit(True).alias("known"))
+    seeds = Seeds(messages.sparkSession, checkpoint, known.distinct)
 
-    buyers = sales(messages, ["email", "nationality"]).select(
+    # With the batch's time in its key, a count is the batch's own and not a running one.
+    visit = F.struct(
         utc_date("msg_timestamp").alias("sent_day"),
         "nationality",
+        F.current_timestamp().alias("batch"),
+    )
+    keys = sales(messages, ["email", "nationality"]).select(
         customer_of(F.col("email")).alias("customer"),
+        F.explode(F.array(visit, F.lit(None))).alias("visit"),
     )
-    return start(buyers, through(split, table.write), checkpoint, trigger)
+    touched = seeds.before(keys).groupBy("customer", "visit")
+    counts = touched.agg(F.count("*").alias("sales"), F.max("known").alias("known"))
+
+    def split(batch: DataFrame) -> DataFrame:
+        returning = F.max("known").over(Window.partitionBy("customer")).isNotNull()
+        kinds = {
+            "returning_sales": returning,
+            "new_sales": ~returning & F.col("customer").isNotNull(),
+            "anonymous_sales": F.col("customer").isNull(),
+        }
+        by_kind = (F.when(kind, F.col("sales")).otherwise(0).alias(n) for n, kind in kinds.items())
+        return batch.select("visit.*", *by_kind).dropna(subset="batch")
+
+    return start_keyed(counts, through(split, table.write), checkpoint, trigger)

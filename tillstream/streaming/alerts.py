@@ -1,23 +1,30 @@
-"""Streams that raise alerts as batches arrive: purchase bursts and unusual sales."""
+"""Streams that raise alerts as batches arrive: purchase bursts and unusual sales.
 
+Both keep an account's sales of a short span of time under one key of their state, and judge
+all of them again when a batch adds to it. A batch therefore reads no other history, however late
+its sales are, and the alerts do not depend on how the topic is cut into batches.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE, period_of, seconds_between
-from tillstream.models.habits import Habits
+from tillstream.models.habits import INHUMAN_PACE, judge, learn_habits, place
 from tillstream.operators.customers import with_customer
-from tillstream.operators.keyed import least_per_key, sum_per_key
+from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.lookup import Lookup
-from tillstream.operators.messages import account_sales, sales
+from tillstream.operators.messages import SALE_ID, SALE_ORDER, account_sales, sales
 from tillstream.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, TEXT, record
-from tillstream.sinks import Sink
-from tillstream.sinks.routing import cached
+from tillstream.sinks.routing import staged, through
 from tillstream.sinks.tables import MergeTable
-from tillstream.storage import materialize
-from tillstream.streaming.runner import LIVE, Trigger, start
+from tillstream.streaming.runner import LIVE, Trigger
+from tillstream.streaming.state import Seeds, start_keyed
 
-UNUSUAL_SALE = record(
+_FLAGS = ("unusual_amount", "unusual_place", "unusual_pace")
+_FLAGGED_SALE = record(
     msg_partition=LONG,
     msg_offset=LONG,
     user_pos=INT,
@@ -25,38 +32,13 @@ UNUSUAL_SALE = record(
     msg_timestamp=INSTANT,
     tran_amount=DOUBLE,
     usual_amount=DOUBLE,
-    unusual_amount=BOOLEAN,
-    unusual_place=BOOLEAN,
-    unusual_pace=BOOLEAN,
+    **dict.fromkeys(_FLAGS, BOOLEAN),
+    place=record(state=TEXT, city=TEXT),
 )
 _BURST = record(username=TEXT, alert_at=INSTANT, sale_count=LONG)
 
-# The name under which all customers' sales are counted together. No customer is empty text.
-_EVERYONE = ""
-
-
-class _SalesBySlot:
-    """A stream's own count of ``sales`` per ``slot`` of time and further ``keys``.
-
-    Its ``path`` lies inside the stream's checkpoint, because neither is of use without the other.
-    """
-
-    def __init__(self, keys: DataFrame, path: str):
-        self._table = MergeTable(
-            keys.sparkSession,
-            path,
-            record(*keys.schema, sales=LONG),
-            lambda rows: sum_per_key(rows, keys.columns).sortWithinPartitions("slot"),
-        )
-
-    def add(self, batch: DataFrame, epoch_id: int) -> None:
-        self._table.write(batch.withColumn("sales", F.lit(1).cast(LONG)), epoch_id)
-
-    def matching(self, wanted: DataFrame) -> DataFrame:
-        """The counts that agree with a row of ``wanted``. Older files and pages are not read."""
-        oldest = wanted.agg(F.min("slot")).first()[0]
-        recent = self._table.read().where(F.col("slot") >= F.lit(oldest))
-        return recent.join(wanted.distinct(), wanted.columns, "left_semi")
+# This many of the busiest shared accounts are kept out of the hourly lists.
+_UNLISTED_ACCOUNTS = 1000
 
 
 def burst_table(spark: SparkSession, path: str) -> MergeTable:
@@ -76,83 +58,130 @@ def start_bursts(
     min_sales: int = 5,
     seconds: int = MINUTE,
 ) -> StreamingQuery:
-    """Keep a :func:`burst_table` of the sales that end ``seconds`` with ``min_sales`` or more.
-
-    A batch recounts the slots of time that it touched and their two neighbours. The earlier
-    neighbour lacks its own past and may count too few, which the table's maximum ignores.
-    """
-    instants = account_sales(messages).select(
-        "username", period_of("msg_timestamp", seconds).alias("slot"), "msg_timestamp"
+    """Keep a :func:`burst_table` of the sales that end ``seconds`` with ``min_sales`` or more."""
+    # A sale counts towards instants of its own slot of time and of the next, so it goes to both.
+    slot = period_of("msg_timestamp", seconds)
+    slots = (
+        account_sales(messages)
+        .withColumn("served", F.explode(F.array(slot, slot + 1)))
+        .groupBy("username", "served")
+        .agg(F.collect_list("msg_timestamp").alias("instants"))
+        .where(F.size("instants") >= min_sales)
     )
-    history = _SalesBySlot(instants, f"{checkpoint}/instants")
-
-    def alert(batch: DataFrame, epoch_id: int) -> None:
-        with cached(batch):
-            history.add(batch, epoch_id)
-            around = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-            counts = _trailing_counts(history.matching(batch.select("username", around)), seconds)
-            table.write(counts.where(F.col("sale_count") >= min_sales), epoch_id)
-
-    return start(instants, alert, checkpoint, trigger)
-
-
-def _trailing_counts(instants: DataFrame, seconds: int) -> DataFrame:
-    """An account's sales in the ``seconds`` up to each of its instants, both ends included."""
-    # Each slot gets a copy of the one before it, so no window spans more than two slots.
-    copies = instants.withColumn("served", F.explode(F.array("slot", F.col("slot") + 1)))
-    in_order = Window.partitionBy("username", "served").orderBy("micros")
-    too_old = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - 1)
-    # Spark re-adds a sliding frame for every row; two growing frames take linear time.
-    count = F.sum("sales").over(in_order) - F.coalesce(F.sum("sales").over(too_old), F.lit(0))
-    return (
-        copies.withColumn("micros", F.unix_micros("msg_timestamp"))
-        .withColumn("sale_count", count)
-        .where(F.col("served") == F.col("slot"))
-        .withColumnRenamed("msg_timestamp", "alert_at")
+
+    def bursts(batch: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("username", "served").orderBy(F.unix_micros("msg_timestamp"))
+        too_old = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - 1)
+        # Spark re-adds a sliding frame for every row; two growing frames take linear time.
+        trailing = F.count("*").over(in_order) - F.count("*").over(too_old)
+        return (
+            batch.select("username", "served", F.explode("instants").alias("msg_timestamp"))
+            .withColumn("sale_count", trailing)
+            .where((F.col("served") == slot) & (F.col("sale_count") >= min_sales))
+            .withColumnRenamed("msg_timestamp", "alert_at")
+        )
+
+    return start_keyed(slots, through(bursts, table.write), checkpoint, trigger)
+
+
+def flag_table(spark: SparkSession, path: str) -> MergeTable:
+    """One row per sale that broke a habit, with every flag that any batch raised for it."""
+    raised = {flag: F.max(flag) for flag in _FLAGS}
+    return MergeTable(
+        spark, path, _FLAGGED_SALE, lambda rows: greatest_per_key(rows, SALE_ID, [], **raised)
     )
 
 
+def unusual_sales(flagged: DataFrame) -> DataFrame:
+    """The sales in a :func:`flag_table` that are worth a look.
+
+    A new place counts for an hour from its first sale, so that a customer who has moved house
+    is not reported for ever after.
+    """
+    visit = ["customer", "place"]
+    strays = flagged.where("unusual_place").groupBy(visit)
+    arrivals = Lookup(strays.agg(F.min("msg_timestamp").alias("arrival")), visit)
+    still_new = F.col("unusual_place") & (seconds_between("arrival", "msg_timestamp") <= HOUR)
+    current = arrivals.attach(flagged).withColumn("unusual_place", still_new)
+    return current.where(F.greatest(*_FLAGS)).select(*_FLAGGED_SALE.names).drop("place")
+
+
 def start_unusual_sales(
-    messages: DataFrame, habits: Habits, sink: Sink, checkpoint: str, trigger: Trigger = LIVE
+    messages: DataFrame,
+    details: DataFrame,
+    table: MergeTable,
+    checkpoint: str,
+    trigger: Trigger = LIVE,
 ) -> StreamingQuery:
-    """Deliver, as :data:`UNUSUAL_SALE`, the sales that break their customer's ``habits``.
+    """Keep a :func:`flag_table` of the sales that break their customer's habits.
 
-    A sale is judged once, in its own batch, knowing that batch and all earlier ones. Its pace is
-    counted over its clock hour. A new place is flagged for an hour from its first sale, so that
-    a customer who has moved house is not flagged for ever after.
+    The habits are learned from ``details`` at the first start and loaded into the state. A sale
+    touches three keys there: its customer's habit, its place, and its customer's clock hour.
+    Once an hour has too many sales, all of them are flagged, the earlier ones too.
     """
-    live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"])).drop("email")
-    live = live.withColumn("slot", period_of("msg_timestamp", HOUR))
-    own_hour, place = ["customer", "slot"], ["customer", "state", "city"]
-    hours = _SalesBySlot(live.select(*own_hour), f"{checkpoint}/customer_hours")
-    new_places = MergeTable(
-        live.sparkSession,
-        f"{checkpoint}/new_places",
-        record(**dict.fromkeys(place, TEXT), first_seen=INSTANT),
-        lambda rows: least_per_key(rows, place, ["first_seen"]),
+    seeds = Seeds(messages.sparkSession, checkpoint, lambda: learn_habits(details))
+    stranger = seeds.rows.where(F.col("customer").isNull()).first().habit
+    of_strangers = F.struct(*map(F.lit, stranger)).cast(seeds.rows.schema["habit"].dataType)
+
+    live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"])).select(
+        "customer",
+        period_of("msg_timestamp", HOUR).alias("hour"),
+        F.struct(*SALE_ORDER, "tran_amount", place()).alias("sale"),
+    )
+    touched = (
+        seeds.before(_state_keys(live, seeds.rows))
+        .groupBy("customer", "place", "hour", "alone")
+        .agg(
+            F.max("habit").alias("habit"),
+            # Only seeds have no weight.
+            F.bool_and(F.col("weight").isNotNull()).alias("new_place"),
+            F.sum("weight").alias("sales_in_hour"),
+            F.collect_list("sale").alias("sales"),
+        )
+        .dropna(subset="sales_in_hour")
     )
 
-    def with_pace(batch: DataFrame, epoch_id: int) -> DataFrame:
-        own_and_overall = F.explode(F.array("customer", F.lit(_EVERYONE))).alias("customer")
-        touched = batch.select(own_and_overall, "slot")
-        hours.add(touched, epoch_id)
-        counts = Lookup(hours.matching(touched).where(F.col("sales") > 1), own_hour)
-        paced = counts.attach(batch).withColumnRenamed("sales", "sales_in_hour")
-        overall = counts.table.where(F.col("customer") == _EVERYONE).select("slot", "sales")
-        return Lookup(overall.toDF("slot", "all_sales_in_hour"), ["slot"]).attach(paced)
-
-    def while_place_is_new(flagged: DataFrame, epoch_id: int) -> DataFrame:
-        strays = flagged.where("unusual_place").withColumnRenamed("msg_timestamp", "first_seen")
-        new_places.write(strays, epoch_id)
-        is_new = F.col("unusual_place") & (seconds_between("first_seen", "msg_timestamp") <= HOUR)
-        visited = new_places.read().join(strays.select(*place).distinct(), place, "left_semi")
-        return Lookup(visited, place).attach(flagged).withColumn("unusual_place", is_new)
-
-    def flag(batch: DataFrame, epoch_id: int) -> None:
-        unusual = F.col("unusual_amount") | F.col("unusual_place") | F.col("unusual_pace")
-        with cached(batch):
-            flagged = materialize(habits.judge(with_pace(batch, epoch_id)).where(unusual))
-        flagged = while_place_is_new(flagged, epoch_id).where(unusual)
-        sink(flagged.select(*UNUSUAL_SALE.names), epoch_id)
-
-    return start(live, flag, checkpoint, trigger)
+    def flagged(batch: DataFrame) -> DataFrame:
+        habits = batch.select("customer", "habit").dropna()
+        places = batch.select("customer", "place", "new_place").dropna().where("new_place")
+        return judge(
+            batch.select("customer", "sales_in_hour", F.inline("sales"))
+            .join(habits, "customer", "left")
+            .join(places, ["customer", "place"], "left")
+            .withColumn("habit", F.coalesce("habit", of_strangers))
+        ).where(F.greatest(*_FLAGS))
+
+    return start_keyed(touched, staged(through(flagged, table.write)), checkpoint, trigger)
+
+
+def _state_keys(live: DataFrame, habits: DataFrame) -> DataFrame:
+    """Three rows for each sale. The one for its hour carries the ``sale`` and its ``weight``.
+
+    The sales of a hot account must not pile up in one hour's list, and they need not: a shared
+    account's pace is never flagged, and a flood, which exceeds any pace within one Arrow batch,
+    always is. Such a sale gets a fourth key ``alone``, where it is judged at once.
+    """
+
+    def mark_floods(batches):
+        for batch in batches:
+            hours = batch["own_hour"].dictionary_encode().indices.to_numpy()
+            yield batch.append_column("flood", pa.array(np.bincount(hours)[hours] > INHUMAN_PACE))
+
+    shared = habits.where(F.col("habit").isNotNull() & F.col("habit.top_pace").isNull())
+    busiest = shared.orderBy(F.desc("habit.peak_hour"), "customer").take(_UNLISTED_ACCOUNTS)
+    hot = F.col("flood") | F.col("customer").isin([row.customer for row in busiest])
+
+    def key(**fields):
+        fields = {**dict.fromkeys(["place", "hour", "alone", "sale"]), "weight": 0, **fields}
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    sale, verdict = F.col("sale"), F.when(F.col("flood"), INHUMAN_PACE + 1).otherwise(0)
+    keys = F.array(
+        key(),
+        key(place=sale["place"]),
+        key(hour=F.col("hour"), sale=F.when(~hot, sale), weight=1),
+        F.when(hot, key(alone=F.array([sale[n] for n in SALE_ID]), sale=sale, weight=verdict)),
+    )
+    named = live.withColumn("own_hour", F.concat_ws(" ", "hour", "customer"))
+    marked = named.mapInArrow(mark_floods, record(*named.schema, flood=BOOLEAN))
+    return marked.select("customer", F.inline(F.array_compact(keys)))

@@ -4,7 +4,8 @@
                             +--> running totals --> one log per total
 
 The topic is read, decoded and enriched once. The other two streams follow the archive, so all
-outputs agree on every random draw, and an outage of a store never holds up the intake.
+outputs agree on every random draw, and a slow store does not hold up the intake. A store that
+fails ends the run; the next one resumes every stream from its checkpoint.
 """
 
 from collections.abc import Mapping
@@ -16,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.draws import DEFAULT_DRAWS, Draws
 from tillstream.operators import dashboard
+from tillstream.operators.count_logs import LOGGED_TOTALS
 from tillstream.operators.enrich import with_year
-from tillstream.operators.totals import ALL_TOTALS, COUNTRY_COUNT, YEAR_COUNT, Total
+from tillstream.operators.totals import ALL_TOTALS, Total
 from tillstream.schemas import DETAIL, DETAIL_COLUMNS, TEXT
 from tillstream.sinks import Sink
 from tillstream.sinks.tables import BatchTable
@@ -45,7 +47,7 @@ class SalesApp:
 
     def start(self, trigger: Trigger = LIVE) -> list[StreamingQuery]:
         """Start the streams, each resuming from its own checkpoint, or leave none running."""
-        queries = [self._start_archive(trigger)]
+        queries = [self.start_intake(trigger)]
         try:
             if trigger == CATCH_UP:
                 # Streams that catch up see only the files that exist when they start.
@@ -60,7 +62,8 @@ class SalesApp:
             raise
         return queries
 
-    def _start_archive(self, trigger: Trigger) -> StreamingQuery:
+    def start_intake(self, trigger: Trigger = LIVE) -> StreamingQuery:
+        """Start only the stream from the topic to the archive, say while a store is down."""
         checkpoint = self._checkpoint("archive")
         return start_archive(
             self.messages, self.archive_dir, checkpoint, trigger, self.draws, self.drop_secrets
@@ -94,8 +97,7 @@ class FileStores:
         return read_archive(self._spark, self.archive_dir)
 
     def dashboard(self) -> dashboard.Dashboard:
-        logs = self.logs[YEAR_COUNT].read(), self.logs[COUNTRY_COUNT].read()
-        return dashboard.refresh(*logs, recency=["epoch_id"])
+        return dashboard.present(*(self.logs[total].current() for total in LOGGED_TOTALS))
 
 
 def output_figures(stores: Mapping[str, DataFrame], views: dashboard.Dashboard) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.draws import DEFAULT_DRAWS, Draws
 from tillstream.operators.enrich import enriched_sales
-from tillstream.operators.keyed import greatest_per_key, sum_per_key
+from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.messages import (
     decode,
     payload_bytes,
@@ -25,12 +25,12 @@ from tillstream.schemas import (
     TEXT,
     record,
 )
-from tillstream.settings import keyed_state_partitions
 from tillstream.sinks import Sink
 from tillstream.sinks.routing import fan_out, through
 from tillstream.sinks.tables import MergeTable
 from tillstream.sources.archive import with_field_names
 from tillstream.streaming.runner import LIVE, Trigger, start, writer
+from tillstream.streaming.state import start_keyed
 
 QUARANTINED = record(*ENVELOPE, reason=TEXT, payload_bytes=LONG)
 FIRST_COPY = record(*ENVELOPE, payload_sha256=TEXT, sale_count=LONG)
@@ -39,14 +39,6 @@ PROGRESS = record(
 )
 _CONSUMED = record(msg_partition=LONG, start_offset=LONG, message_count=LONG, sale_count=LONG)
 
-# One key per payload ever seen outgrows the heap, where the default state store keeps its keys.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_archive(
     messages: DataFrame,
@@ -125,9 +117,7 @@ def start_first_copies(
         F.lower(F.hex("digest")).alias("payload_sha256"),
         sales_in_payload().alias("sale_count"),
     )
-    partitions = keyed_state_partitions(messages.sparkSession)
-    conf = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
-    return start(counted.where(F.col("sale_count") > 0), sink, checkpoint, trigger, conf)
+    return start_keyed(counted.where(F.col("sale_count") > 0), sink, checkpoint, trigger)
 
 
 def start_progress_log(
@@ -160,8 +150,13 @@ def summarise_progress(progress_log: DataFrame) -> DataFrame:
 
 def consumption_table(spark: SparkSession, path: str) -> MergeTable:
     """Per partition, where reading began and the messages and sales consumed since."""
+    figures = (
+        F.min("start_offset").alias("start_offset"),
+        F.sum("message_count").alias("message_count"),
+        F.sum("sale_count").alias("sale_count"),
+    )
     return MergeTable(
-        spark, path, _CONSUMED, lambda rows: sum_per_key(rows, ["msg_partition", "start_offset"])
+        spark, path, _CONSUMED, lambda rows: rows.groupBy("msg_partition").agg(*figures)
     )
 
 

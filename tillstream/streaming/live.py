@@ -1,28 +1,30 @@
 """The application and its dashboard on a live broker and external stores."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstream.functions.draws import FreshDraws, PositionDraws, TokenDraws
 from tillstream.operators.count_logs import LOGGED_TOTALS, number_updates
 from tillstream.operators.dashboard import Dashboard, present, summed_view
-from tillstream.operators.totals import COUNTRY_COUNT, YEAR_COUNT, YEAR_COUNTRY_TOTAL, Total
-from tillstream.schemas import DETAIL, LONG, record
-from tillstream.sinks import Sink
+from tillstream.operators.totals import (
+    ALL_TOTALS,
+    COUNTRY_COUNT,
+    YEAR_COUNT,
+    YEAR_COUNTRY_TOTAL,
+    Total,
+)
+from tillstream.sinks import Sink, Store
 from tillstream.sinks.connectors import Connector, cassandra_table, mongo_log, mongo_uri
 from tillstream.sinks.routing import console, fan_out
-from tillstream.sinks.tables import UpsertTable
 from tillstream.sources import tables
 from tillstream.sources.archive import read_lines
 from tillstream.sources.kafka import subscribe
-from tillstream.streaming.app import FileStores, SalesApp
+from tillstream.streaming.app import SalesApp
 from tillstream.streaming.runner import LIVE, Trigger, writer
+from tillstream.streaming.totals import TotalsLog
 
 Settings = Mapping[str, Any]
 
@@ -59,30 +61,33 @@ class Deployment:
         _check(settings)
         self._spark = spark
         self._settings = settings
-        self._files = FileStores(spark, settings["work_dir"])
+        self._work_dir = work_dir = settings["work_dir"]
+        self._archive_dir = f"{work_dir}/archive"
+        self._details = detail_store(spark, settings, work_dir)
+        self._logs = {
+            total: TotalsLog(spark, f"{work_dir}/{total.name}_log", total, self._log_store(total))
+            for total in ALL_TOTALS
+        }
 
     def app(self, messages: DataFrame | None = None) -> SalesApp:
         """The application, not yet started, on the broker or on another stream of ``messages``."""
-        return replace(
-            self._files.app(self._topic() if messages is None else messages),
-            detail=(self._detail_store() or self._files.detail).write,
-            totals={total: self._sink_of(total) for total in self._files.logs},
+        return SalesApp(
+            self._topic() if messages is None else messages,
+            archive_dir=self._archive_dir,
+            detail=self._details.write,
+            totals={total: self._sink_of(total) for total in self._logs},
+            checkpoint_dir=f"{self._work_dir}/checkpoints",
             draws=_DRAWS[self._settings.get("draws", "position")],
             drop_secrets=bool(self._settings.get("drop_secrets")),
         )
 
     def details(self) -> DataFrame:
-        """The sales in the detail store, each with its ``written_at``."""
-        if store := self._detail_store():
-            return self._read_external(store, DETAIL)
-        written_at = F.col("_metadata.file_modification_time")
-        return self._files.detail.read().withColumn("written_at", written_at)
+        """The sales in the detail store, each with its batch's ``epoch_id`` and ``written_at``."""
+        return self._details.history()
 
     def log(self, total: Total) -> DataFrame:
         """Each logged value of ``total``, with its batch's ``epoch_id`` and ``written_at``."""
-        if store := self._log_store(total):
-            return self._read_external(store, record(*total.schema, epoch_id=LONG))
-        return self._files.logs[total].read()
+        return self._logs[total].read()
 
     def dashboard(self, summed: bool = False) -> Dashboard:
         """One refresh of the dashboard, from any process that has the settings.
@@ -95,7 +100,7 @@ class Deployment:
         def counts(total: Total) -> DataFrame:
             if summed:
                 return summed_view(self.log(total), total, newest_by="epoch_id")
-            return self._current_table(total).read()
+            return self._logs[total].current()
 
         return present(*map(counts, LOGGED_TOTALS))
 
@@ -109,7 +114,7 @@ class Deployment:
 
         They are read one after the other, so a running application may get ahead between them.
         """
-        tables.ARCHIVE_LINES.create(read_lines(self._spark, self._files.archive_dir), data_dir)
+        tables.ARCHIVE_LINES.create(read_lines(self._spark, self._archive_dir), data_dir)
         tables.DETAILS.create(self.details(), data_dir)
         logs = {YEAR_COUNT: tables.YEAR_UPDATES, COUNTRY_COUNT: tables.COUNTRY_UPDATES}
         for total, table in logs.items():
@@ -120,40 +125,33 @@ class Deployment:
             raise ValueError("the setting kafka is required for reading the live topic")
         return subscribe(self._spark, **self._settings["kafka"])
 
-    def _read_external(self, store: Connector, schema: StructType) -> DataFrame:
-        """External stores keep no time of writing, so the time of reading stands in for it."""
-        return store.read(self._spark, schema).withColumn("written_at", F.current_timestamp())
-
     def _sink_of(self, total: Total) -> Sink:
-        sinks = [(self._log_store(total) or self._files.logs[total]).write]
-        if total in LOGGED_TOTALS:
-            sinks.append(self._current_table(total).write)
         if total == YEAR_COUNTRY_TOTAL and self._settings.get("console"):
-            sinks.append(console)
-        return fan_out(*sinks)
-
-    def _current_table(self, total: Total) -> UpsertTable:
-        path = f"{self._settings['work_dir']}/{total.name}_current"
-        return UpsertTable(self._spark, path, total.schema, total.keys)
-
-    def _detail_store(self) -> Connector | None:
-        if "cassandra" in self._settings:
-            return cassandra_table(**self._settings["cassandra"])
-        if "detail_store" in self._settings:
-            return Connector(**self._settings["detail_store"])
-        return None
+            return fan_out(self._logs[total].write, console)
+        return self._logs[total].write
 
-    def _log_store(self, total: Total) -> Connector | None:
+    def _log_store(self, total: Total) -> Store | None:
         name = self._settings.get("collections", {}).get(total.name, total.name)
-        if "mongo" in self._settings:
-            mongo = self._settings["mongo"]
-            return mongo_log(mongo_uri(**mongo), mongo["database"], name, total.keys)
-        if "log_store" in self._settings:
-            store = self._settings["log_store"]
+        if mongo := self._settings.get("mongo"):
+            connector = mongo_log(mongo_uri(**mongo), mongo["database"], name, total.keys)
+        elif store := self._settings.get("log_store"):
             options = store["options"].items()
             named = {key: str(value).replace("{collection}", name) for key, value in options}
-            return Connector(store["source"], named, numbered=True)
-        return None
+            connector = Connector(store["source"], named)
+        else:
+            return None
+        return connector.log_store(self._spark, total.schema, total.keys)
+
+
+def detail_store(spark: SparkSession, settings: Settings, work_dir: str) -> Store:
+    """The store that ``cassandra`` or ``detail_store`` names; without them, one in ``work_dir``."""
+    _check({**settings, "work_dir": work_dir})
+    if "cassandra" in settings:
+        connector = cassandra_table(**settings["cassandra"])
+    else:
+        files = {"source": "parquet", "options": {"path": f"{work_dir}/detail"}}
+        connector = Connector(**settings.get("detail_store", files))
+    return connector.detail_store(spark, f"{work_dir}/without_user_id")
 
 
 def _check(settings: Settings) -> None:

@@ -1,23 +1,29 @@
 """A recovery drill: proof, on a captured topic, that the application survives its worst stop."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.keyed import sum_per_key
+from tillstream.operators.messages import sales
 from tillstream.operators.totals import COUNTRY_COUNT
 from tillstream.sinks import Sink
 from tillstream.sources.replay import Instalments
 from tillstream.streaming.app import FileStores, SalesApp
 from tillstream.streaming.runner import CATCH_UP
 
-_PLANNED_STOP = "planned stop after writing a batch"
+_PLANNED_STOP = "planned stop of the recovery drill"
 
 
 def run_until_written(app: SalesApp) -> None:
-    """Run ``app`` and break off once its stores have a batch that no checkpoint records."""
+    """Run ``app`` and break off once its stores have a batch that no checkpoint records.
+
+    It is an error if there are no new sales to break off at.
+    """
 
     def breaking_off(sink: Sink) -> Sink:
         def write(batch: DataFrame, epoch_id: int) -> None:
@@ -27,7 +33,40 @@ def run_until_written(app: SalesApp) -> None:
         return write
 
     totals = {total: breaking_off(sink) for total, sink in app.totals.items()}
-    queries = replace(app, detail=breaking_off(app.detail), totals=totals).start(CATCH_UP)
+    _, *followers = replace(app, detail=breaking_off(app.detail), totals=totals).start(CATCH_UP)
+    _expect_planned_stops(followers)
+
+
+def run_until_message(app: SalesApp, offset: int) -> None:
+    """Run ``app`` and break its intake off in mid-batch, at a message with ``offset``."""
+    fatal = F.when(F.col("msg_offset") == offset, F.raise_error(_PLANNED_STOP))
+    messages = app.messages.withColumn("msg_value", fatal.otherwise(F.col("msg_value")))
+    _expect_planned_stops([replace(app, messages=messages).start_intake(CATCH_UP)])
+
+
+def rehearse_restart(captured: DataFrame, stores: FileStores, replay_dir: str) -> None:
+    """Fill new ``stores`` from a ``captured`` topic, with two crashes on the way.
+
+    The topic arrives in three pieces. On one that has sales, the middle one if possible, the
+    intake breaks off while it archives. After a restart the other streams break off between
+    writing that piece and recording it. The rest arrives while the application is down.
+    """
+    topic = Instalments(captured, replay_dir, count=3)
+    fatal = next((piece for piece in (2, 1, 3) if not sales(topic.waiting(piece), []).isEmpty()), 0)
+    for piece in (1, 2, 3):
+        if piece != fatal:
+            topic.deliver_next()
+            continue
+        if piece > 1:
+            stores.app(topic.stream()).run(CATCH_UP)
+        last_offset = topic.waiting(piece).agg(F.max("msg_offset")).first()[0]
+        topic.deliver_next()
+        run_until_message(stores.app(topic.stream()), last_offset)
+        run_until_written(stores.app(topic.stream()))
+    stores.app(topic.stream()).run(CATCH_UP)
+
+
+def _expect_planned_stops(queries: Sequence[StreamingQuery]) -> None:
     failures = []
     for query in queries:
         try:
@@ -37,21 +76,8 @@ def run_until_written(app: SalesApp) -> None:
     for failure in failures:
         if _PLANNED_STOP not in str(failure):
             raise failure
-
-
-def rehearse_restart(captured: DataFrame, stores: FileStores, replay_dir: str) -> None:
-    """Fill new ``stores`` from a ``captured`` topic, with a crash and a restart in the middle.
-
-    The first third of the topic is consumed normally. The application crashes on the second
-    third, between writing it and recording it. The last third arrives while it is down.
-    """
-    topic = Instalments(captured, replay_dir, count=3)
-    topic.deliver_next()
-    stores.app(topic.stream()).run(CATCH_UP)
-    topic.deliver_next()
-    run_until_written(stores.app(topic.stream()))
-    topic.deliver_next()
-    stores.app(topic.stream()).run(CATCH_UP)
+    if len(failures) < len(queries):
+        raise RuntimeError("the drill proves nothing: a stream ended without its planned stop")
 
 
 def sales_by_country(stores: FileStores) -> DataFrame:

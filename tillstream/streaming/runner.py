@@ -18,6 +18,7 @@ LIVE: Trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"}
 CATCH_UP: Trigger = {"availableNow": True}
 
 _WATCH_SECONDS = 0.5
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def writer(stream: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
@@ -34,8 +35,17 @@ def start(
     conf: Mapping[str, str | int] | None = None,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``sink``. ``conf`` applies to this stream only."""
+
+    def deliver(batch: DataFrame, epoch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream. What a sink does with a batch
+        # is an ordinary query, and needs it to size its tasks and to split hot keys.
+        with configured(batch.sparkSession, {_ADAPTIVE: adaptive}):
+            sink(batch, epoch_id)
+
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
     with configured(stream.sparkSession, conf or {}):
-        return writer(stream, checkpoint, trigger).outputMode("update").foreachBatch(sink).start()
+        updates = writer(stream, checkpoint, trigger).outputMode("update")
+        return updates.foreachBatch(deliver).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

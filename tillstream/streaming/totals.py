@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.count_logs import RECENCY
-from tillstream.operators.dashboard import current_totals
 from tillstream.operators.keyed import greatest_per_key, top_per_key
 from tillstream.operators.messages import sales
 from tillstream.operators.totals import Total, compute_totals
 from tillstream.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from tillstream.settings import keyed_state_partitions, totals_partitions
-from tillstream.sinks import Sink
+from tillstream.sinks import Sink, Store
 from tillstream.sinks.routing import fan_out, through
 from tillstream.sinks.tables import BatchTable, MergeTable, UpsertTable
 from tillstream.streaming.runner import LIVE, Trigger, start
@@ -23,22 +22,26 @@ _TRENDING = record(window_start=INSTANT, sales_rank=INT, product_id=TEXT, sale_c
 
 
 class TotalsLog:
-    """The append-only log of one total: a row for each batch and group that it touched."""
+    """The append-only log of one total: a row for each batch and group that it touched.
 
-    def __init__(self, spark: SparkSession, path: str, total: Total):
-        self._total = total
-        self._table = BatchTable(spark, path, record(*total.schema, written_at=INSTANT))
+    The entries go to ``store``, or to files under ``path``. Each group's latest one is also kept
+    there, so :meth:`current` costs the same after a year as after a minute.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, total: Total, store: Store | None = None):
+        self._entries = store or BatchTable(spark, f"{path}/entries", total.schema)
+        self._latest = UpsertTable(spark, f"{path}/latest", total.schema, total.keys)
 
     def write(self, batch: DataFrame, epoch_id: int) -> None:
-        self._table.write(batch.withColumn("written_at", F.current_timestamp()), epoch_id)
+        fan_out(self._entries.write, self._latest.write)(batch, epoch_id)
 
     def read(self) -> DataFrame:
-        """Every logged total with its ``written_at`` and ``epoch_id``."""
-        return self._table.read_with_epochs()
+        """Every logged total with its ``epoch_id`` and ``written_at``."""
+        return self._entries.history()
 
     def current(self) -> DataFrame:
         """Each group's last logged total."""
-        return current_totals(self.read(), self._total, ["epoch_id"])
+        return self._latest.read()
 
 
 def start_totals(
