@@ -25,6 +25,7 @@ STREAMED_TABLE = {
     "stream_customer_sessions": tables.MESSAGES,
     "stream_purchase_bursts": tables.MESSAGES,
     "stream_new_and_returning": tables.MESSAGES,
+    "stream_match_refunds": tables.MESSAGES,
     "stream_detail_from_archive": tables.ARCHIVE_LINES,
     "stream_totals_from_archive": tables.ARCHIVE_LINES,
     "upsert_detail_by_user": tables.DETAILS,

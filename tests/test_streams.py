@@ -15,9 +15,10 @@ from tillstream.plans.customers import jobs as customers
 from tillstream.plans.ingest import jobs as ingest
 from tillstream.plans.totals import jobs as totals
 from tillstream.schemas import ENVELOPE
-from tillstream.sources.tables import MESSAGES
+from tillstream.sources.tables import DETAILS, MESSAGES
+from tillstream.streaming import accounts, alerts
 from tillstream.streaming.accounts import heavy_account_table, heavy_accounts
-from tillstream.streaming.runner import CATCH_UP
+from tillstream.streaming.runner import CATCH_UP, start
 from tillstream.streaming.totals import TotalsLog, hourly_sales_table, start_hourly_sales
 
 
@@ -125,7 +126,9 @@ def test_quiet_and_new_partitions_are_consumed_once_they_have_messages(feed):
     job = ingest.stream_from_start_offsets
     assert feed.run(job, sale(-9), start=at(0)).collect() == []
     later = feed.run(job, sale(5), {**sale(6), "msg_partition": 1}, start=at(0))
-    assert sorted(later.collect()) == [(0, 1, 1, 1), (1, None, 1, 1)]
+    assert sorted(later.collect()) == [(0, 1, 1, 1), (1, 2, 1, 1)]
+    again = feed.run(job, {**sale(7), "msg_partition": 1}, start=at(0))
+    assert sorted(again.collect()) == [(0, 1, 1, 1), (1, 2, 2, 2)]
 
 
 def test_a_batch_that_runs_again_is_logged_once(feed):
@@ -152,13 +155,65 @@ def test_a_late_sale_joins_two_sessions(feed):
 
 
 def test_a_late_sale_raises_an_alert_for_a_later_instant(feed):
-    def alerts(*sales):
+    def raised(*sales):
         result = feed.run(customers.stream_purchase_bursts, *sales).collect()
         return {row.alert_at.timestamp() - at().timestamp(): row.sale_count for row in result}
 
-    assert alerts(sale(50), sale(70), sale(70), sale(90), sale(90.5)) == {90.5: 5}
-    assert alerts(sale(30)) == {90: 5, 90.5: 5}
-    assert alerts(sale(130)) == {90: 5, 90.5: 5, 130: 5}
+    assert raised(sale(50), sale(70), sale(70), sale(90), sale(90.5)) == {90.5: 5}
+    assert raised(sale(30)) == {90: 5, 90.5: 5}
+    assert raised(sale(130)) == {90: 5, 90.5: 5, 130: 5}
+
+
+@pytest.mark.parametrize(
+    ("open_table", "start_stream", "takes_details"),
+    [
+        (alerts.burst_table, alerts.start_bursts, False),
+        (alerts.flag_table, alerts.start_unusual_sales, True),
+        (accounts.customer_mix_table, accounts.start_customer_mix, True),
+    ],
+)
+def test_a_days_late_sale_reads_only_its_own_state(
+    spark, feed, sample_dir, open_table, start_stream, takes_details
+):
+    def consume(*minutes):
+        body = payload({"username": "ann", "email": "ann@x"})
+        feed.send(*(message(body, at(minutes=minute)) for minute in minutes))
+        messages = MESSAGES.stream(spark, feed.data_dir)
+        query = start_stream(messages, *details, table, f"{feed.out}/checkpoint", CATCH_UP)
+        query.awaitTermination()
+        return query.lastProgress
+
+    table = open_table(spark, f"{feed.out}/table")
+    details = [DETAILS.read(spark, sample_dir)] * takes_details
+    consume(*range(0, 20_000, 10))
+    late = consume(5)
+    (state,) = late.stateOperators
+    assert late.numInputRows == 1 and state.numRowsUpdated <= 3 and state.numRowsTotal > 300
+
+
+def test_a_stream_begun_on_little_data_spreads_a_large_batch_over_all_cores(spark, feed):
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    little = [message(random.Random(seed).randbytes(7000)) for seed in range(100)]
+    feed.send(*little)
+    messages = MESSAGES.stream(spark, feed.data_dir)
+    for _ in range(4 * cores - 1):
+        feed.send(*little)
+
+    def count_tasks(batch, epoch_id):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    start(messages, count_tasks, str(feed.out), CATCH_UP).awaitTermination()
+    assert tasks == [cores]
+
+
+def test_a_purchase_that_arrives_after_its_refund_is_matched(feed):
+    def matches(*sales):
+        refunds = feed.run(customers.stream_match_refunds, *sales)
+        return [row.purchase_offset for row in refunds.collect()]
+
+    assert matches(sale(100, amount=-5.0), sale(100), sale(50, product="other")) == [None]
+    assert matches(sale(-(10**7))) == [3]
+    assert matches(sale(99), sale(99), sale(98)) == [5]
 
 
 def test_a_product_outside_the_leaders_keeps_its_count(feed):

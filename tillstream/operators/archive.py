@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import exact_total
 from tillstream.operators.enrich import with_year
 from tillstream.operators.lookup import Lookup
-from tillstream.schemas import ARCHIVE_LINE, RAW, SCRUBBED_COLUMNS, record
-from tillstream.sinks.tables import VersionedTable, replace_table
+from tillstream.schemas import RAW, SCRUBBED_COLUMNS
+from tillstream.sinks.tables import replace_table
 from tillstream.sources import archive
 from tillstream.storage import materialize
 
@@ -30,8 +30,7 @@ def scrub(lines: DataFrame, path: str) -> Scrubbed:
     skipped = Observation()
     parsed = archive.parse_lines(lines, SCRUBBED_COLUMNS)
     parsed = parsed.observe(skipped, F.count_if(~F.col("readable")).alias("lines"))
-    schema = record(ARCHIVE_LINE["line_id"], *archive.json_schema(SCRUBBED_COLUMNS))
-    table = VersionedTable(lines.sparkSession, path, schema, "json")
+    table = archive.numbered_copy(lines.sparkSession, path, SCRUBBED_COLUMNS)
     table.replace(archive.with_field_names(parsed.where("readable")))
     table.add_note("skipped_lines", f"{skipped.get['lines']}\n")
     return Scrubbed(archive.with_column_names(table.read()), skipped.get["lines"])

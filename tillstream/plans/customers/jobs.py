@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators import customers
+from tillstream.operators.erasure import Eraser
 from tillstream.operators.messages import SALE_ID
 from tillstream.sinks.tables import replace_table
-from tillstream.sources.tables import DETAILS, MESSAGES
+from tillstream.sources.tables import ARCHIVE_LINES, DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
-from tillstream.streaming import accounts, alerts
+from tillstream.streaming import accounts, alerts, refunds
 from tillstream.streaming.runner import CATCH_UP, Trigger
 
 
@@ -113,7 +114,7 @@ def stream_new_and_returning(
     """Count the sales of returning, new and anonymous customers per day and country.
 
     It tells growth from repeat business. A customer is returning if the detail store had their
-    email when the stream was started.
+    email when the stream was first started.
     """
     out = output_dir or new_run_dir(spark)
     table = accounts.customer_mix_table(spark, f"{out}/customer_mix")
@@ -122,3 +123,33 @@ def stream_new_and_returning(
         messages, details, table, f"{out}/checkpoint", trigger
     ).awaitTermination()
     return table.read()
+
+
+def stream_match_refunds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trigger: Trigger = CATCH_UP
+) -> DataFrame:
+    """Match each refund to its account's last earlier purchase of the product, however old.
+
+    A refund without one is a lead for a fraud check. A purchase that arrives after its refund
+    still counts. Returns a row per refund.
+    """
+    out = output_dir or new_run_dir(spark)
+    ledger = refunds.refund_ledger(spark, f"{out}/ledger")
+    messages = MESSAGES.stream(spark, data_dir)
+    refunds.start_refund_matching(messages, ledger, f"{out}/checkpoint", trigger).awaitTermination()
+    return refunds.refunds_in(ledger.read())
+
+
+def erase_lapsed_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Copy detail store and archive without the personal data of customers who stopped buying.
+
+    A customer has lapsed without a sale on the topic or in the store's last 30 days. Every sale
+    stays, so no figure changes. Removing the originals and earlier copies is left to their owner.
+    Returns the rows of both copies, each with the number of values left in it.
+    """
+    details = DETAILS.read(spark, data_dir)
+    eraser = Eraser(MESSAGES.read(spark, data_dir), details)
+    lines = ARCHIVE_LINES.read(spark, data_dir)
+    return eraser.rewrite(details, lines, output_dir or new_run_dir(spark))

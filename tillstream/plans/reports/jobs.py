@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.models.baskets import association_rules
 from tillstream.operators import reports
 from tillstream.sinks.tables import replace_table
 from tillstream.sources.archive import records
-from tillstream.sources.tables import ARCHIVE_LINES, DETAILS
+from tillstream.sources.tables import ARCHIVE_LINES, DETAILS, MESSAGES
 from tillstream.storage import new_run_dir
 
 
@@ -81,3 +82,12 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     are off by at most 0.05% of a group's rows; count, least and greatest amount are exact.
     """
     return reports.amount_quantiles(DETAILS.read(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of products that many accounts have all bought, and the rules that they give.
+
+    They suggest bundles and cross-selling. A set needs three buyers and one in 500 accounts.
+    Returns a row per set and product in it, with the confidence and lift of buying it too.
+    """
+    return association_rules(MESSAGES.read(spark, data_dir))

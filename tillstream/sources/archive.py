@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.json_objects import parse_object
-from tillstream.schemas import RAW, record
+from tillstream.schemas import ARCHIVE_LINE, RAW, record
+from tillstream.sinks.tables import VersionedTable
 from tillstream.sources.tables import file_stream
 
 # Columns whose JSON field is spelled differently.
@@ -29,6 +30,12 @@ def with_column_names(sales: DataFrame) -> DataFrame:
     return sales.withColumnsRenamed(_COLUMN_OF_FIELD)
 
 
+def numbered_copy(spark: SparkSession, path: str, columns: Sequence[str]) -> VersionedTable:
+    """A table of JSON lines for a rewritten archive: ``columns``, and the source's ``line_id``."""
+    schema = record(ARCHIVE_LINE["line_id"], *json_schema(columns))
+    return VersionedTable(spark, path, schema, "json")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The sales in an archive folder that the archive stream writes."""
     return with_column_names(spark.read.schema(json_schema()).json(path))
