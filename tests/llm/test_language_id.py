@@ -74,7 +74,7 @@ def test_the_whole_text_decides(filters):
 
 
 def test_odd_rows_pass_through_and_unidentified_ones_can_be_dropped(spark, filters):
-    docs = documents(spark, [(1, "the lazy dog"), (1, "the lazy dog"), (None, "the dog"), *odd_rows()])
+    docs = documents(spark, [*[(1, "the lazy dog")] * 2, (None, "the dog"), *odd_rows()])
     found = identify_languages(docs, filters)
     assert_same_rows(found.drop("lang_pred", "score"), rows_of(docs.drop("score")))
     assert_same_rows(drop_unidentified(docs, filters), rows_of(docs.where("doc_id = 1")))

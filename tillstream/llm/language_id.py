@@ -10,7 +10,6 @@ The n-grams are of UTF-8 bytes, which makes them about as telling in every scrip
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ MAX_LANGUAGES = 256
 _CELL_BITS = 20
 _PROBES = odd_factors(2)
 _GRAM_BYTES = (3, 4, 5)
-_SLAB_BYTES = 1 << 16
+_BYTES_AT_ONCE = 1 << 16
 
 # No n-gram has a zero byte, so this value can stand for "no n-gram starts here".
 _NO_GRAM = 0
@@ -67,19 +66,16 @@ class LanguageFilters:
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that it has."""
-        grams_by_size, offsets = _grams(texts)
-        first_bin = 256 * row_numbers(np.diff(offsets))
-        hits = np.zeros((len(texts), len(self.planes), 8))
-        for grams in grams_by_size:
-            cells = _cells(grams)
+        hits, totals = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
+        for rows, grams in _grams(texts):
+            is_gram, cells, first_bin = grams != _NO_GRAM, _cells(grams), 256 * rows
+            totals += np.bincount(rows[is_gram], minlength=len(texts))
             for number, plane in enumerate(self.planes):
-                masks = np.bitwise_and.reduce([plane[probe] for probe in cells])
-                masks *= grams != _NO_GRAM
+                masks = np.bitwise_and.reduce([plane[probe] for probe in cells]) * is_gram
                 # Counting each text's masks first turns eight popcounts into one small product.
                 tally = np.bincount(first_bin + masks, minlength=256 * len(texts))
                 hits[:, number] += tally.reshape(-1, 256) @ _BITS_OF_BYTE
 
-        totals = sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in _GRAM_BYTES)
         seen = hits.reshape(len(texts), -1)[:, : len(self.languages)]
         seen /= np.maximum(totals, 1)[:, None]
         chance = self.false_positive_rates
@@ -149,24 +145,25 @@ def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
-        return (shared.value.predict(slab["text"]) for slab in slabs(batches, _SLAB_BYTES))
+        return (shared.value.predict(slab["text"]) for slab in slabs(batches, _BYTES_AT_ONCE))
 
     return predict(or_empty("text"))
 
 
-def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each size, the n-gram that starts at each byte of the texts' words, and their offsets."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size and stretch of the texts' words: every byte's row, and the n-gram it starts."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
     words = pc.replace_substring_regex(padded, r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
     content, offsets = unpack(words)
-    ahead = eight_bytes_from(content)
-    by_size = []
-    for size in _GRAM_BYTES:
-        grams = ahead & np.uint64(256**size - 1)
-        grams[np.maximum(offsets[1:, None] - np.arange(1, size), 0)] = _NO_GRAM
-        by_size.append(grams)
-    return by_size, offsets
+    for low in range(0, len(content), _BYTES_AT_ONCE):
+        ahead = eight_bytes_from(content[low : low + _BYTES_AT_ONCE + 7])[:_BYTES_AT_ONCE]
+        rows = row_numbers(np.diff(np.clip(offsets - low, 0, len(ahead))))
+        for size in _GRAM_BYTES:
+            grams = ahead & np.uint64(256**size - 1)
+            too_late = offsets[1:, None] - low - np.arange(1, size)
+            grams[too_late[(too_late >= 0) & (too_late < len(grams))]] = _NO_GRAM
+            yield rows, grams
 
 
 def _cells(grams: np.ndarray) -> list[np.ndarray]:
@@ -175,12 +172,14 @@ def _cells(grams: np.ndarray) -> list[np.ndarray]:
 
 def _count_grams(slab: pa.RecordBatch) -> pa.RecordBatch:
     """The documents per language and n-gram. Every text has ``_NO_GRAM``, which so counts all."""
-    by_size, offsets = _grams(slab["text"])
-    side_by_side = np.stack(by_size, axis=1).view(np.int64)
-    distinct = [pc.unique(side_by_side[start:stop].ravel()) for start, stop in pairwise(offsets)]
-    owners = np.repeat(slab["language"].to_numpy(), list(map(len, distinct)))
-    found = pa.table({"language": owners, "gram": pa.concat_arrays(distinct)})
-    counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+
+    def distinct(found: pa.Table) -> pa.Table:
+        return found.group_by(found.column_names, use_threads=False).aggregate([])
+
+    found = (pa.table({"row": rows, "gram": grams}) for rows, grams in _grams(slab["text"]))
+    rows, grams = distinct(pa.concat_tables(map(distinct, found))).columns
+    owned = pa.table({"language": slab["language"].take(rows), "gram": grams.cast(pa.int64())})
+    counts = owned.group_by(owned.column_names, use_threads=False).aggregate([([], "count_all")])
     return counts.rename_columns({"count_all": "docs"}).combine_chunks().to_batches()[0]
 
 
