@@ -57,8 +57,8 @@ class Anchors:
 
             owner = np.searchsorted(offsets, low + anchors, "right") - 1
             places = ids[owner], versions[owner], low + anchors - offsets[owner]
-            text = piece.tobytes()
-            for start, anchor, stop, *place in np.array([starts, anchors, stops, *places]).T.tolist():
+            text, columns = piece.tobytes(), np.array([starts, anchors, stops, *places])
+            for start, anchor, stop, *place in columns.T.tolist():
                 yield Suffix(text[anchor:stop], text[start:anchor][::-1], *place)
 
     def repeats(self, in_order: Run) -> Iterator[Span]:

@@ -69,9 +69,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, run_size: int = 1 << 1
     )
 
     def merge(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_united, _in_batches(_spans_in_range(pieces, anchors.value), _SPANS_AT_ONCE))
+        for spans in _in_batches(_spans_in_range(pieces, anchors.value), _SPANS_AT_ONCE):
+            yield pa.record_batch(dict(zip(_SPAN_COLUMNS, np.array(_united(spans)).T)))
 
-    pieces = map_batches(texts, sort, "range int, numbers binary, content binary")
+    # In a fixed order, a task that runs again cuts the same runs and sends the same pieces.
+    ordered = texts.sortWithinPartitions("doc_id", "version")
+    pieces = map_batches(ordered, sort, "range int, numbers binary, content binary")
     spans = pieces.groupBy("range").applyInArrow(
         merge, "doc_id long, version long, start long, stop long"
     )
@@ -122,7 +125,7 @@ def _sorted_pieces(
         distinct, spans = _without_copies(sorted(run))
         pieces = [(number, *front_code(list(own))) for number, own in groupby(distinct, range_of)]
         # These need no merging. They ride along to any range, a few at a time.
-        for some in _in_batches(spans, 256):
+        for some in _in_batches(_united(spans), 256):
             pieces.append((hash(some[0]) % (len(bounds) + 1), np.array(some).tobytes(), None))
         yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
 
@@ -150,15 +153,15 @@ def _spans_in_range(pieces: Batches, anchors: Anchors) -> Iterator[Span]:
         yield from anchors.repeats(merge_runs(runs))
 
 
-def _united(spans: list[Span]) -> pa.RecordBatch:
+def _united(spans: list[Span]) -> list[Span]:
     """The same bytes in fewer spans."""
     united = []
     for doc_id, version, start, stop in sorted(map(tuple, spans)):
-        if united and united[-1][:2] == [doc_id, version] and start <= united[-1][3]:
-            united[-1][3] = max(united[-1][3], stop)
-        else:
-            united.append([doc_id, version, start, stop])
-    return pa.record_batch(dict(zip(_SPAN_COLUMNS, np.array(united).T)))
+        if united and united[-1][:2] == (doc_id, version) and start <= united[-1][3]:
+            *_, start, reached = united.pop()
+            stop = max(stop, reached)
+        united.append((doc_id, version, start, stop))
+    return united
 
 
 def _cut(slab: pa.RecordBatch) -> pa.RecordBatch:
