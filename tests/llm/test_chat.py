@@ -25,7 +25,8 @@ def test_adjacent_turns_merge_and_only_answers_are_masked(spark, capsys):
     formatted = format_conversations(turns(spark, rows))
     (row,) = formatted.collect()
     assert row.formatted == "<|user|>\nHi<sep>Ready?</s>\n<|assistant|>\nYes␛4<sep>Or 😀.</s>\n"
-    assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["Yes␛4", "Or 😀."]
+    masked = [row.formatted[start : start + length] for start, length in row.loss_spans]
+    assert masked == ["Yes␛4", "Or 😀."]
     formatted.explain()
     assert "EvalPython" not in capsys.readouterr().out
 
@@ -37,15 +38,15 @@ def test_hostile_roles_and_texts_read_back_unchanged(spark):
     def hostile() -> str:
         return "".join(rng.choices(atoms, k=rng.randrange(5)))
 
-    conversations = [
-        [(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(rng.randint(1, 7))]
-        for _ in range(1500)
-    ]
+    def turn() -> tuple[str, str]:
+        return rng.choice(["user", "assistant", hostile()]), hostile()
+
+    conversations = [[turn() for _ in range(rng.randint(1, 7))] for _ in range(1500)]
     conversations.append([(">\n", "|"), ("assistant", prose("long", 40_000))])
     rows = [
-        (conv_id, number, *turn)
+        (conv_id, number, role, text)
         for conv_id, own in enumerate(conversations)
-        for number, turn in enumerate(own)
+        for number, (role, text) in enumerate(own)
     ]
     formatted = F.col("formatted")
     read = format_conversations(turns(spark, rows)).select(
@@ -79,9 +80,8 @@ def test_an_endless_conversation_is_formatted_in_parts_and_reported_whole(spark)
     answers = "".join(text for *_, text in rows[1::2])
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, answers)]
     chars = sum(len(row.formatted) for row in parts)
-    assert_same_rows(
-        chat_round_trip(turns(spark, rows)), [(1, 2500, digests[0], len(answers), digests[1], chars)]
-    )
+    report = chat_round_trip(turns(spark, rows))
+    assert_same_rows(report, [(1, 2500, digests[0], len(answers), digests[1], chars)])
 
 
 def test_no_turns_give_no_rows(spark):

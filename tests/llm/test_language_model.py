@@ -55,10 +55,11 @@ def chained_texts(count: int) -> list[tuple]:
     return [(doc_id, text()) for doc_id in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_scores_are_those_of_counting_in_dictionaries(spark, order):
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 1 << 20), (3, 5000)])
+def test_scores_are_those_of_counting_in_dictionaries(spark, order, shard_bytes):
     rows = chained_texts(300) + odd_rows()
-    model = InterpolatedModel(documents(spark, rows), F.pmod("doc_id", F.lit(3)) != 1, order)
+    training = F.pmod("doc_id", F.lit(3)) != 1
+    model = InterpolatedModel(documents(spark, rows), training, order, shard_bytes=shard_bytes)
     plain = PlainModel([text for doc_id, text in named(rows) if doc_id % 3 != 1], model.weights)
     expected = [(doc_id, doc_id % 3 != 1, *plain.report(text)) for doc_id, text in named(rows)]
     assert_same_rows(model.scores(), expected)

@@ -7,7 +7,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_inputs(spark, folder, rows: list[tuple]) -> list[tuple]:
-    docs = with_clashing_columns(spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA))
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], SCHEMA)
+    docs = with_clashing_columns(docs)
     docs.write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")

@@ -63,7 +63,7 @@ def test_the_merge_reads_a_shared_prefix_only_once_per_run(monkeypatch):
 def test_a_common_line_anchors_no_windows_that_reach_beyond_it():
     line = prose("line", 20).encode()
     texts = [f"{prose(n, 40)} {line.decode()} {prose(-n, 40)}" for n in range(1, 300)]
-    docs = pa.record_batch({"doc_id": range(len(texts)), "version": [0] * len(texts), "text": texts})
+    docs = pa.record_batch({"doc_id": range(299), "version": [0] * 299, "text": texts})
 
     def largest_cluster(common_keys: list[bytes]) -> int:
         keys = Counter(suffix.text[:32] for suffix in Anchors(200, common_keys).suffixes(docs))

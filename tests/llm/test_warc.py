@@ -30,7 +30,8 @@ def read(content: bytes, max_record_bytes: int = 1 << 20) -> tuple[list[bytes],
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 @pytest.fixture(params=[bytes, gzip_member], ids=["plain", "gzip"])

@@ -5,7 +5,7 @@ After Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
 A tree's root sends each set to the child named by one of its minwise tokens. A node that is
 still large chooses a few more token positions, by a hash of its own path, and splits once by
 each. Similar sets tend to stay together along some path, and others part quickly. Small nodes
-are compared exhaustively. All trees grow together, one level per round of Spark jobs.
+are compared exhaustively. All trees grow together, level by level.
 """
 
 import math

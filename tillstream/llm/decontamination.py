@@ -203,6 +203,7 @@ def _leaks(pairs: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
         "tiles array<struct<item_start: int, text_start: int, length: int>>"
     )
     leaks = map_batches(pairs, tile, schema).where(F.col("coverage") >= min_coverage)
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
+    best_first = F.struct(-F.col("coverage"), "item_id")
+    best = F.min_by(F.struct("item_id", "coverage", "tiles"), best_first)
     per_excerpt = leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), best.alias("best"))
     return per_excerpt.select("excerpt", "n_items", "best.*")

@@ -32,19 +32,27 @@ class InterpolatedModel:
     One in ``folds`` of them, by a hash of ``doc_id``, tunes the weights and then rejoins the
     counts. Tokens are the words between ASCII white space, with A to Z lower-cased, and one end
     mark per text. All unknown tokens share one place in the uniform distribution.
+    ``shard_bytes`` of text are counted at once; more makes fewer, larger messages.
 
     ``weights[k, f]`` are the weights of that distribution and of the orders from 1 up, after a
     context that was seen up to order k, fewer than ``2 ** f`` times but at least half as often.
     """
 
-    def __init__(self, docs: DataFrame, training: Column, order: int = 3, folds: int = 10):
+    def __init__(
+        self,
+        docs: DataFrame,
+        training: Column,
+        order: int = 3,
+        folds: int = 10,
+        shard_bytes: int = 2 << 20,
+    ):
         tunes = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(folds)) == 0
         role = (
             F.when(training & tunes, Role.TUNING.value)
             .when(training, Role.RETAINED.value)
             .otherwise(Role.UNCOUNTED.value)
         )
-        self._counts = NgramCounts(texts_of(docs, role.alias("role")), order)
+        self._counts = NgramCounts(texts_of(docs, role.alias("role")), order, shard_bytes)
         self.weights = _learn_weights(self._counts)
 
     def scores(self) -> DataFrame:

@@ -148,10 +148,8 @@ def _strays_against_all(members: DataFrame, block_seats: int, scratch: Scratch)
         "block", F.when(is_stray, _dealt(strays)).otherwise(strays + _dealt(core))
     )
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
-    chunks = F.transform(
-        partners, lambda other: F.xxhash64("family", F.least(block, other), F.greatest(block, other))
-    )
-    return _sent(blocked, chunks)
+    pairs = F.transform(partners, lambda partner: F.sort_array(F.array(block, partner)))
+    return _sent(blocked, F.transform(pairs, lambda pair: F.xxhash64("family", pair)))
 
 
 def _dealt(parts: Column, way: int = 0) -> Column:
@@ -175,7 +173,7 @@ def _spanning_links(
         own = hashes[offsets[start] : offsets[stop]]
         similar = shingles.similar_pairs(own, sizes[start:stop], threshold)
         root = np.arange(stop - start)
-        # One link per document and round is enough to join the trees, and saves listing them all.
+        # One link per document at a time is enough to join the trees, and saves listing all.
         while (similar := similar & (root[:, None] != root)).any():
             linked = np.flatnonzero(similar.any(axis=1))
             root = join_trees(root, np.array([linked, similar[linked].argmax(axis=1)]))

@@ -32,7 +32,6 @@ MAX_ORDER = 7
 # No word has white space, so none can pass for the start or the end of a text.
 _START, _END = (np.uint64(xxh3_64_intdigest(name)) for name in (b" start", b" end"))
 
-_SHARD_BYTES = 2 << 20
 _GRAMS_PER_BIN = 1 << 20
 
 # The bins are served in turns, so that only this part of the questions is on disk at a time.
@@ -76,15 +75,16 @@ class Counted(NamedTuple):
 class NgramCounts:
     """Counts up to ``order`` for ``texts``, which has ``doc_id``, ``text`` and a ``role``.
 
-    The tokens of a text are its words, with A to Z lower-cased, and one end mark.
+    The tokens of a text are its words, with A to Z lower-cased, and one end mark. A task needs
+    about 50 times ``shard_bytes`` of memory.
     """
 
-    def __init__(self, texts: DataFrame, order: int):
+    def __init__(self, texts: DataFrame, order: int, shard_bytes: int):
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}")
         self.order = order
         schema = "role int, doc_ids array<long>, lengths array<long>, words binary, codes binary"
-        shards = map_batches(texts, _shards, schema)
+        shards = map_batches(texts, partial(_shards, shard_bytes=shard_bytes), schema)
         self._shards = materialize_as_table(
             shards.withColumn("shard", F.monotonically_increasing_id())
         )
@@ -114,9 +114,8 @@ class NgramCounts:
 
     def _serve(self, turn: int, bins: int) -> DataFrame:
         ask = partial(_questions, order=self.order, turn=turn, bins=bins)
-        questions = map_batches(
-            self._shards, ask, "bin long, shard long, role int, keys binary, few binary, many binary"
-        )
+        schema = "bin long, shard long, role int, keys binary, few binary, many binary"
+        questions = map_batches(self._shards, ask, schema)
         answers = questions.groupBy("bin").applyInArrow(
             _answers,
             "bin long, shard long, retained_only boolean, few binary, many binary, "
@@ -139,9 +138,9 @@ class NgramCounts:
         return both.applyInArrow(with_counts, schema)
 
 
-def _shards(batches: Batches) -> Batches:
+def _shards(batches: Batches, shard_bytes: int) -> Batches:
     by_role = (batch.filter(pc.field("role") == role.value) for batch in batches for role in Role)
-    for slab in slabs(by_role, _SHARD_BYTES):
+    for slab in slabs(by_role, shard_bytes):
         words = split_words(slab["text"])
         codes = np.insert(words.codes, np.cumsum(words.lengths), len(words.vocabulary))
         # The codes' high bytes compress far better when they are kept apart from the low ones.

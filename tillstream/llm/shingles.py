@@ -57,7 +57,7 @@ def minwise_tokens(shingles: np.ndarray, sizes: np.ndarray, count: int) -> np.nd
 
 
 def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One bit each of many minwise tokens. At similarity s, a bit differs with chance (1 - s) / 2."""
+    """A bit each of many minwise tokens. At similarity s, it differs with chance (1 - s) / 2."""
     tokens = minwise_tokens((shingles >> np.uint64(32)).astype(np.uint32), sizes, SKETCH_BITS)
     bits = scrambled(tokens.astype(np.uint64)) >> np.uint64(63)
     return np.packbits(bits.astype(bool), axis=1).view(np.int64)
@@ -78,4 +78,4 @@ def similar_pairs(shingles: np.ndarray, sizes: np.ndarray, threshold: float) ->
         holds[owners[part], columns[part] - first] = 1
         common += (holds @ holds.T).astype(np.int32)
     # A ratio that equals the threshold rounds to the same double, so the comparison is exact.
-    return np.array([both / (size + sizes - both) >= threshold for size, both in zip(sizes, common)])
+    return np.array([both / (own + sizes - both) >= threshold for own, both in zip(sizes, common)])

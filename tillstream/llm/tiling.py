@@ -31,7 +31,7 @@ class _Tokens:
         )
 
     def unmarked_windows(self, width: int) -> Iterator[tuple[int, int]]:
-        """The start and the Karp-Rabin hash of each run of ``width`` tokens that no tile touches."""
+        """The start and Karp-Rabin hash of each run of ``width`` tokens that no tile touches."""
         shift, prefixes = pow(_BASE, width, _MODULUS), self._prefixes
         for start in range(len(self.tokens) - width + 1):
             if self.marked.find(1, start, start + width) < 0:

@@ -47,7 +47,8 @@ class Encoder:
             self._remembered(word) if len(word) <= _MAX_REMEMBERED_CHARS else self._ids(word)
             for word in words.dictionary.to_numpy(zero_copy_only=False)
         ]
-        ids, word_offsets = unpack(pa.array(encoded, pa.large_binary()).take(words.indices), TOKEN_ID)
+        in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
+        ids, word_offsets = unpack(in_order, TOKEN_ID)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
     def _ids(self, text: str) -> bytes:
