@@ -42,7 +42,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ``ids``, a place in a 2048-token sequence."""
+    """Place each piece of each document, with its token ``ids``, in a 2048-token sequence."""
     return pack_pieces(cut_pieces(docs))
 
 
