@@ -206,7 +206,7 @@ def test_a_batch_delivered_again_adds_no_rows(spark, connectors, tmp_path, in_fi
         "detail_store": {"source": "orc", "options": {"path": f"{tmp_path}/details"}},
         "log_store": {"source": "json", "options": {"path": f"{tmp_path}/{{collection}}"}},
     }
-    settings = {"work_dir": f"{tmp_path}/work", "draws": "token", **(files if in_files else SERVERS)}
+    settings = {"work_dir": f"{tmp_path}/work", "draws": "token"} | (files if in_files else SERVERS)
     # Drawn by their token, the first two sales are equal throughout. The third has no user id.
     sent = [message(payload(user, seed="s")) for user in ("ann", "ann", {})]
     data_dir = write_tables(tmp_path / "data", {MESSAGES: numbered(sent)})
@@ -223,7 +223,8 @@ def test_a_batch_delivered_again_adds_no_rows(spark, connectors, tmp_path, in_fi
     for again, once in zip(delivered(), at_first):
         assert_same_rows(again, once)
 
-    ids = [row["sale_id"] for call in calls_in(tmp_path) for row in call["rows"] if "sale_id" in row]
+    rows_sent = [row for call in calls_in(tmp_path) for row in call["rows"]]
+    ids = [row["sale_id"] for row in rows_sent if "sale_id" in row]
     assert (len(ids), len(set(ids))) == ((0, 0) if in_files else (4, 2))
 
 

@@ -20,7 +20,8 @@ WITH lenient AS (
             THEN [card_text] END AS found_cards,
         trim(tran_detail ->> '$.tran_amount', ' ') AS amount_text,
         CASE WHEN amount_text SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'
-            AND isfinite(try_cast(amount_text AS DOUBLE)) THEN amount_text::DOUBLE END AS found_amount
+            AND isfinite(try_cast(amount_text AS DOUBLE))
+            THEN amount_text::DOUBLE END AS found_amount
     FROM sales
 )
 SELECT

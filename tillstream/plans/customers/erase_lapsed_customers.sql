@@ -31,5 +31,6 @@ erased AS (
 SELECT
     store_name, line_id, user_id, first_name, last_name, gender, city, state, zip, email,
     nationality, tran_card_type, tran_date, product_id, tran_amount, written_at,
-    list_count([UNPACK(COLUMNS(* EXCLUDE (store_name, line_id))::VARCHAR)])::INTEGER AS filled_fields
+    list_count([UNPACK(COLUMNS(* EXCLUDE (store_name, line_id))::VARCHAR)])::INTEGER
+        AS filled_fields
 FROM erased

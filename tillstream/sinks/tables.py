@@ -163,7 +163,8 @@ class BatchTable:
 
     def _rows_of(self, parts: list[_Part]) -> DataFrame:
         def load(schema: StructType, rolled_up: bool, **options: str) -> DataFrame:
-            paths = self._folder.paths([one for one in parts if (one.first < one.last) == rolled_up])
+            own = [part for part in parts if (part.first < part.last) == rolled_up]
+            paths = self._folder.paths(own)
             return self._spark.read.load(paths, self._format, schema, **self._options, **options)
 
         numbered = record(*self._schema, epoch_id=LONG)

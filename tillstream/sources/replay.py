@@ -63,7 +63,7 @@ class Instalments:
         return reader.parquet(self._arrived.path).drop("instalment")
 
     def waiting(self, number: int) -> DataFrame:
-        """The messages of a piece, numbered from 1, that has not been delivered. It may be empty."""
+        """The messages, if any, of a piece that has not been delivered. Pieces count from 1."""
         piece = f"waiting/instalment={number}"
         paths = [self._folder.child(piece)] if self._folder.holds(piece) else []
         return self._spark.read.schema(ENVELOPE).parquet(*paths)

@@ -39,8 +39,9 @@ def refund_ledger(spark: SparkSession, path: str) -> MergeTable:
         # Within an instant the refunds come first, so only earlier purchases precede them.
         position = 2 * F.unix_micros("msg_timestamp") + bought.cast("long")
         last = max_before(F.when(bought, purchase.cast(_PURCHASE)))
-        placed = with_running(entries.withColumn("position", position), _ITEM, "position", last=last)
-        return placed.withColumn("reverses", F.when(~bought, F.col("last")))
+        placed = entries.withColumn("position", position)
+        folded = with_running(placed, _ITEM, "position", last=last)
+        return folded.withColumn("reverses", F.when(~bought, F.col("last")))
 
     return MergeTable(spark, path, _ENTRY, matched)
 

@@ -43,6 +43,6 @@ class Seeds:
         self.rows = spark.read.parquet(self._path)
 
     def before(self, stream: DataFrame) -> DataFrame:
-        """``stream`` with all the seeds in its first batch. Columns that one side lacks are null."""
+        """``stream`` with all seeds in its first batch. Columns that one side lacks are null."""
         seeds = stream.sparkSession.readStream.schema(self.rows.schema).parquet(self._path)
         return stream.unionByName(seeds, allowMissingColumns=True)
