@@ -80,8 +80,15 @@ def test_odd_rows_pass_through_and_unidentified_ones_can_be_dropped(spark, filte
     assert_same_rows(drop_unidentified(docs, filters), rows_of(docs.where("doc_id = 1")))
 
 
-def test_without_labels_nothing_is_identified(spark, filters):
+def test_without_labels_nothing_is_identified_and_no_words_are_dropped(spark, filters):
     nothing = documents(spark, []).withColumn("lang", F.lit("en"))
-    unlearned = identify_languages(documents(spark, [(1, "text")]), learn_languages(nothing))
-    assert_same_rows(unlearned.select("lang_pred", "score"), [("und", 0.0)])
+    docs, unlearned = documents(spark, [(1, "text"), (2, "42")]), learn_languages(nothing)
+    found = identify_languages(docs, unlearned)
+    assert_same_rows(found.select("lang_pred", "score"), [("und", 0.0)] * 2)
+    assert_same_rows(drop_unidentified(docs, unlearned).select("doc_id"), [(1,)])
     assert identify_languages(nothing, filters).isEmpty()
+
+
+def test_bytes_that_are_no_utf8_are_no_letters(spark, filters):
+    damaged = spark.sql("SELECT concat('the lazy', string(x'FFC3'), 'dog') AS text")
+    assert identify_languages(damaged, filters).select("lang_pred", "score").first() == ("en", 1)

@@ -12,7 +12,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def or_empty(text: str) -> Column:
-    return F.coalesce(F.col(text).cast("string"), F.lit(""))
+    """A text column with null as empty, and with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
 def identified(docs: DataFrame) -> DataFrame:

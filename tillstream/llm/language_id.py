@@ -134,7 +134,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def drop_unidentified(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25
 ) -> DataFrame:
-    """The rows, unchanged, that have a ``doc_id`` and a language with more than ``min_score``."""
+    """The rows, unchanged, that have a ``doc_id`` and a language with more than ``min_score``.
+
+    If no language was learned, nothing speaks against any text that has a letter.
+    """
+    if not filters.languages:
+        return identified(docs).where(or_empty("text").rlike(r"\p{L}"))
     return identified(docs).where(_prediction(docs.sparkSession, filters)["score"] > min_score)
 
 
