@@ -57,12 +57,15 @@ def test_dates_are_recovered_from_text_and_from_milliseconds(spark):
         "1704067200": 1704067200,
         "-1": -1,
         "1704067200999": 1704067200,
+        "2147483648": 2147483,
+        "17040672000": 17040672,
+        "20150304": 1425427200,
         "-100000000001": -100000001,
         "2024-03-10T02:30:00": 1710037800,
         "2024-03-10 02:30:00Z": 1710037800,
     }
-    too_large = ["2147483648", "9999999999999", "2040-01-01 00:00:00"]
-    unclear = ["17040672000", "2023-02-29T00:00:00", "2024-03-10T02:30:00+01:00", "1.5", "", None]
+    too_large = ["9999999999999", "2040-01-01 00:00:00"]
+    unclear = ["20150230", "2023-02-29T00:00:00", "2024-03-10T02:30:00+01:00", "1.5", "", None]
     cases = readable | dict.fromkeys(too_large + unclear)
     check(spark, dates.epoch_seconds_of_text, "string", cases)
 
