@@ -159,7 +159,8 @@ def _state_keys(live: DataFrame, habits: DataFrame) -> DataFrame:
 
     The sales of a hot account must not pile up in one hour's list, and they need not: a shared
     account's pace is never flagged, and a flood, which exceeds any pace within one Arrow batch,
-    always is. Such a sale gets a fourth key ``alone``, where it is judged at once.
+    always is. Such a sale gets a fourth key, ``alone``, where it is judged at once. There, one of
+    a flood weighs more than any pace allows.
     """
 
     def mark_floods(batches):
@@ -175,12 +176,14 @@ def _state_keys(live: DataFrame, habits: DataFrame) -> DataFrame:
         fields = {**dict.fromkeys(["place", "hour", "alone", "sale"]), "weight": 0, **fields}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    sale, verdict = F.col("sale"), F.when(F.col("flood"), INHUMAN_PACE + 1).otherwise(0)
+    sale = F.col("sale")
+    sale_id = F.array([sale[name] for name in SALE_ID])
+    own_weight = F.when(F.col("flood"), INHUMAN_PACE + 1).otherwise(0)
     keys = F.array(
         key(),
         key(place=sale["place"]),
         key(hour=F.col("hour"), sale=F.when(~hot, sale), weight=1),
-        F.when(hot, key(alone=F.array([sale[n] for n in SALE_ID]), sale=sale, weight=verdict)),
+        F.when(hot, key(alone=sale_id, sale=sale, weight=own_weight)),
     )
     named = live.withColumn("own_hour", F.concat_ws(" ", "hour", "customer"))
     marked = named.mapInArrow(mark_floods, record(*named.schema, flood=BOOLEAN))
