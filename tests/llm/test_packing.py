@@ -26,11 +26,16 @@ def sequences(layouts) -> int:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name):
     rng = random.Random(0)
-    atoms = [*" \n\t\r\x1c\x85\xa0  　aé中😀1.'", " ", " ", "'s", "the", "<|endoftext|>"]
+    atoms = [*" \n\t\r\x1c\x85\xa0  　aé中😀1.'\0", " ", " ", "'s", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(14))) for _ in range(4000)]
-    ids, offsets = Encoder(definition(name)).encode(pa.array(texts))
+    texts += [f"{'a' * length}{last}" for length in range(20, 28) for last in "bc"]
     whole = Tokenizer.from_str(definition(name)).encode_batch(texts, add_special_tokens=False)
-    assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == [e.ids for e in whole]
+    encoder = Encoder(definition(name))
+    # The second time, the words come from the cache.
+    for _ in range(2):
+        ids, offsets = encoder.encode(pa.array(texts))
+        assert [ids[slice(*own)].tolist() for own in pairwise(offsets)] == [e.ids for e in whole]
+    assert encoder.encode(pa.array([""]))[1].tolist() == [0, 0]
 
 
 def test_patterns_are_all_ways_to_fill_a_sequence():

@@ -1,81 +1,169 @@
 """Token ids for a slab of texts, from a ``tokenizers`` file."""
 
 import json
+import os
+import re
 import sys
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillstream.llm.arrays import pack, unpack
+from tillstream.llm.arrays import odd_factors, offsets_of, pack, scrambled, unpack
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 18
-_MAX_REMEMBERED_CHARS = 40
+_WORDS_PER_CALL = 1000
+
+# The cache takes 48 MiB, or 72 MiB for a vocabulary of over 65,535 tokens.
+_CACHE_BITS = 20
+_KEY_BYTES = 24
+_MAX_CACHED_IDS = 11
 
 
 class Encoder:
-    """Gives the ids that the tokenizer ``definition`` gives, without its added special tokens.
+    """Gives the ids that the tokenizer ``definition`` gives, adding no special tokens.
 
-    A byte-level tokenizer never joins white space to what precedes it. Texts are cut there, and
-    each distinct word is encoded only once, which is several times faster. Any other kind of
-    tokenizer gets whole texts.
+    A byte-level tokenizer never joins white space to what precedes it, nor a sign to a letter
+    before it. Texts are cut there into words, and only the words that are not in a cache are
+    encoded, which is several times faster. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_space(json.loads(definition))
-        self._remembered = lru_cache(_REMEMBERED_WORDS)(self._ids)
-        self._may_end_space = _endings_of_white_space()
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._by_word = _is_plain_byte_level(json.loads(definition))
+        if self._by_word:
+            self._token_bytes = _token_bytes(tokenizer)
+            self._cache = _WordCache(len(self._token_bytes))
+            self._may_end_space = _endings_of_white_space()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the texts' offsets in them."""
+        if not self._by_word:
+            ids = [self._ids([text]) for text in texts.to_pylist()]
+            return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
         content, offsets = unpack(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero((content[2:] == ord(" ")) | (content[2:] == ord("\n"))) + 2
-            is_cut[spaces] = ~self._may_end_space[content[spaces - 2], content[spaces - 1]]
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
-        words = pack(content, cuts).cast(pa.string()).dictionary_encode()
-        encoded = [
-            self._remembered(word) if len(word) <= _MAX_REMEMBERED_CHARS else self._ids(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        in_order = pa.array(encoded, pa.large_binary()).take(words.indices)
-        ids, word_offsets = unpack(in_order, TOKEN_ID)
+        cuts = self._word_offsets(content, offsets)
+        words = pack(content, cuts).dictionary_encode()
+        keys = _keys(words.dictionary)
+        known, known_ids = self._cache.find(keys)
+        new_ids = self._encode_words(words.dictionary.filter(~known))
+        self._cache.remember(keys[~known], *new_ids)
+
+        encoded = pa.concat_arrays([pack(*known_ids), pack(*new_ids)])
+        place = np.where(known, np.cumsum(known), known.sum() + np.cumsum(~known)) - 1
+        ids, word_offsets = unpack(encoded.take(place).take(words.indices), TOKEN_ID)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()
+    def _word_offsets(self, content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        # The bytes below "A" are white space, digits, and most of the signs.
+        places = np.flatnonzero(content[2:] < ord("A")) + 2
+        byte, before = content[places], content[places - 1]
+        after_letter = (before | 32) - ord("a") < 26
+        is_space = (byte == ord(" ")) | (byte == ord("\n"))
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[places] = after_letter | is_space & ~self._may_end_space[content[places - 2], before]
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(texts) + 1, _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids(texts[at : at + _WORDS_PER_CALL]) for at in starts])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), unpack(words)[1])
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast(
+            [texts], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoded.ids, TOKEN_ID)
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """One encoder for all tasks of a Python worker, so that they share the words it has seen."""
+    # Spark already runs a worker per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
-def _splits_before_space(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+class _WordCache:
+    """The ids of short words, in a table of fixed size where a word evicts the one in its slot."""
+
+    def __init__(self, vocabulary_size: int):
+        ids = "ids", np.min_scalar_type(vocabulary_size), _MAX_CACHED_IDS
+        entry = np.dtype([("key", np.uint64, _KEY_BYTES // 8), ids, ("count", np.uint16)], True)
+        self._entries = np.zeros(1 << _CACHE_BITS, entry)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+        """Which words are known, and the ids of these with their offsets."""
+        entries = self._entries.take(self._slots(keys))
+        known = (entries["key"] == keys).all(axis=1) & (entries["count"] > 0)
+        counts = entries["count"] * known
+        ids = entries["ids"][np.arange(_MAX_CACHED_IDS) < counts[:, None]]
+        return known, (ids.astype(TOKEN_ID), offsets_of(counts[known]))
+
+    def remember(self, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> None:
+        counts = np.diff(offsets)
+        fits = (counts <= _MAX_CACHED_IDS) & (keys[:, -1] >> np.uint64(56) == 0xFF)
+        entries = np.zeros(fits.sum(), self._entries.dtype)
+        entries["key"], entries["count"] = keys[fits], counts[fits]
+        entries["ids"] = _windows(ids, _MAX_CACHED_IDS)[offsets[:-1][fits]]
+        self._entries.put(self._slots(keys[fits]), entries)
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        hashes = scrambled(keys @ odd_factors(keys.shape[1]))
+        return (hashes >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+
+
+def _keys(words: pa.Array) -> np.ndarray:
+    """Each word's first bytes. A shorter word is filled up with 0xFF, which UTF-8 never holds."""
+    content, offsets = unpack(words)
+    keys = _windows(content, _KEY_BYTES)[offsets[:-1]]
+    keys[np.arange(_KEY_BYTES) >= np.diff(offsets)[:, None]] = 0xFF
+    return keys.view("<u8")
+
+
+def _windows(values: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(np.pad(values, (0, width)), width)
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in settings["added_tokens"]
-        )
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(_is_never_cut(**token) for token in settings["added_tokens"])
     )
 
 
+def _is_never_cut(content: str, lstrip: bool, rstrip: bool, single_word: bool, **_) -> bool:
+    """Whether an added token lies within one word, and matches whatever is around it."""
+    return not (lstrip or rstrip or single_word or re.search(r"\s|[A-Za-z][\0-@]", content))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level token has a character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
 def _endings_of_white_space() -> np.ndarray:
     """For every two bytes of UTF-8, whether they may be the end of a white-space character."""
     endings = np.zeros((256, 256), bool)
