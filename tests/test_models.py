@@ -10,6 +10,7 @@ from tests.building import at, frame, message, numbered, payload, topic, write_t
 from tests.comparing import ask, assert_same_rows, rows_of
 from tillstream.models import segments
 from tillstream.models.amounts import estimate_amounts
+from tillstream.models.baskets import association_rules
 from tillstream.models.common import crowd_weight
 from tillstream.models.forecast import forecast_sales
 from tillstream.models.nationality import infer_nationality
@@ -166,6 +167,15 @@ def test_offers_follow_an_accounts_family_and_skip_what_it_has(spark):
     assert sorted(row[:3] for row in offers.collect()) == [("new", 1, "TOY-2"), ("new", 2, "HOM-1")]
 
 
+def test_an_account_that_buys_everything_is_one_buyer_of_every_set(spark):
+    def bought(product: int) -> dict:
+        return message(payload("guest", f"pair {product // 2}", product=f"{product:04}"))
+
+    rules = association_rules(topic(spark, *map(bought, range(900))), min_buyers=2).collect()
+    assert len(rules) == 900
+    assert min(rules) == (["0000"], "0001", 2, 1.0, 451 / 2)
+
+
 def test_the_crowd_outweighs_groups_only_when_they_say_nothing(spark):
     def weight(*counts: tuple) -> float:
         table = spark.createDataFrame(counts, "shop string, card string, count int")

@@ -1,17 +1,20 @@
-"""Products that the same accounts buy: frequent sets and their rules, by parallel FP-growth."""
+"""Products that the same accounts buy: frequent sets and their rules.
+
+Sets grow level by level, as in Zaki's Eclat: an account that holds two frequent sets which differ
+in their last product only is counted towards their union. MLlib's FP-growth overflows the stack on
+the basket of a shared account that buys everything.
+"""
+
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.lookup import Lookup
 from tillstream.operators.messages import account_sales
-from tillstream.settings import shuffle_partitions
-from tillstream.storage import materialize
+from tillstream.storage import Scratch, materialize_as_table
 
-_RULE = (
-    "bought_with array<string>, product_id string, buyer_count long, confidence double, lift double"
-)
+# A set is kept in rising order, as its last product and the prefix before that.
+_SET = ["prefix", "product_id"]
 
 
 def association_rules(messages: DataFrame, min_buyers: int = 3, one_in: int = 500) -> DataFrame:
@@ -21,26 +24,50 @@ def association_rules(messages: DataFrame, min_buyers: int = 3, one_in: int = 50
     have bought all of it at any time. ``confidence`` is the share of the rest's buyers who also
     bought the product, and ``lift`` how many times its share among all accounts that is.
     """
-    bought = account_sales(messages, ["product_id"]).select("username", "product_id")
-    bought = materialize(bought.dropna().distinct())
-    accounts = bought.select("username").distinct().count()
-    needed = max(min_buyers, -(-accounts // one_in))
-    if accounts < needed:
-        return messages.sparkSession.createDataFrame([], _RULE)
-
-    # Leaving rare products out bounds the basket of an account that buys everything.
-    common = bought.groupBy("product_id").count().where(F.col("count") >= needed)
-    if_common = F.when(F.col("count").isNotNull(), F.col("product_id"))
-    marked = Lookup(common, ["product_id"]).attach(bought)
-    baskets = materialize(marked.groupBy("username").agg(F.collect_list(if_common).alias("items")))
-
-    # Half a buyer of slack keeps rounding from raising the count that is needed.
-    miner = FPGrowth(minSupport=(needed - 0.5) / accounts, minConfidence=0.0)
-    miner.setNumPartitions(shuffle_partitions(messages.sparkSession))
-    return miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("bought_with"),
-        F.col("consequent")[0].alias("product_id"),
-        F.round(F.col("support") * accounts).cast("long").alias("buyer_count"),
-        "confidence",
-        "lift",
+    with Scratch(messages.sparkSession) as scratch:
+        bought = account_sales(messages, ["product_id"]).select("username", "product_id")
+        bought = scratch.table(bought.dropna().distinct())
+        accounts = bought.select("username").distinct().count()
+        needed = max(min_buyers, -(-accounts // one_in))
+        sets = materialize_as_table(_frequent_sets(bought, needed, scratch))
+
+    size, buyers = F.size("products"), F.col("buyer_count")
+    singles = sets.where(size == 1).select(F.col("products")[0], buyers)
+    confidence = buyers / F.col("buyers_of_rest")
+    return (
+        sets.withColumn("product_id", F.explode("products"))
+        .withColumn("bought_with", F.array_remove("products", F.col("product_id")))
+        .join(sets.toDF("bought_with", "buyers_of_rest"), "bought_with")
+        .join(singles.toDF("product_id", "buyers_of_product"), "product_id")
+        .select(
+            "bought_with",
+            "product_id",
+            buyers,
+            confidence.alias("confidence"),
+            (confidence * accounts / F.col("buyers_of_product")).alias("lift"),
+        )
     )
+
+
+def _frequent_sets(bought: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
+    """The ``products`` and ``buyer_count`` of every set that has the ``needed`` buyers."""
+    products = F.array_append("prefix", F.col("product_id"))
+    held, levels = bought.withColumn("prefix", F.array().cast("array<string>")), []
+    while True:
+        levels.append(scratch.table(held.groupBy(_SET).count().where(F.col("count") >= needed)))
+        if levels[-1].isEmpty():
+            sets = reduce(DataFrame.union, levels)
+            return sets.select(products.alias("products"), F.col("count").alias("buyer_count"))
+
+        later = F.slice("ends", F.col("place") + 2, F.size("ends")).alias("later")
+        stems = (
+            held.join(levels[-1], _SET, "left_semi")
+            .groupBy("username", "prefix")
+            .agg(F.sort_array(F.collect_list("product_id")).alias("ends"))
+            .select("*", F.posexplode("ends").alias("place", "product_id"))
+            .select("username", products.alias("prefix"), later)
+            .where(F.size("later") > 0)
+        )
+        # The shuffle spreads the stems of a huge basket over all tasks before they are extended.
+        stems = scratch.table(stems.repartition("username", "prefix"))
+        held = stems.select("username", "prefix", F.explode("later").alias("product_id"))
