@@ -66,6 +66,7 @@ def test_groups_and_passages_far_larger_than_a_leaf_lose_no_link(spark):
     sharers = [f"{passage} {prose(number, 60)}" for number in range(150)]
     texts = [
         *(edited(base, rng.randint(1, 4), rng) for _ in range(300)),
+        *(edited(base[::-1], rng.randint(1, 4), rng) for _ in range(100)),
         *[prose("copy", 50)] * 200,
         *sharers,
         *(edited(text.split(), 2, rng) for text in sharers[:60]),

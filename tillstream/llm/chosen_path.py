@@ -28,6 +28,8 @@ from tillstream.storage import Scratch
 # The token positions that nodes below the roots choose from. Each root has one more of its own.
 _INNER_POSITIONS = 32
 
+_CARRIED = ("doc_id", "sketch", "tokens")
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -79,27 +81,24 @@ def candidate_groups(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataF
     would hold more pairs than it does. No pairs are listed.
     """
     root_tokens = F.slice("tokens", _INNER_POSITIONS + 1, forest.trees)
-    members = sets.select("doc_id", "sketch", F.posexplode(root_tokens)).select(
-        "doc_id",
-        "sketch",
+    members = sets.select("*", F.posexplode(root_tokens)).select(
+        *_CARRIED,
         F.xxhash64("pos", "col").alias("node"),
         F.array().cast("array<int>").alias("path"),
     )
-    is_leaf = F.col("count") <= forest.leaf_size
+    # Nearly all children of the roots are tiny. Counting them first saves estimating their density.
+    large = members.groupBy("node").count().where(F.col("count") > forest.leaf_size)
+    crowded = members.join(scratch.table(large), "node", "left_semi")
+
     leaves, groups = [], []
     while True:
-        sizes = scratch.table(members.groupBy("node").count().where(F.col("count") > 1))
-        members = scratch.table(members.join(sizes, "node"))
-        leaves.append(members.where(is_leaf).select("node", "doc_id", "sketch"))
-        if sizes.where(~is_leaf).isEmpty():
+        choices = scratch.table(_large_nodes(crowded, forest))
+        leaves.append(members.join(choices, "node", "left_anti").select("node", "doc_id", "sketch"))
+        if choices.isEmpty():
             break
-        crowd = members.where(~is_leaf)
-        crowd = crowd.join(scratch.table(_choices(crowd, forest.fan_out)), "node")
+        crowd = scratch.table(members.join(choices, "node"))
         groups.append(crowd.where(F.col("positions").isNull()).select("group", "doc_id"))
-        # Only the few members of large nodes need their other tokens.
-        if "tokens" not in crowd.columns:
-            crowd = crowd.join(sets.select("doc_id", "tokens"), "doc_id")
-        members = _children(crowd)
+        members = crowded = _children(crowd)
 
     compare = partial(_close_groups, max_differing_bits=forest.max_differing_bits)
     leaves = reduce(DataFrame.union, leaves)
@@ -107,11 +106,14 @@ def candidate_groups(sets: DataFrame, forest: Forest, scratch: Scratch) -> DataF
     return reduce(DataFrame.union, groups)
 
 
-def _choices(crowd: DataFrame, fan_out: int) -> DataFrame:
+def _large_nodes(members: DataFrame, forest: Forest) -> DataFrame:
     """Each large node's least member, and the ``positions`` to split it by: null if it is dense."""
-    ones = [F.sum(F.getbit(F.col("sketch")[0], F.lit(bit))) for bit in range(64)]
-    nodes = crowd.groupBy("node", "path", "count").agg(
-        F.min("doc_id").alias("group"), F.array(ones).alias("ones")
+    fan_out = forest.fan_out
+    ones = F.array([F.expr(f"sum(getbit(sketch[0], {bit}))") for bit in range(64)])
+    nodes = (
+        members.groupBy("node", "path")
+        .agg(F.count("*").alias("count"), F.min("doc_id").alias("group"), ones.alias("ones"))
+        .where(F.col("count") > forest.leaf_size)
     )
     # If a share p of the members has a sketch bit set, (2p - 1)² estimates their mean similarity.
     similarity = F.aggregate(
@@ -127,9 +129,7 @@ def _choices(crowd: DataFrame, fan_out: int) -> DataFrame:
 def _children(crowd: DataFrame) -> DataFrame:
     position = F.col("position")
     return crowd.withColumn("position", F.explode("positions")).select(
-        "doc_id",
-        "sketch",
-        "tokens",
+        *_CARRIED,
         F.xxhash64("node", position, F.col("tokens")[position]).alias("node"),
         F.array_append("path", position).alias("path"),
     )

@@ -5,9 +5,9 @@
    merge into *families*, so that a text is sent about once however many trees found it.
 3. Each family is compared exactly, on full sets, and yields a spanning forest of its links.
 
-A family too large for a task is first compared in random chunks, which connects most of it at
-linear cost. Only the members left outside its largest component are then compared with all the
-others, block against block. No link is lost, and no step lists all pairs.
+A family too large for a task is compared block against block. A *huge* one is first compared in
+random chunks, which connects most of it at linear cost, and only the members left outside its
+largest component then meet all the others. No link is lost, and no step lists all pairs.
 """
 
 from collections.abc import Iterator
@@ -28,8 +28,11 @@ from tillstream.operators.components import connected_components, join_trees
 from tillstream.operators.lookup import salted_join
 from tillstream.storage import Scratch, materialize_as_table
 
-# In a chunk of a family, a document counts once for each this many shingles that it has.
-_SHINGLES_PER_SEAT = 1024
+# In a block of a family, a document counts once for each this many bytes that it has.
+_BYTES_PER_SEAT = 6 << 10
+
+# Up to this many blocks, pairing them all sends a text no more often than two steps would.
+_FEW_BLOCKS = 5
 
 
 def find_near_copies(
@@ -62,9 +65,9 @@ def find_near_copies(
         sets = scratch.table(sets)
 
         families = _families(candidate_groups(sets, forest, scratch), scratch)
-        seats = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT), F.lit(leaf_size // 4 + 1))
-        seated = scratch.table(families.join(sets.select("doc_id", seats.alias("seats")), "doc_id"))
-        members = scratch.table(texts_of(docs).join(seated, "doc_id"))
+        size = F.ceil(F.octet_length("text") / _BYTES_PER_SEAT)
+        seated = texts_of(docs).withColumn("seats", F.least(size, F.lit(leaf_size // 4 + 1)))
+        members = scratch.table(seated.join(scratch.table(families), "doc_id"))
         components = _components(members, forest, width, scratch)
 
         component_id = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -113,16 +116,22 @@ def _components(members: DataFrame, forest: Forest, width: int, scratch: Scratch
         step=partial(_spanning_links, threshold=forest.threshold, width=width),
         schema="node long, other long",
     )
-    chunks = F.ceil(F.sum("seats") / forest.leaf_size).alias("chunks")
-    large = scratch.table(members.groupBy("family").agg(chunks).where(F.col("chunks") > 1))
-
-    # Cutting a large family in two unrelated ways ties its chunks to each other.
-    cuts = [F.xxhash64("family", F.lit(way), _dealt(F.col("chunks"), way)) for way in range(2)]
-    own_chunks = F.when(F.col("chunks").isNull(), F.array("family")).otherwise(F.array(cuts))
-    found = connected_components(confirm(_sent(members.join(large, "family", "left"), own_chunks)))
+    blocks = F.col("blocks")
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("seats") / forest.leaf_size).alias("blocks"))
+    large = scratch.table(sizes.where(blocks > 1))
+    huge = large.where(blocks > _FEW_BLOCKS)
+
+    # Cutting a huge family in two unrelated ways ties its chunks to each other.
+    cuts = [F.xxhash64("family", F.lit(way), _dealt(blocks, way)) for way in range(2)]
+    chunks = (
+        F.when(blocks.isNull(), F.array("family"))
+        .when(blocks <= _FEW_BLOCKS, _meetings(_dealt(blocks), blocks))
+        .otherwise(F.array(cuts))
+    )
+    found = connected_components(confirm(_sent(members.join(large, "family", "left"), chunks)))
 
-    if not large.isEmpty():
-        cut = members.join(large, "family").join(found, members.doc_id == found.node, "left")
+    if not huge.isEmpty():
+        cut = members.join(huge, "family").join(found, members.doc_id == found.node, "left")
         cut = scratch.table(cut.withColumn("component", F.coalesce("component", "doc_id")))
         more = confirm(_strays_against_all(cut, forest.leaf_size, scratch))
         found = connected_components(more.union(found))
@@ -142,14 +151,18 @@ def _strays_against_all(members: DataFrame, block_seats: int, scratch: Scratch)
         F.ceil(F.max("seats") / block_seats).alias("core_blocks"),
         F.ceil((F.sum("seats") - F.max("seats")) / block_seats).alias("stray_blocks"),
     )
-    strays, core, block = F.col("stray_blocks"), F.col("core_blocks"), F.col("block")
-    is_stray = F.col("component") != F.col("core")
-    blocked = members.join(scratch.table(layouts.where(strays > 0)), "family").withColumn(
-        "block", F.when(is_stray, _dealt(strays)).otherwise(strays + _dealt(core))
-    )
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + core).otherwise(strays) - 1)
-    pairs = F.transform(partners, lambda partner: F.sort_array(F.array(block, partner)))
-    return _sent(blocked, F.transform(pairs, lambda pair: F.xxhash64("family", pair)))
+    strays, core = F.col("stray_blocks"), F.col("core_blocks")
+    chunks = F.when(
+        F.col("component") != F.col("core"), _meetings(_dealt(strays), strays + core)
+    ).otherwise(_meetings(strays + _dealt(core), strays))
+    return _sent(members.join(scratch.table(layouts.where(strays > 0)), "family"), chunks)
+
+
+def _meetings(block: Column, partners: Column) -> Column:
+    """The chunks in which ``block`` meets each other one of its family's first ``partners``."""
+    others = F.array_remove(F.sequence(F.lit(0), partners - 1), block)
+    pairs = F.transform(others, lambda other: F.sort_array(F.array(block, other)))
+    return F.transform(pairs, lambda pair: F.xxhash64("family", pair))
 
 
 def _dealt(parts: Column, way: int = 0) -> Column:
