@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import eight_bytes_from, odd_factors, row_numbers, unpack
 from tillstream.llm.documents import identified, or_empty, texts_of
-from tillstream.llm.tasks import map_slabs, slabs
+from tillstream.llm.tasks import map_slabs, prepare_workers, slabs
 from tillstream.operators.keyed import top_per_key
-from tillstream.shipping import ship_library
 from tillstream.storage import Scratch
 
 UNDETERMINED = "und"
@@ -144,7 +143,7 @@ def drop_unidentified(
 
 
 def _prediction(spark: SparkSession, filters: LanguageFilters) -> Column:
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(filters)
 
     @F.arrow_udf("lang_pred string, score double")

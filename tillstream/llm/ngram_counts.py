@@ -7,6 +7,7 @@ are packed arrays of a few bytes per n-gram, and a frequent n-gram costs one ent
 Nothing is pruned or broadcast.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from enum import IntEnum
 from functools import partial, reduce
@@ -138,9 +139,18 @@ class NgramCounts:
         return both.applyInArrow(with_counts, schema)
 
 
+def _gathered_by_role(batches: Batches, shard_bytes: int) -> Batches:
+    waiting = defaultdict(list)
+    for slab in slabs(batches, shard_bytes // 4 + 1):
+        for role in slab["role"].unique():
+            waiting[role].append(slab.filter(pc.equal(slab["role"], role)))
+            if sum(part.nbytes for part in waiting[role]) >= shard_bytes:
+                yield pa.concat_batches(waiting.pop(role))
+    yield from map(pa.concat_batches, waiting.values())
+
+
 def _shards(batches: Batches, shard_bytes: int) -> Batches:
-    by_role = (batch.filter(pc.field("role") == role.value) for batch in batches for role in Role)
-    for slab in slabs(by_role, shard_bytes):
+    for slab in _gathered_by_role(batches, shard_bytes):
         words = split_words(slab["text"])
         codes = np.insert(words.codes, np.cumsum(words.lengths), len(words.vocabulary))
         # The codes' high bytes compress far better when they are kept apart from the low ones.

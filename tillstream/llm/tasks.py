@@ -3,12 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.llm.arrays import run_offsets
+from tillstream.llm.arrays import offsets_of, run_offsets
 from tillstream.shipping import ship_library
 
 Batches = Iterable[pa.RecordBatch]
@@ -16,10 +15,23 @@ Batches = Iterable[pa.RecordBatch]
 # The arrays made from this much text still fit in a core's cache.
 SLAB_BYTES = 1 << 20
 
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers and, unless the session says, keep batches small.
+
+    By default a batch of documents has tens of megabytes, and every task holds several copies of
+    it outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_KEY, None) is None:
+        spark.conf.set(_BATCH_BYTES_KEY, 4 * SLAB_BYTES)
+
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a ``step`` from this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(step, schema)
 
 
@@ -36,8 +48,8 @@ def map_slabs(
 def slabs(batches: Batches, slab_bytes: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows that hold one ``text`` and at most ``slab_bytes`` more."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise(run_offsets(ends // slab_bytes)):
+        places = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
+        for start, stop in pairwise(run_offsets(places // slab_bytes)):
             yield batch.slice(start, stop - start)
 
 
