@@ -98,25 +98,30 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, store them, and report the turns and masked text that read back."""
-    stored = materialize_as_table(chat.format_conversations(turns))
-    formatted, newline = F.col("formatted"), F.lit("\n")
-    lines = F.transform(
-        chat.read_turns(formatted), lambda turn: F.concat(turn.role, newline, turn.text, newline)
-    )
-    masked = chat.masked_text(formatted, F.col("loss_spans"))
-    part = F.struct("part", lines.alias("turns"), masked.alias("masked"))
-    conversations = stored.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    all_turns, all_masked = F.flatten("parts.turns"), F.array_join("parts.masked", "")
+    """Format conversations, and report the turns and masked text that read back from the result.
+
+    A digest needs its whole conversation, so here a conversation's parts share one task.
+    """
+
+    def line(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
+    parts = chat.format_conversations(turns.repartition("conv_id"))
+    conversations = parts.groupBy("conv_id").agg(in_order.alias("parts"))
+    formatted = F.array_join("parts.formatted", "")
+    masked = F.transform("parts", lambda part: chat.masked_text(part.formatted, part.loss_spans))
     return conversations.select(
         "conv_id",
-        F.size(all_turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
-        F.length(all_masked).cast("long").alias("loss_chars"),
-        F.sha2(all_masked, 256).alias("loss_sha256"),
+        chat.read_turns(formatted).alias("turns"),
+        F.array_join(masked, "").alias("masked"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    ).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
