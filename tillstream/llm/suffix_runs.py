@@ -74,10 +74,13 @@ def merge_runs(runs: Sequence[Run]) -> Iterator[tuple[int, Suffix]]:
         if known != lcps[other] or known < 0:
             return (one, other) if known > lcps[other] else (other, one)
         first, second = heads[one].text, heads[other].text
-        shared = common_prefix(first, second, known)
-        if first[shared : shared + 1] > second[shared : shared + 1]:
+        mine, theirs = first[known : known + 1], second[known : known + 1]
+        if mine == theirs:
+            known = common_prefix(first, second, known)
+            mine, theirs = first[known : known + 1], second[known : known + 1]
+        if mine > theirs:
             one, other = other, one
-        lcps[other] = shared
+        lcps[other] = known
         return one, other
 
     count = len(runs)
@@ -91,5 +94,6 @@ def merge_runs(runs: Sequence[Run]) -> Iterator[tuple[int, Suffix]]:
         lcps[winner], heads[winner] = next(runs[winner], _EXHAUSTED)
         node = (count + winner) // 2
         while node:
-            winner, losers[node] = play(winner, losers[node])
+            if lcps[winner] <= lcps[losers[node]]:
+                winner, losers[node] = play(winner, losers[node])
             node //= 2
