@@ -13,6 +13,7 @@ from tillstream.plans.catalog import all_jobs
 from tillstream.session import configured
 from tillstream.sources.archive import records
 from tillstream.sources.tables import MESSAGES
+from tillstream.streaming.ingest import thin_out_copies
 
 
 @pytest.fixture
@@ -68,6 +69,15 @@ def test_reading_a_table_never_shuffles_it(spark, large_sample_dir, plan_of):
     assert steps(plan_of(MESSAGES.read(spark, large_sample_dir)), "Exchange") == 0
 
 
+def test_a_flood_of_copies_is_thinned_by_its_digests_alone(spark, plan_of):
+    payload = F.when(F.col("id") > 0, F.col("id") % 3).cast("string").cast("binary")
+    thinned = thin_out_copies(spark.range(5000, numPartitions=1).withColumn("msg_value", payload))
+    assert [row.id for row in thinned.collect()] == [0, 1, 2, 3]
+    plan = plan_of(thinned)
+    assert plan.count("sha2") == 1 and re.search(r"comes_first\(digest#\d+\)", plan)
+    assert steps(plan, "MapInArrow") == steps(plan, "Exchange") == 0
+
+
 def test_a_repair_reads_the_archive_once_stores_nothing_and_splits_a_hot_sale(spark, plan_of):
     name = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("first_name")
     record = F.to_json(F.struct(name, F.sha2(F.col("id").cast("string"), 256).alias("user_id")))

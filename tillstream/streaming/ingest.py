@@ -1,5 +1,6 @@
 """Streams that take messages in: into the stores, the quarantine and the progress log."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,20 +99,27 @@ def start_quarantine(
     return start(with_rejection_reason(messages), sink, checkpoint, trigger)
 
 
+def thin_out_copies(messages: DataFrame) -> DataFrame:
+    """Add each payload's ``digest``, and drop the copies that share an Arrow batch.
+
+    Streaming deduplication shuffles every copy to one task. This step keeps a sender stuck in a
+    retry loop from swamping that task. Only the digests leave the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def comes_first(digests: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(digests, digests), pa.array(range(len(digests)), pa.int32()))
+
+    # A generator keeps the optimizer from copying the hash into the filter.
+    hashed = messages.withColumn("digest", F.explode(F.array(payload_digest())))
+    return hashed.where(comes_first.asNondeterministic()("digest"))
+
+
 def start_first_copies(
     messages: DataFrame, sink: Sink, checkpoint: str, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Deliver one message, as :data:`FIRST_COPY`, for each distinct payload that has a sale."""
-
-    def thin_out(batches):
-        for batch in batches:
-            digests = batch.column("digest")
-            yield batch.take(pc.index_in(digests.unique(), digests))
-
-    # Streaming deduplication shuffles every copy to one task. Dropping the copies within each
-    # Arrow batch first keeps a sender stuck in a retry loop from swamping that task.
-    hashed = messages.withColumn("digest", payload_digest())
-    unseen = hashed.mapInArrow(thin_out, hashed.schema).dropDuplicates(["digest"])
+    unseen = thin_out_copies(messages).dropDuplicates(["digest"])
     counted = decode(unseen, []).select(
         *messages.columns,
         F.lower(F.hex("digest")).alias("payload_sha256"),
