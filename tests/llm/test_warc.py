@@ -73,6 +73,19 @@ def test_a_record_inside_a_payload_is_not_read_and_members_may_hold_several():
     assert read(nested + gzip.compress(nested * 2)) == ([record(b"inner")] * 3, [])
 
 
+def test_a_damaged_archive_that_was_compressed_whole_keeps_its_other_records():
+    first, second, *rest = map(record, BLOCKS)
+    content = gzip.compress(b"".join([first, second[:-30], *rest]))
+    assert read(content) == (BLOCKS[:1] + BLOCKS[2:], [(0, len(content))])
+    _, gap, *_ = salvage(io.BytesIO(content), 1 << 20)
+    assert gap.problem.endswith(f": {len(second) - 30} bytes at {len(first)} in the member")
+
+
+def test_sound_members_without_a_record_are_one_gap():
+    junk = gzip_member(b"no record") + gzip_member(record(BLOCKS[3])[:-30])
+    assert read(junk + record(b"last")) == ([b"last"], [(0, len(junk))])
+
+
 def test_odd_pages_read_back_and_copies_revisit_the_largest_id(spark, tmp_path):
     long, hostile = prose("long", 400_000), "\r\n\r\nWARC/1.1\r\n\0😀"
     rows = [

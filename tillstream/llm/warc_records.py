@@ -5,7 +5,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -67,38 +67,55 @@ def salvage(file: BinaryIO, max_record_bytes: int) -> Iterator[Stretch]:
 
     After a failed check nothing about the record is trusted, least of all its length. The search
     goes on from its second byte, to the next gzip member or version line that passes all checks.
+    A sound member with several records is searched likewise. Its records and gaps all have the
+    member's offset and length, and such a gap's ``problem`` names its place in the content.
     """
+    return _search(file, _read_member_or_plain, max_record_bytes)
+
+
+def _search(
+    file: BinaryIO, read_at: Callable[[BinaryIO, int, int, int], list[Stretch]], max_bytes: int
+) -> Iterator[Stretch]:
     size = file.seek(0, io.SEEK_END)
     offset = intact_until = 0
     problem = None
     while offset < size:
         try:
-            records, end = _read_at(file, offset, size, max_record_bytes)
+            found, end = read_at(file, offset, size, max_bytes), file.tell()
         except _Damage as damage:
             problem = problem or str(damage)
             offset = _next_possible_start(file, offset + 1, size)
             continue
         if problem:
             yield Stretch(intact_until, offset - intact_until, problem=problem)
-        yield from (Stretch(offset, end - offset, record) for record in records)
+        yield from found
         offset, intact_until, problem = end, end, None
     if problem:
         yield Stretch(intact_until, size - intact_until, problem=problem)
 
 
-def _read_at(file: BinaryIO, offset: int, size: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The plain record or the gzip member's records at ``offset``, and where they end."""
+def _read_plain(file: BinaryIO, offset: int, size: int, max_bytes: int) -> list[Stretch]:
+    file.seek(offset)
+    record = _read_record(file, size, max_bytes)
+    return [Stretch(offset, file.tell() - offset, record)]
+
+
+def _read_member_or_plain(file: BinaryIO, offset: int, size: int, max_bytes: int) -> list[Stretch]:
     file.seek(offset)
-    compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    if file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return _read_plain(file, offset, size, max_bytes)
+
     file.seek(offset)
-    if not compressed:
-        return [_read_record(file, size, max_bytes)], file.tell()
-
-    content = _inflate_member(file, max_bytes)
-    member, records = io.BytesIO(content), []
-    while member.tell() < len(content):
-        records.append(_read_record(member, len(content), max_bytes))
-    return records, file.tell()
+    inside = list(_search(io.BytesIO(_inflate_member(file, max_bytes)), _read_plain, max_bytes))
+    if len(inside) == 1 and inside[0].problem:
+        raise _Damage(inside[0].problem)
+
+    def in_file(found: Stretch) -> Stretch:
+        place = f"{found.length} bytes at {found.offset} in the member"
+        problem = found.problem and f"{found.problem}: {place}"
+        return Stretch(offset, file.tell() - offset, found.record, problem)
+
+    return list(map(in_file, inside))
 
 
 def _inflate_member(file: BinaryIO, max_bytes: int) -> bytes:
