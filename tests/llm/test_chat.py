@@ -84,5 +84,25 @@ def test_an_endless_conversation_is_formatted_in_parts_and_reported_whole(spark)
     assert_same_rows(report, [(1, 2500, digests[0], len(answers), digests[1], chars)])
 
 
+def test_turns_merge_alike_whatever_the_size_of_a_part(spark):
+    rng = random.Random(2)
+    rows = [
+        (conv_id, rng.randrange(40), rng.choice(["user", "assistant", None]), f"é{number}")
+        for conv_id in (None, *range(30))
+        for number in range(rng.randint(1, 25))
+    ]
+
+    def end_to_end(turns_per_part: int) -> dict[int | None, tuple[str, str]]:
+        texts = {}
+        parts = format_conversations(turns(spark, rows), turns_per_part=turns_per_part).collect()
+        for conv_id, _, formatted, spans in sorted(parts, key=lambda row: row.part):
+            text, masked = texts.get(conv_id, ("", ""))
+            masked += "".join(formatted[start : start + length] for start, length in spans)
+            texts[conv_id] = text + formatted, masked
+        return texts
+
+    assert end_to_end(3) == end_to_end(1024)
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_round_trip(turns(spark, [])).isEmpty()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.dates import floor_div
 from tillstream.llm.documents import or_empty
+from tillstream.operators.ordered import previous, with_running
+from tillstream.storage import Scratch, materialize_as_table
 
 _BEFORE_ROLE, _AFTER_ROLE, _BETWEEN_TURNS, _END = "<|", "|>\n", "<sep>", "</s>\n"
 
@@ -36,23 +38,27 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``loss_spans`` mask the texts of
     ``learned_roles`` and no marker, in code points from 0. Each ``turns_per_part`` turn numbers
-    make one ``part``, so an endless conversation is never collected in one row.
+    make one ``part``, so an endless conversation is never collected in one row. A message may run
+    on over several parts: end to end, they give the same text whatever their size.
 
     Null roles and texts are empty, and texts are never cut. Turns with the same number are all
     kept, ordered by role and text, and those without a number end part 0. A null ``conv_id`` is
     a conversation of its own. Other columns are ignored, and no rows give no rows.
     """
     number = F.col("turn").cast("long")
-    turn = F.struct(
-        number.isNull(), number, or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
+    order = number.isNull().alias("late"), number.alias("number"), or_empty("role").alias("role")
+    turn = F.struct(*order, or_empty("text").alias("text"))
     part = floor_div(F.coalesce(number, F.lit(0)), turns_per_part).alias("part")
+    seams = _seams(turns.select("conv_id", part, F.struct(*order).alias("turn")))
+
     in_order = F.sort_array(F.collect_list(turn)).alias("turns")
-    segments = _segments(_merged(F.col("turns")), learned_roles).alias("segments")
+    segments = _segments(F.col("messages"), F.col("resumes"), F.col("breaks_off"), learned_roles)
     return (
         turns.groupBy("conv_id", part)
         .agg(in_order)
-        .select("conv_id", "part", segments)
+        .withColumns({"place": F.struct("conv_id", "part"), "messages": _merged(F.col("turns"))})
+        .join(seams, "place", "left")
+        .select("conv_id", "part", segments.alias("segments"))
         .select(
             "conv_id",
             "part",
@@ -97,6 +103,33 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def _seams(turns: DataFrame) -> DataFrame:
+    """The ``place`` of each part that ``resumes`` an earlier part's message or ``breaks_off`` one.
+
+    ``turns`` holds no texts, and only conversations that reach beyond part 0 are looked into.
+    """
+
+    def side(part: str, resumes: bool) -> Column:
+        place = F.struct("conv_id", F.col(part).alias("part"))
+        return F.struct(place.alias("place"), F.lit(resumes).alias("resumes"))
+
+    with Scratch(turns.sparkSession) as scratch:
+        long = turns.where(F.col("part") != 0).select(F.col("conv_id").alias("long_id")).distinct()
+        ends = (
+            turns.join(scratch.table(long), F.equal_null("conv_id", "long_id"), "left_semi")
+            .groupBy("conv_id", "part")
+            .agg(F.min("turn").role.alias("first_role"), F.max("turn").role.alias("last_role"))
+        )
+        before = previous(F.struct("part", "last_role"))
+        return materialize_as_table(
+            with_running(ends, ["conv_id"], "part", before=before)
+            .where(F.col("before.last_role") == F.col("first_role"))
+            .select(F.inline(F.array(side("before.part", False), side("part", True))))
+            .groupBy("place")
+            .agg(F.max("resumes").alias("resumes"), F.max(~F.col("resumes")).alias("breaks_off"))
+        )
+
+
 def _merged(turns: Column) -> Column:
     """One message, with its ``role`` and ``texts``, for each run of turns of the same role."""
 
@@ -112,20 +145,24 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast(_MESSAGES), add)
 
 
-def _segments(messages: Column, learned_roles: Sequence[str]) -> Column:
-    """The formatted conversation in pieces of ``text`` that are ``learned`` or not."""
+def _segments(
+    messages: Column, resumes: Column, breaks_off: Column, learned_roles: Sequence[str]
+) -> Column:
+    """A formatted part in pieces of ``text`` that are ``learned`` or not. A null flag is false."""
 
     def segment(text: Column, learned: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(learned).alias("learned"))
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, number: Column) -> Column:
         def of_turn(text: Column, position: Column) -> Column:
             header = F.concat(F.lit(_BEFORE_ROLE), escaped(message.role), F.lit(_AFTER_ROLE))
-            marker = F.when(position == 0, header).otherwise(_BETWEEN_TURNS)
+            follows_own_role = (position > 0) | resumes & (number == 0)
+            marker = F.when(follows_own_role, _BETWEEN_TURNS).otherwise(header)
             learned = message.role.isin(*learned_roles)
             return F.array(segment(marker), segment(escaped(text), learned))
 
-        return F.array_append(F.flatten(F.transform(message.texts, of_turn)), segment(F.lit(_END)))
+        end = F.when(breaks_off & (number == F.size(messages) - 1), "").otherwise(_END)
+        return F.array_append(F.flatten(F.transform(message.texts, of_turn)), segment(end))
 
     return F.flatten(F.transform(messages, of_message))
 
