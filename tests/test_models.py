@@ -233,8 +233,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, strained, tmp_
     assert flagged.pop(2) == (True, False, False)
     assert flagged.pop(4) == (False, True, False)
     # Ann's burst arrives two sales a batch, and only the last two take it over the limit.
-    assert flagged == dict.fromkeys([*range(10, 16), 40, 41, 42], (False, False, True))
-    assert len(rows) == 2 + 6 + 302
+    assert flagged == dict.fromkeys([*range(10, 16), 30, 40, 41, 42], (False, False, True))
+    assert len(rows) == 2 + 6 + 300 + 302
 
 
 def test_one_batch_and_many_give_the_same_flags(spark, sample_dir, tmp_path, request):

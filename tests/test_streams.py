@@ -13,6 +13,7 @@ from tillstream.operators import count_logs, dashboard
 from tillstream.operators.totals import COUNTRY_COUNT
 from tillstream.plans.customers import jobs as customers
 from tillstream.plans.ingest import jobs as ingest
+from tillstream.plans.predictions import jobs as predictions
 from tillstream.plans.totals import jobs as totals
 from tillstream.schemas import ENVELOPE
 from tillstream.sources.tables import DETAILS, MESSAGES
@@ -164,6 +165,39 @@ def test_a_late_sale_raises_an_alert_for_a_later_instant(feed):
     assert raised(sale(130)) == {90: 5, 90.5: 5, 130: 5}
 
 
+def store_history(feed, own: list[dict], others: int) -> None:
+    """A made-up detail store: the ``own`` rows of guest@x, and one each of ``others`` customers."""
+    rows = [{"email": "guest@x", **row} for row in own]
+    rows += [{"email": f"{number}@x", "written_at": at(days=-30)} for number in range(others)]
+    add_file(feed.data_dir, DETAILS, rows)
+
+
+def too_fast(feed, *emails: str) -> Counter:
+    """Send a sale for each made-up email at one instant, and count all pace flags so far."""
+    sent = message(payload(*({"email": email} for email in emails)), at())
+    flagged = feed.run(predictions.flag_unusual_sales, sent).where("unusual_pace")
+    return Counter(row.customer for row in flagged.collect())
+
+
+def test_a_shared_account_is_held_to_its_own_pace_and_its_share_of_the_hour(feed):
+    towns = [{"state": "A", "city": f"{n}", "written_at": at(days=-30 - n)} for n in range(30)]
+    store_history(feed, towns, others=270)
+    assert too_fast(feed, *["guest@x"] * 5) == {}
+    assert too_fast(feed, *["guest@x"] * 5) == {"guest@x": 10}
+    forget_last_batch(feed.out)
+    assert too_fast(feed, *(f"{number}@x" for number in range(41))) == {}
+    assert too_fast(feed, "guest@x") == {"guest@x": 11}
+
+
+@pytest.mark.parametrize("others", [0, 720])
+def test_a_busy_account_may_reach_twice_its_peak_and_no_more(spark, feed, others):
+    store_history(feed, [{"written_at": at(days=-30)}] * 80, others)
+    assert too_fast(feed, *["guest@x"] * 160) == {}
+    assert too_fast(feed, "guest@x") == {"guest@x": 161}
+    state = spark.read.format("statestore").load(f"{feed.out}/checkpoint")
+    assert state.count() == others + 4 and "array" not in state.schema.simpleString()
+
+
 @pytest.mark.parametrize(
     ("open_table", "start_stream", "takes_details"),
     [

@@ -16,13 +16,11 @@ _LOG_SHARE_VARIANCE = 1.0
 # Customers are never taken to be steadier, or more alike, than this variance of ln(amount).
 _LEAST_VARIANCE = 0.05
 
-# More sales in an hour than any one person makes, whatever their past.
-INHUMAN_PACE = 100
-
 
 class _Crowd(NamedTuple):
     """All customers together. Their ``log_amount`` counts as ``worth`` sales of any one."""
 
+    sales: int
     peak_hour: int
     log_amount: float | None
     worth: float
@@ -34,7 +32,6 @@ def learn_habits(
     max_deviations: float = 3.0,
     max_new_place_chance: float = 0.2,
     min_pace: int = 5,
-    max_own_places: int = 20,
 ) -> DataFrame:
     """The habits that the detail store shows, as rows of ``customer``, ``place`` and ``habit``.
 
@@ -46,8 +43,9 @@ def learn_habits(
     * A place is unusual if it is new to a customer whose sales so far named a new place with
       a chance of at most ``max_new_place_chance``.
     * An hour's sales are unusual if they exceed ``min_pace``, the busiest stored hour of 99% of
-      customers and twice the customer's own busiest one, or if they exceed :data:`INHUMAN_PACE`.
-      An account with more than ``max_own_places`` is shared, and has no pace of its own.
+      customers, twice the customer's own busiest one, and twice the customer's stored share of
+      all that hour's sales. The last keeps a rush on the shop from counting against its regulars.
+      It reaches at most halfway from that share to the whole, so any account can exceed it.
     """
     history = with_customer(details)
     places = history.select("customer", place()).dropna().distinct()
@@ -59,13 +57,15 @@ def learn_habits(
     variance = crowd.stored_variance - _LOG_SHARE_VARIANCE + crowd.stored_variance / evidence
     new_place_chance = F.try_divide("places", F.col("placed_sales") + F.col("places"))
     top_pace = F.greatest(F.lit(max(min_pace, crowd.peak_hour)), 2 * F.col("peak_hour"))
-    personal = F.col("places") <= max_own_places
+    stored = F.col("stored_sales")
+    # The added sale keeps even a store's only customer below the whole.
+    top_share = F.least(2 * stored / crowd.sales, (1 + stored / (crowd.sales + 1)) / 2)
     habit = F.struct(
         ((F.col("log_sum") + crowd_log_sum) / evidence).alias("log_amount"),
         (max_deviations * F.sqrt(variance)).alias("log_leeway"),
         (new_place_chance <= max_new_place_chance).alias("settled"),
-        F.when(personal, F.least(top_pace, F.lit(INHUMAN_PACE))).alias("top_pace"),
-        "peak_hour",
+        top_pace.alias("top_pace"),
+        top_share.alias("top_share"),
     )
     stranger = details.sparkSession.range(1).drop("id")
     everyone = customers.unionByName(stranger, allowMissingColumns=True).fillna(0)
@@ -74,16 +74,15 @@ def learn_habits(
 
 
 def judge(sales: DataFrame) -> DataFrame:
-    """Add ``usual_amount`` and the flags ``unusual_amount``, ``_place`` and ``_pace``.
+    """Add ``usual_amount`` and the flags ``unusual_amount`` and ``unusual_place``.
 
-    ``sales`` needs a ``habit``, the ``tran_amount`` as it was sent, ``new_place`` and
-    ``sales_in_hour``. Refunds and missing values raise no flag.
+    ``sales`` needs a ``habit``, the ``tran_amount`` as it was sent and ``new_place``. Refunds and
+    missing values raise no flag.
     """
     habit = F.col("habit")
     flags = {
         "unusual_amount": F.abs(F.log("tran_amount") - habit.log_amount) > habit.log_leeway,
         "unusual_place": F.col("new_place") & habit.settled,
-        "unusual_pace": F.col("sales_in_hour") > habit.top_pace,
     }
     judged = sales.withColumns({"usual_amount": F.exp(habit.log_amount), **flags})
     return judged.fillna(False, list(flags))
@@ -113,6 +112,7 @@ def _per_customer(history: DataFrame, places: DataFrame) -> DataFrame:
         .groupBy("customer")
         .agg(
             F.max("sales").alias("peak_hour"),
+            F.sum("sales").alias("stored_sales"),
             F.count("place").alias("places"),
             *(F.sum(name).alias(name) for name in sums),
         )
@@ -124,6 +124,7 @@ def _over_all_customers(customers: DataFrame) -> _Crowd:
     mean = F.col("log_sum") / amounts
     scatter = F.col("log_square_sum") - amounts * mean * mean
     figures = customers.agg(
+        F.sum("stored_sales").alias("sales"),
         F.percentile_approx("peak_hour", 0.99).alias("peak_hour"),
         F.avg(mean).alias("log_amount"),
         F.var_pop(mean).alias("variance_of_means"),
@@ -133,4 +134,4 @@ def _over_all_customers(customers: DataFrame) -> _Crowd:
     within = max(figures.variance_within or 0, _LOG_SHARE_VARIANCE + _LEAST_VARIANCE)
     between = (figures.variance_of_means or 0) - within * (figures.thinness or 0)
     worth = within / max(between, _LEAST_VARIANCE)
-    return _Crowd(figures.peak_hour or 0, figures.log_amount, worth, within)
+    return _Crowd(figures.sales or 1, figures.peak_hour or 0, figures.log_amount, worth, within)

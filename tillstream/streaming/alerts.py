@@ -1,25 +1,22 @@
 """Streams that raise alerts as batches arrive: purchase bursts and unusual sales.
 
-Both keep an account's sales of a short span of time under one key of their state, and judge
-all of them again when a batch adds to it. A batch therefore reads no other history, however late
-its sales are, and the alerts do not depend on how the topic is cut into batches.
+Both key their state by account and a short span of time, and judge the whole span again when a
+batch adds to it. A batch therefore reads no other history, however late its sales are, and the
+alerts do not depend on how the topic is cut into batches.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.dates import HOUR, MICROS_PER_SECOND, MINUTE, period_of, seconds_between
-from tillstream.models.habits import INHUMAN_PACE, judge, learn_habits, place
+from tillstream.models.habits import judge, learn_habits, place
 from tillstream.operators.customers import with_customer
-from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.lookup import Lookup
-from tillstream.operators.messages import SALE_ID, SALE_ORDER, account_sales, sales
+from tillstream.operators.messages import SALE_ORDER, account_sales, sales
 from tillstream.schemas import BOOLEAN, DOUBLE, INSTANT, INT, LONG, TEXT, record
 from tillstream.sinks.routing import staged, through
-from tillstream.sinks.tables import MergeTable
+from tillstream.sinks.tables import BatchTable, MergeTable
 from tillstream.streaming.runner import LIVE, Trigger
 from tillstream.streaming.state import Seeds, start_keyed
 
@@ -35,11 +32,10 @@ _FLAGGED_SALE = record(
     **dict.fromkeys(_FLAGS, BOOLEAN),
     place=record(state=TEXT, city=TEXT),
 )
+_JUDGED_SALE = record(*(field for field in _FLAGGED_SALE if field.name != "unusual_pace"))
+_HOUR_COUNT = record(customer=TEXT, hour=LONG, sales_in_hour=LONG, top_share=DOUBLE)
 _BURST = record(username=TEXT, alert_at=INSTANT, sale_count=LONG)
 
-# This many of the busiest shared accounts are kept out of the hourly lists.
-_UNLISTED_ACCOUNTS = 1000
-
 
 def burst_table(spark: SparkSession, path: str) -> MergeTable:
     """One alert per account and instant. Late sales can only raise its ``sale_count``."""
@@ -84,11 +80,43 @@ def start_bursts(
     return start_keyed(slots, through(bursts, table.write), checkpoint, trigger)
 
 
-def flag_table(spark: SparkSession, path: str) -> MergeTable:
-    """One row per sale that broke a habit, with every flag that any batch raised for it."""
-    raised = {flag: F.max(flag) for flag in _FLAGS}
-    return MergeTable(
-        spark, path, _FLAGGED_SALE, lambda rows: greatest_per_key(rows, SALE_ID, [], **raised)
+class FlagTable:
+    """The sales that broke a habit, found by joining two stored tables.
+
+    ``sales`` has every sale with the verdict on its amount and place. ``hours`` has the count of
+    each customer's hour above their ``top_pace`` and, under a null ``customer``, of each whole
+    hour. Pace is settled on reading, as late sales can turn it either way: a customer's own take
+    the hour over its limit, and those of others raise the limit.
+    """
+
+    def __init__(self, sales: BatchTable, hours: MergeTable):
+        self.sales = sales
+        self.hours = hours
+
+    def read(self) -> DataFrame:
+        hours, own_hour = self.hours.read(), ["customer", "hour"]
+        overall = hours.where(F.col("customer").isNull()).select("hour", "sales_in_hour")
+        over_limit = (
+            hours.dropna(subset="customer")
+            .join(overall.toDF("hour", "all_sales_in_hour"), "hour")
+            .where(F.col("sales_in_hour") > F.col("top_share") * F.col("all_sales_in_hour"))
+            .select(*own_hour, F.lit(True).alias("unusual_pace"))
+        )
+        judged = self.sales.read().withColumn("hour", period_of("msg_timestamp", HOUR))
+        paced = Lookup(over_limit, own_hour).attach(judged).fillna(False, ["unusual_pace"])
+        return paced.where(F.greatest(*_FLAGS)).select(*_FLAGGED_SALE.names)
+
+
+def flag_table(spark: SparkSession, path: str) -> FlagTable:
+    """One row per sale that broke a habit, by all the sales that have arrived so far."""
+
+    def latest(counts: DataFrame) -> DataFrame:
+        highest = (F.max(name).alias(name) for name in ("sales_in_hour", "top_share"))
+        return counts.groupBy("customer", "hour").agg(*highest)
+
+    return FlagTable(
+        BatchTable(spark, f"{path}/sales", _JUDGED_SALE),
+        MergeTable(spark, f"{path}/hours", _HOUR_COUNT, latest),
     )
 
 
@@ -109,82 +137,68 @@ def unusual_sales(flagged: DataFrame) -> DataFrame:
 def start_unusual_sales(
     messages: DataFrame,
     details: DataFrame,
-    table: MergeTable,
+    table: FlagTable,
     checkpoint: str,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Keep a :func:`flag_table` of the sales that break their customer's habits.
 
-    The habits are learned from ``details`` at the first start and loaded into the state. A sale
-    touches three keys there: its customer's habit, its place, and its customer's clock hour.
+    The habits are learned from ``details`` at the first start and loaded into the state. Beside
+    them it holds places and counts per clock hour, but no sales: those go past it into the table.
     Once an hour has too many sales, all of them are flagged, the earlier ones too.
     """
     seeds = Seeds(messages.sparkSession, checkpoint, lambda: learn_habits(details))
     stranger = seeds.rows.where(F.col("customer").isNull()).first().habit
     of_strangers = F.struct(*map(F.lit, stranger)).cast(seeds.rows.schema["habit"].dataType)
 
-    live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"])).select(
-        "customer",
-        period_of("msg_timestamp", HOUR).alias("hour"),
-        F.struct(*SALE_ORDER, "tran_amount", place()).alias("sale"),
-    )
+    live = with_customer(sales(messages, ["email", "city", "state", "tran_amount"]))
+    live = live.select("customer", F.struct(*SALE_ORDER, "tran_amount", place()).alias("sale"))
+    # Both uses below share a shuffle by whole rows, so each payload is read and parsed only once.
+    live = live.repartition(*live.columns)
     touched = (
-        seeds.before(_state_keys(live, seeds.rows))
-        .groupBy("customer", "place", "hour", "alone")
+        seeds.before(_state_keys(live))
+        .groupBy("customer", "place", "hour")
         .agg(
             F.max("habit").alias("habit"),
             # Only seeds have no weight.
             F.bool_and(F.col("weight").isNotNull()).alias("new_place"),
             F.sum("weight").alias("sales_in_hour"),
-            F.collect_list("sale").alias("sales"),
         )
         .dropna(subset="sales_in_hour")
     )
 
-    def flagged(batch: DataFrame) -> DataFrame:
-        habits = batch.select("customer", "habit").dropna()
-        places = batch.select("customer", "place", "new_place").dropna().where("new_place")
-        return judge(
-            batch.select("customer", "sales_in_hour", F.inline("sales"))
-            .join(habits, "customer", "left")
-            .join(places, ["customer", "place"], "left")
-            .withColumn("habit", F.coalesce("habit", of_strangers))
-        ).where(F.greatest(*_FLAGS))
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        def with_habit(rows: DataFrame) -> DataFrame:
+            known = rows.join(batch.select("customer", "habit").dropna(), "customer", "left")
+            return known.withColumn("habit", F.coalesce("habit", of_strangers))
 
-    return start_keyed(touched, staged(through(flagged, table.write)), checkpoint, trigger)
+        places = batch.select("customer", "place", "new_place").dropna().where("new_place")
+        sold = with_habit(batch.dropna(subset="sale").select("customer", "sale.*"))
+        table.sales.write(judge(sold.join(places, ["customer", "place"], "left")), epoch_id)
 
+        hours = with_habit(batch.dropna(subset="hour").select("customer", "hour", "sales_in_hour"))
+        matters = F.col("customer").isNull() | (F.col("sales_in_hour") > F.col("habit.top_pace"))
+        table.hours.write(hours.where(matters).select("*", "habit.top_share"), epoch_id)
 
-def _state_keys(live: DataFrame, habits: DataFrame) -> DataFrame:
-    """Three rows for each sale. The one for its hour carries the ``sale`` and its ``weight``.
+    updates = touched.unionByName(live, allowMissingColumns=True)
+    return start_keyed(updates, staged(store), checkpoint, trigger)
 
-    The sales of a hot account must not pile up in one hour's list, and they need not: a shared
-    account's pace is never flagged, and a flood, which exceeds any pace within one Arrow batch,
-    always is. Such a sale gets a fourth key, ``alone``, where it is judged at once. There, one of
-    a flood weighs more than any pace allows.
-    """
 
-    def mark_floods(batches):
-        for batch in batches:
-            hours = batch["own_hour"].dictionary_encode().indices.to_numpy()
-            yield batch.append_column("flood", pa.array(np.bincount(hours)[hours] > INHUMAN_PACE))
+def _state_keys(live: DataFrame) -> DataFrame:
+    """Four rows for each sale: for its customer's habit, place and hour, and for the whole hour.
 
-    shared = habits.where(F.col("habit").isNotNull() & F.col("habit.top_pace").isNull())
-    busiest = shared.orderBy(F.desc("habit.peak_hour"), "customer").take(_UNLISTED_ACCOUNTS)
-    hot = F.col("flood") | F.col("customer").isin([row.customer for row in busiest])
+    Tasks add up each key's ``weight`` before the shuffle, so a hot account's hour is cheap.
+    """
 
     def key(**fields):
-        fields = {**dict.fromkeys(["place", "hour", "alone", "sale"]), "weight": 0, **fields}
+        fields = {"customer": F.col("customer"), "place": None, "hour": None, "weight": 0, **fields}
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
-    sale = F.col("sale")
-    sale_id = F.array([sale[name] for name in SALE_ID])
-    own_weight = F.when(F.col("flood"), INHUMAN_PACE + 1).otherwise(0)
+    hour = period_of("sale.msg_timestamp", HOUR)
     keys = F.array(
         key(),
-        key(place=sale["place"]),
-        key(hour=F.col("hour"), sale=F.when(~hot, sale), weight=1),
-        F.when(hot, key(alone=sale_id, sale=sale, weight=own_weight)),
+        key(place=F.col("sale.place")),
+        key(hour=hour, weight=1),
+        key(customer=None, hour=hour, weight=1),
     )
-    named = live.withColumn("own_hour", F.concat_ws(" ", "hour", "customer"))
-    marked = named.mapInArrow(mark_floods, record(*named.schema, flood=BOOLEAN))
-    return marked.select("customer", F.inline(F.array_compact(keys)))
+    return live.select(F.inline(keys))
