@@ -165,6 +165,16 @@ def test_a_late_sale_raises_an_alert_for_a_later_instant(feed):
     assert raised(sale(130)) == {90: 5, 90.5: 5, 130: 5}
 
 
+def test_a_flood_at_one_instant_is_kept_as_counts(spark, feed):
+    flood = [message(payload(*["ann"] * 500), at())] * 50
+    feed.run(customers.stream_purchase_bursts, *flood)
+    raised = feed.run(customers.stream_purchase_bursts, *flood, sale(60), sale(61))
+    assert [row.sale_count for row in raised.orderBy("alert_at").collect()] == [50_000, 50_001]
+
+    state = spark.read.format("statestore").load(f"{feed.out}/checkpoint")
+    assert state.selectExpr("max(length(to_json(value)))").first()[0] < 1000
+
+
 def store_history(feed, own: list[dict], others: int) -> None:
     """A made-up detail store: the ``own`` rows of guest@x, and one each of ``others`` customers."""
     rows = [{"email": "guest@x", **row} for row in own]

@@ -5,6 +5,9 @@ batch adds to it. A batch therefore reads no other history, however late its sal
 alerts do not depend on how the topic is cut into batches.
 """
 
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +39,9 @@ _JUDGED_SALE = record(*(field for field in _FLAGGED_SALE if field.name != "unusu
 _HOUR_COUNT = record(customer=TEXT, hour=LONG, sales_in_hour=LONG, top_share=DOUBLE)
 _BURST = record(username=TEXT, alert_at=INSTANT, sale_count=LONG)
 
+# A task counts this many Arrow batches at a time, which bounds its memory.
+_BATCHES_PER_COUNT = 100
+
 
 def burst_table(spark: SparkSession, path: str) -> MergeTable:
     """One alert per account and instant. Late sales can only raise its ``sale_count``."""
@@ -58,20 +64,26 @@ def start_bursts(
     # A sale counts towards instants of its own slot of time and of the next, so it goes to both.
     slot = period_of("msg_timestamp", seconds)
     slots = (
-        account_sales(messages)
+        _sales_per_instant(messages)
         .withColumn("served", F.explode(F.array(slot, slot + 1)))
         .groupBy("username", "served")
-        .agg(F.collect_list("msg_timestamp").alias("instants"))
-        .where(F.size("instants") >= min_sales)
+        .agg(
+            F.collect_list(F.struct("msg_timestamp", "sales")).alias("instants"),
+            F.sum("sales").alias("sales"),
+        )
+        .where(F.col("sales") >= min_sales)
     )
 
     def bursts(batch: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("username", "served").orderBy(F.unix_micros("msg_timestamp"))
         too_old = in_order.rangeBetween(Window.unboundedPreceding, -seconds * MICROS_PER_SECOND - 1)
+        sold = F.sum("sales")
         # Spark re-adds a sliding frame for every row; two growing frames take linear time.
-        trailing = F.count("*").over(in_order) - F.count("*").over(too_old)
+        trailing = sold.over(in_order) - F.coalesce(sold.over(too_old), F.lit(0))
         return (
-            batch.select("username", "served", F.explode("instants").alias("msg_timestamp"))
+            batch.select("username", "served", F.inline("instants"))
+            .groupBy("username", "served", "msg_timestamp")
+            .agg(sold.alias("sales"))
             .withColumn("sale_count", trailing)
             .where((F.col("served") == slot) & (F.col("sale_count") >= min_sales))
             .withColumnRenamed("msg_timestamp", "alert_at")
@@ -184,6 +196,28 @@ def start_unusual_sales(
     return start_keyed(updates, staged(store), checkpoint, trigger)
 
 
+def _sales_per_instant(messages: DataFrame) -> DataFrame:
+    """Each task's count of ``sales`` per ``username`` and ``msg_timestamp``.
+
+    A flood at one instant thus reaches the shuffle and the state as one entry per task. Arrow does
+    the counting because Spark allows a stream in update mode only one aggregation.
+    """
+    keys = ["username", "micros"]
+
+    def count(batches):
+        while held := list(islice(batches, _BATCHES_PER_COUNT)):
+            groups = pa.Table.from_batches(held).group_by(keys, use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).select([*keys, "count_all"])
+            yield from counts.rename_columns([*keys, "sales"]).to_batches()
+
+    return (
+        account_sales(messages)
+        .select("username", F.unix_micros("msg_timestamp").alias("micros"))
+        .mapInArrow(count, record(username=TEXT, micros=LONG, sales=LONG))
+        .select("username", F.timestamp_micros("micros").alias("msg_timestamp"), "sales")
+    )
+
+
 def _state_keys(live: DataFrame) -> DataFrame:
     """Four rows for each sale: for its customer's habit, place and hour, and for the whole hour.
 
