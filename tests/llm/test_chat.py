@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -84,6 +85,33 @@ def test_an_endless_conversation_is_formatted_in_parts_and_reported_whole(spark)
     assert_same_rows(report, [(1, 2500, digests[0], len(answers), digests[1], chars)])
 
 
+def test_parts_are_formatted_and_read_back_before_their_conversation_meets(spark, capsys):
+    chat_round_trip(turns(spark, [(1, 0, "user", "Hi"), (1, 5000, "user", "Hello?")])).explain()
+    by_conversation = r"Exchange hashpartitioning\(conv_id#\d+L, \d+\)"
+    together, apart = re.split(by_conversation, capsys.readouterr().out)
+    assert "<sep>" in apart and "<sep>" not in together
+    assert "Exchange hashpartitioning" in apart
+
+
+def test_messages_that_run_over_several_parts_are_reported_whole(spark):
+    rng = random.Random(3)
+    atoms = [*CONTROL_STRINGS, "<", ">", "sep", "\n", "3", "😀"]
+    rows, expected = [], []
+    for conv_id in (None, *range(40)):
+        roles = rng.choices(["user", "assistant", "", "<sep>"], k=4)
+        own = [
+            (role, "".join(rng.choices(atoms, k=rng.randrange(4))))
+            for role in roles
+            for _ in range(rng.randint(1, 8))
+        ]
+        rows += [(conv_id, 400 * number - 2000, *turn) for number, turn in enumerate(own)]
+        lines = "".join(f"{role}\n{text}\n" for role, text in own)
+        answers = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, answers)]
+        expected.append((conv_id, len(own), digests[0], len(answers), digests[1]))
+    assert_same_rows(chat_round_trip(turns(spark, rows)).drop("formatted_chars"), expected)
+
+
 def test_turns_merge_alike_whatever_the_size_of_a_part(spark):
     rng = random.Random(2)
     rows = [

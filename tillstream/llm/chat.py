@@ -27,12 +27,16 @@ _BEFORE_ROLE, _AFTER_ROLE, _BETWEEN_TURNS, _END = "<|", "|>\n", "<sep>", "</s>\n
 _ESCAPE = "\N{SYMBOL FOR ESCAPE}"
 CONTROL_STRINGS = (_ESCAPE, "<|", "|>", "<sep>", "</s>", "<s>", "[INST]", "[/INST]")
 
+TURNS_PER_PART = 1024
+
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: bigint, length: bigint>>"
 
 
 def format_conversations(
-    turns: DataFrame, learned_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
+    turns: DataFrame,
+    learned_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """``conv_id``, ``part``, ``formatted`` and ``loss_spans`` from one row per turn.
 
@@ -85,6 +89,17 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(halves, turns_of))
 
 
+def read_part(formatted: Column) -> tuple[Column, Column]:
+    """Read one part by itself: the texts with which it resumes a message, and its other turns.
+
+    The role of those texts is not in the part. It is that of the last turn before it.
+    """
+    resumes = formatted.startswith(_BETWEEN_TURNS)
+    resumed = F.when(resumes, F.substring_index(formatted, _END, 1)).otherwise("")
+    texts = F.filter(_split(resumed, _BETWEEN_TURNS), lambda _, position: position > 0)
+    return F.transform(texts, unescaped), read_turns(F.substr(formatted, F.length(resumed) + 1))
+
+
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
     texts = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))

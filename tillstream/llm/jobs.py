@@ -4,7 +4,7 @@ The reports hold no texts, so they are cheap to keep and to compare between runs
 state one, ``<job>.sql`` beside this file does.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import chat, warc
@@ -100,31 +100,67 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, and report the turns and masked text that read back from the result.
 
-    A digest needs its whole conversation, so here a conversation's parts share one task.
+    Each part is formatted and read back by itself. A conversation meets only for its digests.
+    One that is a single part is digested on the spot, so its text is not shuffled again.
     """
 
-    def line(turn: Column) -> Column:
-        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+    def digest_if(due: Column, text: Column) -> Column:
+        return F.when(due, F.sha2(text, 256)).otherwise(text)
+
+    beyond = turns.where(~F.col("turn").cast("long").between(0, chat.TURNS_PER_PART - 1))
+    long = materialize_as_table(beyond.select("conv_id", F.lit(True).alias("long")).distinct())
+    single = F.col("single")
+    parts = (
+        _read_back(chat.format_conversations(turns))
+        .join(long, "conv_id", "left")
+        .withColumn("single", F.col("long").isNull() & F.col("conv_id").isNotNull())
+        .withColumns({name: digest_if(single, F.col(name)) for name in ("lines", "masked")})
+    )
 
-    in_order = F.sort_array(F.collect_list(F.struct("part", "formatted", "loss_spans")))
-    parts = chat.format_conversations(turns.repartition("conv_id"))
-    conversations = parts.groupBy("conv_id").agg(in_order.alias("parts"))
-    formatted = F.array_join("parts.formatted", "")
-    masked = F.transform("parts", lambda part: chat.masked_text(part.formatted, part.loss_spans))
-    return conversations.select(
-        "conv_id",
-        chat.read_turns(formatted).alias("turns"),
-        F.array_join(masked, "").alias("masked"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    ).select(
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    resumed = F.transform("resumed", lambda text: _line(F.col("open_role"), text))
+    part = F.struct("part", F.concat_ws("", resumed, "lines").alias("lines"), "masked")
+    return (
+        parts.withColumn("open_role", F.last("last_role", ignorenulls=True).over(earlier))
+        .groupBy("conv_id", "single")
+        .agg(
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        )
+        .select(
+            "conv_id",
+            "n_turns",
+            digest_if(~single, F.array_join("parts.lines", "")).alias("turns_sha256"),
+            "loss_chars",
+            digest_if(~single, F.array_join("parts.masked", "")).alias("loss_sha256"),
+            "formatted_chars",
+        )
+    )
+
+
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Each formatted part's ``resumed`` texts, other turns as ``lines``, and ``masked`` text."""
+    formatted = F.col("formatted")
+    resumed, turns = chat.read_part(formatted)
+    masked = chat.masked_text(formatted, F.col("loss_spans"))
+    lines = F.transform("turns", lambda turn: _line(turn.role, turn.text))
+    return parts.withColumns({"resumed": resumed, "turns": turns, "masked": masked}).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
-        F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
-        "formatted_chars",
+        "part",
+        "resumed",
+        F.array_join(lines, "").alias("lines"),
+        F.try_element_at("turns.role", F.lit(-1)).alias("last_role"),
+        "masked",
+        (F.size("resumed") + F.size("turns")).alias("n_turns"),
+        F.length("masked").alias("loss_chars"),
+        F.length(formatted).alias("formatted_chars"),
     )
 
 
+def _line(role: Column, text: Column) -> Column:
+    return F.concat(role, F.lit("\n"), text, F.lit("\n"))
+
+
 def _held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == 2
